@@ -1,0 +1,54 @@
+"""The name under which a file is stored, and the way back.
+
+It is the file's path, with two exceptions. A file too large for one task continues in siblings
+named `<path>.piece-000001` and so on. And characters that Hadoop cannot read in a name are moved
+to the private-use area, as Cygwin and Samba do.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_PIECE = r"\.piece-\d{6,}\z"
+# Endings from which Spark's readers conclude that a file is compressed or still being copied.
+_MISLEADING = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z"
+_STAND_INS = {character: chr(0xF000 + ord(character)) for character in ":_."}
+
+
+def stored_name(path: Column, piece: Column) -> Column:
+    """The name of a piece of a plain-text file; pieces count from 0."""
+    name = _readable(path)
+    numbered = (piece > 0) | path.rlike(_PIECE) | path.rlike(_MISLEADING)
+    return F.when(numbered, F.format_string("%s.piece-%06d", name, piece)).otherwise(name)
+
+
+def name_of_copy(name: Column, target_path: Column) -> Column:
+    """The name that a stored file or piece gets when its file is copied to `target_path`."""
+    return F.concat(_readable(target_path), F.regexp_extract(name, _PIECE, 0))
+
+
+def stored_prefix(prefix: str) -> str:
+    """How the stored names of the paths that start with `prefix` start."""
+    return prefix.replace(":", _STAND_INS[":"])
+
+
+def unhidden(path: Column) -> Column:
+    """A spelling of the path that Spark's readers do not skip as hidden."""
+    visible = F.regexp_replace(path, "(?<![^/])_", _STAND_INS["_"])
+    return F.regexp_replace(visible, r"(?<![^/])\.", _STAND_INS["."])
+
+
+def is_piece(name: Column) -> Column:
+    """Whether the stored name carries a piece number."""
+    return name.rlike(_PIECE)
+
+
+def original_path(name: Column) -> Column:
+    """The path that a stored name stands for."""
+    path = F.regexp_replace(name, _PIECE, "")
+    for character, stand_in in _STAND_INS.items():
+        path = F.replace(path, F.lit(stand_in), F.lit(character))
+    return path
+
+
+def _readable(path: Column) -> Column:
+    return F.replace(path, F.lit(":"), F.lit(_STAND_INS[":"]))

@@ -1,0 +1,104 @@
+"""Folder-level operations on any file system that Spark can reach."""
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def join(folder: str, *names: object) -> str:
+    """The path of `names` below `folder`."""
+    return "/".join([folder.rstrip("/"), *map(str, names)])
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Split a path into the URI of its file system and the absolute path within it."""
+    system, target = _open(spark, path)
+    return system.getUri().toString(), system.makeQualified(target).toUri().getPath()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, target = _open(spark, path)
+    return system.exists(target)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has finished writing the folder."""
+    return exists(spark, join(folder, SUCCESS_MARKER))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, target = _open(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, but for those that start with `_` or a dot."""
+    system, target = _open(spark, folder)
+    if not system.exists(target):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(target))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    system, target = _open(spark, folder)
+    system.mkdirs(target)
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Make a new folder that is removed again when the application ends."""
+    require_absent(spark, folder)
+    system, target = _open(spark, folder)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if the path is taken."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Let `write` fill a hidden sibling of `folder`, and then give it its name.
+
+    The folder therefore either is complete or does not exist, and a failed attempt does not block
+    the next one. Raises FileExistsError, changing nothing, if the folder is there already.
+    """
+    require_absent(spark, folder)
+    system, target = _open(spark, folder)
+    parent = system.makeQualified(target).getParent().toString()
+    draft = join(parent, f"_draft-{uuid.uuid4().hex}")
+    write(draft)
+    require_absent(spark, folder)
+    if not system.rename(_open(spark, draft)[1], target):
+        raise OSError(f"Could not rename {draft} to {folder}")
+
+
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Publish the folder, unless an earlier run has done so."""
+    if not is_complete(spark, folder):
+        publish(spark, folder, write)
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder, and return the stored table."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _open(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,0 +1,163 @@
+"""Maxima, busy periods and run reports from live gauge samples and status polls.
+
+A sample may revise a result however late it comes, so a watermark could never release state.
+These jobs therefore keep none: each batch is merged with the stored rows of the time it touches.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lexmill.functions.runs import is_measured, run_start
+from lexmill.functions.times import HOUR_S, bucket_start, seconds
+from lexmill.operators.gauges import CONTAINERS, PERIOD_S, USAGE_METRICS, finite_samples
+from lexmill.operators.resources import resource_report
+from lexmill.operators.runs import PADDING_S, flatten_polls, run_spans
+from lexmill.plans.ordered import top_k
+from lexmill.plans.scratch import materialize
+from lexmill.sources import storage
+from lexmill.sources.keyed_table import KeyedTable
+from lexmill.sources.tables import POLLED_RUN_SCHEMA, SCHEMAS
+from lexmill.streaming.job import StreamJob, time_extent
+
+_FIGURES = ("duration_s", "vcore_seconds", "mb_seconds")
+
+
+def late_samples(spark: SparkSession, folder: str) -> KeyedTable:
+    """The side output of the `live_bucket_maxima` job at `folder`."""
+    return KeyedTable(spark, storage.join(folder, "late_samples"), SCHEMAS["metric_samples"])
+
+
+def live_bucket_maxima(
+    samples: DataFrame, folder: str, period_s: int = PERIOD_S, late_after_s: int = HOUR_S
+) -> StreamJob:
+    """Each bucket's `peak`, and apart from it the `late_peak` of samples that were received late.
+
+    Those samples are also written to `late_samples`.
+    """
+    key = ["cluster_id", "metric", "bucket_start"]
+    maxima = KeyedTable(
+        samples.sparkSession,
+        storage.join(folder, "maxima"),
+        "cluster_id string, metric string, bucket_start timestamp_ntz, peak double, "
+        "late_peak double",
+        key,
+    )
+    side_output = late_samples(samples.sparkSession, folder)
+    is_late, value = F.col("received_at") > F.col("ts") + seconds(late_after_s), F.col("value")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        side_output.commit_once(batch.where(is_late), f"batch-{batch_id}")
+        batch = batch.withColumn("bucket_start", bucket_start(F.col("ts"), period_s))
+        touched = F.col("bucket_start").between(*time_extent(batch, "bucket_start", "bucket_start"))
+        stored = maxima.read().where(touched).select(*key, F.struct("*").alias("old"))
+        maxima.commit(
+            batch.groupBy(*key)
+            .agg(
+                F.max(F.when(~is_late, value)).alias("peak"),
+                F.max(F.when(is_late, value)).alias("late_peak"),
+            )
+            .join(stored, key, "left")
+            .withColumns({name: F.greatest(name, f"old.{name}") for name in ("peak", "late_peak")})
+        )
+
+    return StreamJob(finite_samples(samples), folder, merge, maxima.read)
+
+
+def live_busy_periods(samples: DataFrame, folder: str, max_gap_s: int = 600) -> StreamJob:
+    """Each cluster's periods in which samples with containers in use were `max_gap_s` apart at most.
+
+    A late sample may extend a stored period, or unite two.
+    """
+    key = ["cluster_id", "first_ts"]
+    periods = KeyedTable(
+        samples.sparkSession,
+        storage.join(folder, "periods"),
+        "cluster_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, peak_containers double",
+        key,
+    )
+    gap = seconds(max_gap_s)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        earliest, latest = time_extent(batch, "ts", "ts")
+        stored = periods.read().where(
+            (F.col("last_ts") >= earliest - gap) & (F.col("first_ts") <= latest + gap)
+        )
+        # A bucket as long as the gap lies in one period. So a cluster brings a number of rows that
+        # depends on the calendar, not on how densely it is sampled.
+        stretches = (
+            batch.groupBy("cluster_id", bucket_start(F.col("ts"), max_gap_s).alias("bucket"))
+            .agg(F.min("ts"), F.max("ts"), F.max("value"))
+            .drop("bucket")
+        )
+        united = materialize(_unite(stored.union(stretches), max_gap_s))
+        periods.commit(united.subtract(stored), removed=stored.join(united, key, "left_anti"))
+
+    busy = finite_samples(samples).where((F.col("metric") == CONTAINERS) & (F.col("value") > 0))
+    return StreamJob(busy, folder, merge, periods.read)
+
+
+def _unite(periods: DataFrame, max_gap_s: int) -> DataFrame:
+    in_order = Window.partitionBy("cluster_id").orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.withColumn("opens", F.col("first_ts") > reached + seconds(max_gap_s))
+        .withColumn("period", F.count_if("opens").over(in_order))
+        .groupBy("cluster_id", "period")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("peak_containers").alias("peak_containers"),
+        )
+        .drop("period")
+    )
+
+
+def live_resource_report(
+    polls: DataFrame, samples: DataFrame, folder: str, padding_s: int = PADDING_S
+) -> StreamJob:
+    """Each run's duration and estimates, from the earliest poll that shows it measurable.
+
+    Samples are stored, since a poll may come after them. A batch recomputes the runs that it polls
+    and those that its samples may fall into.
+    """
+    spark = polls.sparkSession
+    figures = ", ".join(f"{name} bigint" for name in _FIGURES)
+    report = KeyedTable(
+        spark, storage.join(folder, "report"), f"{POLLED_RUN_SCHEMA}, {figures}", ["run_id"]
+    )
+    history = KeyedTable(spark, storage.join(folder, "samples"), SCHEMAS["metric_samples"])
+    finished = flatten_polls(polls).where(is_measured() & run_start().isNotNull())
+    usage = finite_samples(samples).where(F.col("metric").isin(*USAGE_METRICS))
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        new_polls = batch.where(F.col("poll").isNotNull()).select("poll.*")
+        new_samples = batch.where(F.col("sample").isNotNull()).select("sample.*")
+        history.commit_once(new_samples.sortWithinPartitions("ts"), f"batch-{batch_id}")
+
+        stored = report.read().drop(*_FIGURES)
+        candidates = new_polls.unionByName(_affected(stored, new_polls, new_samples, padding_s))
+        runs = materialize(top_k(candidates, ["run_id"], ["polled_at", "poll_id"], 1, "_nth"))
+        extent = time_extent(run_spans(runs, padding_s), "span_from", "span_until")
+        relevant = history.read().where(F.col("ts").between(*extent))
+        report.commit(resource_report(runs, relevant, padding_s))
+
+    both = finished.select(F.struct("*").alias("poll")).unionByName(
+        usage.select(F.struct("*").alias("sample")), allowMissingColumns=True
+    )
+    return StreamJob(both, folder, revise, lambda: report.read().select("run_id", "state", *_FIGURES))
+
+
+def _affected(runs: DataFrame, polls: DataFrame, samples: DataFrame, padding_s: int) -> DataFrame:
+    """The runs that are polled again, or lie within the time of their cluster's new samples."""
+    sampled = samples.groupBy("cluster_id").agg(
+        (F.min("ts") - seconds(padding_s)).alias("earliest"),
+        (F.max("ts") + seconds(padding_s)).alias("latest"),
+    )
+    polled = polls.select("run_id", F.lit(True).alias("is_polled")).distinct()
+    is_sampled = (F.col("ended_at") > F.col("earliest")) & (run_start() <= F.col("latest"))
+    return (
+        runs.join(sampled, "cluster_id", "left")
+        .join(polled, "run_id", "left")
+        .where(F.col("is_polled") | is_sampled)
+        .select(*runs.columns)
+    )
