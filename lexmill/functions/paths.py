@@ -54,7 +54,6 @@ def tier_folder(prefix: str, tier: Column) -> Column:
     return F.concat(F.lit(prefix), tier.cast("string"), F.lit("/"))
 
 
-def uri_path(uri: Column) -> Column:
-    """The decoded path of a URI. A plus sign stays one: it means a space only in web forms."""
-    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def percent_decoded(path: Column) -> Column:
+    """Decode the path of a URI. A plus sign stays one: it means a space only in web forms."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -7,23 +7,23 @@ there and makes the missing ones.
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.jobs.text import count_words
 from lexmill.jobs.tiers import store_collection_tiers
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
+from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index, whole_lists
 from lexmill.operators.tiers import shard_tiers
-from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import few_values
 from lexmill.sources import storage
-from lexmill.sources.results import read_counts, write_counts, write_index
+from lexmill.sources.results import COUNT_SCHEMA, read_counts, write_counts, write_index
 from lexmill.sources.tables import empty_table
+from lexmill.sources.text import read_text
 
 _SHARD_PREFIX = "part-"
 _TIERS_AT_ONCE = 4
@@ -45,19 +45,18 @@ class TierCounts:
         """The tiers whose counts have not been saved."""
         return [tier for tier in self.tiers if not storage.is_complete(self.spark, self.path(tier))]
 
-    def write(self, counts: DataFrame) -> None:
-        """Save (`tier`, `term`, `n`)."""
-        counts = materialize(counts)
-        for_each_tier(
-            self.spark,
-            self.tiers,
-            lambda tier: write_counts(counts.where(F.col("tier") == tier), self.path(tier)),
-        )
+    def complete(self, count: Callable[[int], DataFrame]) -> None:
+        """Save the counts (`term`, `n`) that `count` gives for each missing tier."""
+
+        def save(tier: int) -> None:
+            storage.publish_once(self.spark, self.path(tier), partial(write_counts, count(tier)))
+
+        for_each_tier(self.spark, self.missing(), save)
 
     def read(self) -> DataFrame:
         """All saved counts as (`tier`, `term`, `n`)."""
         parts = {tier: read_counts(self.spark, self.path(tier)) for tier in self.tiers}
-        return _stack(self.spark, "term string, n bigint", parts)
+        return _stack(self.spark, COUNT_SCHEMA, parts)
 
 
 def word_count_experiment(
@@ -71,16 +70,15 @@ def word_count_experiment(
     spark = lines.sparkSession
     outputs = TierCounts(spark, storage.join(root, "output"), few_values(members, "tier"))
 
-    def count(tier: int) -> None:
+    def count(tier: int) -> DataFrame:
         folder = storage.join(root, f"{layout.raw_tiers}{tier}")
-        if storage.exists(spark, folder):
-            count_words(spark, f"{storage.escape_glob(folder)}/*/*", outputs.path(tier), rules)
-        else:
-            write_counts(empty_table(spark, "term string, n bigint"), outputs.path(tier))
+        if not storage.exists(spark, folder):
+            return empty_table(spark, COUNT_SCHEMA)
+        return word_count(read_text(spark, "*/*", root=folder), rules=rules)
 
     if missing := outputs.missing():
         store_collection_tiers(lines, members.where(F.col("tier").isin(missing)), root, layout)
-        for_each_tier(spark, missing, count)
+        outputs.complete(count)
     return outputs
 
 
@@ -105,10 +103,9 @@ def inverted_index_experiment(
 
     def index(tier: int) -> DataFrame:
         own = stored(f"records_{tier}", lambda: tiered.where(F.col("tier") == tier).drop("tier"))
-        blocks = stored(f"index_{tier}", lambda: bounded_index(own, rules))
+        blocks = stored(f"index_{tier}", lambda: bounded_index(own, rules=rules))
         output = storage.join(root, "output", f"index_{tier}")
-        if not storage.is_complete(spark, output):
-            write_index(blocks, output)
+        storage.publish_once(spark, output, partial(write_index, blocks))
         return whole_lists(blocks)
 
     indexes = for_each_tier(spark, sorted(set(percents)), index)

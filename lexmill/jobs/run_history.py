@@ -30,7 +30,7 @@ class RunHistory:
 
     def initialize(self, runs: DataFrame) -> None:
         """Start from an exported history, unless this one has been written to before."""
-        if not self._table.labels():
+        if self._table.is_new():
             self._table.commit(runs.withColumns({"poll_id": F.lit(None), "polled_at": F.lit(None)}))
 
     def apply(self, polls: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numbers import quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.operators.index import inverted_index
+from lexmill.operators.index import posting_lists, postings
 from lexmill.plans.ordered import numbered
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import broadcast_if_small
@@ -38,12 +38,9 @@ class SegmentedIndex:
 
     def merge(self, output: str) -> DataFrame:
         """Merge the segments into the new table `output`: `term`, `n_segments` and `doc_ids`."""
-        segments = self._read("segments", "shard string, term string, doc_ids array<string>")
-        doc_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("doc_ids"))))
-        merged = segments.groupBy("term").agg(
-            F.count("*").alias("n_segments"), doc_ids.alias("doc_ids")
-        )
-        return storage.write_table(merged, output)
+        segments = self._read("segments", "shard string, term string, doc_id string")
+        spread = segments.groupBy("term").agg(F.count_distinct("shard").alias("n_segments"))
+        return storage.write_table(spread.join(posting_lists(segments), "term"), output)
 
     def _build_wave(self, records: DataFrame, shards: DataFrame) -> None:
         # A wave is a range of names, which lets the scan skip the files of other waves.
@@ -52,20 +49,23 @@ class SegmentedIndex:
             broadcast_if_small(shards), "shard", "left_semi"
         )
         segments = (
-            inverted_index(chosen, rules=self._rules, by=["shard"])
+            postings(chosen, rules=self._rules, by=["shard"])
+            .distinct()
+            .hint("rebalance", "shard")
             .withColumn("segment", F.sha1("shard"))
-            .hint("rebalance", "segment")
+            .sortWithinPartitions("segment", "term")
         )
-
-        def write(draft: str) -> None:
-            segments.write.partitionBy("segment").parquet(storage.join(draft, "segments"))
-            shards.write.parquet(storage.join(draft, "shards"))
-
-        storage.publish(self._spark, storage.join(self._folder, f"wave-{uuid.uuid4().hex}"), write)
+        wave = storage.join(self._folder, f"wave-{uuid.uuid4().hex}")
+        segments.write.partitionBy("segment").parquet(storage.join(wave, "segments"))
+        # The list of its shards is written last, and is what makes a wave count as finished.
+        shards.write.parquet(storage.join(wave, "shards"))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        waves = storage.visible_names(self._spark, self._folder)
-        if not waves:
+        folders = [
+            storage.escape_glob(storage.join(self._folder, wave, table))
+            for wave in storage.visible_names(self._spark, self._folder)
+            if storage.is_complete(self._spark, storage.join(self._folder, wave, "shards"))
+        ]
+        if not folders:
             return empty_table(self._spark, schema)
-        folders = (storage.escape_glob(storage.join(self._folder, wave, table)) for wave in waves)
         return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

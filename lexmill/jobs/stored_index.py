@@ -51,7 +51,7 @@ class StoredIndex:
 
     def initialize(self, records: DataFrame) -> None:
         """Index the records, unless the index has been written to before."""
-        if not self._table.labels():
+        if self._table.is_new():
             unversioned = {"changed_at": F.lit(None), "change_id": F.lit(None)}
             self._table.commit(term_frequencies(records, self._rules).withColumns(unversioned))
 

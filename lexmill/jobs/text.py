@@ -7,6 +7,7 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.audits import SOUND, classify_csv_lines, count_line_classes
 from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index
+from lexmill.plans.sizes import shuffle_width
 from lexmill.sources import storage
 from lexmill.sources.results import write_counts, write_index
 from lexmill.sources.text import read_documents_csv, read_text
@@ -33,7 +34,7 @@ def build_index(
     Fails, changing nothing, if `folder` is missing or the `output` folder exists.
     """
     storage.require_absent(spark, output)
-    write_index(bounded_index(read_documents_csv(spark, folder), rules), output)
+    write_index(bounded_index(read_documents_csv(spark, folder), rules=rules), output)
 
 
 def clean_corpus(
@@ -45,7 +46,7 @@ def clean_corpus(
     is `<path>:<line_no>` with the path URL-encoded, so every search hit leads back to its line.
     Records are dealt out by a hash of the id, which makes any share of the shards a fair sample.
     """
-    n_shards = n_shards or max(_MIN_SHARDS, lines.sparkSession.sparkContext.defaultParallelism)
+    n_shards = n_shards or max(_MIN_SHARDS, shuffle_width(lines.sparkSession))
     path = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/"))
     tokens = F.col("tokens")
     records = (
@@ -55,12 +56,12 @@ def clean_corpus(
         .where(F.exists(tokens, rules.keeps))
         .select("doc_id", F.array_join(tokens, " "))
     )
-    storage.publish(lines.sparkSession, output, records.write.csv)
+    storage.require_absent(lines.sparkSession, output)
+    records.write.csv(output)
 
 
 def audit_shards(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write each faulty CSV line to the new table `quarantine`; return the counts per file."""
     classified = classify_csv_lines(lines)
-    faulty = classified.where(F.col("line_class") != SOUND)
-    storage.publish(lines.sparkSession, quarantine, faulty.write.parquet)
+    storage.write_table(classified.where(F.col("line_class") != SOUND), quarantine)
     return count_line_classes(classified)

@@ -16,7 +16,6 @@ from lexmill.operators.tiers import collection_tiers, shard_copies
 from lexmill.plans.joins import join_by_prefix
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 from lexmill.sources.files import copy_files, list_files, measure_files, write_files
 
 
@@ -24,8 +23,7 @@ def store_collection_tiers(
     lines: DataFrame, members: DataFrame, root: str, layout: StoreLayout = DEFAULT_LAYOUT
 ) -> None:
     """Write the files of (`path`, `line_no`, `text`) into each tier that holds their collection."""
-    copies = collection_tiers(lines, members, layout)
-    write_files(copies.select(F.col("target_path").alias("path"), "line_no", "text"), root)
+    write_files(lines, root, collection_tiers(lines.select("path").distinct(), members, layout))
 
 
 def measure_collection_tiers(
@@ -51,8 +49,8 @@ def store_shard_tiers(
     """
     copies = shard_copies(lines, percents, layout).withColumnRenamed("path", "source_path")
     copies = materialize(_last_per_target(copies))
-    placed = lines.join(broadcast_if_small(copies), F.col("path") == F.col("source_path"))
-    write_files(placed.withColumn("path", F.col("target_path")), root, "raw_line")
+    unparsed = lines.withColumnRenamed("raw_line", "text")
+    write_files(unparsed, root, copies.withColumnRenamed("source_path", "path"))
     stored = measure_files(lines.sparkSession, root, layout.csv_tiers)
     return copies.join(stored, F.col("path") == F.col("target_path")).select(
         "tier", "target_path", "source_path", "n_lines", "n_bytes"

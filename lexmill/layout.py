@@ -5,6 +5,13 @@ from dataclasses import dataclass
 # Share of the shards, in percent, that each tier of a scaling experiment holds.
 TIER_PERCENTS = (25, 75, 100)
 
+# The collections of each raw-text tier, unless others are given. These numbers are only labels.
+TIER_COLLECTIONS = {
+    25: ("novelas",),
+    75: ("novelas", "comentarios", "corpus"),
+    100: ("novelas", "comentarios", "corpus", "wikipedia"),
+}
+
 
 @dataclass(frozen=True)
 class StoreLayout:

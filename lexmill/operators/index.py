@@ -30,50 +30,43 @@ def postings(
     )
 
 
-def posting_lists(pairs: DataFrame, keys: Sequence[str] = ("term",)) -> DataFrame:
-    """Gather postings into the sorted, distinct `doc_ids` of each value of `keys`."""
-    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
-
-
 def inverted_index(
     records: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     rules: TermRules = DEFAULT_RULES,
-    by: Sequence[str] = (),
 ) -> DataFrame:
     """For each `term`, the sorted `doc_ids` that hold it, as strings and without nulls.
 
-    Every task reduces its postings to one set per term before the shuffle, so the last step only
-    handles about as much as the result row holds. That row is a term's whole list. Where it could
-    outgrow a task, use `bounded_index` or `posting_blocks`.
+    The lists of common terms are made distinct and sorted by many tasks, and only put end to end at
+    the last. Each must still fit one row. Where it might not, stop at `bounded_index`.
     """
-    return posting_lists(postings(records, id_col, text_col, rules, by), [*by, "term"])
+    return whole_lists(bounded_index(records, id_col, text_col, rules))
 
 
 def bounded_index(
-    records: DataFrame, rules: TermRules = DEFAULT_RULES, max_ids: int = MAX_IDS_PER_ROW
+    records: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rules: TermRules = DEFAULT_RULES,
+    max_ids: int = MAX_IDS_PER_ROW,
 ) -> DataFrame:
     """The whole index as (`term`, `block_no`, `doc_ids`, `is_split`), `max_ids` ids a row at most.
 
-    Terms of more than `max_ids` records are split into consecutive blocks, which many tasks build.
-    Every other term has the one block 0, and is spared the sort that splitting needs.
+    Terms of more than `max_ids` records are split into consecutive blocks. Every other term has
+    the one block 0, and is spared the sort that splitting needs.
     """
-    pairs = postings(records, rules=rules)
-    unsplit = {"block_no": F.lit(0).cast("long"), "is_split": F.lit(False)}
-    if has_more_than(records, max_ids):
-        counts = pairs.groupBy("term").count()
-        common = materialize(counts.where(F.col("count") > max_ids).select("term"))
-        if not common.isEmpty():
-            common = broadcast_if_small(common)
-            short = posting_lists(pairs.join(common, "term", "left_anti"))
-            long = _cut_into_blocks(pairs.join(common, "term", "left_semi"), max_ids)
-            return short.withColumns(unsplit).unionByName(long.withColumn("is_split", F.lit(True)))
-    return posting_lists(pairs).withColumns(unsplit)
+    pairs = postings(records, id_col, text_col, rules)
+    return _split_common(pairs, max_ids) if has_more_than(records, max_ids) else _unsplit(pairs)
+
+
+def posting_lists(pairs: DataFrame, max_ids: int = MAX_IDS_PER_ROW) -> DataFrame:
+    """The inverted index of stored postings (`term`, `doc_id`)."""
+    return whole_lists(_split_common(pairs.select("term", "doc_id"), max_ids))
 
 
 def whole_lists(blocks: DataFrame) -> DataFrame:
-    """Turn the result of `bounded_index` into that of `inverted_index`."""
+    """Put the blocks of a `bounded_index` end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "doc_ids")))
     joined = blocks.where("is_split").groupBy("term").agg(F.flatten(in_order["doc_ids"]))
     return blocks.where(~F.col("is_split")).select("term", "doc_ids").union(joined)
@@ -129,9 +122,30 @@ def vocabulary_growth(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> D
     )
 
 
+def _split_common(pairs: DataFrame, max_ids: int) -> DataFrame:
+    counts = pairs.groupBy("term").count()
+    common = materialize(counts.where(F.col("count") > max_ids).select("term"))
+    if common.isEmpty():
+        return _unsplit(pairs)
+    common = broadcast_if_small(common)
+    split = materialize(_cut_into_blocks(pairs.join(common, "term", "left_semi"), max_ids))
+    return _unsplit(pairs.join(common, "term", "left_anti")).unionByName(
+        split.withColumn("is_split", F.lit(True))
+    )
+
+
+def _unsplit(pairs: DataFrame) -> DataFrame:
+    lists = _gather(pairs, "term")
+    return lists.withColumns({"block_no": F.lit(0).cast("long"), "is_split": F.lit(False)})
+
+
 def _cut_into_blocks(pairs: DataFrame, size: int) -> DataFrame:
     in_order = numbered(pairs.distinct(), ["term"], [F.asc_nulls_last("doc_id")], "position")
     # A null id is in no list. It joins block 0, so that a term seen only under it still appears.
     position = F.when(F.col("doc_id").isNotNull(), F.col("position") - 1).otherwise(0)
-    placed = in_order.withColumn("block_no", quotient(position, size))
-    return posting_lists(placed, ["term", "block_no"])
+    return _gather(in_order.withColumn("block_no", quotient(position, size)), "term", "block_no")
+
+
+def _gather(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Collect the ids of groups that are known to be small."""
+    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))

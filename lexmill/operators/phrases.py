@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import DEFAULT_RULES, TermRules, sliding
-from lexmill.plans.graphs import both_directions, page_rank
+from lexmill.plans.graphs import both_directions
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import with_previous
+from lexmill.plans.page_rank import page_rank
 from lexmill.plans.scratch import materialize
 
 

@@ -1,11 +1,10 @@
-"""Iterative algorithms on undirected graphs. Each step is written to shared storage."""
+"""Undirected graphs, given as edges (`a`, `b`)."""
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
 
 
@@ -50,92 +49,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    links_per_task: int = 100_000,
-    max_steps: int = 500,
-) -> DataFrame:
-    """Weighted PageRank of distinct edges (`a`, `b`, `weight`): `node`, `degree` and `score`.
-
-    Scores average 1, and the relative error of each is at most `tolerance`.
-
-    On an undirected graph the PageRank equations are symmetric once each node is weighted by the
-    inverse of its strength, so conjugate gradients solve them in a fraction of the steps of power
-    iteration. The form of Chronopoulos and Gear (1989) needs one pass over the edges per step.
-    """
-    arcs = both_directions(materialize(edges))
-    nodes = materialize(
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        .withColumn("n_salts", F.ceil(F.col("degree") / links_per_task))
-    )
-    # Links are partitioned once. Those of a hub are salted, and its value is sent to every salt.
-    links = (
-        lookup(arcs, nodes.drop("strength"), "node", "degree")
-        .select("node", "neighbour", "weight", F.pmod(F.hash("neighbour"), "n_salts").alias("salt"))
-        .repartition("node", "salt")
-        .sortWithinPartitions("node", "salt")
-        .persist()
-    )
-    try:
-        solved = _conjugate_gradients(nodes, links, damping, tolerance, max_steps)
-    finally:
-        links.unpersist()
-    return solved.select("node", "degree", "score")
-
-
-def _conjugate_gradients(
-    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float, max_steps: int
-) -> DataFrame:
-    residual, image, strength = F.col("residual"), F.col("image"), F.col("strength")
-    zeros = dict.fromkeys(("score", "direction", "direction_image"), F.lit(0.0))
-    state = nodes.withColumns({**zeros, "residual": F.lit(1 - damping)})
-    last_norm, stride = float("inf"), 1.0
-    for _ in range(max_steps):
-        sums = Observation()
-        state = materialize(
-            _with_image(state, links, damping).observe(
-                sums,
-                F.sum(residual * residual / strength).alias("norm"),
-                F.sum(residual * image / strength).alias("curvature"),
-                F.max(F.abs(residual)).alias("worst"),
-            )
-        )
-        # No score is off by a larger factor than the worst residual is of the base score.
-        if (sums.get["worst"] or 0.0) <= tolerance * (1 - damping):
-            return state
-        norm = sums.get["norm"]
-        momentum = norm / last_norm
-        stride = norm / (sums.get["curvature"] - momentum * norm / stride)
-        last_norm = norm
-        direction = residual + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "score": F.col("score") + stride * direction,
-                "residual": residual - stride * direction_image,
-            }
-        ).drop("image")
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
-
-
-def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Add `image`: a node's residual, less the damped part that its neighbours pass to it."""
-    offers = state.select(
-        "node",
-        (F.col("residual") / F.col("strength")).alias("offer"),
-        F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
-    )
-    inflows = (
-        links.join(offers, ["node", "salt"])
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(F.sum(F.col("weight") * F.col("offer")).alias("inflow"))
-    )
-    image = F.col("residual") - damping * F.col("inflow")
-    return state.join(inflows, "node").withColumn("image", image).drop("inflow")

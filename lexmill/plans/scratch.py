@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
 import uuid
 
@@ -37,7 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lexmill-"))
     return context.getCheckpointDir()

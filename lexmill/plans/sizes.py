@@ -13,6 +13,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session deems right for a large shuffle."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(configured) if configured.isdigit() else 0, spark.sparkContext.defaultParallelism)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The approximate size of a row in memory: eight bytes a field, plus variable content."""
     size = F.lit(8 * (len(rows.columns) + 1)).cast("long")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmill.jobs import experiments
 from lexmill.jobs.tiers import measure_collection_tiers, store_collection_tiers, store_shard_tiers
 from lexmill.operators import listings, tier_statistics, tiers
-from lexmill.plans.scratch import scratch_path
+from lexmill.plans.scratch import materialize, scratch_path
 from lexmill.plans.sizes import few_values
 from lexmill.queries import sql
 from lexmill.sources.tables import load, load_text
@@ -106,8 +106,9 @@ def tier_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the saved word counts of every two raw-text tiers are."""
     lines = load_text(spark, data_dir, "corpus_lines")
     members = load(spark, data_dir, "tier_members")
-    saved = experiments.TierCounts(spark, scratch_path(spark, "counts"), few_values(members, "tier"))
-    saved.write(tier_statistics.tier_word_counts(lines, members))
+    counts = materialize(tier_statistics.tier_word_counts(lines, members))
+    saved = experiments.TierCounts(spark, scratch_path(spark, "tiers"), few_values(members, "tier"))
+    saved.complete(lambda tier: counts.where(counts["tier"] == tier))
     return tier_statistics.compare_tiers(saved.read(), saved.tiers)
 
 

@@ -29,25 +29,37 @@ _SPREAD_LEVELS = 2
 
 
 def write_files(
-    lines: DataFrame, root: str, text_col: str = "text", piece_bytes: int = PIECE_BYTES
+    lines: DataFrame, root: str, copies: DataFrame | None = None, piece_bytes: int = PIECE_BYTES
 ) -> None:
-    """Store rows (`path`, `line_no`, text) as UTF-8 files below `root`, one per path.
+    """Store rows (`path`, `line_no`, `text`) as UTF-8 files below `root`, one per path.
+
+    With `copies`, a file is instead stored under each `target_path` given for its `path`.
 
     A file above `piece_bytes` is written by several tasks, in pieces that the readers of this
     package take as one file. Writing again replaces files of the same name and touches no others.
     """
-    sizes = lines.groupBy("path").agg(F.sum(line_bytes(text_col)).alias("n_bytes"))
-    large = materialize(sizes.where(F.col("n_bytes") > piece_bytes).select("path"))
-    lines = lines.select("path", "line_no", F.concat(text_col, F.lit("\n")).alias("content"))
-    pieces = lines.withColumn("piece", F.lit(0))
+    target = F.col("target_path")
+    files = lines.groupBy("path").agg((F.sum(line_bytes("text")) > piece_bytes).alias("is_large"))
+    if copies is None:
+        files = files.withColumn("target_path", F.col("path"))
+    else:
+        files = files.join(copies.select("path", target), "path")
+    files = materialize(files.withColumn("name", stored_name(target, F.lit(0))))
+    small, large = files.where(~F.col("is_large")), files.where("is_large")
+
+    lines = lines.select("path", "line_no", F.concat("text", F.lit("\n")).alias("content"))
+    fragments = lines.join(broadcast_if_small(small.select("path", "name")), "path")
+    names = small.select("name")
     if not large.isEmpty():
-        large = broadcast_if_small(large)
-        pieces = pieces.join(large, "path", "left_anti").unionByName(
+        large = broadcast_if_small(large.select("path", target))
+        pieces = (
             _cut_into_pieces(lines.join(large, "path", "left_semi"), piece_bytes)
+            .join(large, "path")
+            .select(*lines.columns, stored_name(target, F.col("piece")).alias("name"))
         )
-    fragments = pieces.withColumn("name", stored_name(F.col("path"), F.col("piece")))
+        fragments, names = fragments.unionByName(pieces), names.union(pieces.select("name"))
     if storage.exists(lines.sparkSession, root):
-        _refuse_outdated_pieces(fragments, root)
+        _refuse_outdated_pieces(names, root)
     write_fragments(fragments, root, "line_no")
 
 
@@ -69,13 +81,9 @@ def copy_files(copies: DataFrame, root: str, prefixes: Sequence[str]) -> None:
     tasks = materialize(
         stored.toDF("source_path", "source")
         .join(copies, "source_path")
-        .select(
-            "source",
-            F.col("target_path").alias("path"),
-            name_of_copy(F.col("source"), F.col("target_path")).alias("name"),
-        )
+        .select("source", name_of_copy(F.col("source"), F.col("target_path")).alias("name"))
     )
-    _refuse_outdated_pieces(tasks, root)
+    _refuse_outdated_pieces(tasks.select("name"), root)
     _spread(tasks).mapInArrow(_tree(spark, root).copy, "name string").count()
 
 
@@ -111,9 +119,9 @@ def _cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
     return ends.withColumn("piece", quotient(F.col("end") - size, piece_bytes)).drop("end")
 
 
-def _refuse_outdated_pieces(fragments: DataFrame, root: str) -> None:
+def _refuse_outdated_pieces(names: DataFrame, root: str) -> None:
     """Fail before writing if a piece of an earlier, longer version would be left in a file."""
-    planned = materialize(fragments.select("path", "name").distinct())
+    planned = materialize(names.distinct().withColumn("path", original_path(F.col("name"))))
     folders = planned.select(parent_folder(F.col("name")).alias("prefix")).distinct()
     outdated = (
         _expand(_spread(_folders_of(folders)), root, recursive=False)

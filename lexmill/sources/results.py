@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from lexmill.sources import storage
 from lexmill.sources.files import write_fragments
 
+COUNT_SCHEMA = "term string, n bigint"
+
 _AFTER_ALL_BLOCKS = 2**63 - 1
 
 
 def write_counts(counts: DataFrame, folder: str) -> None:
     """Write (`term`, `n`) as lines to a new folder."""
-    lines = counts.select(F.concat_ws("\t", "term", "n"))
-    storage.publish(counts.sparkSession, folder, lines.write.text)
+    storage.require_absent(counts.sparkSession, folder)
+    counts.select(F.concat_ws("\t", "term", "n")).write.text(folder)
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read saved counts as (`term`, `n`)."""
-    return spark.read.csv(
-        storage.escape_glob(folder), "term string, n bigint", sep="\t", quote="", mode="FAILFAST"
-    )
+    reader = spark.read.schema(COUNT_SCHEMA).options(sep="\t", quote="", mode="FAILFAST")
+    return reader.csv(storage.escape_glob(folder))
 
 
 def write_index(blocks: DataFrame, folder: str) -> None:
@@ -42,12 +43,11 @@ def write_index(blocks: DataFrame, folder: str) -> None:
         F.inline(F.when(block_no == 0, F.array(block, closing)).otherwise(F.array(block))),
     )
 
-    def write(draft: str) -> None:
-        whole_lines.write.text(draft)
-        if not fragments.isEmpty():
-            write_fragments(fragments, draft, "block_no")
-
-    storage.publish(blocks.sparkSession, folder, write)
+    storage.require_absent(blocks.sparkSession, folder)
+    if not fragments.isEmpty():
+        write_fragments(fragments, folder, "block_no")
+    # Spark's writer comes last, because it marks the folder as complete.
+    whole_lines.write.mode("append").text(folder)
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +61,5 @@ def write_report(lines: DataFrame, header: Sequence[str], order: str, folder: st
     """Write `line` to a new folder whose files, in name order, hold the header and then the rows."""
     spark = lines.sparkSession
     top = spark.range(1, numPartitions=1).select(F.lit("\n".join(header)).alias("line"))
-    storage.publish(spark, folder, top.union(lines.orderBy(order).select("line")).write.text)
+    storage.require_absent(spark, folder)
+    top.union(lines.orderBy(order).select("line")).write.text(folder)

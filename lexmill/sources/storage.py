@@ -71,12 +71,14 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
-    """Let `write` fill a hidden sibling of `folder`, and then give it its name.
+def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Unless an earlier run has completed `folder`, let `write` fill a draft, and rename that.
 
-    The folder therefore either is complete or does not exist, and a failed attempt does not block
-    the next one. Raises FileExistsError, changing nothing, if the folder is there already.
+    A failed attempt leaves only its hidden draft, and so does not block the next one. Raises
+    FileExistsError, changing nothing, if something else has taken the name.
     """
+    if is_complete(spark, folder):
+        return
     require_absent(spark, folder)
     system, target = _open(spark, folder)
     parent = system.makeQualified(target).getParent().toString()
@@ -87,14 +89,9 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
         raise OSError(f"Could not rename {draft} to {folder}")
 
 
-def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
-    """Publish the folder, unless an earlier run has done so."""
-    if not is_complete(spark, folder):
-        publish(spark, folder, write)
-
-
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows as Parquet to a new folder, and return the stored table."""
+    require_absent(rows.sparkSession, folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 

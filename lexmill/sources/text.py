@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.functions.paths import below, depth, uri_path
+from lexmill.functions.paths import percent_decoded
 from lexmill.sources import storage
 from lexmill.sources.file_names import original_path
 
-# Spark's CSV parser fails, in every mode, on a record with more fields than this.
 _MAX_CSV_FIELDS = 20_480
-_CSV_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"?)?[^,]*+'
+_RECORD_END = chr(0xFFFF)
+_CSV_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"?)?+[^,]*+'
 
 
 def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
@@ -22,11 +22,12 @@ def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> Dat
     if root:
         pattern = storage.join(storage.escape_glob(root), pattern)
     deepest = storage.locate(spark, pattern)[1].count("/") + 1
+    location, name = _location(), F.col("_metadata.file_name")
     # Conditions on file metadata are decided on the listing, so skipped files are never opened.
     return (
         _scan(spark, pattern)
-        .where(depth(_file_path()) <= deepest)
-        .where(~F.col("_metadata.file_name").rlike("^[_.]"))
+        .where(F.substring_index(location, "/", deepest + 1) == location)
+        .where(~name.startswith("_") & ~name.startswith("."))
         .select(_origin(spark, root).alias("path"), F.col("value").alias("text"))
     )
 
@@ -41,13 +42,13 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
     if root:
         folder = storage.join(storage.escape_glob(root), folder)
     line = F.col("value")
-    two_fields = F.regexp_extract(line, f"(?s)^{_CSV_FIELD}(?:,{_CSV_FIELD})?", 0)
-    parsable = F.when(F.octet_length(line) < _MAX_CSV_FIELDS, line).otherwise(two_fields)
-    record = F.from_csv(parsable, "doc_id string, text string", {"lineSep": "\n"})
+    record = F.from_csv(_parsable(line), "doc_id string, text string")
+    restored = {name: F.replace(name, F.lit("\n"), F.lit(_RECORD_END)) for name in ("doc_id", "text")}
     return (
         _scan(spark, folder)
         .where(line.rlike(r"[^ \t]"))
         .select(_origin(spark, root).alias("path"), F.inline(F.array(record)))
+        .withColumns(restored)
     )
 
 
@@ -56,10 +57,29 @@ def _scan(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern, recursiveFileLookup=True)
 
 
-def _file_path() -> Column:
-    return uri_path(F.col("_metadata.file_path"))
+def _parsable(line: Column) -> Column:
+    """A line with the same first two fields that avoids three faults of Spark's CSV parser.
+
+    It fails, in every mode, on a record of very many fields. It takes an opening quote for text if
+    the line ends there. And it stops at U+FFFF, for which a line feed stands in meanwhile.
+    """
+    ends_on_opening = line.endswith('"') & line.rlike(rf'(?s)\A(?:{_CSV_FIELD},)?"\z')
+    two_fields = F.regexp_extract(line, rf"(?s)\A{_CSV_FIELD}(?:,{_CSV_FIELD})?", 0)
+    mended = (
+        F.when(ends_on_opening, F.concat(line, F.lit('"')))
+        .when(F.octet_length(line) >= _MAX_CSV_FIELDS, two_fields)
+        .otherwise(line)
+    )
+    return F.replace(mended, F.lit(_RECORD_END), F.lit("\n"))
+
+
+def _location() -> Column:
+    """The URI of a row's file, with just the slashes of its absolute path."""
+    return F.substring_index("_metadata.file_path", "://", -1)
 
 
 def _origin(spark: SparkSession, root: str | None) -> Column:
-    folder = storage.join(storage.locate(spark, root)[1], "") if root else ""
-    return original_path(below(_file_path(), folder))
+    """The path of a row's file: below `root`, or else absolute."""
+    folder = storage.locate(spark, root)[1].rstrip("/") if root else ""
+    skipped = F.length(F.substring_index(_location(), "/", folder.count("/") + 1))
+    return original_path(percent_decoded(F.substr(_location(), skipped + (2 if root else 1))))

@@ -68,6 +68,7 @@ def report_trips(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """
     trips = spark.read.schema(TRIP_SCHEMA).parquet(folder, recursiveFileLookup=True)
     summaries = trip_summaries(trips)
-    storage.publish(spark, output, summaries.write.partitionBy("breakdown").parquet)
+    storage.require_absent(spark, output)
+    summaries.write.partitionBy("breakdown").parquet(output)
     stored = spark.read.schema(_REPORT_SCHEMA).parquet(storage.escape_glob(output))
     return stored.select(*summaries.columns)
