@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from lexmill import storage
 from lexmill.functions.text import ASCII_ALPHABET, DEFAULT_RULES, UNICODE_ALPHABET, TermRules
 from lexmill.jobs.reports import write_resource_report
 from lexmill.jobs.text import build_index, count_words
@@ -12,7 +13,6 @@ from lexmill.jobs.tiers import copy_tiers
 from lexmill.layout import TIER_COLLECTIONS
 from lexmill.queries.catalog import QUERIES
 from lexmill.session import open_session
-from lexmill.sources import storage
 from lexmill.sources.tables import SCHEMAS, load
 from lexmill.trips.report import report_trips
 

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.jobs.tiers import store_collection_tiers
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
@@ -20,7 +21,6 @@ from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index, whole_lists
 from lexmill.operators.tiers import shard_tiers
 from lexmill.plans.sizes import few_values
-from lexmill.sources import storage
 from lexmill.sources.results import COUNT_SCHEMA, read_counts, write_counts, write_index
 from lexmill.sources.tables import empty_table
 from lexmill.sources.text import read_text
@@ -117,8 +117,9 @@ def for_each_tier(spark: SparkSession, tiers: Sequence[int], work: Callable[[int
 
     One tier's failure does not stop the others. All failures are raised together at the end.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_TIERS_AT_ONCE) as pool:
-        attempts = {tier: pool.submit(inheritable_thread_target(spark)(work), tier) for tier in tiers}
+        attempts = {tier: pool.submit(in_job_group(work), tier) for tier in tiers}
     failures = {tier: error for tier, done in attempts.items() if (error := done.exception())}
     if failures:
         raise ExceptionGroup(f"Tiers {list(failures)} failed", list(failures.values()))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.runs import FINAL_STATES
 from lexmill.operators.runs import flatten_polls
 from lexmill.plans.ordered import top_k
-from lexmill.sources import storage
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import POLLED_RUN_SCHEMA, SCHEMAS
 
@@ -44,8 +44,9 @@ class RunHistory:
             self._unusable.commit(unusable.distinct())
 
         stored = self._table.read().select("run_id", _authority().alias("stored"))
+        sightings = flatten_polls(polls.where(is_usable))
         self._table.commit(
-            top_k(flatten_polls(polls.where(is_usable)), ["run_id"], [_authority().desc()], 1, "_nth")
+            top_k(sightings, ["run_id"], [_authority().desc()], 1, "_nth")
             .join(stored, "run_id", "left")
             .where(F.col("stored").isNull() | (_authority() > F.col("stored")))
         )

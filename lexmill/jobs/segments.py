@@ -5,18 +5,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.functions.numbers import quotient
+from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.index import posting_lists, postings
 from lexmill.plans.ordered import numbered
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import broadcast_if_small
-from lexmill.sources import storage
 from lexmill.sources.tables import empty_table
 
 
 class SegmentedIndex:
-    """The segments in `folder`. They are built in waves of shards; a finished wave is never redone."""
+    """The segments in `folder`: each shard's postings, sorted by term, in a folder of their own.
+
+    One Spark job builds a wave of many segments, and a finished wave is never redone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: TermRules = DEFAULT_RULES) -> None:
         self._spark, self._folder, self._rules = spark, folder, rules
@@ -28,13 +30,10 @@ class SegmentedIndex:
     def build(self, records: DataFrame, shards_per_wave: int = 1000) -> None:
         """Store a segment for each `shard` of the records that has none."""
         missing = records.select("shard").subtract(self.finished_shards())
-        waves = materialize(
-            numbered(missing, [], ["shard"], "position").select(
-                "shard", quotient(F.col("position") - 1, shards_per_wave).alias("wave")
-            )
-        )
-        for wave in range(waves.select("wave").distinct().count()):
-            self._build_wave(records, waves.where(F.col("wave") == wave).select("shard"))
+        queue = materialize(numbered(missing, [], ["shard"], "segment"))
+        for done in range(0, queue.count(), shards_per_wave):
+            wave = queue.where(F.col("segment").between(done + 1, done + shards_per_wave))
+            self._build_wave(records, wave)
 
     def merge(self, output: str) -> DataFrame:
         """Merge the segments into the new table `output`: `term`, `n_segments` and `doc_ids`."""
@@ -45,16 +44,13 @@ class SegmentedIndex:
     def _build_wave(self, records: DataFrame, shards: DataFrame) -> None:
         # A wave is a range of names, which lets the scan skip the files of other waves.
         first, last = shards.agg(F.min("shard"), F.max("shard")).first()
-        chosen = records.where(F.col("shard").between(first, last)).join(
-            broadcast_if_small(shards), "shard", "left_semi"
-        )
-        segments = (
-            postings(chosen, rules=self._rules, by=["shard"])
-            .distinct()
-            .hint("rebalance", "shard")
-            .withColumn("segment", F.sha1("shard"))
-            .sortWithinPartitions("segment", "term")
+        chosen = (
+            records.where(F.col("shard").between(first, last))
+            .join(broadcast_if_small(shards), "shard")
+            .hint("rebalance", "segment")
         )
+        entries = postings(chosen, rules=self._rules, by=["segment", "shard"])
+        segments = entries.sortWithinPartitions("segment", "term")
         wave = storage.join(self._folder, f"wave-{uuid.uuid4().hex}")
         segments.write.partitionBy("segment").parquet(storage.join(wave, "segments"))
         # The list of its shards is written last, and is what makes a wave count as finished.

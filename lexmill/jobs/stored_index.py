@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.index import posting_lists
 from lexmill.operators.term_statistics import term_frequencies
 from lexmill.plans.ordered import top_k
-from lexmill.sources import storage
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import SCHEMAS
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.audits import SOUND, classify_csv_lines, count_line_classes
 from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index
 from lexmill.plans.sizes import shuffle_width
-from lexmill.sources import storage
 from lexmill.sources.results import write_counts, write_index
 from lexmill.sources.text import read_documents_csv, read_text
 

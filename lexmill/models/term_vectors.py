@@ -116,29 +116,32 @@ def _closest(vectors: DataFrame, k: int) -> DataFrame:
     everyone = vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().sort_by("node"))
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_kept = min(k, everyone.value.num_rows - 1)
-        if n_kept < 1:
+        if everyone.value.num_rows < 2:
             return
-        all_nodes, all_vectors = _as_arrays(everyone.value)
+        nodes = everyone.value["node"].to_numpy()
+        matrix = np.stack(everyone.value["vector"].to_numpy())
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-                nodes, own = _as_arrays(batch.slice(start, _ROWS_PER_PRODUCT))
-                distances = -(own @ all_vectors.T)
-                distances[np.arange(len(nodes)), np.searchsorted(all_nodes, nodes)] = np.inf
-                best = np.argpartition(distances, n_kept - 1)[:, :n_kept]
-                best = np.take_along_axis(best, np.take_along_axis(distances, best, 1).argsort(), 1)
-                cosines = -np.take_along_axis(distances, best, 1).astype("float64")
-                yield pa.record_batch(
-                    {
-                        "node": nodes.repeat(n_kept),
-                        "related_rank": np.tile(np.arange(1, n_kept + 1, dtype="int32"), len(nodes)),
-                        "neighbour": all_nodes[best.ravel()],
-                        "similarity": cosines.clip(-1, 1).ravel(),
-                    }
-                )
-
-    return vectors.mapInArrow(rank, "node int, related_rank int, neighbour int, similarity double")
-
-
-def _as_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.asarray(rows["node"]), np.stack(rows["vector"].to_numpy(zero_copy_only=False))
+            own = np.searchsorted(nodes, batch["node"].to_numpy())
+            for start in range(0, len(own), _ROWS_PER_PRODUCT):
+                yield _best_matches(own[start : start + _ROWS_PER_PRODUCT], nodes, matrix, k)
+
+    columns = "node int, related_rank int, neighbour int, similarity double"
+    return vectors.select("node").mapInArrow(rank, columns)
+
+
+def _best_matches(
+    rows: np.ndarray, nodes: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.RecordBatch:
+    k = min(k, len(nodes) - 1)
+    cosines = vectors[rows] @ vectors.T
+    cosines[np.arange(len(rows)), rows] = -np.inf
+    best = np.argpartition(cosines, -k)[:, -k:]
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
+    return pa.record_batch(
+        {
+            "node": nodes[rows].repeat(k),
+            "related_rank": np.tile(np.arange(1, k + 1, dtype="int32"), len(rows)),
+            "neighbour": nodes[best.ravel()],
+            "similarity": np.take_along_axis(cosines, best, 1).clip(-1, 1).ravel().astype(float),
+        }
+    )

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numbers import quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.operators.tokens import tokenize
 from lexmill.plans.ordered import numbered, running
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import broadcast_if_small, has_more_than
@@ -87,15 +86,28 @@ def posting_blocks(
 
 
 def positional_index(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> DataFrame:
-    """For each term and record (`shard`, `line_no`), its `positions` among all of the tokens."""
+    """For each term and record (`shard`, `line_no`), its `positions` among all of the tokens.
+
+    Each record sorts its own tokens and cuts them into runs of equal ones, so nothing is shuffled.
+    """
+    record = ["shard", "line_no", "doc_id"]
+    entries, starts = F.col("entries"), F.col("starts")
+    in_order = F.sort_array(F.arrays_zip("token", _indexes(F.col("token")).alias("pos")))
+
+    def opens_run(index: Column) -> Column:
+        return ~F.get(entries, index)["token"].eqNullSafe(F.get(entries, index - 1)["token"])
+
+    def run(start: Column, nth: Column) -> Column:
+        end = F.coalesce(F.get(starts, nth + 1), F.size(entries))
+        return F.struct(entries[start]["token"], F.slice(entries, start + 1, end - start)["pos"])
+
     return (
-        tokenize(records, rules=rules)
-        .where("kept")
-        .groupBy(F.col("token").alias("term"), "shard", "line_no", "doc_id")
-        .agg(
-            F.count("*").cast("int").alias("tf"),
-            F.sort_array(F.collect_list("pos")).alias("positions"),
-        )
+        records.select(*record, rules.tokens("text").alias("token"))
+        .select(*record, in_order.alias("entries"))
+        .withColumn("starts", F.filter(_indexes(entries), opens_run))
+        .select(*record, F.inline(F.transform(starts, run)).alias("term", "positions"))
+        .where(rules.keeps(F.col("term")))
+        .select("term", *record, F.size("positions").alias("tf"), "positions")
     )
 
 
@@ -122,6 +134,10 @@ def vocabulary_growth(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> D
     )
 
 
+def _indexes(array: Column) -> Column:
+    return F.transform(array, lambda _, index: index)
+
+
 def _split_common(pairs: DataFrame, max_ids: int) -> DataFrame:
     counts = pairs.groupBy("term").count()
     common = materialize(counts.where(F.col("count") > max_ids).select("term"))

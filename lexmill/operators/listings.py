@@ -5,13 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.paths import as_folder, below, depth, is_file, parent_folder
+from lexmill.functions.paths import (
+    as_folder,
+    below,
+    depth,
+    flatten_path,
+    is_file,
+    parent_folder,
+    rebase_path,
+)
 from lexmill.functions.runs import duration_s, is_completed, run_start
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
 from lexmill.operators.tiers import collection_tiers, shard_copies
 from lexmill.plans.joins import join_by_prefix
 from lexmill.plans.ordered import running
-from lexmill.sources.storage import SUCCESS_MARKER
+from lexmill.storage import SUCCESS_MARKER
+
+
+def select_files(listing: DataFrame, prefix: str) -> DataFrame:
+    """The objects whose path starts with `prefix`, without the folder markers."""
+    return listing.where(F.col("path").startswith(prefix) & is_file(F.col("path")))
+
+
+def relocate(listing: DataFrame, old: str, new: str) -> DataFrame:
+    """Where each file under `old` goes under `new`: `rebased` with its folders, or `flattened`."""
+    path = F.col("path")
+    return select_files(listing, old).select(
+        path,
+        rebase_path(path, old, new).alias("rebased"),
+        flatten_path(path, new).alias("flattened"),
+    )
 
 
 def tier_copy_manifest(
@@ -39,7 +62,7 @@ def tier_sync_plan(
     planned = collection_tiers(listing, members, layout).select(
         "target_path", path.alias("source_path"), content.alias("wanted")
     )
-    present = listing.where(path.startswith(layout.raw_tiers) & is_file(path)).select(
+    present = select_files(listing, layout.raw_tiers).select(
         path.alias("target_path"), content.alias("found")
     )
     wanted, found = F.col("wanted"), F.col("found")

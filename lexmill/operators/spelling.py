@@ -77,13 +77,13 @@ def _sharing_a_segment(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     length = F.length("suggestion")
     places = [(0, 0), (1, -1), (1, 0), (1, 1), (2, length - size)]
-    shifts = F.array(*(F.struct(F.lit(p).alias("part"), F.lit(s).alias("shift")) for p, s in places))
+    shifts = F.array(*(F.struct(*map(F.lit, place)) for place in places))
     offered = (
         vocabulary.withColumn(
             "size", F.explode(F.sequence(length - _MAX_EDITS, length + _MAX_EDITS))
         )
         .where(size >= _SEGMENTED_FROM)
-        .select("*", F.inline(shifts))
+        .select("*", F.inline(shifts).alias("part", "shift"))
         .withColumn("segment", F.substr("suggestion", start + F.col("shift") + 1, width))
     )
     matched = offered.join(broadcast_if_small(sought), ["size", "part", "segment"])
@@ -127,7 +127,8 @@ def _one_edit_links(words: DataFrame) -> DataFrame:
         .repartition(words.sparkSession.sparkContext.defaultParallelism, "node")
         .withColumn("replaces", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word) - F.col("replaces"))))
-        .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(pattern)).alias("b"))
+        .select("node", F.min("node").over(Window.partitionBy(pattern)))
+        .toDF("a", "b")
         .where(F.col("a") != F.col("b"))
         .distinct()
     )

@@ -49,6 +49,7 @@ def running(
     part = sliced_by or _SLICE
     sliced = rows if sliced_by else _range_slices(rows, keys, order)
 
+    # This window, which has no partitions if there are no keys, sees one row per slice.
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, part)

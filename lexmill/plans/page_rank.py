@@ -4,9 +4,8 @@ Nodes are hashed into blocks, and the links from one block to another are packed
 bounded size. That spreads a hub's links over many tiles, and makes a step one sparse product per
 tile.
 
-The iteration is block Jacobi: given what flows in from other blocks, each block settles its own
-scores. The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and
-Varga, 1961) applies, and takes under a third of the steps of plain power iteration.
+The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and Varga,
+1961) applies. It takes under a third of the steps of plain power iteration.
 """
 
 import math
@@ -128,14 +127,15 @@ def _next_state(messages: DataFrame, damping: float, weight: float, goal: float)
         own = received.drop_null()
         links = own["payload"][0].as_py()
         previous, scores = _vector(own["scores"]), _vector(own["next_scores"])
-        outside = np.full(len(scores), 1 - damping)
-        for payload in received["payload"].filter(received["scores"].is_null()):
-            inflow = np.frombuffer(payload.as_py())
-            outside[: len(inflow)] += damping * inflow
+        from_others = np.zeros(len(scores))
+        inflows = received["payload"].filter(received["scores"].is_null()).to_pylist()
+        for inflow in map(np.frombuffer, inflows):
+            from_others[: len(inflow)] += inflow
 
+        # A block that no other feeds has nothing to wait for, and goes on until it has settled.
         settled, changes = scores, []
-        while not changes or changes[-1] > goal / 10:
-            pushed = outside + damping * _flow(links, settled, len(scores))
+        while not changes or (not any(inflows) and changes[-1] > goal / 10):
+            pushed = 1 - damping + damping * (from_others + _flow(links, settled, len(scores)))
             changes.append((np.abs(pushed - settled) - _NOISE * np.abs(pushed)).max())
             settled = pushed
         accelerated = weight * settled + (1 - weight) * previous

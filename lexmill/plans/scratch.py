@@ -2,15 +2,17 @@
 
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmill.sources import storage
+from lexmill import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"lexmill-{uuid.uuid4().hex}"
+_SETUP = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -18,9 +20,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     It lies in a folder that this process makes for itself, and that goes when the process ends.
     """
-    own = storage.join(_shared_folder(spark), _OWN_FOLDER)
-    if not storage.exists(spark, own):
-        storage.make_temporary_folder(spark, own)
+    with _SETUP:
+        own = storage.join(_shared_folder(spark), _OWN_FOLDER)
+        if not storage.exists(spark, own):
+            storage.make_temporary_folder(spark, own)
     return storage.join(own, f"{label}-{uuid.uuid4().hex}")
 
 

@@ -15,8 +15,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session deems right for a large shuffle."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured) if configured.isdigit() else 0, spark.sparkContext.defaultParallelism)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators import counts, gauges, sketches
 from lexmill.plans.scratch import scratch_path
-from lexmill.sources.storage import write_table
 from lexmill.sources.tables import load, load_text
+from lexmill.storage import write_table
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

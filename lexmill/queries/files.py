@@ -1,23 +1,26 @@
-"""The readers and jobs over real files. Each query first lays its table of lines out as files."""
+"""The readers, writers and jobs over real files. Tables of lines are first laid out as such."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.paths import first_folder
 from lexmill.jobs.text import audit_shards, build_index, clean_corpus, count_words
 from lexmill.jobs.tiers import copy_tiers
 from lexmill.layout import DEFAULT_LAYOUT
+from lexmill.operators.counts import word_count
+from lexmill.operators.index import bounded_index
 from lexmill.plans.scratch import scratch_path
 from lexmill.queries import sql
-from lexmill.sources import storage
 from lexmill.sources.file_names import unhidden
 from lexmill.sources.files import list_files, write_files
-from lexmill.sources.results import read_result_lines
-from lexmill.sources.tables import load
+from lexmill.sources.results import read_result_lines, write_counts, write_index
+from lexmill.sources.tables import load, load_text
 from lexmill.sources.text import read_documents_csv, read_text
 
 _CORPUS_PATTERN = f"{DEFAULT_LAYOUT.corpus}*/*"
 
+_INDEX_LINE = "concat(term, chr(9), '[', string_agg(DISTINCT doc_id, ', ' ORDER BY doc_id), ']')"
 _CSV_FIELD = r'(?:"((?:[^"\\]|\\.)*)"?|([^,]*))'
 _CSV_RECORDS = rf"""(
     SELECT path, nullif(replace(f.quoted_id, '\"', '"') || f.id, '') AS doc_id,
@@ -27,6 +30,18 @@ _CSV_RECORDS = rf"""(
           FROM csv_lines WHERE regexp_matches(raw_line, '[^ \t]')))"""
 
 
+def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the documents, after a trip through a folder of compressed text files."""
+    folder = scratch_path(spark, "text")
+    load_text(spark, data_dir, "documents").select("text").dropna().write.text(folder, "gzip")
+    return read_text(spark, storage.escape_glob(folder)).select("text")
+
+
+TEXT_SCAN_SQL = r"""
+    SELECT unnest(regexp_split_to_array(text || chr(10), '\r\n|\r|\n')[:-2]) AS text
+    FROM documents"""
+
+
 def corpus_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the collection folders as one corpus, each with its origin."""
     lines = read_text(spark, _CORPUS_PATTERN, root=_lay_out_corpus(spark, data_dir))
@@ -66,9 +81,31 @@ def inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INVERTED_INDEX_JOB_SQL = f"""
-    SELECT term, concat(term, chr(9), '[', string_agg(DISTINCT doc_id, ', ' ORDER BY doc_id), ']')
-           AS line
-    FROM {sql.occurrences(_CSV_RECORDS)} GROUP BY term"""
+    SELECT term, {_INDEX_LINE} AS line FROM {sql.occurrences(_CSV_RECORDS)} GROUP BY term"""
+
+
+def word_count_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count of the documents table, saved in the job's format and read back."""
+    output = scratch_path(spark, "word-count")
+    write_counts(word_count(load_text(spark, data_dir, "documents")), output)
+    return read_result_lines(spark, output).select("line")
+
+
+WORD_COUNT_TSV_SQL = f"""
+    SELECT term || chr(9) || count(*) AS line FROM {sql.occurrences("documents")} GROUP BY term"""
+
+
+def inverted_index_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the documents table, saved in the job's format and read back."""
+    output = scratch_path(spark, "index")
+    write_index(bounded_index(load_text(spark, data_dir, "documents")), output)
+    return read_result_lines(spark, output).select("line")
+
+
+INVERTED_INDEX_TSV_SQL = f"""
+    SELECT {_INDEX_LINE} AS line
+    FROM (SELECT term, doc_id::VARCHAR AS doc_id FROM {sql.occurrences("documents")})
+    GROUP BY term"""
 
 
 def csv_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:

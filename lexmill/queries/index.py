@@ -8,8 +8,8 @@ from lexmill.operators import audits, index, term_statistics
 from lexmill.plans.scratch import scratch_path
 from lexmill.queries import sql
 from lexmill.queries.corpus import TOKENIZE_SQL
-from lexmill.sources.storage import write_table
 from lexmill.sources.tables import load, load_text
+from lexmill.storage import write_table
 
 _OCCURRENCES = sql.occurrences("doc_records")
 
@@ -25,7 +25,7 @@ INVERTED_INDEX_SQL = f"SELECT term, {sql.SORTED_IDS} AS doc_ids FROM {_OCCURRENC
 def positional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of how often and where each term occurs in each record."""
     entries = index.positional_index(load_text(spark, data_dir, "doc_records"))
-    return write_table(entries, scratch_path(spark, "positional-index"))
+    return write_table(entries.sortWithinPartitions("term"), scratch_path(spark, "positions"))
 
 
 POSITIONAL_INDEX_SQL = f"""
@@ -51,7 +51,7 @@ POSTING_BLOCKS_SQL = f"""
 def index_segment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index, merged from one stored segment per shard."""
     segments = SegmentedIndex(spark, scratch_path(spark, "segments"))
-    segments.build(load_text(spark, data_dir, "doc_records"))
+    segments.build(load(spark, data_dir, "doc_records"))
     return segments.merge(scratch_path(spark, "merged-index"))
 
 

@@ -6,7 +6,7 @@ from lexmill.operators import index, search, spelling, term_statistics
 from lexmill.queries import sql
 from lexmill.sources.tables import load, load_text
 
-_WANTED = f"(SELECT DISTINCT search_id, unnest({sql.terms('query_text')}) AS term FROM saved_searches)"
+_WANTED = f"(SELECT DISTINCT search_id, unnest(wanted) AS term FROM {sql.SEARCHES})"
 _VOCABULARY = f"(SELECT DISTINCT term, df AS n_docs FROM {sql.FREQUENCIES})"
 
 

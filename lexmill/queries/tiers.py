@@ -8,10 +8,13 @@ from lexmill.operators import listings, tier_statistics, tiers
 from lexmill.plans.scratch import materialize, scratch_path
 from lexmill.plans.sizes import few_values
 from lexmill.queries import sql
+from lexmill.sources.results import write_tiers
 from lexmill.sources.tables import load, load_text
+from lexmill.storage import escape_glob
 
 _TIER_LINES = f"(SELECT * FROM corpus_lines JOIN {sql.MEMBERS} ON {sql.IN_COLLECTION})"
-_TIER_COUNTS = f"(SELECT tier, term, count(*) AS n FROM {sql.occurrences(_TIER_LINES)} GROUP BY ALL)"
+_TIER_COUNTS = f"""(
+    SELECT tier, term, count(*) AS n FROM {sql.occurrences(_TIER_LINES)} GROUP BY ALL)"""
 _LINE_TOTALS = "count(*) AS n_lines, sum(strlen(text) + 1)::BIGINT AS n_bytes"
 
 
@@ -35,6 +38,16 @@ SHARD_TIERS_SQL = f"""
     JOIN doc_records USING (shard)"""
 
 
+def tier_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-text tiers as a table partitioned by tier, for jobs that read tables, not files."""
+    rows, folder = collection_tiers(spark, data_dir), scratch_path(spark, "tiers")
+    write_tiers(rows, folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
+
+
+TIER_MATERIALIZE_SQL = COLLECTION_TIERS_SQL
+
+
 def collection_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the stored raw-text tiers, as read back."""
     members, root = load(spark, data_dir, "tier_members"), scratch_path(spark, "tiers")
@@ -145,6 +158,17 @@ def sampled_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.sampled_tiers(load(spark, data_dir, "doc_records"))
 
 
+def rebase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each listed job output would lie in an archive, with and without its folders."""
+    return listings.relocate(load(spark, data_dir, "object_listing"), "output/", "archive/")
+
+
+REBASE_PATHS_SQL = """
+    SELECT path, 'archive' || substr(path, length('output/')) AS rebased,
+           'archive/' || split_part(path, '/', -1) AS flattened
+    FROM object_listing WHERE starts_with(path, 'output/') AND NOT ends_with(path, '/')"""
+
+
 def tier_copy_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every copy that prepares the raw and CSV tiers from the listed objects."""
     listing = load(spark, data_dir, "object_listing")
@@ -180,7 +204,8 @@ def storage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORAGE_ROLLUP_SQL = """
     SELECT left(path, cut) AS folder, (len(string_split(folder, '/')) - 1)::INT AS depth,
-           count(*) AS n_files, sum(size_bytes)::BIGINT AS n_bytes, max(modified_at) AS last_modified
+           count(*) AS n_files, sum(size_bytes)::BIGINT AS n_bytes,
+           max(modified_at) AS last_modified
     FROM (SELECT *, unnest(generate_series(1, length(path))) AS cut
           FROM object_listing WHERE NOT ends_with(path, '/'))
     WHERE substr(path, cut, 1) = '/' GROUP BY folder"""

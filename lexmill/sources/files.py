@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.numbers import quotient
 from lexmill.functions.paths import parent_folder
 from lexmill.functions.text import line_bytes
 from lexmill.plans.ordered import running
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import broadcast_if_small
-from lexmill.sources import storage
 from lexmill.sources.file_names import (
     is_piece,
     name_of_copy,

@@ -1,11 +1,11 @@
-"""Results as text: `term<TAB>count` lines, `term<TAB>[id, id]` lines and reports."""
+"""Stored results: `term<TAB>count` lines, `term<TAB>[id, id]` lines, tiers and reports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.sources import storage
+from lexmill import storage
 from lexmill.sources.files import write_fragments
 
 COUNT_SCHEMA = "term string, n bigint"
@@ -57,8 +57,16 @@ def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_tiers(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Write rows to a new folder with one subfolder per `tier`; a reader of one skips the rest."""
+    storage.require_absent(rows.sparkSession, folder)
+    rows.write.partitionBy("tier", *partition_by).save(folder, file_format)
+
+
 def write_report(lines: DataFrame, header: Sequence[str], order: str, folder: str) -> None:
-    """Write `line` to a new folder whose files, in name order, hold the header and then the rows."""
+    """Write `line` to a new folder whose files, by name, hold the header and then the rows."""
     spark = lines.sparkSession
     top = spark.range(1, numPartitions=1).select(F.lit("\n".join(header)).alias("line"))
     storage.require_absent(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmill.sources import storage
+from lexmill import storage
 
 _TIMELINE = "created_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz"
 

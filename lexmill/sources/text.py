@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.paths import percent_decoded
-from lexmill.sources import storage
 from lexmill.sources.file_names import original_path
 
 _MAX_CSV_FIELDS = 20_480
@@ -21,12 +21,12 @@ def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> Dat
     """
     if root:
         pattern = storage.join(storage.escape_glob(root), pattern)
-    deepest = storage.locate(spark, pattern)[1].count("/") + 1
-    location, name = _location(), F.col("_metadata.file_name")
+    depth = storage.locate(spark, pattern)[1].count("/")
+    name = F.col("_metadata.file_name")
     # Conditions on file metadata are decided on the listing, so skipped files are never opened.
     return (
-        _scan(spark, pattern)
-        .where(F.substring_index(location, "/", deepest + 1) == location)
+        _scan(spark, _starting_points(spark, pattern))
+        .where(_is_within(depth + 1) & ~_is_within(depth - 1))
         .where(~name.startswith("_") & ~name.startswith("."))
         .select(_origin(spark, root).alias("path"), F.col("value").alias("text"))
     )
@@ -43,7 +43,9 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
         folder = storage.join(storage.escape_glob(root), folder)
     line = F.col("value")
     record = F.from_csv(_parsable(line), "doc_id string, text string")
-    restored = {name: F.replace(name, F.lit("\n"), F.lit(_RECORD_END)) for name in ("doc_id", "text")}
+    restored = {
+        field: F.replace(field, F.lit("\n"), F.lit(_RECORD_END)) for field in ("doc_id", "text")
+    }
     return (
         _scan(spark, folder)
         .where(line.rlike(r"[^ \t]"))
@@ -52,9 +54,22 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
     )
 
 
-def _scan(spark: SparkSession, pattern: str) -> DataFrame:
+def _scan(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
     # A recursive lookup also keeps folders named like `key=value` from becoming columns.
-    return spark.read.text(pattern, recursiveFileLookup=True)
+    return spark.read.text(patterns, recursiveFileLookup=True)
+
+
+def _starting_points(spark: SparkSession, pattern: str) -> list[str]:
+    """Globs below which all matches of the pattern lie.
+
+    Spark looks up each match of a glob on its own. Without a final `/*` it lists whole folders
+    instead, but passes over the hidden ones among their subfolders.
+    """
+    if not pattern.endswith("/*") or not storage.matches(spark, pattern):
+        return [pattern]
+    folders = pattern.removesuffix("*")
+    hidden = f"{folders}[_.]*"
+    return [folders, hidden] if storage.matches(spark, hidden) else [folders]
 
 
 def _parsable(line: Column) -> Column:
@@ -78,6 +93,11 @@ def _location() -> Column:
     return F.substring_index("_metadata.file_path", "://", -1)
 
 
+def _is_within(depth: int) -> Column:
+    """Whether the absolute path of a row's file has at most `depth` slashes."""
+    return F.substring_index(_location(), "/", depth + 1) == _location()
+
+
 def _origin(spark: SparkSession, root: str | None) -> Column:
     """The path of a row's file: below `root`, or else absolute."""
     folder = storage.locate(spark, root)[1].rstrip("/") if root else ""

@@ -11,7 +11,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def join(folder: str, *names: object) -> str:
     """The path of `names` below `folder`."""
-    return "/".join([folder.rstrip("/"), *map(str, names)])
+    return "/".join([str(folder).rstrip("/"), *map(str, names)])
 
 
 def escape_glob(path: str) -> str:
@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob."""
+    system, target = _open(spark, pattern)
+    return bool(system.globStatus(target))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a job has finished writing the folder."""
     return exists(spark, join(folder, SUCCESS_MARKER))

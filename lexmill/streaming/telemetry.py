@@ -7,6 +7,7 @@ These jobs therefore keep none: each batch is merged with the stored rows of the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.runs import is_measured, run_start
 from lexmill.functions.times import HOUR_S, bucket_start, seconds
 from lexmill.operators.gauges import CONTAINERS, PERIOD_S, USAGE_METRICS, finite_samples
@@ -14,7 +15,6 @@ from lexmill.operators.resources import resource_report
 from lexmill.operators.runs import PADDING_S, flatten_polls, run_spans
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
-from lexmill.sources import storage
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import POLLED_RUN_SCHEMA, SCHEMAS
 from lexmill.streaming.job import StreamJob, time_extent
@@ -64,7 +64,7 @@ def live_bucket_maxima(
 
 
 def live_busy_periods(samples: DataFrame, folder: str, max_gap_s: int = 600) -> StreamJob:
-    """Each cluster's periods in which samples with containers in use were `max_gap_s` apart at most.
+    """Each cluster's periods of samples with containers in use, at most `max_gap_s` apart.
 
     A late sample may extend a stored period, or unite two.
     """
@@ -144,7 +144,8 @@ def live_resource_report(
     both = finished.select(F.struct("*").alias("poll")).unionByName(
         usage.select(F.struct("*").alias("sample")), allowMissingColumns=True
     )
-    return StreamJob(both, folder, revise, lambda: report.read().select("run_id", "state", *_FIGURES))
+    shown = ["run_id", "state", *_FIGURES]
+    return StreamJob(both, folder, revise, lambda: report.read().select(shown))
 
 
 def _affected(runs: DataFrame, polls: DataFrame, samples: DataFrame, padding_s: int) -> DataFrame:

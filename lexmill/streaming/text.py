@@ -7,11 +7,11 @@ Run them with the RocksDB state store, which keeps it on disk.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.jobs.stored_index import UPSERT, StoredIndex
 from lexmill.operators.counts import word_and_line_count
 from lexmill.operators.search import boolean_search
-from lexmill.sources import storage
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.streaming.job import StreamJob
 

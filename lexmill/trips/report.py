@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.functions.numbers import is_finite
 from lexmill.functions.times import whole_seconds
-from lexmill.sources import storage
 
 TRIP_SCHEMA = (
     "pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_zone int, passengers int, "

@@ -44,13 +44,13 @@ def test_an_existing_output_fails_the_job_and_is_left_alone(tmp_path, command):
 
 
 def test_prepare_tiers_copies_bytes(tmp_path):
-    sources = {"input/a/x.gz": b"\x00\xff", "input/b/empty": b"", "output/csv_limpios/part-0": b"1,"}
+    sources = {"input/a/x.gz": b"\x00\xff", "input/b/empty": b"", "output/csv_limpios/part-0": b"1"}
     root = write_tree(tmp_path, sources)
     main(["prepare-tiers", root, "--tier", "1=a", "--tier", "2=a,b"])
     assert read_tree(root) == {
         **sources,
         **{f"input_escala/crudos_{tier}/a/x.gz": b"\x00\xff" for tier in (1, 2)},
-        **{f"input_escala/csv_{tier}/part-0": b"1," for tier in (25, 75, 100)},
+        **{f"input_escala/csv_{tier}/part-0": b"1" for tier in (25, 75, 100)},
         "input_escala/crudos_2/b/empty": b"",
     }
 
@@ -81,7 +81,7 @@ def telemetry_dir(tmp_path):
             (number, cluster, "job", state, *map(at, times), None, None)
             for number, (cluster, state, *times) in enumerate(runs)
         ],
-        "metric_samples": [("c1", name, at(time), value, at(time)) for name, time, value in samples],
+        "metric_samples": [("c1", name, at(ts), value, at(ts)) for name, ts, value in samples],
     }
     return write_tables(tmp_path, tables)
 

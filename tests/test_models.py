@@ -23,8 +23,8 @@ def data_dir(request):
 def telling_counts(data_dir):
     """Each document's counts of the terms that some documents share, and these terms' idf."""
     documents = brute_force.documents(data_dir)
-    frequencies = brute_force.document_frequencies(documents)
-    idf = {t: math.log(len(documents) / n) for t, n in frequencies.items() if 1 < n < len(documents)}
+    frequencies, total = brute_force.document_frequencies(documents), len(documents)
+    idf = {term: math.log(total / n) for term, n in frequencies.items() if 1 < n < total}
     kept = {d: {t: n for t, n in counts.items() if t in idf} for d, counts in documents.items()}
     return {doc_id: counts for doc_id, counts in kept.items() if counts}, idf
 
@@ -113,7 +113,7 @@ def test_topics_fit_better_than_one_distribution(spark, medium_dir):
     for counts in documents.values():
         overall.update(counts)
     total = overall.total()
-    best = sum(max(fit(counts, topic) for topic in topics.values()) for counts in documents.values())
+    best = sum(max(fit(doc, topic) for topic in topics.values()) for doc in documents.values())
     assert best - fit(overall, {term: n / total for term, n in overall.items()}) >= 0.2 * total
 
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lexmill.operators.counts import word_count
 from lexmill.plans import scratch
 from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import join_by_prefix, lookup
 from lexmill.plans.ordered import running, top_k, with_previous
 from lexmill.plans.page_rank import page_rank
 from lexmill.plans.sizes import broadcast_if_small, few_values, has_more_than
-from lexmill.queries import corpus
+from lexmill.sources.tables import load
 from tests import brute_force
 from tests.support import rows_of, table
 
@@ -48,7 +49,14 @@ def test_running_equals_a_plain_window(skewed, keys, inclusive, sliced_by):
 def test_previous_values_reach_across_slices(skewed, count):
     window = Window.partitionBy("key").orderBy("place").rowsBetween(-count, -1)
     expected = skewed.select("*", F.collect_list("week").over(window))
-    assert rows_of(with_previous(skewed, ["key"], ["place"], "week", count, "p")) == rows_of(expected)
+    actual = with_previous(skewed, ["key"], ["place"], "week", count, "previous")
+    assert rows_of(actual) == rows_of(expected)
+
+
+def test_word_count_reads_one_column_and_counts_before_its_one_shuffle(spark, small_dir, capsys):
+    plan = plan_of(word_count(load(spark, small_dir, "corpus_lines")), capsys)
+    assert "ReadSchema: struct<text:string>" in plan
+    assert plan.count("Exchange") == 1 and re.search(r"Exchange.*\n.*partial_count", plan)
 
 
 def test_top_k_is_cut_before_the_shuffle(skewed, capsys):

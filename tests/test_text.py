@@ -89,7 +89,7 @@ def test_rewrapping_a_file_changes_no_phrase(scattered):
 
     def wrapped(width):
         lines = [" ".join(words[start : start + width]) for start in range(0, len(words), width)]
-        rows = [("f", 10 * n + gap, "" if gap else x) for n, x in enumerate(lines) for gap in (0, 1)]
+        rows = [("f", 5 * n + gap, "" if gap else x) for n, x in enumerate(lines) for gap in (0, 1)]
         return rows_of(phrase_counts(table(scattered, "corpus_lines", rows), min_count=1))
 
     assert wrapped(1) == wrapped(3) == wrapped(99)

@@ -41,7 +41,7 @@ def test_byte_shares_take_the_fewest_shards(spark, sizes, taken):
 
 def test_paths_are_rebased_once_or_flattened(spark):
     path = F.lit("in/a/in/a/x.txt")
-    moved = rebase_path(path, "in/a/", "t/"), rebase_path(path, "b/", "t/"), flatten_path(path, "t/")
+    moved = [*(rebase_path(path, old, "t/") for old in ("in/a/", "b/")), flatten_path(path, "t/")]
     assert tuple(spark.range(1).select(*moved).first()) == ("t/in/a/x.txt", None, "t/x.txt")
 
 
