@@ -20,12 +20,12 @@ def with_monthly_load(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Add `load`: the month, as YYYY-MM, in which the line's file was written, or "unlisted"."""
     month = F.substring(F.col("modified_at").cast("string"), 1, len("YYYY-MM"))
     files = materialize(
-        lines.groupBy("path")
-        .count()
+        lines.select("path")
+        .distinct()
         .join(listing, "path", "left")
-        .select("path", "count", F.coalesce(month, F.lit(UNLISTED)).alias("load"))
+        .select("path", F.coalesce(month, F.lit(UNLISTED)).alias("load"))
     )
-    return lookup(lines, files, "path", "count").drop("count")
+    return lookup(lines, files, "path")
 
 
 class IncrementalCount:

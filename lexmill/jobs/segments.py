@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.index import posting_lists, postings
+from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import numbered
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 from lexmill.sources.tables import empty_table
 
 
@@ -44,11 +44,8 @@ class SegmentedIndex:
     def _build_wave(self, records: DataFrame, shards: DataFrame) -> None:
         # A wave is a range of names, which lets the scan skip the files of other waves.
         first, last = shards.agg(F.min("shard"), F.max("shard")).first()
-        chosen = (
-            records.where(F.col("shard").between(first, last))
-            .join(broadcast_if_small(shards), "shard")
-            .hint("rebalance", "segment")
-        )
+        in_range = records.where(F.col("shard").between(first, last))
+        chosen = lookup(in_range, shards, "shard").hint("rebalance", "segment")
         entries = postings(chosen, rules=self._rules, by=["segment", "shard"])
         segments = entries.sortWithinPartitions("segment", "term")
         wave = storage.join(self._folder, f"wave-{uuid.uuid4().hex}")

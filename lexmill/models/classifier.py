@@ -16,7 +16,7 @@ from lexmill.layout import DEFAULT_LAYOUT, StoreLayout
 from lexmill.operators.tokens import explode_terms
 from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small, few_values
+from lexmill.plans.sizes import few_values
 
 # Log counts are added as integers at this scale, so their order cannot change a prediction.
 _FIXED_POINT = 2**30
@@ -80,7 +80,7 @@ class NaiveBayes:
         winner = F.array_position("scores", F.array_max("scores")).cast("int")
         predicted = F.element_at(F.lit(self.labels).cast("array<string>"), winner)
         return (
-            lookup(terms, self.terms, "term", "n", how="left")
+            lookup(terms, self.terms, "term", "left")
             .groupBy(*keys)
             .agg(scores.alias("scores"))
             .select(*keys, predicted.alias("predicted"))
@@ -99,9 +99,10 @@ def label_lines(
     These are the lines of no such collection, and those whose `line_no` is a multiple of
     `hold_out_every`, whose true `collection` shows how accurate the model is.
     """
-    known = broadcast_if_small(members.select("collection").distinct())
     collection = F.col("collection")
-    filed = lines.join(known, first_folder(F.col("path"), layout.corpus) == collection, "left")
+    known = members.select(collection, collection.alias("folder")).distinct()
+    placed = lines.withColumn("folder", first_folder(F.col("path"), layout.corpus))
+    filed = lookup(placed, known, "folder", "left")
     is_example = collection.isNotNull() & (F.col("line_no") % hold_out_every != 0)
     model = NaiveBayes.fit(filed.where(is_example), "collection", rules)
     return model.predict(filed.where(~is_example), ["path", "line_no", "collection"])

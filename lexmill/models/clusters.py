@@ -19,6 +19,7 @@ from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
 
 _SLACK = 1e-5
+_TURNS_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ def corpus_topics(
     background = F.col("overall") / F.col("total")
     share = F.coalesce(F.try_divide("n", "size"), background)
     weight = (1 - smoothing) * share + smoothing * background
-    return counts.join(F.broadcast(sizes), "topic").select("topic", "term", weight.alias("weight"))
+    one_row_per_topic = F.broadcast(sizes)
+    return counts.join(one_row_per_topic, "topic").select("topic", "term", weight.alias("weight"))
 
 
 def _telling_frequencies(records: DataFrame, rules: TermRules) -> DataFrame:
@@ -80,9 +82,9 @@ def _telling_frequencies(records: DataFrame, rules: TermRules) -> DataFrame:
     vocabulary = materialize(
         term_totals(frequencies)
         .where((n_docs >= 2) & (n_docs < everyone))
-        .select("term", "n_docs", F.log(everyone / n_docs).alias("idf"))
+        .select("term", F.log(everyone / n_docs).alias("idf"))
     )
-    return lookup(frequencies, vocabulary, "term", "n_docs").drop("n_docs")
+    return lookup(frequencies, vocabulary, "term")
 
 
 def _cluster(frequencies: DataFrame, kmeans: KMeans) -> DataFrame:
@@ -142,18 +144,31 @@ def _deal(rows: SparseBatch, sums: np.ndarray) -> np.ndarray:
 
 
 def _regroup(rows: SparseBatch, sums: np.ndarray) -> np.ndarray:
-    """Move each document to the closest group, after taking it out of any group that holds it.
+    """Move the documents a few at a time, so that each sees where the earlier ones have gone."""
+    current = sums.astype(float)
+    groups = [_move(part, current) for part in rows.split(_TURNS_PER_BATCH)]
+    return _group_sums(rows, np.concatenate(groups), sums.shape)
 
-    A short document's rare terms would otherwise tie it to whichever group it was dealt to.
+
+def _move(rows: SparseBatch, sums: np.ndarray) -> np.ndarray:
+    """Take each document out of its group and put it where it adds most cohesion; updates `sums`.
+
+    This is Hartigan's rule. Going to the nearest centroid instead, a short document would be tied
+    by its own rare terms to whichever group it was dealt to. Memberships are not stored between
+    steps: a document's group is the nearest one whose sum is large enough to hold it.
     """
-    cosines = []
-    for group_sum in sums:
-        under_entries = group_sum[rows.columns]
-        product = rows.row_sums(rows.values * under_entries)
-        holds = rows.row_sums(under_entries < rows.values - _SLACK) == 0
-        squared_length = np.square(group_sum, dtype="float64").sum() - holds * (2 * product - 1)
-        cosines.append((product - holds) / np.sqrt(np.maximum(squared_length, 1.0)))
-    return _group_sums(rows, np.argmax(cosines, axis=0), sums.shape)
+    products, squares = rows.dot(sums), np.einsum("ij,ij->i", sums, sums)[:, None]
+    lacking = [rows.row_sums(group[rows.columns] < rows.values - _SLACK) for group in sums]
+    nearness = np.where(np.array(lacking) == 0, products / np.sqrt(squares + _SLACK), 0)
+    homes = nearness.argmax(axis=0)
+    is_home = (np.arange(len(sums))[:, None] == homes) & (nearness > 0)
+
+    without = np.maximum(squares - is_home * (2 * products - 1), 0)
+    groups = np.argmax(np.sqrt(without + 2 * (products - is_home) + 1) - np.sqrt(without), axis=0)
+    leaving = rows.values * is_home.any(axis=0)[rows.rows]
+    np.subtract.at(sums, (homes[rows.rows], rows.columns), leaving)
+    np.add.at(sums, (groups[rows.rows], rows.columns), rows.values)
+    return groups
 
 
 def _group_sums(rows: SparseBatch, groups: np.ndarray, shape: tuple[int, int]) -> np.ndarray:

@@ -3,6 +3,7 @@
 A sparse row is the column `entries`, an array of (`column`, `value`).
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -24,7 +25,13 @@ class SparseBatch:
         self.batch = batch
         self.rows = pc.list_parent_indices(batch["entries"]).to_numpy()
         self.columns = entries.field("column").to_numpy()
-        self.values = entries.field("value").to_numpy()
+        self.values = entries.field("value").to_numpy().astype(float)
+
+    def split(self, n_parts: int) -> Iterator["SparseBatch"]:
+        """The rows in at most `n_parts` consecutive parts."""
+        size = math.ceil(self.batch.num_rows / n_parts)
+        for start in range(0, self.batch.num_rows, size):
+            yield SparseBatch(self.batch.slice(start, size))
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         """Add up one number per entry into one per row."""

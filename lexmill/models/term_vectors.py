@@ -17,9 +17,9 @@ from lexmill.models.sparse import SparseBatch, sparse_rows, sum_over_rows
 from lexmill.operators.counts import word_count
 from lexmill.operators.phrases import neighbouring_terms
 from lexmill.plans.graphs import both_directions
+from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import numbered
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 _CONTEXT_SMOOTHING = 0.75
 _ROWS_PER_PRODUCT = 128
@@ -57,22 +57,14 @@ def related_terms(
     frequent = numbered(counts.where(F.col("n") >= threshold), [], ["term"], "number")
     names = materialize(frequent.select((F.col("number") - 1).cast("int").alias("id"), "term"))
     n_terms = names.count()
-    names = broadcast_if_small(names)
-
-    meetings = (
-        neighbouring_terms(lines, embedding.reach, rules)
-        .toDF("term_a", "term_b")
-        .join(names.toDF("a", "term_a"), "term_a")
-        .join(names.toDF("b", "term_b"), "term_b")
-        .select("a", "b")
-    )
+
+    meetings = neighbouring_terms(lines, embedding.reach, rules).toDF("term_a", "term_b")
+    meetings = lookup(meetings, names.toDF("a", "term_a"), "term_a")
+    meetings = lookup(meetings, names.toDF("b", "term_b"), "term_b")
     vectors = _factorize(materialize(_positive_pmi(meetings)), n_terms, embedding)
-    return (
-        _closest(vectors, k)
-        .join(names.toDF("node", "term"), "node")
-        .join(names.toDF("neighbour", "related_term"), "neighbour")
-        .select("term", "related_rank", "related_term", "similarity")
-    )
+    related = lookup(_closest(vectors, k), names.toDF("node", "term"), "node")
+    related = lookup(related, names.toDF("neighbour", "related_term"), "neighbour")
+    return related.select("term", "related_rank", "related_term", "similarity")
 
 
 def _positive_pmi(meetings: DataFrame) -> DataFrame:
@@ -80,14 +72,10 @@ def _positive_pmi(meetings: DataFrame) -> DataFrame:
     margins = materialize(pairs.groupBy("node").agg(F.sum("count").alias("margin")))
     smoothed_total = margins.agg(F.sum(F.col("margin") ** _CONTEXT_SMOOTHING)).scalar()
     context_share = F.col("context_margin") ** _CONTEXT_SMOOTHING / smoothed_total
-    margins = broadcast_if_small(margins)
-    cells = (
-        pairs.join(margins, "node")
-        .join(margins.toDF("neighbour", "context_margin"), "neighbour")
-        .withColumnRenamed("neighbour", "column")
-        .withColumn("value", F.log(F.col("count") / F.col("margin") / context_share).cast("float"))
-    )
-    return sparse_rows(cells.where(F.col("value") > 0), "node")
+    pmi = F.log(F.col("count") / F.col("margin") / context_share).cast("float")
+    cells = lookup(pairs.withColumnRenamed("neighbour", "column"), margins, "node")
+    cells = lookup(cells, margins.toDF("column", "context_margin"), "column")
+    return sparse_rows(cells.withColumn("value", pmi).where(F.col("value") > 0), "node")
 
 
 def _factorize(rows: DataFrame, width: int, embedding: Embedding) -> DataFrame:

@@ -80,7 +80,7 @@ def distinctive_terms(counts: DataFrame, k: int = 50) -> DataFrame:
         return F.when(observed > 0, observed * F.log(observed / (among * rate))).otherwise(0.0)
 
     scored = (
-        lookup(counts, sizes, "collection", "size")
+        lookup(counts, sizes, "collection")
         .join(overall, "term")
         .withColumn("n_other", F.col("n_overall") - n)
         .withColumn("size_other", sizes.agg(F.sum("size")).scalar() - size)
@@ -97,7 +97,7 @@ def stop_word_candidates(
     """The terms found on at least one line in `one_line_in` of every `collection`."""
     sizes = materialize(lines.groupBy("collection").agg(F.count("*").alias("size")))
     return (
-        lookup(word_and_line_count(lines, rules, ["collection"]), sizes, "collection", "size")
+        lookup(word_and_line_count(lines, rules, ["collection"]), sizes, "collection")
         .where(F.col("n_lines") * one_line_in >= F.col("size"))
         .groupBy("term")
         .agg(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numbers import quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
+from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import numbered, running
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small, has_more_than
+from lexmill.plans.sizes import has_more_than
 
 MAX_IDS_PER_ROW = 1_000_000
 
@@ -114,7 +115,7 @@ def positional_index(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> Da
 def vocabulary_growth(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> DataFrame:
     """For each `shard`, in order, the terms and postings that it adds, and the totals so far."""
     shards = materialize(numbered(records.select("shard").distinct(), [], ["shard"], "shard_pos"))
-    placed = records.join(broadcast_if_small(shards), "shard")
+    placed = lookup(records, shards, "shard")
     first_seen = F.min("shard_pos").alias("shard_pos")
     pairs = materialize(
         postings(placed, rules=rules, by=["shard_pos"]).groupBy("term", "doc_id").agg(first_seen)
@@ -143,9 +144,8 @@ def _split_common(pairs: DataFrame, max_ids: int) -> DataFrame:
     common = materialize(counts.where(F.col("count") > max_ids).select("term"))
     if common.isEmpty():
         return _unsplit(pairs)
-    common = broadcast_if_small(common)
-    split = materialize(_cut_into_blocks(pairs.join(common, "term", "left_semi"), max_ids))
-    return _unsplit(pairs.join(common, "term", "left_anti")).unionByName(
+    split = materialize(_cut_into_blocks(lookup(pairs, common, "term", "left_semi"), max_ids))
+    return _unsplit(lookup(pairs, common, "term", "left_anti")).unionByName(
         split.withColumn("is_split", F.lit(True))
     )
 

@@ -9,7 +9,6 @@ from lexmill.operators.term_statistics import documents
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 
 def parse_searches(searches: DataFrame, rules: TermRules = DEFAULT_RULES) -> DataFrame:
@@ -37,14 +36,10 @@ def boolean_search(
         F.size("wanted").alias("n_wanted"),
         F.posexplode(F.concat("wanted", "excluded")).alias("place", "term"),
     )
-    conditions = broadcast_if_small(conditions)
+    relevant = lookup(postings.where("doc_id IS NOT NULL"), conditions, "term", "left_semi")
     is_wanted = F.col("place") < F.col("n_wanted")
     return (
-        postings.select("term", "doc_id")
-        .dropna()
-        .join(conditions, "term", "left_semi")
-        .distinct()
-        .join(conditions, "term")
+        lookup(relevant.select("term", "doc_id").distinct(), conditions, "term")
         .groupBy("search_id", "doc_id")
         .agg((F.every(is_wanted) & (F.count("*") == F.max("n_wanted"))).alias("matches"))
         .where("matches")
@@ -76,7 +71,7 @@ def phrase_search(
         .select(*record, F.posexplode("pieces").alias("pos", "piece"))
     )
     return (
-        offered.join(broadcast_if_small(sought), "piece")
+        lookup(offered, sought, "piece")
         .groupBy("search_id", *record, (F.col("pos") - F.col("offset")).alias("start"))
         .agg((F.count("*") == F.max("n_pieces")).alias("lines_up"))
         .where("lines_up")
@@ -95,15 +90,13 @@ def ranked_search(
 ) -> DataFrame:
     """The `k` best documents of each search by Okapi BM25, with its parameters `k1` and `b`."""
     wanted = wanted_terms(searches, rules).select("search_id", "term")
+    tokens = documents(records).select(
+        "doc_id", F.explode_outer(rules.long_tokens("text")).alias("token")
+    )
+    sought = wanted.select("term", F.col("term").alias("token")).distinct()
     # Terms that nobody wants matter only for a document's length. They share one row, term null.
     frequencies = materialize(
-        documents(records)
-        .select("doc_id", F.explode_outer(rules.long_tokens("text")).alias("token"))
-        .join(
-            broadcast_if_small(wanted.select("term").distinct()),
-            F.col("token") == F.col("term"),
-            "left",
-        )
+        lookup(tokens, sought, "token", "left")
         .groupBy("doc_id", "term")
         .agg(F.count_if(rules.keeps(F.col("token"))).alias("tf"))
     )
@@ -116,8 +109,7 @@ def ranked_search(
     tf = F.col("tf")
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / F.lit(mean_length)))
     scores = (
-        lookup(hits, lengths, "doc_id", "length")
-        .join(broadcast_if_small(weights), "term")
+        lookup(lookup(hits, lengths, "doc_id"), weights, "term")
         .groupBy("search_id", "doc_id")
         .agg(F.sum(F.col("idf") * saturation).alias("score"))
     )

@@ -12,7 +12,6 @@ from lexmill.operators.term_statistics import documents
 from lexmill.operators.tokens import explode_terms
 from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 # 2**14 hashes: 128 KiB a sketch, exact up to that many terms, 0.8 % standard error beyond.
 _THETA_PRECISION = 14
@@ -98,7 +97,7 @@ def shard_filters(records: DataFrame, rules: TermRules = DEFAULT_RULES) -> DataF
     n_words = F.pow(2, F.greatest(exponent, F.lit(0))).cast("long")
     sizes = materialize(hashes.groupBy("shard").agg(n_words.alias("n_words")))
     return (
-        _with_filter_position(lookup(hashes, sizes, "shard", "n_words"))
+        _with_filter_position(lookup(hashes, sizes, "shard"))
         .groupBy("shard", "n_words", "word_no")
         .agg(F.bit_or("mask").alias("bits"))
     )
@@ -115,7 +114,7 @@ def shards_to_read(
         .select("search_id", "n_wanted", "hash", F.explode("sizes").alias("n_words"))
     )
     return (
-        filters.join(broadcast_if_small(probes), ["n_words", "word_no"])
+        lookup(filters, probes, ["n_words", "word_no"])
         .where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
         .groupBy("search_id", "shard")
         .agg((F.count("*") == F.max("n_wanted")).alias("passes"))

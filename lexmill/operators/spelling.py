@@ -8,7 +8,6 @@ from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 _MAX_EDITS = 2
 _N_SEGMENTS = _MAX_EDITS + 1
@@ -54,11 +53,9 @@ def _sharing_a_remainder(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame
         return words.withColumn("remainder", F.explode(remainders))
 
     within_reach = vocabulary.where(F.length("suggestion") < _SEGMENTED_FROM + _MAX_EDITS)
-    return (
-        with_remainders(within_reach, "suggestion")
-        .join(broadcast_if_small(with_remainders(unknown, "query_term")), "remainder")
-        .select("query_term", "suggestion", "n_docs")
-    )
+    offered = with_remainders(within_reach, "suggestion")
+    matched = lookup(offered, with_remainders(unknown, "query_term"), "remainder")
+    return matched.select("query_term", "suggestion", "n_docs")
 
 
 def _sharing_a_segment(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def _sharing_a_segment(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .select("*", F.inline(shifts).alias("part", "shift"))
         .withColumn("segment", F.substr("suggestion", start + F.col("shift") + 1, width))
     )
-    matched = offered.join(broadcast_if_small(sought), ["size", "part", "segment"])
+    matched = lookup(offered, sought, ["size", "part", "segment"])
     return matched.select("query_term", "suggestion", "n_docs")
 
 
@@ -108,7 +105,7 @@ def variant_groups(counts: DataFrame, min_length: int = 8) -> DataFrame:
             F.sum("n").alias("group_n"),
         )
     )
-    labelled = lookup(members, groups, "component", "group_size")
+    labelled = lookup(members, groups, "component")
     return labelled.select("word", "n", "head", "group_size", "group_n")
 
 

@@ -10,8 +10,8 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules, line_bytes
 from lexmill.layout import DEFAULT_LAYOUT, StoreLayout
 from lexmill.operators.counts import word_count
 from lexmill.operators.tiers import in_collections
+from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 
 def tier_word_counts(
@@ -23,8 +23,7 @@ def tier_word_counts(
     """(`tier`, `term`, `n`). A collection is counted once, however many tiers hold it."""
     filed = in_collections(lines, members.select("collection"), layout)
     return (
-        word_count(filed, rules=rules, by=["collection"])
-        .join(broadcast_if_small(members.distinct()), "collection")
+        lookup(word_count(filed, rules=rules, by=["collection"]), members.distinct(), "collection")
         .groupBy("tier", "term")
         .agg(F.sum("n").alias("n"))
     )

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from lexmill.functions.numbers import exact_product, quotient
 from lexmill.functions.paths import flatten_path, is_file, rebase_path, tier_folder
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
-from lexmill.plans.joins import join_by_prefix
+from lexmill.plans.joins import join_by_prefix, lookup
 from lexmill.plans.ordered import numbered, running
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 
 
 def in_collections(
@@ -56,7 +55,7 @@ def shard_tiers(
 ) -> DataFrame:
     """Repeat each row for every `tier` that holds its shard. Only shard names are sorted."""
     chosen = materialize(choose_shards(rows, shard_col, percents))
-    return rows.join(broadcast_if_small(chosen), shard_col)
+    return lookup(rows, chosen, shard_col)
 
 
 def shard_copies(

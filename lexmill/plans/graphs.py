@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
 
 
@@ -35,8 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         edges = materialize(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
+            lookup(lookup(edges, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        traced = lookup(merge, labels.toDF("component", "final"), "component", "left")
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize(traced.select("node", final))
     return labels

@@ -1,33 +1,42 @@
 """Joins on skewed keys and on path prefixes, both as equi-joins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.plans.sizes import broadcast_if_small, broadcast_limit, row_bytes
+from lexmill.plans.scratch import materialize
+from lexmill.plans.sizes import broadcast_limit, row_bytes
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, weight: str, how: str = "inner"
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach to each fact its row of `table`, where a few keys hold most of the facts.
+    """`facts.join(table, on, how)` for when a few keys hold most of the facts.
 
-    `table` has one row per key, and `weight` says how common the key is among the facts. It is
-    read several times, so it should be stored. `how` is "inner" or "left".
+    `how` is "inner", "left", "left_semi" or "left_anti". Both sides may be read more than once.
 
-    A table within the broadcast limit is broadcast. Of a larger one, only the rows are whose share
-    of the weight is at least their share of the limit; together they cannot exceed it. Facts with
-    those keys never move, and no key is left that could overload a shuffle partition.
+    The table is measured, and broadcast if it is within the limit. Otherwise the facts are counted
+    by key, and a key is hot if its share of them is at least its share of the limit in bytes. The
+    hot keys' rows thus fit the limit together, and are broadcast. Their facts never move, and no
+    key is left that could overload a partition when the rest is shuffled.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(table.sparkSession)
-    size, total = table.agg(F.sum(row_bytes(table)), F.sum(weight)).first()
-    if (size or 0) <= limit:
-        return facts.join(F.broadcast(table), key, how)
-    is_hot = F.col(weight) / total * limit >= row_bytes(table)
-    hot = table.where(is_hot)
-    other_facts = facts.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return facts.join(F.broadcast(hot), key).unionByName(
-        other_facts.join(table.where(~is_hot), key, how)
-    )
+    table_bytes = F.sum(row_bytes(table)).alias("_bytes")
+    if (table.agg(table_bytes).first()[0] or 0) <= limit:
+        return facts.join(F.broadcast(table), keys, how)
+
+    loads = materialize(facts.groupBy(keys).agg(F.count("*").alias("_load")))
+    earned = F.col("_load") / loads.agg(F.sum("_load")).scalar() * limit
+    hot_keys = materialize(
+        loads.join(table.groupBy(keys).agg(table_bytes), keys, "left")
+        .where(earned >= F.greatest("_bytes", row_bytes(loads)))
+        .select(keys)
+    ).hint("broadcast")
+    hot_rows = F.broadcast(table.join(hot_keys, keys, "left_semi"))
+    hot = facts.join(hot_keys, keys, "left_semi").join(hot_rows, keys, how)
+    return hot.union(facts.join(hot_keys, keys, "left_anti").join(table, keys, how))
 
 
 def join_by_prefix(files: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -37,10 +46,10 @@ def join_by_prefix(files: DataFrame, prefixes: DataFrame) -> DataFrame:
     at the few lengths that prefixes have, and the cuts are matched exactly.
     """
     lengths = prefixes.agg(F.collect_set(F.length("prefix"))).first()[0]
-    return (
+    cuts = (
         files.withColumn("_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
         .where(F.length("path") >= F.col("_length"))
         .withColumn("prefix", F.left("path", "_length"))
         .drop("_length")
-        .join(broadcast_if_small(prefixes), "prefix")
     )
+    return lookup(cuts, prefixes, "prefix")

@@ -80,11 +80,9 @@ def _tiles(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
         packed = np.rec.fromarrays([links[name].to_numpy() for name in _LINK.names], _LINK)
         return links.select(_TILE).slice(0, 1).append_column("links", [[packed.tobytes()]])
 
-    targets = nodes.select("node", "block", "slot", "degree").toDF(
-        "neighbour", "target_block", "target_slot", "target_degree"
-    )
+    targets = nodes.select("node", "block", "slot").toDF("neighbour", "target_block", "target_slot")
     return (
-        lookup(lookup(arcs, nodes, "node", "degree"), targets, "neighbour", "target_degree")
+        lookup(lookup(arcs, nodes, "node"), targets, "neighbour")
         .withColumn("share", F.col("weight") / F.col("strength"))
         .select(*_TILE, *_LINK.names)
         .groupBy(*_TILE)

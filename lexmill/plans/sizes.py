@@ -28,14 +28,9 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side, and mark it for broadcast if it is within the limit.
-
-    A larger side is returned as it is. It is then shuffled, and adaptive execution splits the
-    partitions of hot keys.
-    """
-    size = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
-    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table's files, which Spark noted when it listed them."""
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def has_more_than(rows: DataFrame, count: int) -> bool:

@@ -10,9 +10,9 @@ from lexmill import storage
 from lexmill.functions.numbers import quotient
 from lexmill.functions.paths import parent_folder
 from lexmill.functions.text import line_bytes
+from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import running
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_if_small
 from lexmill.sources.file_names import (
     is_piece,
     name_of_copy,
@@ -48,15 +48,12 @@ def write_files(
     small, large = files.where(~F.col("is_large")), files.where("is_large")
 
     lines = lines.select("path", "line_no", F.concat("text", F.lit("\n")).alias("content"))
-    fragments = lines.join(broadcast_if_small(small.select("path", "name")), "path")
+    fragments = lookup(lines, small.select("path", "name"), "path")
     names = small.select("name")
     if not large.isEmpty():
-        large = broadcast_if_small(large.select("path", target))
-        pieces = (
-            _cut_into_pieces(lines.join(large, "path", "left_semi"), piece_bytes)
-            .join(large, "path")
-            .select(*lines.columns, stored_name(target, F.col("piece")).alias("name"))
-        )
+        cut = _cut_into_pieces(lookup(lines, large, "path", "left_semi"), piece_bytes)
+        name = stored_name(target, F.col("piece")).alias("name")
+        pieces = lookup(cut, large, "path").select(*lines.columns, name)
         fragments, names = fragments.unionByName(pieces), names.union(pieces.select("name"))
     if storage.exists(lines.sparkSession, root):
         _refuse_outdated_pieces(names, root)

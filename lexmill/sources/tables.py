@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill import storage
+from lexmill.plans.sizes import stored_bytes
 
 _TIMELINE = "created_at timestamp_ntz, started_at timestamp_ntz, ended_at timestamp_ntz"
 
@@ -45,9 +46,14 @@ _MIN_BYTES_PER_TASK = 128 << 10
 _MAX_SPREAD_BYTES_PER_CORE = 16 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a file or as a folder of files."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(storage.escape_glob(_path(data_dir, name)))
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.escape_glob(table_path(data_dir, name)))
 
 
 def load_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,7 +64,7 @@ def load_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = load(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = storage.size_of(spark, _path(data_dir, name))
+    size = stored_bytes(table)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     if tasks < 2 or size > cores * _MAX_SPREAD_BYTES_PER_CORE:
         return table
@@ -68,7 +74,3 @@ def load_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _path(data_dir: str, name: str) -> str:
-    return storage.join(data_dir, f"{name}.parquet")

@@ -42,12 +42,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
-    system, target = _open(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, but for those that start with `_` or a dot."""
     system, target = _open(spark, folder)

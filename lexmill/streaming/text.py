@@ -12,6 +12,7 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.jobs.stored_index import UPSERT, StoredIndex
 from lexmill.operators.counts import word_and_line_count
 from lexmill.operators.search import boolean_search
+from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.streaming.job import StreamJob
 
@@ -57,7 +58,7 @@ def live_search_alerts(
 
     def raise_alerts(versions: DataFrame, _: int) -> None:
         # Each version is searched as a document of its own.
-        postings = versions.select(
+        postings = materialize(versions).select(
             F.struct("change_id", "doc_id", "changed_at").alias("doc_id"),
             F.explode(rules.distinct_terms("text")).alias("term"),
         )

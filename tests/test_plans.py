@@ -14,7 +14,7 @@ from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import join_by_prefix, lookup
 from lexmill.plans.ordered import running, top_k, with_previous
 from lexmill.plans.page_rank import page_rank
-from lexmill.plans.sizes import broadcast_if_small, few_values, has_more_than
+from lexmill.plans.sizes import few_values, has_more_than
 from lexmill.sources.tables import load
 from tests import brute_force
 from tests.support import rows_of, table
@@ -64,19 +64,21 @@ def test_top_k_is_cut_before_the_shuffle(skewed, capsys):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_broadcasts_hot_keys_and_shuffles_the_rest(scattered, capsys, how):
-    facts = table(scattered, "key int", [(0,)] * 100 + [(n,) for n in range(1, 70)] + [(None,)])
-    weights = table(scattered, "key int, n int", [(0, 100)] + [(n, 1) for n in range(1, 60)])
-    joined = lookup(facts, weights, "key", "n", how)
-    assert {"BroadcastHashJoin", "SortMergeJoin"} <= set(plan_of(joined, capsys).split())
-    assert rows_of(joined) == rows_of(facts.join(weights, "key", how))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_in_a_large_table_equals_a_join_and_spreads_hot_keys(scattered, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, -1).when(number > 9, number % 70)
+    facts = scattered.range(3000, numPartitions=5).select(key.alias("key"))
+    sizes = table(scattered, "key bigint, size int", [(n, n) for n in range(60)] + [(5, 0)])
+    joined = lookup(facts, sizes, "key", how)
+    assert rows_of(joined) == rows_of(facts.join(sizes, "key", how))
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 500
 
 
-@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
-def test_broadcasts_depend_on_measured_bytes(scattered, skewed, capsys, length, is_broadcast):
-    side = broadcast_if_small(table(scattered, "key string", [("k" * length,)]))
-    assert ("Broadcast" in plan_of(skewed.join(side, "key"), capsys)) == is_broadcast
+@pytest.mark.parametrize(("length", "is_shuffled"), [(10, False), (1000, True)])
+def test_lookup_measures_the_table_in_bytes(scattered, skewed, capsys, length, is_shuffled):
+    joined = lookup(skewed, table(scattered, "key string", [("k" * length,)]), "key")
+    assert ("SortMergeJoin" in plan_of(joined, capsys)) == is_shuffled
 
 
 def test_prefix_join_is_literal(spark):
