@@ -54,7 +54,7 @@ def corpus_topics(
     The fraction `smoothing` of each topic is the whole corpus's distribution, so that no weight is
     zero. Terms count if at least two documents hold them, but not all.
     """
-    frequencies = materialize(_telling_frequencies(records, rules))
+    frequencies = _telling_frequencies(records, rules)
     groups = materialize(_cluster(frequencies, kmeans))
     per_topic = F.array(
         *(
@@ -63,7 +63,7 @@ def corpus_topics(
         )
     )
     counts = materialize(
-        frequencies.join(groups, "doc_id")
+        lookup(frequencies, groups, "doc_id")
         .groupBy("term")
         .agg(F.sum("tf").alias("overall"), per_topic.alias("per_topic"))
     ).select("term", "overall", F.posexplode("per_topic").alias("topic", "n"))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numbers import quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
+from lexmill.operators.term_statistics import documents
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import numbered, running
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import has_more_than
 
-MAX_IDS_PER_ROW = 1_000_000
+SPLIT_ABOVE = 1_000_000
+BLOCK_SIZE = 4096
 
 
 def postings(
@@ -49,20 +51,23 @@ def bounded_index(
     id_col: str = "doc_id",
     text_col: str = "text",
     rules: TermRules = DEFAULT_RULES,
-    max_ids: int = MAX_IDS_PER_ROW,
+    split_above: int = SPLIT_ABOVE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The whole index as (`term`, `block_no`, `doc_ids`, `is_split`), `max_ids` ids a row at most.
+    """The whole index in rows of bounded size: (`term`, `block_no`, `doc_ids`, `is_split`).
 
-    Terms of more than `max_ids` records are split into consecutive blocks. Every other term has
-    the one block 0, and is spared the sort that splitting needs.
+    A term of more than `split_above` records is split into consecutive blocks of `block_size` ids.
+    Every other term has the one block 0, and is spared the sort that splitting needs.
     """
     pairs = postings(records, id_col, text_col, rules)
-    return _split_common(pairs, max_ids) if has_more_than(records, max_ids) else _unsplit(pairs)
+    if not has_more_than(records, split_above):
+        return _unsplit(pairs)
+    return _split_common(pairs, split_above, block_size)
 
 
-def posting_lists(pairs: DataFrame, max_ids: int = MAX_IDS_PER_ROW) -> DataFrame:
+def posting_lists(pairs: DataFrame) -> DataFrame:
     """The inverted index of stored postings (`term`, `doc_id`)."""
-    return whole_lists(_split_common(pairs.select("term", "doc_id"), max_ids))
+    return whole_lists(_split_common(pairs.select("term", "doc_id"), SPLIT_ABOVE, BLOCK_SIZE))
 
 
 def whole_lists(blocks: DataFrame) -> DataFrame:
@@ -73,13 +78,20 @@ def whole_lists(blocks: DataFrame) -> DataFrame:
 
 
 def posting_blocks(
-    records: DataFrame, block_size: int = 128, rules: TermRules = DEFAULT_RULES
+    records: DataFrame,
+    block_size: int = 128,
+    rules: TermRules = DEFAULT_RULES,
+    split_above: int = SPLIT_ABOVE,
 ) -> DataFrame:
     """Each term's sorted ids in blocks of `block_size`, with their ends for skipping."""
-    pairs = postings(records.where(F.col("doc_id").isNotNull()), rules=rules)
-    return _cut_into_blocks(pairs, block_size).select(
+    rows = bounded_index(
+        documents(records), rules=rules, split_above=split_above, block_size=block_size
+    )
+    starts = F.sequence(F.lit(1), F.size("doc_ids"), F.lit(block_size))
+    blocks = F.transform(starts, lambda start: F.slice("doc_ids", start, block_size))
+    return rows.select("term", "block_no", F.posexplode(blocks).alias("nth", "doc_ids")).select(
         "term",
-        "block_no",
+        (F.col("block_no") + F.col("nth")).alias("block_no"),
         F.element_at("doc_ids", 1).alias("first_doc"),
         F.element_at("doc_ids", -1).alias("last_doc"),
         "doc_ids",
@@ -139,12 +151,12 @@ def _indexes(array: Column) -> Column:
     return F.transform(array, lambda _, index: index)
 
 
-def _split_common(pairs: DataFrame, max_ids: int) -> DataFrame:
+def _split_common(pairs: DataFrame, split_above: int, block_size: int) -> DataFrame:
     counts = pairs.groupBy("term").count()
-    common = materialize(counts.where(F.col("count") > max_ids).select("term"))
+    common = materialize(counts.where(F.col("count") > split_above).select("term"))
     if common.isEmpty():
         return _unsplit(pairs)
-    split = materialize(_cut_into_blocks(lookup(pairs, common, "term", "left_semi"), max_ids))
+    split = materialize(_cut_into_blocks(lookup(pairs, common, "term", "left_semi"), block_size))
     return _unsplit(lookup(pairs, common, "term", "left_anti")).unionByName(
         split.withColumn("is_split", F.lit(True))
     )

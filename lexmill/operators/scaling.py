@@ -80,7 +80,8 @@ def duration_model(experiments: DataFrame) -> DataFrame:
     log_base = F.max("mean_z") - tier_exponent * F.max("mean_x") - node_exponent * F.max("mean_y")
     # Judged on the distinct experiments, so that very uneven repeats cannot mimic a straight line.
     spread = F.var_pop("x") * F.var_pop("y")
-    is_unique = spread - F.covar_pop("x", "y") ** 2 > _COLLINEAR_BELOW * spread
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    is_unique = both_vary & (spread - F.covar_pop("x", "y") ** 2 > _COLLINEAR_BELOW * spread)
     return (
         cells.withColumns(means)
         .groupBy("name")

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
 
 _SLICE = "_slice"
@@ -74,8 +75,21 @@ def running(
 def numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1, as 64-bit integers."""
-    return running(rows, keys, order, sums={name: F.lit(1)})
+    """Number the rows of each group from 1, as 64-bit integers. No key is null.
+
+    Each slice counts its rows as they leave the sort, so the rows are shuffled only once.
+    """
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    counters = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(counters))
+    up_to_here = Window.partitionBy(*keys).orderBy(_SLICE)
+    shifts = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(F.count("*").alias("size"), F.max(name).alias("last"))
+        .select(*keys, _SLICE, (F.sum("size").over(up_to_here) - F.col("last")).alias("_shift"))
+    )
+    number = (F.col(name) + F.col("_shift")).alias(name)
+    return lookup(sliced, shifts, [*keys, _SLICE]).select(*rows.columns, number)
 
 
 def with_previous(

@@ -43,7 +43,7 @@ POLLED_RUN_SCHEMA = (
 )
 
 _MIN_BYTES_PER_TASK = 128 << 10
-_MAX_SPREAD_BYTES_PER_CORE = 16 << 20
+_MAX_SPREAD_BYTES_PER_CORE = 64 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:

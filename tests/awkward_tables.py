@@ -35,6 +35,7 @@ CSV_LINES = [
     *["", " \t", ",", '""', '"', 'lone,"', '"",""', "id,text", "only", "7,", ",orphan words"],
     *['d2,"beta, gamma"', "d3,delta, lost", r'd4,"say \"alpha\", twice"', 'd5,"never closed, x'],
     *['tail of it",more', 'd6,a "literal" quote', '"d,7",alpha', " d8 , padded ", "#9,comment"],
+    *["\x01", "\x0c", "\x00id,nul", "\xa0", '\t"d10",tab first', 'd11, "space first, cut"'],
     *["wide,first" + ",x" * 21_000, 'long,"' + "word, " * 5_000 + '"', "d9,end\uffffmark"],
 ]
 DOC_IDS = [None, "", " ", "0", "000", "7", "007", "7 ", "D7", "d7", "a, b", "\uff5e", "\U0001f600"]

@@ -12,7 +12,7 @@ from lexmill.operators.counts import word_count
 from lexmill.plans import scratch
 from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import join_by_prefix, lookup
-from lexmill.plans.ordered import running, top_k, with_previous
+from lexmill.plans.ordered import numbered, running, top_k, with_previous
 from lexmill.plans.page_rank import page_rank
 from lexmill.plans.sizes import few_values, has_more_than
 from lexmill.sources.tables import load
@@ -45,6 +45,13 @@ def test_running_equals_a_plain_window(skewed, keys, inclusive, sliced_by):
     assert rows_of(actual) == rows_of(expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_numbering_equals_row_number(skewed, keys):
+    rows, order = skewed.fillna("none"), [F.desc("week"), "place"]
+    expected = rows.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    assert rows_of(numbered(rows, keys, order, "number")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("count", [1, 60])
 def test_previous_values_reach_across_slices(skewed, count):
     window = Window.partitionBy("key").orderBy("place").rowsBetween(-count, -1)

@@ -2,11 +2,13 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from lexmill.operators.index import bounded_index
+from lexmill.sources.file_tasks import FileTree
 from lexmill.sources.files import copy_files, list_files, measure_files, write_files
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.results import read_counts, write_counts, write_index
@@ -84,6 +86,16 @@ def test_pieces_of_a_longer_version_stop_a_rewrite(spark, tmp_path):
     assert read_tree(tmp_path) == before
 
 
+def test_a_lost_task_leaves_no_half_written_file(spark, tmp_path):
+    def batches():
+        yield pa.record_batch({"name": ["in/whole", "in/half"], "content": ["a\n", "b\n"]})
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(FileTree("file:///", str(tmp_path)).write(batches()))
+    assert rows_of(list_files(spark, str(tmp_path), ["in/"])) == [("in/whole", "in/", 2)]
+
+
 def test_no_file_is_written_outside_the_root(spark, tmp_path):
     with pytest.raises(PythonException, match="does not lie below"):
         write_files(table(spark, "corpus_lines", [("../escape", 1, "x")]), str(tmp_path / "root"))
@@ -108,8 +120,8 @@ def test_counts_survive_the_round_trip(spark, tmp_path):
 def test_the_line_of_a_split_term_is_streamed_whole(scattered, tmp_path):
     ids = [f"{n:02d}" for n in range(25)]
     rows = [(doc_id, "common") for doc_id in ids] + [("x", "rare")] + [(None, "stray common")] * 9
-    blocks = bounded_index(table(scattered, "doc_id string, text string", rows), max_ids=4)
-    write_index(blocks, str(tmp_path / "out"))
+    records = table(scattered, "doc_id string, text string", rows)
+    write_index(bounded_index(records, split_above=4, block_size=3), str(tmp_path / "out"))
     assert sorted(output_lines(tmp_path / "out")) == [
         f"common\t[{', '.join(ids)}]",
         "rare\t[x]",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.text import DEFAULT_RULES, UNICODE_RULES, TermRules
 from lexmill.operators.counts import word_count
-from lexmill.operators.index import bounded_index, inverted_index, whole_lists
+from lexmill.operators.index import bounded_index, inverted_index, posting_blocks, whole_lists
 from lexmill.operators.phrases import phrase_counts
 from lexmill.sources.tables import load
 from tests.support import rows_of, table
@@ -71,12 +71,18 @@ def test_inverted_index_takes_its_columns_and_rules_as_parameters(spark):
 def test_splitting_common_terms_bounds_rows_and_changes_no_list(scattered, awkward_dir):
     ownerless = table(scattered, "doc_records", [("s", n, None, "stray") for n in range(30)])
     records = load(scattered, awkward_dir, "doc_records").union(ownerless)
-    blocks = bounded_index(records, max_ids=20)
+    blocks = bounded_index(records, split_above=20, block_size=20)
     assert blocks.agg(F.max(F.size("doc_ids"))).first()[0] == 20
     assert {row.is_split for row in blocks.collect()} == {True, False}
     assert rows_of(whole_lists(blocks)) == rows_of(inverted_index(records))
 
 
+def test_splitting_common_terms_changes_no_block(scattered, awkward_dir):
+    records = load(scattered, awkward_dir, "doc_records")
+    split = posting_blocks(records, 7, split_above=30)
+    assert rows_of(split) == rows_of(posting_blocks(records, 7))
+
+
 def test_count_and_index_share_a_vocabulary(spark, small_dir):
     records = load(spark, small_dir, "doc_records")
     counts, index = dict(rows_of(word_count(records))), dict(rows_of(inverted_index(records)))
