@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from lexmill import storage
 from lexmill.functions.text import ASCII_ALPHABET, DEFAULT_RULES, UNICODE_ALPHABET, TermRules
+from lexmill.jobs.experiments import inverted_index_experiment, word_count_experiment
 from lexmill.jobs.reports import write_resource_report
-from lexmill.jobs.text import build_index, count_words
+from lexmill.jobs.text import build_index, clean_corpus, count_words
 from lexmill.jobs.tiers import copy_tiers
 from lexmill.layout import TIER_COLLECTIONS
 from lexmill.queries.catalog import QUERIES
@@ -17,6 +18,7 @@ from lexmill.sources.tables import SCHEMAS, load
 from lexmill.trips.report import report_trips
 
 _OUTPUT = "folder to write; it must not exist yet"
+_EXPERIMENT = "folder of the experiment; tiers that are finished there are kept"
 _TABLES = "folder of the Parquet tables"
 
 
@@ -43,6 +45,22 @@ def _prepare_tiers(spark: SparkSession, options: argparse.Namespace) -> None:
     copy_tiers(spark.createDataFrame(members, SCHEMAS["tier_members"]), options.root)
 
 
+def _clean_corpus(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn the corpus into id,text shards for the index."""
+    clean_corpus(load(spark, options.tables, "corpus_lines"), options.output, options.shards)
+
+
+def _word_count_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the raw-text tiers and count each one."""
+    lines = load(spark, options.tables, "corpus_lines")
+    word_count_experiment(lines, load(spark, options.tables, "tier_members"), options.root)
+
+
+def _index_experiment(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the shard tiers and index each one."""
+    inverted_index_experiment(load(spark, options.tables, "doc_records"), options.root)
+
+
 def _resource_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report each run's duration, vcore-seconds and MB-seconds as text."""
     runs, samples = (load(spark, options.tables, name) for name in ("job_runs", "metric_samples"))
@@ -92,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     tiers = command("prepare-tiers", _prepare_tiers, root="root folder of the store")
     tiers.add_argument("--tier", type=_tier, action="append", metavar="NUMBER=COLLECTION,...")
 
+    cleaning = command("clean-corpus", _clean_corpus, tables=_TABLES, output=_OUTPUT)
+    cleaning.add_argument("--shards", type=int, help="number of files to write")
+
+    command("word-count-experiment", _word_count_experiment, tables=_TABLES, root=_EXPERIMENT)
+    command("index-experiment", _index_experiment, tables=_TABLES, root=_EXPERIMENT)
     command("resource-report", _resource_report, tables=_TABLES, output=_OUTPUT)
     command("trip-report", _trip_report, input="folder of Parquet trips", output=_OUTPUT)
 

@@ -36,6 +36,8 @@ class TermRules:
             raise ValueError(f"min_length must be at least 1, not {self.min_length}")
         if isinstance(self.stop_words, str):
             raise TypeError("stop_words must be a collection of words, not one string")
+        if any(word != word.lower() for word in self.stop_words):
+            raise ValueError("stop_words must be in lower case, as tokens are")
 
     def normalize(self, text: Column | str) -> Column:
         """Lowercase the text and turn every code point outside the alphabet into one space."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill import storage
+from lexmill.functions.evaluation import computed_once
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.audits import SOUND, classify_csv_lines, count_line_classes
 from lexmill.operators.counts import word_count
@@ -52,7 +53,7 @@ def clean_corpus(
     records = (
         lines.select(F.concat_ws(":", path, "line_no").alias("doc_id"), "text")
         .repartition(n_shards, "doc_id")
-        .select("doc_id", F.explode(F.array(rules.tokens("text"))).alias("tokens"))
+        .select("doc_id", computed_once(rules.tokens("text")).alias("tokens"))
         .where(F.exists(tokens, rules.keeps))
         .select("doc_id", F.array_join(tokens, " "))
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.evaluation import computed_once
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.models.sparse import SparseBatch, sparse_rows, sum_over_rows
 from lexmill.operators.term_statistics import document_count, term_frequencies, term_totals
@@ -114,7 +115,7 @@ def _unit_vectors(frequencies: DataFrame, kmeans: KMeans) -> DataFrame:
     first_group = F.pmod(F.hash(F.lit(kmeans.seed), "entries.column"), F.lit(kmeans.n_groups))
     return (
         sparse_rows(cells, "doc_id")
-        .withColumn("length", F.explode(F.array(length)))
+        .withColumn("length", computed_once(length))
         .select("doc_id", scaled.alias("entries"), first_group.alias("first_group"))
     )
 

@@ -74,23 +74,27 @@ def sum_over_rows(
     blocks = (
         rows.coalesce(context.defaultParallelism)
         .mapInArrow(sum_of_task, _BLOCK_COLUMNS)
-        .repartition("start")
+        .repartition(context.defaultParallelism, "start")
         .mapInArrow(_add_blocks, _BLOCK_COLUMNS)
         .toArrow()
         .sort_by("start")
     )
     shared.destroy()
-    return np.frombuffer(b"".join(blocks["cells"].to_pylist())).reshape(dense.shape)
+    return _cells(b"".join(blocks["cells"].to_pylist())).reshape(dense.shape)
 
 
 def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(float)
     for batch in batches:
         for block in batch.to_pylist():
-            totals[block["start"]] += np.frombuffer(block["cells"])
+            totals[block["start"]] += _cells(block["cells"])
     for start, cells in totals.items():
         yield _block(start, cells)
 
 
 def _block(start: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "cells": [cells.tobytes()]})
+    return pa.record_batch({"start": [start], "cells": [cells.astype("float32").tobytes()]})
+
+
+def _cells(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, "float32").astype(float)

@@ -1,13 +1,18 @@
 """Undirected graphs, given as edges (`a`, `b`)."""
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.plans.joins import lookup
 from lexmill.plans.scratch import materialize
 
+_BATCHES_PER_CHUNK = 100
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Turn each edge (`a`, `b`) into two rows (`node`, `neighbour`); other columns are kept."""
@@ -19,20 +24,21 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of the edges (`a`, `b`) with its `component`, one of the nodes in it.
+    """Label every `node` of edges between integers with its `component`, one of the nodes in it.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the member of
-    its neighbourhood with the least hash. A new hash in every step shrinks the graph by a constant
-    factor whatever its shape, so long chains take a logarithmic number of steps.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node with
+    the least hash that any task can reach from it. A new hash in every step shrinks the graph by a
+    constant factor whatever its shape, so long chains take a logarithmic number of steps.
     """
     merges = []
-    edges = materialize(edges)
+    edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     for step in count():
+        hashes = {f"hash_{end}": F.xxhash64(F.lit(step), end) for end in "ab"}
         merge = materialize(
-            both_directions(edges)
-            .select("node", F.explode(F.array("node", "neighbour")).alias("member"))
+            edges.withColumns(hashes)
+            .mapInArrow(_local_roots, "node bigint, root bigint, root_hash bigint")
             .groupBy("node")
-            .agg(F.min_by("member", F.xxhash64(F.lit(step), "member")).alias("component"))
+            .agg(F.min_by("root", "root_hash").alias("component"))
         )
         merges.append(merge)
         edges = materialize(
@@ -49,3 +55,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         final = F.coalesce("final", "component").alias("component")
         labels = materialize(traced.select("node", final))
     return labels
+
+
+def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each bounded chunk of edges, the node of least hash in each node's component."""
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        edges = pa.Table.from_batches(chunk)
+        all_hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        hashes, first_seen, ends = np.unique(all_hashes, return_index=True, return_inverse=True)
+        nodes = np.concatenate([edges["a"], edges["b"]])[first_seen]
+        a, b = ends.reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (roots[a] != roots[b]).any():
+            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "root": nodes[roots], "root_hash": hashes[roots]})

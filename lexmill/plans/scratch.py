@@ -4,6 +4,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"lexmill-{uuid.uuid4().hex}"
 _SETUP = threading.Lock()
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_scratch")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -22,9 +26,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     with _SETUP:
         own = storage.join(_shared_folder(spark), _OWN_FOLDER)
-        if not storage.exists(spark, own):
-            storage.make_temporary_folder(spark, own)
-    return storage.join(own, f"{label}-{uuid.uuid4().hex}")
+        system, target = storage.open_path(spark, own)
+        if not system.exists(target):
+            system.mkdirs(target)
+            system.deleteOnExit(target)
+    path = storage.join(own, f"{label}-{uuid.uuid4().hex}")
+    _SHORT_LIVED.get([]).append(path)
+    return path
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block as soon as it ends."""
+    made = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in made:
+            system, target = storage.open_path(spark, path)
+            system.delete(target, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -162,4 +162,4 @@ def _spread(entries: DataFrame) -> DataFrame:
 
 
 def _tree(spark: SparkSession, root: str) -> FileTree:
-    return FileTree(*storage.locate(spark, root))
+    return FileTree(*storage.locate(spark, storage.resolve(spark, root)))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill import storage
+from lexmill.functions.evaluation import computed_once
 from lexmill.functions.paths import percent_decoded
 from lexmill.sources.file_names import original_path
 
+_FILE_URI = "_metadata.file_path"
 _MAX_CSV_FIELDS = 20_480
 _RECORD_END = chr(0xFFFF)
 _CSV_FIELD = r'(?:"(?:[^"\\]++|\\.)*+"?)?+[^,]*+'
@@ -22,14 +24,13 @@ def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> Dat
     if root:
         pattern = storage.join(storage.escape_glob(root), pattern)
     depth = storage.locate(spark, pattern)[1].count("/")
-    name = F.col("_metadata.file_name")
-    # Conditions on file metadata are decided on the listing, so skipped files are never opened.
-    return (
-        _scan(spark, _starting_points(spark, pattern))
-        .where(_is_within(depth + 1) & ~_is_within(depth - 1))
-        .where(~name.startswith("_") & ~name.startswith("."))
-        .select(_origin(spark, root).alias("path"), F.col("value").alias("text"))
-    )
+    is_wanted = F.col(_FILE_URI).rlike(_uri_with_folders(depth - 1, depth) + r"/[^_./][^/]*+\z")
+    lines = _scan(spark, _starting_points(spark, pattern))
+    # A condition on file metadata is decided on the listing, so skipped files are never opened. But
+    # it is then tested on every line again, which is only worth it if there is a file to skip.
+    if lines.where(~is_wanted).rdd.getNumPartitions() > 0:
+        lines = lines.where(is_wanted)
+    return lines.select(_origin(spark, root).alias("path"), F.col("value").alias("text"))
 
 
 def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -43,14 +44,15 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
         folder = storage.join(storage.escape_glob(root), folder)
     line = F.col("value")
     record = F.from_csv(_parsable(line), "doc_id string, text string")
-    restored = {
-        field: F.replace(field, F.lit("\n"), F.lit(_RECORD_END)) for field in ("doc_id", "text")
-    }
+    fields = (
+        F.replace(f"record.{name}", F.lit("\n"), F.lit(_RECORD_END)).alias(name)
+        for name in ("doc_id", "text")
+    )
     return (
         _scan(spark, folder)
         .where(line.rlike(r"[^ \t]"))
-        .select(_origin(spark, root).alias("path"), F.inline(F.array(record)))
-        .withColumns(restored)
+        .select(_origin(spark, root).alias("path"), computed_once(record).alias("record"))
+        .select("path", *fields)
     )
 
 
@@ -88,18 +90,13 @@ def _parsable(line: Column) -> Column:
     return F.replace(mended, F.lit(_RECORD_END), F.lit("\n"))
 
 
-def _location() -> Column:
-    """The URI of a row's file, with just the slashes of its absolute path."""
-    return F.substring_index("_metadata.file_path", "://", -1)
-
-
-def _is_within(depth: int) -> Column:
-    """Whether the absolute path of a row's file has at most `depth` slashes."""
-    return F.substring_index(_location(), "/", depth + 1) == _location()
+def _uri_with_folders(fewest: int, most: int) -> str:
+    """A pattern for the start of a URI: its scheme, any authority, and that many folders."""
+    return rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{fewest},{most}}}"
 
 
 def _origin(spark: SparkSession, root: str | None) -> Column:
     """The path of a row's file: below `root`, or else absolute."""
-    folder = storage.locate(spark, root)[1].rstrip("/") if root else ""
-    skipped = F.length(F.substring_index(_location(), "/", folder.count("/") + 1))
-    return original_path(percent_decoded(F.substr(_location(), skipped + (2 if root else 1))))
+    depth = storage.locate(spark, root)[1].rstrip("/").count("/") if root else 0
+    leading = _uri_with_folders(depth, depth) + ("/" if root else "")
+    return original_path(percent_decoded(F.regexp_replace(_FILE_URI, leading, "")))

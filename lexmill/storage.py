@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -19,21 +20,33 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def locate(spark: SparkSession, path: str) -> tuple[str, str]:
     """Split a path into the URI of its file system and the absolute path within it."""
-    system, target = _open(spark, path)
+    system, target = open_path(spark, path)
     return system.getUri().toString(), system.makeQualified(target).toUri().getPath()
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Where a path really lies, behind any mount table. A missing path is returned as it is."""
+    system, target = open_path(spark, path)
+    return system.resolvePath(target).toString() if system.exists(target) else path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, target = _open(spark, path)
+    system, target = open_path(spark, path)
     return system.exists(target)
 
 
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob."""
-    system, target = _open(spark, pattern)
+    system, target = open_path(spark, pattern)
     return bool(system.globStatus(target))
 
 
@@ -44,7 +57,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, but for those that start with `_` or a dot."""
-    system, target = _open(spark, folder)
+    system, target = open_path(spark, folder)
     if not system.exists(target):
         return []
     names = (status.getPath().getName() for status in system.listStatus(target))
@@ -53,16 +66,8 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they are there."""
-    system, target = _open(spark, folder)
-    system.mkdirs(target)
-
-
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
-    require_absent(spark, folder)
-    system, target = _open(spark, folder)
+    system, target = open_path(spark, folder)
     system.mkdirs(target)
-    system.deleteOnExit(target)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
@@ -80,12 +85,12 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object
     if is_complete(spark, folder):
         return
     require_absent(spark, folder)
-    system, target = _open(spark, folder)
+    system, target = open_path(spark, folder)
     parent = system.makeQualified(target).getParent().toString()
     draft = join(parent, f"_draft-{uuid.uuid4().hex}")
     write(draft)
     require_absent(spark, folder)
-    if not system.rename(_open(spark, draft)[1], target):
+    if not system.rename(open_path(spark, draft)[1], target):
         raise OSError(f"Could not rename {draft} to {folder}")
 
 
@@ -94,8 +99,3 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     require_absent(rows.sparkSession, folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
-
-
-def _open(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

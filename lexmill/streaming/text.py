@@ -1,7 +1,7 @@
 """Counts, postings and alerts from arriving lines and document changes.
 
-No row is ever too late for these jobs, so they set no watermark and their state is never dropped.
-Run them with the RocksDB state store, which keeps it on disk.
+No row is ever too late, so the two counting jobs set no watermark and never drop their state. Run
+them with the RocksDB state store, which keeps it on disk.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,8 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.jobs.stored_index import UPSERT, StoredIndex
 from lexmill.operators.counts import word_and_line_count
 from lexmill.operators.search import boolean_search
-from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
-from lexmill.streaming.job import StreamJob
+from lexmill.streaming.job import StreamJob, TimeExtent
 
 
 def live_word_count(lines: DataFrame, folder: str, rules: TermRules = DEFAULT_RULES) -> StreamJob:
@@ -30,8 +29,10 @@ def live_term_windows(
     rules: TermRules = DEFAULT_RULES,
 ) -> StreamJob:
     """For each sliding window and term of newly written text, its `n` and its `n_changes`."""
-    windowed = _distinct_upserts(changes).select(
-        F.window("changed_at", length, slide)["start"].alias("window_start"), "text"
+    windowed = (
+        changes.where(F.col("change_type") == UPSERT)
+        .dropDuplicates(["change_id"])
+        .select(F.window("changed_at", length, slide)["start"].alias("window_start"), "text")
     )
     counts = word_and_line_count(windowed, rules, by=["window_start"])
     return _upserting(
@@ -58,18 +59,17 @@ def live_search_alerts(
 
     def raise_alerts(versions: DataFrame, _: int) -> None:
         # Each version is searched as a document of its own.
-        postings = materialize(versions).select(
+        postings = versions.select(
             F.struct("change_id", "doc_id", "changed_at").alias("doc_id"),
             F.explode(rules.distinct_terms("text")).alias("term"),
         )
-        alerts.commit(boolean_search(postings, searches, rules).select("search_id", "doc_id.*"))
+        matches = boolean_search(postings, searches, rules).select("search_id", "doc_id.*")
+        extent = TimeExtent.of(versions, "changed_at", "changed_at")
+        raised = alerts.read().where(extent.overlaps("changed_at"))
+        alerts.commit(matches.join(raised, "change_id", "left_anti"))
 
-    versions = _distinct_upserts(changes.where(F.col("doc_id").isNotNull()))
-    return StreamJob(versions, folder, raise_alerts, alerts.read)
-
-
-def _distinct_upserts(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("change_type") == UPSERT).dropDuplicates(["change_id"])
+    is_version = (F.col("change_type") == UPSERT) & F.col("doc_id").isNotNull()
+    return StreamJob(changes.where(is_version), folder, raise_alerts, alerts.read)
 
 
 def _upserting(counts: DataFrame, folder: str, key: list[str]) -> StreamJob:

@@ -52,8 +52,8 @@ INPUTS = [
 OUTPUTS = ["out/1/", "out/1", "out/10/", "out/2/", "out/3/", "out/4/", "out", "", None]
 
 
-def awkward_tables():
-    rng = random.Random(7)
+def awkward_tables(seed=7):
+    rng = random.Random(seed)
     return {
         "documents": [(number, _text_or_none(rng)) for number in range(60)],
         "corpus_lines": _corpus_lines(rng),

@@ -55,6 +55,24 @@ def test_prepare_tiers_copies_bytes(tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    ("command", "folder", "line"),
+    [
+        ("clean-corpus", "", "input/a/x:7,the fox"),
+        ("word-count-experiment", "output/word_count_25", "fox\t1"),
+        ("index-experiment", "output/index_75", "hen\t[d1]"),
+    ],
+)
+def test_jobs_on_tables(tmp_path, command, folder, line):
+    tables = {
+        "corpus_lines": [("input/a/x", 7, "The fox!")],
+        "tier_members": [(25, "a")],
+        "doc_records": [("part-0", 1, "d1", "A hen")],
+    }
+    main([command, write_tables(tmp_path, tables), str(tmp_path / "out")])
+    assert output_lines(tmp_path / "out" / folder) == [line]
+
+
 @pytest.fixture
 def telemetry_dir(tmp_path):
     def at(time):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.operators.counts import word_count
 from lexmill.plans import scratch
 from lexmill.plans.graphs import connected_components
@@ -106,7 +107,7 @@ def test_size_checks(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(150)] + [(-2, -1)]
-    labelled = connected_components(table(spark, "a bigint, b bigint", edges))
+    labelled = connected_components(table(spark, "a bigint, b bigint", edges).repartition(8))
     groups = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in groups} == brute_force.components(edges)
 
@@ -126,6 +127,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_short_lived_block_removes_only_what_it_made(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        files = scratch.materialize(spark.range(3)).inputFiles()
+    assert files and not any(storage.exists(spark, path) for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Every query against its SQL: on ordinary tables, on awkward ones and on empty ones."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,6 +16,7 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 NEED_MATCHING_FILES = {"corpus_glob_scan", "word_count_job"}
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 SESSION_FOR = {"small_dir": "spark", "awkward_dir": "scattered", "empty_dir": "spark"}
 
 
@@ -23,7 +25,9 @@ def results(request):
     """The results of the selected tests. Small queries mostly wait, so several run at once."""
 
     def run(name, session, folder):
-        return QUERIES[name](session, folder).toArrow()
+        result = QUERIES[name](session, folder)
+        assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().sparkPlan().toString())
+        return result.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool, pending = ThreadPoolExecutor(6), {}

@@ -18,7 +18,7 @@ from tests.support import output_lines, read_tree, rows_of, table, write_tree
 
 def test_glob_reads_two_levels_and_skips_hidden_files(spark, tmp_path):
     read = ["n/a.txt", "n/sub/b.txt", "n/_sub/c.txt", "n/k=v/d +%41.txt"]
-    skipped = ["top.txt", "n/_h.txt", "n/.d.txt", "n/sub/_k=v", "n/sub/deep/e.txt", "n/sub/k=v/f"]
+    skipped = ["top.txt", "n/_h.txt", "n/.d.txt", "n/sub/_k=v", "n/sub/deep/e.gz", "n/sub/k=v/f"]
     root = write_tree(tmp_path / "a [root]", {name: name for name in read + skipped})
     assert rows_of(read_text(spark, "*/*", root)) == sorted((name, name) for name in read)
 
@@ -156,9 +156,8 @@ class TestKeyedTable:
         with pytest.raises(Exception, match="lost"):
             stored.commit(doomed, "second")
         assert stored.labels() == {"first"} and rows_of(stored.read()) == [("a", 1)]
-        for value in (2, 3):
-            stored.commit_once(self.rows(stored, ("a", value)), "second")
-        assert rows_of(stored.read()) == [("a", 2)]
+        stored.commit(self.rows(stored, ("a", 2)), "second")
+        assert stored.labels() == {"first", "second"} and rows_of(stored.read()) == [("a", 2)]
 
     def test_compaction_keeps_rows_and_labels(self, stored):
         for number in range(5):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexmill.queries import streams
 from lexmill.sources.tables import SCHEMAS, load
-from lexmill.streaming import telemetry, text
+from lexmill.streaming import gauges, report, text
 from lexmill.streaming.feeds import read_feed
 from tests.support import assert_same_table, run_sql
 
@@ -53,9 +53,9 @@ def crash_and_resume(job):
         (text.live_word_count, ["corpus_lines"], streams.STREAM_WORD_COUNT_SQL),
         (text.live_index, ["doc_changes"], streams.STREAM_INDEX_UPDATES_SQL),
         (text.live_term_windows, ["doc_changes"], streams.STREAM_TERM_WINDOWS_SQL),
-        (telemetry.live_busy_periods, ["metric_samples"], streams.STREAM_BUSY_PERIODS_SQL),
+        (gauges.live_busy_periods, ["metric_samples"], streams.STREAM_BUSY_PERIODS_SQL),
         (
-            telemetry.live_resource_report,
+            report.live_resource_report,
             ["run_polls", "metric_samples"],
             streams.STREAM_RESOURCE_REPORT_SQL,
         ),
@@ -74,11 +74,11 @@ def test_a_version_alerts_once(spark, feed, folder, awkward_dir):
 
 
 def test_a_late_sample_is_set_aside_once(spark, feed, folder, awkward_dir):
-    result = crash_and_resume(telemetry.live_bucket_maxima(feed("metric_samples"), folder))
+    result = crash_and_resume(gauges.live_bucket_maxima(feed("metric_samples"), folder))
     assert_same_table(result, run_sql(awkward_dir, streams.STREAM_METRIC_BUCKET_MAX_SQL))
     late = """SELECT * EXCLUDE (value) FROM metric_samples
         WHERE isfinite(value) AND received_at > ts + INTERVAL 1 HOUR"""
-    set_aside = telemetry.late_samples(spark, folder).read().drop("value")
+    set_aside = spark.read.parquet(f"{folder}/late_samples").drop("value", "batch")
     assert_same_table(set_aside.toArrow(), run_sql(awkward_dir, late))
 
 

@@ -49,6 +49,8 @@ def test_senseless_rules_are_refused():
         TermRules(min_length=0)
     with pytest.raises(TypeError, match="stop_words"):
         TermRules(stop_words="the")
+    with pytest.raises(ValueError, match="lower case"):
+        TermRules(stop_words=["The"])
 
 
 def test_word_count_takes_its_column_and_rules_as_parameters(spark):
