@@ -38,7 +38,7 @@ class StoredIndex:
 
     def postings(self) -> DataFrame:
         """(`term`, `doc_id`, `tf`, `change_id`); the last is null for a document never changed."""
-        rows = self._table.read().where(F.col("term").isNotNull())
+        rows = self._table.read(F.col("term").isNotNull())
         return rows.select("term", "doc_id", "tf", "change_id")
 
     def lists(self) -> DataFrame:
@@ -62,11 +62,8 @@ class StoredIndex:
             self._invalid.commit(invalid.distinct())
 
         version = ["changed_at", "change_id"]
-        stored = (
-            self._table.read()
-            .where(F.col("term").isNull())
-            .select("doc_id", F.struct(*version).alias("stored"))
-        )
+        versions = self._table.read(F.col("term").isNull())
+        stored = versions.select("doc_id", F.struct(*version).alias("stored"))
         latest_first = [F.desc(column) for column in version]
         text = F.coalesce(F.when(F.col("change_type") == UPSERT, F.col("text")), F.lit(""))
         self._table.commit(

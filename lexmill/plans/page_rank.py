@@ -40,14 +40,14 @@ def page_rank(
     """The `degree` and `score` of each `node` of distinct edges (`a`, `b`, `weight`), none a loop.
 
     Scores average 1, and the relative error of each is at most `tolerance`. A tile has about
-    `tile_size` links, and a block about as many nodes, at most.
+    `tile_size` links, and a block twice as many nodes, at most.
     """
     arcs = both_directions(materialize(edges))
     nodes = materialize(
         arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
     )
     n_nodes, n_links = nodes.agg(F.count("*"), F.coalesce(F.sum("degree"), F.lit(0))).first()
-    n_blocks = max(n_nodes // tile_size, math.isqrt(n_links // tile_size)) + 1
+    n_blocks = max(n_nodes // (2 * tile_size), math.isqrt(n_links // tile_size)) + 1
     n_partitions = min(2 * n_blocks**2, shuffle_width(edges.sparkSession))
     slot = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
     nodes = materialize(
@@ -98,7 +98,7 @@ def _messages(state: DataFrame, tiles: DataFrame, n_blocks: int, n_partitions: i
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        for tile in _single_rows(batches):
             payload, next_scores = tile["links"][0].as_py() or b"", tile["next_scores"]
             if tile["block"] != tile["target_block"]:
                 payload = _flow(payload, _vector(next_scores)).tobytes()
@@ -121,23 +121,25 @@ def _messages(state: DataFrame, tiles: DataFrame, n_blocks: int, n_partitions: i
 def _next_state(messages: DataFrame, damping: float, weight: float, goal: float) -> DataFrame:
     """Advance each block by one step, and measure the `residual` of the scores that it had."""
 
-    def advance(received: pa.Table) -> pa.Table:
-        own = received.drop_null()
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from_others = np.zeros(0)
+        for message in _single_rows(batches):
+            if message["scores"][0].is_valid:
+                own = message
+            else:
+                from_others = _add(from_others, np.frombuffer(message["payload"][0].as_py()))
         links = own["payload"][0].as_py()
         previous, scores = _vector(own["scores"]), _vector(own["next_scores"])
-        from_others = np.zeros(len(scores))
-        inflows = received["payload"].filter(received["scores"].is_null()).to_pylist()
-        for inflow in map(np.frombuffer, inflows):
-            from_others[: len(inflow)] += inflow
+        given = _add(np.full(len(scores), 1 - damping), damping * from_others)
 
         # A block that no other feeds has nothing to wait for, and goes on until it has settled.
         settled, changes = scores, []
-        while not changes or (not any(inflows) and changes[-1] > goal / 10):
-            pushed = 1 - damping + damping * (from_others + _flow(links, settled, len(scores)))
+        while not changes or (from_others.size == 0 and changes[-1] > goal / 10):
+            pushed = _add(given, damping * _flow(links, settled))
             changes.append((np.abs(pushed - settled) - _NOISE * np.abs(pushed)).max())
             settled = pushed
         accelerated = weight * settled + (1 - weight) * previous
-        return pa.table(
+        yield pa.record_batch(
             [own["block"], [scores], [accelerated], changes[:1]],
             ["block", "scores", "next_scores", "residual"],
         )
@@ -145,9 +147,19 @@ def _next_state(messages: DataFrame, damping: float, weight: float, goal: float)
     return messages.groupBy("block").applyInArrow(advance, f"{_STATE_COLUMNS}, residual double")
 
 
-def _flow(packed: bytes, scores: np.ndarray, min_length: int = 0) -> np.ndarray:
+def _flow(packed: bytes, scores: np.ndarray) -> np.ndarray:
+    """What arrives along the links, by target slot, up to the last slot that they reach."""
     links = np.frombuffer(packed, _LINK)
-    return np.bincount(links["target_slot"], links["share"] * scores[links["slot"]], min_length)
+    return np.bincount(links["target_slot"], links["share"] * scores[links["slot"]])
+
+
+def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    length = max(len(a), len(b))
+    return np.pad(a, (0, length - len(a))) + np.pad(b, (0, length - len(b)))
+
+
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
 
 def _vector(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

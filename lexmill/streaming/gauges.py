@@ -37,7 +37,7 @@ def live_bucket_maxima(
         storage.publish_once(samples.sparkSession, side_output, batch.where(is_late).write.parquet)
         batch = batch.withColumn("bucket_start", bucket_start(F.col("ts"), period_s))
         touched = TimeExtent.of(batch, "bucket_start", "bucket_start").overlaps("bucket_start")
-        stored = maxima.read().where(touched).select(*key, F.struct("*").alias("old"))
+        stored = maxima.read(touched).select(*key, F.struct("*").alias("old"))
         maxima.commit(
             batch.groupBy(*key)
             .agg(
@@ -67,7 +67,7 @@ def live_busy_periods(samples: DataFrame, folder: str, max_gap_s: int = 600) ->
 
     def merge(batch: DataFrame, _: int) -> None:
         reach = TimeExtent.of(batch, F.col("ts") - gap, F.col("ts") + gap)
-        stored = periods.read().where(reach.overlaps("first_ts", "last_ts"))
+        stored = periods.read(reach.overlaps("first_ts", "last_ts"))
         # A bucket as long as the gap lies in one period. So a cluster brings a number of rows that
         # depends on the calendar, not on how densely it is sampled.
         stretches = (

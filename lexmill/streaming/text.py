@@ -65,7 +65,7 @@ def live_search_alerts(
         )
         matches = boolean_search(postings, searches, rules).select("search_id", "doc_id.*")
         extent = TimeExtent.of(versions, "changed_at", "changed_at")
-        raised = alerts.read().where(extent.overlaps("changed_at"))
+        raised = alerts.read(extent.overlaps("changed_at"))
         alerts.commit(matches.join(raised, "change_id", "left_anti"))
 
     is_version = (F.col("change_type") == UPSERT) & F.col("doc_id").isNotNull()
