@@ -52,9 +52,7 @@ class NaiveBayes:
             F.count_distinct("term"), F.array(*per_label("n")), F.array(*per_label("n_examples"))
         ).first()
         evidence = F.array(*(F.log1p(n) * _FIXED_POINT for n in per_label("n")))
-        terms = counts.groupBy("term").agg(
-            F.sum("n").alias("n"), evidence.cast("array<bigint>").alias("evidence")
-        )
+        terms = counts.groupBy("term").agg(evidence.cast("array<bigint>").alias("evidence"))
         return cls(
             labels,
             [math.log(n / sum(n_examples)) for n in n_examples],
