@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.plans.joins import lookup
-from lexmill.plans.scratch import materialize
+from lexmill.plans.joins import skew_join
+from lexmill.plans.scratch import discard, frees_scratch, materialize
 
 _BATCHES_PER_CHUNK = 100
 
@@ -23,6 +23,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(ends)).drop("a", "b")
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of edges between integers with its `component`, one of the nodes in it.
 
@@ -41,22 +42,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("root", "root_hash").alias("component"))
         )
         merges.append(merge)
-        edges = materialize(
-            lookup(lookup(edges, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
+        renamed = skew_join(edges, merge.toDF("a", "new_a"), "a")
+        contracted = materialize(
+            skew_join(renamed, merge.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
             .distinct()
         )
+        discard(edges)
+        edges = contracted
         if edges.isEmpty():
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        traced = lookup(merge, labels.toDF("component", "final"), "component", "left")
-        final = F.coalesce("final", "component").alias("component")
-        labels = materialize(traced.select("node", final))
+        traced = skew_join(merge, labels.toDF("component", "final"), "component", "left")
+        labels = traced.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add edges to a small graph in which `roots[i]` is the least node that node i can reach."""
+    while (roots[a] != roots[b]).any():
+        roots = roots.copy()
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within each bounded chunk of edges, the node of least hash in each node's component."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
@@ -64,10 +77,5 @@ def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
         hashes, first_seen, ends = np.unique(all_hashes, return_index=True, return_inverse=True)
         nodes = np.concatenate([edges["a"], edges["b"]])[first_seen]
-        a, b = ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (roots[a] != roots[b]).any():
-            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "root_hash": hashes[roots]})

@@ -5,38 +5,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import broadcast_limit, row_bytes
+from lexmill.plans.sizes import broadcast_limit, row_bytes, shuffle_width
+
+_KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    load: str | None = None,
+) -> DataFrame:
+    """`skew_join`, except that a table within the broadcast limit leaves the facts where they are.
+
+    The facts are read once. The table is read once more to measure it, so it should be a stored
+    table or a cheap view of one.
+    """
+    table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+    if table_bytes <= broadcast_limit(table.sparkSession):
+        return facts.join(F.broadcast(table), _names(on), how)
+    return skew_join(facts, table, on, how, load)
+
+
+def skew_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    load: str | None = None,
 ) -> DataFrame:
     """`facts.join(table, on, how)` for when a few keys hold most of the facts.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". Both sides may be read more than once.
+    `how` is "inner", "left", "left_semi" or "left_anti". The facts are read once.
 
-    The table is measured, and broadcast if it is within the limit. Otherwise the facts are counted
-    by key, and a key is hot if its share of them is at least its share of the limit in bytes. The
-    hot keys' rows thus fit the limit together, and are broadcast. Their facts never move, and no
-    key is left that could overload a partition when the rest is shuffled.
+    Adaptive execution splits an oversized partition of a join only if no other operator shares
+    the join's shuffle. A hash of the key, as one more join column, makes sure that none does.
+
+    `load` may name a column of the table that says how many facts each row has. Keys with more
+    than a partition's share are then salted, so that no oversized partition arises at all.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    limit = broadcast_limit(table.sparkSession)
-    table_bytes = F.sum(row_bytes(table)).alias("_bytes")
-    if (table.agg(table_bytes).first()[0] or 0) <= limit:
-        return facts.join(F.broadcast(table), keys, how)
-
-    loads = materialize(facts.groupBy(keys).agg(F.count("*").alias("_load")))
-    earned = F.col("_load") / loads.agg(F.sum("_load")).scalar() * limit
-    hot_keys = materialize(
-        loads.join(table.groupBy(keys).agg(table_bytes), keys, "left")
-        .where(earned >= F.greatest("_bytes", row_bytes(loads)))
-        .select(keys)
-    ).hint("broadcast")
-    hot_rows = F.broadcast(table.join(hot_keys, keys, "left_semi"))
-    hot = facts.join(hot_keys, keys, "left_semi").join(hot_rows, keys, how)
-    return hot.union(facts.join(hot_keys, keys, "left_anti").join(table, keys, how))
+    keys = _names(on)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    facts, table = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, table))
+    if load is None:
+        return facts.join(table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+    share = F.try_divide(F.col(load), table.agg(F.sum(load)).scalar())
+    # There are fewer of these keys than partitions.
+    hot_keys = F.broadcast(
+        table.select(_KEY_HASH, F.ceil(share * shuffle_width(table.sparkSession)).alias(_SALTS))
+        .where(F.col(_SALTS) > 1)
+        .groupBy(_KEY_HASH)
+        .agg(F.max(_SALTS).alias(_SALTS))
+    )
+    salts = F.coalesce(_SALTS, F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*facts.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    facts, table = (
+        side.join(hot_keys, _KEY_HASH, "left").withColumn(_SALT, salt).drop(_SALTS)
+        for side, salt in ((facts, one_salt), (table, every_salt))
+    )
+    return facts.join(table, [*keys, _KEY_HASH, _SALT], how).drop(_KEY_HASH, _SALT)
 
 
 def join_by_prefix(files: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -53,3 +83,7 @@ def join_by_prefix(files: DataFrame, prefixes: DataFrame) -> DataFrame:
         .drop("_length")
     )
     return lookup(cuts, prefixes, "prefix")
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

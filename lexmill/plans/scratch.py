@@ -4,9 +4,12 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"lexmill-{uuid.uuid4().hex}"
 _SETUP = threading.Lock()
 _SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_scratch")
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,8 +49,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _SHORT_LIVED.reset(outer)
         for path in made:
-            system, target = storage.open_path(spark, path)
-            system.delete(target, True)
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,7 +58,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor, ends the lineage and tells the optimizer its
     true size.
     """
-    return storage.write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned, and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _FOLDERS.pop(table))
+
+
+def frees_scratch[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator on DataFrames materialize its result and free all its other tables."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        given = (*arguments, *options.values())
+        spark = next(value.sparkSession for value in given if isinstance(value, DataFrame))
+        folder = scratch_path(spark, "table")
+        with short_lived_scratch(spark):
+            return _store(operator(*arguments, **options), folder)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    table = storage.write_table(rows, folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, target = storage.open_path(spark, own_path)
+    system.delete(target, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -63,7 +97,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lexmill-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

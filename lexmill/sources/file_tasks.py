@@ -6,6 +6,7 @@ Spark's own sources cannot choose a file's name, and do not see hidden or empty
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -14,6 +15,9 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from lexmill import storage
 
 ENTRY_SCHEMA = pa.schema(
     [("prefix", pa.string()), ("name", pa.string()), ("size_bytes", pa.int64())]
@@ -32,6 +36,22 @@ class FileTree:
     system_uri: str
     folder: str
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        system, path = self._resolve(name)
+        return system.open_input_file(path)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that gets its name only when whole, so a lost task leaves no half of one."""
+        system, path = self._resolve(name)
+        folder = posixpath.dirname(path)
+        draft = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED}")
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        system.move(draft, path)
+
     def write(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Store each run of rows (`name`, `content`) as one file, and report its name."""
         for name, runs in groupby(_runs_by_name(batches), itemgetter(0)):
@@ -93,24 +113,22 @@ class FileTree:
                 yield {"prefix": prefix, "name": name, "size_bytes": size}
 
     def _read(self, name: str) -> Iterator[bytes]:
-        system, path = self._resolve(name)
-        with system.open_input_stream(path, compression=None) as stream:
+        with self.open(name) as stream:
             while chunk := stream.read(_READ_BYTES):
                 yield chunk
 
     def _store(self, name: str, chunks: Iterable[bytes | pa.Buffer]) -> pa.RecordBatch:
-        # A file gets its name only when whole, so a lost or repeated task leaves no half of one.
-        system, path = self._resolve(name)
-        folder = posixpath.dirname(path)
-        draft = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED}")
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as stream:
+        with self.create(name) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        system.move(draft, path)
         return pa.record_batch({"name": [name]})
 
 
+def file_tree(spark: SparkSession, root: str) -> FileTree:
+    """The files below a path of the session, in a form that tasks can open."""
+    return FileTree(*storage.locate(spark, storage.resolve(spark, root)))
+
+
 def _runs_by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["name"])

@@ -20,7 +20,7 @@ from lexmill.sources.file_names import (
     stored_name,
     stored_prefix,
 )
-from lexmill.sources.file_tasks import FileTree
+from lexmill.sources.file_tasks import file_tree
 
 PIECE_BYTES = 256 << 20
 
@@ -65,7 +65,8 @@ def write_fragments(fragments: DataFrame, root: str, order: str) -> None:
     spark = fragments.sparkSession
     storage.make_folder(spark, root)
     in_order = fragments.repartition("name").sortWithinPartitions("name", order)
-    in_order.select("name", "content").mapInArrow(_tree(spark, root).write, "name string").count()
+    write = file_tree(spark, root).write
+    in_order.select("name", "content").mapInArrow(write, "name string").count()
 
 
 def copy_files(copies: DataFrame, root: str, prefixes: Sequence[str]) -> None:
@@ -81,7 +82,7 @@ def copy_files(copies: DataFrame, root: str, prefixes: Sequence[str]) -> None:
         .select("source", name_of_copy(F.col("source"), F.col("target_path")).alias("name"))
     )
     _refuse_outdated_pieces(tasks.select("name"), root)
-    _spread(tasks).mapInArrow(_tree(spark, root).copy, "name string").count()
+    _spread(tasks).mapInArrow(file_tree(spark, root).copy, "name string").count()
 
 
 def list_files(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
@@ -102,7 +103,7 @@ def measure_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return (
         _spread(_stored_files(spark, root, [prefix]).select("path", "name", "size_bytes"))
         .mapInArrow(
-            _tree(spark, root).count_lines,
+            file_tree(spark, root).count_lines,
             "path string, name string, size_bytes bigint, n_lines bigint",
         )
         .groupBy("path")
@@ -152,14 +153,10 @@ def _folders_of(prefixes: DataFrame) -> DataFrame:
 
 
 def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    expand = partial(_tree(entries.sparkSession, root).expand, recursive=recursive)
+    expand = partial(file_tree(entries.sparkSession, root).expand, recursive=recursive)
     return entries.mapInArrow(expand, _ENTRY_COLUMNS)
 
 
 def _spread(entries: DataFrame) -> DataFrame:
     # Rows are tiny but each stands for much I/O, so the count is fixed rather than adaptive.
     return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "name")
-
-
-def _tree(spark: SparkSession, root: str) -> FileTree:
-    return FileTree(*storage.locate(spark, storage.resolve(spark, root)))
