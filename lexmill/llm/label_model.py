@@ -1,9 +1,12 @@
 """A generative model of noisy voters, fitted without needing true labels.
 
-Given a document's hidden label, each voter fires with a chance that may depend on one other voter.
-These dependencies form a forest, chosen by conditional mutual information (Chow and Liu, 1968), so
-voters that repeat each other are not counted twice. Expectation maximization alternates between
-the chances and the labels. Labels that are known stay fixed.
+Given a document's hidden label, each voter fires with a chance that may depend on one other voter,
+so that voters which repeat each other are not counted twice. Expectation maximization alternates
+between the chances and the labels; labels that are known stay fixed.
+
+The dependencies are edges of the tree of most conditional mutual information (Chow and Liu, 1968).
+Too many of them would explain away the agreement that reveals the label, so the Bayesian
+information criterion decides how many of the strongest are kept.
 """
 
 from dataclasses import dataclass
@@ -13,94 +16,118 @@ import numpy as np
 
 from lexmill.llm.arrays import sigmoid
 
-_STRUCTURE_UPDATES = 4
-_STEPS_PER_STRUCTURE = 25
+_STRUCTURE_SEARCHES = 2
+_MAX_STEPS = 300
+_SETTLED = 1e-5
 _PSEUDO_COUNT = 0.05
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Distinct rows of boolean `votes`, and the documents that have each row.
+
+    `labelled[y]` counts those known to have label y, and `unlabelled` the others.
+    """
+
+    votes: np.ndarray
+    unlabelled: np.ndarray
+    labelled: np.ndarray
+
+    def by_label(self, posterior: np.ndarray) -> np.ndarray:
+        """The expected documents by label and row, given each row's chance of label 1."""
+        return self.labelled + self.unlabelled * np.stack([1 - posterior, posterior])
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """`prior` is the chance of label 1, and `parents[v]` the voter that v depends on, or v itself.
+    """`priors` are the chances of the labels, and `parents[v]` the voter that v depends on, or v.
 
-    `rates[label, parent fired, v]` is the chance that v fires; a voter without parent has only the
-    first of these. `accuracies[v]` is the chance of label 1 where v fires, and `correlations` are
-    those that remain between voters once the label is known.
+    `rates[label, parent fired, v]` is the chance that v fires; without a parent, none has fired.
     """
 
-    prior: float
+    priors: np.ndarray
     parents: np.ndarray
     rates: np.ndarray
-    accuracies: np.ndarray
-    correlations: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of boolean votes."""
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The logarithm of the chance of each label together with each row of votes."""
         voters = np.arange(len(self.parents))
         rates = self.rates[:, _parent_votes(votes, self.parents).astype(int), voters]
-        of_0, of_1 = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(of_1 - of_0 + np.log(self.prior / (1 - self.prior)))
+        return np.log(np.where(votes, rates, 1 - rates)).sum(axis=2) + np.log(self.priors)[:, None]
 
-
-def fit_label_model(
-    votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, leanings: np.ndarray
-) -> LabelModel:
-    """Fit to distinct rows of votes and the numbers of documents that have them.
-
-    `labelled[y]` counts those known to have label y, and `unlabelled` the others. `leanings` is
-    the label that each voter is meant to indicate; it only sets the starting point.
-    """
-    posterior = np.where(votes[:, leanings == 1].any(axis=1), 0.9, 0.0)
-    for _ in range(_STRUCTURE_UPDATES):
-        parents = None
-        for _ in range(_STEPS_PER_STRUCTURE):
-            documents = labelled + unlabelled * np.stack([1 - posterior, posterior])
-            parents = _dependencies(votes, documents) if parents is None else parents
-            model = _most_likely(votes, documents, parents)
-            posterior = model.posterior(votes)
-    return model
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each row of votes."""
+        of_0, of_1 = self.log_joint(votes)
+        return sigmoid(of_1 - of_0)
+
+    def accuracies(self, tally: Tally) -> np.ndarray:
+        """For each voter, the share of label 1 among the documents on which it fires."""
+        fired = tally.by_label(self.posterior(tally.votes)) @ tally.votes + _PSEUDO_COUNT
+        return fired[1] / fired.sum(axis=0)
+
+    def correlations(self, tally: Tally) -> np.ndarray:
+        """The correlations between voters that remain once the label is known."""
+        covariance = 0
+        for documents in tally.by_label(self.posterior(tally.votes)):
+            residuals = tally.votes - documents @ tally.votes / (documents.sum() + _PSEUDO_COUNT)
+            covariance += (residuals.T * documents) @ residuals
+        spread = np.sqrt(covariance.diagonal() + 1e-9)
+        return covariance / np.outer(spread, spread)
+
+
+def fit_label_model(tally: Tally, leanings: np.ndarray) -> LabelModel:
+    """`leanings` is the label that each voter is meant to indicate; it sets the starting point."""
+    start = posterior = tally.votes[:, leanings == 1].any(axis=1).astype(float)
+    voters, edge_cost = np.arange(len(leanings)), np.log(tally.by_label(start).sum() + 2)
+
+    def merit(model: LabelModel) -> float:
+        joint = model.log_joint(tally.votes)
+        likelihood = tally.unlabelled @ np.logaddexp(*joint) + np.sum(tally.labelled * joint)
+        return likelihood - edge_cost * np.count_nonzero(model.parents != voters)
+
+    for _ in range(_STRUCTURE_SEARCHES):
+        parents, gains = _information_tree(tally.votes, tally.by_label(posterior))
+        cuts = [np.inf, *gains[gains > edge_cost]]
+        forests = (np.where(gains >= cut, parents, voters) for cut in cuts)
+        best = max((_maximize(tally, forest, start) for forest in forests), key=merit)
+        posterior = best.posterior(tally.votes)
+    return best
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] & (parents != np.arange(len(parents)))
 
 
-def _most_likely(votes: np.ndarray, documents: np.ndarray, parents: np.ndarray) -> LabelModel:
-    """The model that best explains the expected `documents[label, row of votes]`."""
-    totals = documents.sum(axis=1) + [1, _PSEUDO_COUNT]
-    parent_fired = _parent_votes(votes, parents)
+def _maximize(tally: Tally, parents: np.ndarray, posterior: np.ndarray) -> LabelModel:
+    parent_fired = _parent_votes(tally.votes, parents)
     cases = np.stack([~parent_fired, parent_fired])
-    chances = np.einsum("yr,prv->ypv", documents, cases)
-    fired = np.einsum("yr,prv->ypv", documents, cases & votes)
-    by_label = fired.sum(axis=1)
-
-    residuals = votes - (by_label / totals[:, None])[:, None]
-    covariance = sum((rows.T * weights) @ rows for rows, weights in zip(residuals, documents))
-    spread = np.sqrt(covariance.diagonal() + 1e-9)
-    return LabelModel(
-        prior=totals[1] / totals.sum(),
-        parents=parents,
-        rates=(fired + _PSEUDO_COUNT) / (chances + 2 * _PSEUDO_COUNT),
-        accuracies=(by_label[1] + _PSEUDO_COUNT) / (by_label.sum(axis=0) + 2 * _PSEUDO_COUNT),
-        correlations=covariance / np.outer(spread, spread),
-    )
-
-
-def _dependencies(votes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The parents in the spanning forest of the edges that are worth their two parameters."""
+    for _ in range(_MAX_STEPS):
+        documents = tally.by_label(posterior)
+        fired, chances = documents @ (cases & tally.votes), documents @ cases
+        rates = (fired + _PSEUDO_COUNT) / (chances + 2 * _PSEUDO_COUNT)
+        totals = documents.sum(axis=1) + [1, _PSEUDO_COUNT]
+        model = LabelModel(totals / totals.sum(), parents, rates.swapaxes(0, 1))
+        previous, posterior = posterior, model.posterior(tally.votes)
+        if np.abs(posterior - previous).max(initial=0) < _SETTLED:
+            break
+    return model
+
+
+def _information_tree(votes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each voter's parent in the maximum spanning tree, and the log-likelihood that it gains."""
     n = votes.shape[1]
-    gains = np.zeros((n, n))
+    information = np.zeros((n, n))
     for a, b in combinations(range(n), 2):
         for weights in documents:
             joint = np.bincount(2 * votes[:, a] + votes[:, b], weights, 4).reshape(2, 2) + 1e-9
             independent = np.outer(joint.sum(axis=1), joint.sum(axis=0)) / joint.sum()
-            gains[a, b] += (joint * np.log(joint / independent)).sum()
-    gains += gains.T
+            information[a, b] += (joint * np.log(joint / independent)).sum()
+    information += information.T
 
-    parents, best = np.arange(n), np.full(n, np.log(documents.sum() + 2))
-    outside = np.ones(n, bool)
+    parents, gains, outside = np.arange(n), np.zeros(n), np.ones(n, bool)
     while outside.any():
-        joining = np.flatnonzero(outside)[best[outside].argmax()]
+        joining = np.flatnonzero(outside)[gains[outside].argmax()]
         outside[joining] = False
-        closer = outside & (gains[joining] > best)
-        parents[closer], best[closer] = joining, gains[joining, closer]
-    return parents
+        closer = outside & (information[joining] > gains)
+        parents[closer], gains[closer] = joining, information[joining, closer]
+    return parents, gains

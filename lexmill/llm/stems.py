@@ -5,6 +5,7 @@ A stem is the first four to eight characters of a lowercased run of letters foll
 down by the root of the length for texts of over a hundred words, which hold more words by chance.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +23,7 @@ from lexmill.llm.selections import labelled_texts
 from lexmill.llm.words import Words, letter_words
 from lexmill.plans.scratch import short_lived_scratch
 
-STEM_LENGTHS = range(4, 9)
-
+_STEM_LENGTHS = range(4, 9)
 _FULL_STRENGTH = 3
 _PLAIN_LENGTH = 100
 _SWEEPS = 30
@@ -42,6 +42,14 @@ class StemClassifier:
         """Add `score`, the chance of label 1. A null or empty text has the least possible one."""
         return with_computed(docs, whole_text(text_col), self._score, "score double")
 
+    def decisive(self) -> list[str]:
+        """The stems whose words alone, at full strength, tip a text to label 1."""
+
+        def weight_of_words(stem: str) -> float:
+            return self.weights[[stem.startswith(other) for other in self.stems]].sum()
+
+        return [s for s in self.stems if self.bias + _FULL_STRENGTH * weight_of_words(s) > 0]
+
     def _score(self, texts: pa.Array) -> dict:
         rows, columns, values = _cells(letter_words(texts), self.stems)
         logits = np.bincount(rows, values * self.weights[columns], len(texts))
@@ -53,7 +61,7 @@ def fit_stem_classifier(
     labels: DataFrame,
     max_documents: int,
     max_stems: int = 1000,
-    penalty: float = 0.3,
+    penalty: float = 0.7,
 ) -> StemClassifier:
     """Train on a random sample of at most `max_documents` whose `label` is a chance from 0 to 1.
 
@@ -73,11 +81,11 @@ def fit_stem_classifier(
     return StemClassifier(tuple(stems[column] for column in used), weights[used], bias)
 
 
-def stems_by_length(words: Words, lengths: range | list[int]) -> Iterator[pa.Array]:
+def _stems_by_length(words: Words) -> Iterator[pa.Array]:
     """For each length, the stem of every word of the vocabulary; null where it is too short."""
     ended = pc.binary_join_element_wise(words.vocabulary, "", " ")
     sizes = pc.utf8_length(ended)
-    for length in lengths:
+    for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(ended, 0, length)
         yield pc.if_else(pc.greater_equal(sizes, length), stems, None)
 
@@ -101,7 +109,7 @@ def _cells(words: Words, stems: tuple[str, ...]) -> list[np.ndarray]:
     wanted = pa.array(stems, pa.string())
     found = (
         _strengths(words, pc.index_in(own, wanted).fill_null(-1).to_numpy())
-        for own in stems_by_length(words, STEM_LENGTHS)
+        for own in _stems_by_length(words)
     )
     return [np.concatenate(part) for part in zip(*found)]
 
@@ -109,11 +117,12 @@ def _cells(words: Words, stems: tuple[str, ...]) -> list[np.ndarray]:
 def _describe(stems: tuple[str, ...], texts: pa.Array) -> dict:
     rows, columns, values = _cells(letter_words(texts), stems)
     order, offsets = np.argsort(rows), offsets_of(np.bincount(rows, minlength=len(texts)))
-    return {"columns": to_lists(columns[order], offsets), "values": to_lists(values[order], offsets)}
+    cells = {"columns": columns, "values": values}
+    return {name: to_lists(flat[order], offsets) for name, flat in cells.items()}
 
 
 def _candidates(sample: DataFrame, count: int) -> tuple[str, ...]:
-    """The stems whose strength lies in texts of label 1 far more often than chance explains."""
+    """The stems that lie in several texts of label 1, far more often than chance explains."""
     prior = sample.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     schema = "stem string, total double, positive double"
     total, positive = F.col("total"), F.col("positive")
@@ -121,15 +130,19 @@ def _candidates(sample: DataFrame, count: int) -> tuple[str, ...]:
     ranked = (
         sum_by_key(sample, _stem_totals, schema, ["stem"])
         .where(share * (1 - prior) >= _MIN_LIFT * prior * (1 - share))
-        .orderBy(F.round(positive * F.log(share / prior), 6).desc(), F.length("stem").desc(), "stem")
+        .where(positive > _FULL_STRENGTH)
+        .orderBy(F.round(positive * F.log(share / prior), 6).desc(), "stem")
     )
-    return tuple(row["stem"] for row in ranked.take(count))
+    totals = {row["stem"]: row["total"] for row in ranked.take(count)}
+    # A stem that only ever continues in one way says nothing about its other continuations.
+    implied = {stem[:-1] for stem, n in totals.items() if math.isclose(totals.get(stem[:-1], 0), n)}
+    return tuple(stem for stem in totals if stem not in implied)
 
 
 def _stem_totals(batch: pa.RecordBatch) -> Iterator[pa.Table]:
     for chunk in chunks(batch):
         words, labels = letter_words(chunk["text"]), chunk["label"].to_numpy()
-        for stems in stems_by_length(words, STEM_LENGTHS):
+        for stems in _stems_by_length(words):
             encoded = stems.dictionary_encode()
             rows, columns, values = _strengths(words, encoded.indices.fill_null(-1).to_numpy())
             if len(rows):

@@ -22,6 +22,11 @@ def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
 
 
-def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+def piece_model_path(tokenizer_dir: str | None = None) -> str:
     """The SentencePiece model in a folder, by default the one that `TOKENIZER_DIR` names."""
-    return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary at `piece_model_path`."""
+    return Vocabulary.load(piece_model_path(tokenizer_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.batches import whole_text, with_computed
-from lexmill.llm.label_model import LabelModel, fit_label_model
+from lexmill.llm.label_model import LabelModel, Tally, fit_label_model
 from lexmill.llm.selections import mean_labels
 from lexmill.llm.stems import StemClassifier, fit_stem_classifier
 from lexmill.llm.voters import DEFAULT_VOTERS, Lexicon, Voter, cast_votes
@@ -29,9 +29,10 @@ _MINED_STRENGTHS = {"mined_trace": 0.4, "mined_repeated": 1.0, "mined_dense": 2.
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `voters`, what the `label_model` found out about them, and the final `classifier`."""
+    """The `voters`, their `tally`, the `label_model` of that, and the final `classifier`."""
 
     voters: tuple[Voter, ...]
+    tally: Tally
     label_model: LabelModel
     classifier: StemClassifier
 
@@ -65,30 +66,26 @@ def fit_toxicity_model(
     with short_lived_scratch(docs.sparkSession):
         voted = with_computed(docs.select("doc_id", "text"), whole_text("text"), vote, "votes long")
         voted = materialize(voted.drop("text").join(mean_labels(labels), "doc_id", "left"))
-        label_model, posteriors = _explain_votes(voted, voters)
-        inferred = voted.join(F.broadcast(posteriors), "votes").select(
-            "doc_id", F.coalesce("label", "posterior").alias("label")
-        )
+        masks, tally = _tally(voted, len(voters))
+        label_model = fit_label_model(tally, np.array([voter.leaning for voter in voters]))
+        posteriors = pa.table({"votes": masks, "posterior": label_model.posterior(tally.votes)})
+        inferred = voted.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "votes")
+        inferred = inferred.select("doc_id", F.coalesce("label", "posterior").alias("label"))
         classifier = fit_stem_classifier(docs, inferred, max_documents)
-    return ToxicityModel(tuple(voters), label_model, classifier)
+    return ToxicityModel(tuple(voters), tally, label_model, classifier)
 
 
 def _mined_voters(mined: StemClassifier) -> list[Lexicon]:
-    """The stems that make a text toxic by themselves when frequent, at three levels of strictness."""
-    telling = (stem for stem, w in zip(mined.stems, mined.weights) if mined.bias + 3 * w > 0)
-    entries = [stem.rstrip() if stem.endswith(" ") else f"{stem}*" for stem in telling]
+    entries = [stem.rstrip() if stem.endswith(" ") else f"{stem}*" for stem in mined.decisive()]
     return [Lexicon(name, entries, above=above) for name, above in _MINED_STRENGTHS.items()]
 
 
-def _explain_votes(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The label model, and the `posterior` of every value of `votes`."""
+def _tally(voted: DataFrame, n_voters: int) -> tuple[np.ndarray, Tally]:
+    """The distinct values of `votes`, and their tally in the same order."""
     label = F.col("label")
-    tally = voted.groupBy("votes").agg(
+    counts = voted.groupBy("votes").agg(
         F.count_if(label.isNull()), *(F.coalesce(F.sum(x), F.lit(0)) for x in (1 - label, label))
     )
-    masks, unlabelled, *labelled = (c.to_numpy() for c in tally.toArrow().sort_by("votes").columns)
-    votes = (masks[:, None] >> np.arange(len(voters)) & 1).astype(bool)
-    leanings = np.array([voter.leaning for voter in voters])
-    model = fit_label_model(votes, unlabelled, np.stack(labelled), leanings)
-    posteriors = pa.table({"votes": masks, "posterior": model.posterior(votes)})
-    return model, voted.sparkSession.createDataFrame(posteriors)
+    masks, unlabelled, *labelled = (c.to_numpy() for c in counts.toArrow().sort_by("votes").columns)
+    votes = (masks[:, None] >> np.arange(n_voters) & 1).astype(bool)
+    return masks, Tally(votes, unlabelled, np.stack(labelled))

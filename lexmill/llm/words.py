@@ -46,7 +46,7 @@ class Words:
         codes = np.frombuffer(to_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         offsets = offsets_of(sizes)
         room = offsets[1:][owners(offsets)] - np.arange(len(codes))
-        rolling = np.zeros(len(codes), np.uint64)
+        rolling = np.ones(len(codes), np.uint64)
         for order in range(1, max(orders) + 1):
             following = codes[order - 1 :]
             rolling *= GOLDEN
