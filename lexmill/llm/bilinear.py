@@ -2,7 +2,7 @@
 
 The vectors of the symbols before a position are combined linearly into a prediction, whose dot
 product with a candidate's vector shifts that candidate's prior (Mnih and Teh, 2012). The choice is
-made in two steps, a class and then a member of it, so normalizing exactly takes two narrow softmaxes.
+made in two steps, a class and then a member of it, so two narrow softmaxes normalize it exactly.
 """
 
 import math

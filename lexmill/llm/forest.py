@@ -73,9 +73,9 @@ class Forest:
         """
         filled = np.diff(offsets) > 0
         starts, values = offsets[:-1][filled], (elements >> 32).astype(np.uint32)
-        multipliers = mix(np.arange(self.trees * _DIGITS)).astype(np.uint32) | 1
+        factors = mix(np.arange(self.trees * _DIGITS)).astype(np.uint32) | 1
         permuted = np.empty_like(values)
-        minima = [np.minimum.reduceat(np.multiply(values, m, permuted), starts) for m in multipliers]
+        minima = [np.minimum.reduceat(np.multiply(values, m, permuted), starts) for m in factors]
         hashes = mix(np.stack(minima, axis=1)).reshape(len(starts), self.trees, _DIGITS)
         subtrees = mix(hashes[:, :, : self.subtree_depth].sum(axis=2)).view(np.int64)
         subtrees = subtrees * _MAX_TREES + np.arange(self.trees)

@@ -138,8 +138,8 @@ def _join_by_content(docs: DataFrame, table: DataFrame) -> DataFrame:
     identity = unused_name()
     own = F.struct("doc_id", fingerprint(whole_text("text")).alias("fingerprint"))
     table = table.withColumn(identity, F.struct("doc_id", "fingerprint"))
-    joined = skew_join(docs.withColumn(identity, own), table.drop("doc_id", "fingerprint"), identity)
-    return joined.drop(identity)
+    table = table.drop("doc_id", "fingerprint")
+    return skew_join(docs.withColumn(identity, own), table, identity).drop(identity)
 
 
 def _verify(tiles: Tiles, width: int, threshold: float) -> pa.RecordBatch:

@@ -126,7 +126,8 @@ class Lattice:
                 found.append((total, pieces))
             for edge in range(self._into.item(node), self._into.item(node + 1)):
                 source, cost = self._source.item(edge), spent + self._cost.item(edge)
-                estimate, longer = cost + self._forward.item(source), (self._piece.item(edge), suffix)
+                estimate = cost + self._forward.item(source)
+                longer = (self._piece.item(edge), suffix)
                 heapq.heappush(agenda, (estimate, source, next(ticket), cost, longer))
         return found
 

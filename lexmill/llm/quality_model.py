@@ -115,8 +115,8 @@ def fit_quality_model(
     """
     with short_lived_scratch(docs.sparkSession):
         sample = _within_bytes(labelled_texts(docs, labels, max_documents), max_bytes)
-    bags = [bag for texts in chunks(sample["text"].combine_chunks()) for bag in subwords.bags(texts)]
-    targets = sample["label"].to_pylist()
+    texts, targets = sample["text"].combine_chunks(), sample["label"].to_pylist()
+    bags = [bag for chunk in chunks(texts) for bag in subwords.bags(chunk)]
 
     random = np.random.default_rng(seed)
     model = QualityModel(

@@ -39,7 +39,7 @@ _WINDOW = 3
 
 
 class Rule(NamedTuple):
-    """A text passes if the measure, one of `COUNTS` or `RATIOS`, is within both inclusive bounds."""
+    """A text passes if the measure, one of `COUNTS` or `RATIOS`, is within the closed bounds."""
 
     measure: str
     least: float | None = None

@@ -40,7 +40,7 @@ class Tiles:
 
 
 def block_count(spark: SparkSession, size: Column, block_rows: int) -> Column:
-    """The blocks for a group of `size` rows: of `block_rows` each, or smaller if tasks would idle."""
+    """How many blocks `size` rows need: of `block_rows` each, or smaller if tasks would idle."""
     to_fill_the_cluster = F.lit(math.isqrt(4 * shuffle_width(spark)))
     worth_a_task = F.ceil(size * 8 / block_rows)
     return F.greatest(F.ceil(size / block_rows), F.least(worth_a_task, to_fill_the_cluster))

@@ -115,7 +115,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def _record(date: datetime) -> Column:
-    """A page's record, without the blank lines that end it. A revisit keeps only the HTTP header."""
+    """A page's record, without the blank lines that end it. A revisit has no payload."""
     original = F.when(F.col("page_id") > F.col("original"), F.col("original"))
     is_revisit = original.isNotNull()
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("html")}
@@ -216,4 +216,5 @@ def _parsed(content: bytes) -> dict:
     http_header, payload = b"", b"".join(record.block)
     if record.fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(b"\r\n\r\n")
-    return {"headers": record.fields, "http_headers": header_fields(http_header), "payload": payload}
+    headers = {"headers": record.fields, "http_headers": header_fields(http_header)}
+    return headers | {"payload": payload}

@@ -82,8 +82,9 @@ def pairs_found(forest, n_pairs):
 
 def test_prefixes_shorten_just_until_the_target_recall():
     strict = Forest(recall=0.9, trees=6, neighbours=0)
-    assert strict.chance_to_meet(strict.prefixes + 1) < 0.9 <= strict.chance_to_meet(strict.prefixes)
-    assert pairs_found(strict, 4000) == pytest.approx(strict.chance_to_meet(strict.prefixes), 0.02)
+    promised = strict.chance_to_meet(strict.prefixes)
+    assert strict.chance_to_meet(strict.prefixes + 1) < 0.9 <= promised
+    assert pairs_found(strict, 4000) == pytest.approx(promised, rel=0.02)
     assert Forest(recall=0.99, trees=6).prefixes.sum() < strict.prefixes.sum()
 
 

@@ -53,12 +53,13 @@ def test_the_mixture_is_fair_until_a_source_runs_out(docs):
     assert len({row.position for row in placed}) == len(placed)
     assert all(row.release <= row.slot < row.deadline for row in placed)
     assert all(row.target_weight == WEIGHTS[row.source] for row in placed)
-    assert {(row.slot, row.selected) for row in mixed if row.source == "unlisted"} == {(None, False)}
+    assert {(r.slot, r.selected) for r in mixed if r.source == "unlisted"} == {(None, False)}
 
     by_slot = dict(sorted({(row.slot, row.source) for row in mixed if row.selected}))
     assert list(by_slot) == list(range(len(by_slot)))
     assert_fair(by_slot.values(), {source: round(10 * w) for source, w in WEIGHTS.items()})
-    assert all(row.selected for row in mixed if row.source == "c") and len(by_slot) in range(105, 110)
+    assert all(row.selected for row in mixed if row.source == "c")
+    assert len(by_slot) in range(105, 110)
 
 
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark, docs):
@@ -80,6 +81,7 @@ def test_nothing_is_selected_without_documents_weights_or_a_wanted_source(spark,
     empty = table(spark, SCHEMA, [])
     assert mixing.mix_sources(empty, mixing.tempered_quotas(empty)).collect() == []
     for weights in ({}, {"hot": 1, "absent": 1}):
-        assert rows_of(mixing.mix_sources(docs, weights).groupBy("selected").count()) == [(False, 800)]
+        mixed = mixing.mix_sources(docs, weights)
+        assert rows_of(mixed.groupBy("selected").count()) == [(False, 800)]
     with pytest.raises(ValueError, match="not negative"):
         mixing.mix_sources(docs, {"hot": float("nan")})

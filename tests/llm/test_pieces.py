@@ -40,7 +40,7 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, vocabulary):
             steps.append(([byte_ids[byte] for byte in text[0].encode()], 1))
         return [[*first, *rest] for first, n in steps for rest in all_paths(text[n:])]
 
-    texts = ["a", "7", "in in in", "the rain\nin", "größe ꙮ it", "aaaaaaaaaa", "  x  ", "\U0001f9ed"]
+    texts = ["a", "7", "in in in", "the rain\nin", "größe ꙮ it", "a" * 10, "  x  ", "\U0001f9ed"]
     for text, ranked in segmentations(spark, texts, vocabulary, 6).items():
         scores = {tuple(p): -vocabulary.costs[p].sum() * COST_UNIT for p in all_paths(f" {text}")}
         assert [score for score, _ in ranked] == pytest.approx(sorted(scores.values())[:-7:-1])
@@ -86,7 +86,8 @@ def test_every_segmentation_decodes_to_its_text(spark, vocabulary):
 
 def test_decoding_skips_what_spells_nothing(spark, vocabulary):
     the = vocabulary.spellings.to_pylist().index(b" the")
-    rows = [(0, None), (1, [1, the, None, -5, 99_999, the, 2]), (2, [int(vocabulary.byte_ids[200])])]
+    stray_byte = int(vocabulary.byte_ids[200])
+    rows = [(0, None), (1, [1, the, None, -5, 99_999, the, 2]), (2, [stray_byte])]
     decoded = decode(table(spark, "n int, ids array<bigint>", rows), vocabulary)
     assert rows_of(decoded.select("n", "text")) == [(0, ""), (1, "the the"), (2, "�")]
 

@@ -52,10 +52,11 @@ def test_no_pages_give_no_records(spark, small_dir, tmp_path):
 
 
 def test_held_out_languages(spark, medium_dir):
-    docs, rows = by_id(medium_dir, "documents"), queries.document_languages(spark, medium_dir)
-    rows = rows.collect()
+    docs = by_id(medium_dir, "documents")
+    rows = queries.document_languages(spark, medium_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: in_fold(n, 2, 4) for n in docs}
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]) > 0.98
+    correct = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
+    assert np.mean(correct) > 0.98
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,8 @@ def test_held_out_labels_are_predicted_but_never_read(spark, medium_dir, tmp_pat
 
 
 def test_the_language_model_beats_its_base_on_held_out_texts(spark, small_dir):
-    lengths = {n: len(made_up.split(d["text"])) + 1 for n, d in by_id(small_dir, "documents").items()}
+    docs = by_id(small_dir, "documents")
+    lengths = {n: len(made_up.split(doc["text"])) + 1 for n, doc in docs.items()}
     rows = queries.language_model_scores(spark, small_dir).collect()
     train_tokens = sum(length for n, length in lengths.items() if not in_fold(n, 2, 7))
     assert {row.doc_id: row.n_tokens for row in rows} == lengths
@@ -96,5 +98,5 @@ def test_every_document_is_encoded_and_scheduled(spark, small_dir):
     ids = sorted(by_id(small_dir, "documents"))
     encoded = queries.piece_encodings(spark, small_dir).select("doc_id", "round_trip")
     assert rows_of(encoded) == [(doc_id, True) for doc_id in ids]
-    positions = dict(queries.source_mixture(spark, small_dir).select("position", "doc_id").collect())
+    positions = {r.position: r.doc_id for r in queries.source_mixture(spark, small_dir).collect()}
     assert sorted(positions.values()) == ids

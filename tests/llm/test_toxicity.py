@@ -42,7 +42,8 @@ def test_the_label_model_finds_accuracies_and_a_copycat_without_labels():
     assert model.accuracies(tally) == pytest.approx([truth[v].mean() for v in votes.T], abs=0.02)
     assert model.parents.tolist() == [0, 1, 2, 3, 4, 4]
     assert model.correlations(tally)[4, 5] > 0.9 and abs(model.correlations(tally)[0, 1]) < 0.03
-    only_the_pair, two_others = model.posterior(np.array([[0] * 4 + [1] * 2, [1] * 2 + [0] * 4]) > 0)
+    two_votes = np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]], bool)
+    only_the_pair, two_others = model.posterior(two_votes)
     assert only_the_pair < 0.1 and two_others > 0.9
 
 

@@ -16,8 +16,9 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(number, block):
-    header = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: urn:{number}\r\nNote: a\r\n b\r\n"
-    return f"{header}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: urn:{number}\r\n"
+    header += f"Note: a\r\n b\r\ncontent-length: {len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
 
 
 @pytest.fixture
