@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, with the whole row set aside where nothing replaces it."""
+    """The columns that an operator needs, and the whole row where nothing can replace it."""
     return docs.select(*needed, F.struct("*").alias(_DOCUMENT))
 
 
