@@ -19,6 +19,11 @@ ASCII_ALPHABET = "a-z0-9"
 UNICODE_ALPHABET = r"\p{L}\p{M}\p{N}"
 
 
+def lowercase(text: Column | str) -> Column:
+    """Full Unicode lowercasing. Without a collation, Spark would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 @dataclass(frozen=True)
 class TermRules:
     """A token is a maximal run of `alphabet` characters in the lowercased text.
@@ -41,7 +46,7 @@ class TermRules:
 
     def normalize(self, text: Column | str) -> Column:
         """Lowercase the text and turn every code point outside the alphabet into one space."""
-        return F.regexp_replace(F.lower(text), f"[^{self.alphabet}]", " ")
+        return F.regexp_replace(lowercase(text), f"[^{self.alphabet}]", " ")
 
     def tokens(self, text: Column | str) -> Column:
         """All tokens of the text, in order."""
@@ -73,7 +78,7 @@ class TermRules:
         return ~self.is_short(token) & ~self.is_stop(token)
 
     def _runs(self, text: Column | str, quantifier: str) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(f"[{self.alphabet}]{quantifier}"), 0)
+        return F.regexp_extract_all(lowercase(text), F.lit(f"[{self.alphabet}]{quantifier}"), 0)
 
 
 DEFAULT_RULES = TermRules()
