@@ -1,7 +1,8 @@
 """Vectors for the frequent terms, such that terms used in like contexts lie close.
 
-They are the truncated SVD of the positive pointwise mutual information of neighbouring terms
-(Levy, Goldberg and Dagan, 2015), found by randomized subspace iteration (Halko et al., 2011).
+A term's vector is a seeded random projection of its positive pointwise mutual information with all
+other terms. Vectors stay in a table. Neighbours are sought among the terms that lie nearby when
+sorted by random-hyperplane signatures (Charikar, 2002), so the work is linear in the vocabulary.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,124 +13,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.numbers import exact_product, quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.models.sparse import SparseBatch, sparse_rows, sum_over_rows
+from lexmill.models.sparse import SparseBatch, sparse_rows
 from lexmill.operators.counts import word_count
-from lexmill.operators.phrases import neighbouring_terms
+from lexmill.operators.phrases import cooccurrences
 from lexmill.plans.graphs import both_directions
-from lexmill.plans.joins import lookup
-from lexmill.plans.ordered import numbered
-from lexmill.plans.scratch import materialize
+from lexmill.plans.joins import skew_join
+from lexmill.plans.ordered import numbered, top_k
+from lexmill.plans.scratch import frees_scratch, materialize
 
 _CONTEXT_SMOOTHING = 0.75
-_ROWS_PER_PRODUCT = 128
+_SIGNATURE_BITS = 64
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """A term is frequent if it occurs `min_count` times and is one in `one_in` of all occurrences.
+    """A term is frequent if it occurs `min_count` times, however large the corpus is.
 
-    No corpus has more than `one_in` such terms, which bounds every matrix that is broadcast.
+    Each of the `orderings` by signature is cut into buckets of `bucket_terms` terms or up to twice
+    as many. More or larger ones find more of the true nearest neighbours.
     """
 
     min_count: int = 10
-    one_in: int = 100_000
     reach: int = 4
-    dimensions: int = 48
-    passes: int = 3
+    dimensions: int = 512
+    orderings: int = 8
+    bucket_terms: int = 1024
     seed: int = 0
 
 
 DEFAULT_EMBEDDING = Embedding()
 
 
+@frees_scratch
 def related_terms(
     lines: DataFrame,
     k: int = 10,
     embedding: Embedding = DEFAULT_EMBEDDING,
     rules: TermRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """For each frequent `term`, the `k` closest frequent terms by cosine `similarity`."""
-    counts = materialize(word_count(lines, rules=rules))
-    threshold = F.greatest(
-        counts.agg(F.sum("n")).scalar() / embedding.one_in, F.lit(embedding.min_count)
+    """For every frequent `term` that ever stands near another, `k` such terms by `similarity`.
+
+    They are the closest, by exact cosine, of those that share a bucket with it.
+    """
+    vectors = materialize(term_vectors(lines, embedding, rules))
+    n_terms = max(vectors.count(), 1)
+    n_buckets = max(n_terms // max(embedding.bucket_terms, k + 1), 1)
+    signed = vectors.select("term", F.posexplode("signatures").alias("ordering", "signature"))
+    placed = numbered(signed, ["ordering"], ["signature", "term"], "place")
+    bucket = quotient(exact_product(F.col("place") - 1, n_buckets), n_terms).alias("bucket")
+    candidates = (
+        placed.select("term", "ordering", bucket)
+        .join(vectors.select("term", "vector"), "term")
+        .groupBy("ordering", "bucket")
+        .applyInArrow(lambda rows: _closest(rows, k), "term string, other string, cosine double")
+        .groupBy("term", F.col("other").alias("related_term"))
+        .agg(F.max("cosine").alias("similarity"))
+    )
+    best = top_k(candidates, ["term"], [F.desc("similarity"), "related_term"], k, "related_rank")
+    return best.select("term", "related_rank", "related_term", "similarity")
+
+
+def term_vectors(
+    lines: DataFrame, embedding: Embedding = DEFAULT_EMBEDDING, rules: TermRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each frequent `term`'s unit `vector`, packed as 16-bit floats, and its `signatures`."""
+    code = F.xxhash64(F.lit(embedding.seed), "context")
+    cells = (
+        _associations(lines, embedding, rules)
+        .groupBy("term", F.pmod(code, F.lit(embedding.dimensions)).cast("int").alias("column"))
+        .agg(F.sum(F.signum(code) * F.col("value")).cast("float").alias("value"))
     )
-    frequent = numbered(counts.where(F.col("n") >= threshold), [], ["term"], "number")
-    names = materialize(frequent.select((F.col("number") - 1).cast("int").alias("id"), "term"))
-    n_terms = names.count()
-
-    meetings = neighbouring_terms(lines, embedding.reach, rules).toDF("term_a", "term_b")
-    meetings = lookup(meetings, names.toDF("a", "term_a"), "term_a")
-    meetings = lookup(meetings, names.toDF("b", "term_b"), "term_b")
-    vectors = _factorize(materialize(_positive_pmi(meetings)), n_terms, embedding)
-    related = lookup(_closest(vectors, k), names.toDF("node", "term"), "node")
-    related = lookup(related, names.toDF("neighbour", "related_term"), "neighbour")
-    return related.select("term", "related_rank", "related_term", "similarity")
-
-
-def _positive_pmi(meetings: DataFrame) -> DataFrame:
-    pairs = both_directions(materialize(meetings.groupBy("a", "b").count()))
-    margins = materialize(pairs.groupBy("node").agg(F.sum("count").alias("margin")))
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = (embedding.dimensions, embedding.orderings * _SIGNATURE_BITS)
+        planes = np.random.default_rng(embedding.seed).standard_normal(shape, np.float32)
+        for rows in map(SparseBatch, batches):
+            vectors = np.zeros((len(rows.batch), embedding.dimensions), np.float32)
+            vectors[rows.rows, rows.columns] = rows.values
+            packed = [vector.tobytes() for vector in _unit(vectors).astype(np.float16)]
+            signatures = list(np.packbits(vectors @ planes > 0, axis=1).view(np.int64))
+            columns = {"term": rows.batch["term"], "vector": packed, "signatures": signatures}
+            yield pa.record_batch(columns)
+
+    schema = "term string, vector binary, signatures array<bigint>"
+    return sparse_rows(cells, "term").mapInArrow(finish, schema)
+
+
+def _associations(lines: DataFrame, embedding: Embedding, rules: TermRules) -> DataFrame:
+    """The positive PMI of each frequent `term` with each `context`, weighted by their meetings."""
+    pairs = both_directions(materialize(cooccurrences(lines, embedding.reach, rules)))
+    pairs = pairs.withColumnsRenamed({"node": "term", "neighbour": "context"})
+    margins = materialize(pairs.groupBy("term").agg(F.sum("weight").alias("margin"), F.count("*")))
+    frequent = word_count(lines, rules=rules).where(F.col("n") >= embedding.min_count)
+    terms = materialize(margins.toDF("term", "margin", "degree").join(frequent, "term", "semi"))
+    contexts = margins.toDF("context", "context_margin", "context_degree")
+    cells = skew_join(pairs, terms, "term", load="degree")
+    cells = skew_join(cells, contexts, "context", load="context_degree")
+
     smoothed_total = margins.agg(F.sum(F.col("margin") ** _CONTEXT_SMOOTHING)).scalar()
     context_share = F.col("context_margin") ** _CONTEXT_SMOOTHING / smoothed_total
-    pmi = F.log(F.col("count") / F.col("margin") / context_share).cast("float")
-    cells = lookup(pairs.withColumnRenamed("neighbour", "column"), margins, "node")
-    cells = lookup(cells, margins.toDF("column", "context_margin"), "column")
-    return sparse_rows(cells.withColumn("value", pmi).where(F.col("value") > 0), "node")
-
-
-def _factorize(rows: DataFrame, width: int, embedding: Embedding) -> DataFrame:
-    """Each row's coordinates along the matrix's leading directions, as a unit `vector`."""
-    shape = (min(embedding.dimensions, width), width)
-    basis = np.random.default_rng(embedding.seed).standard_normal(shape)
-    for _ in range(embedding.passes):
-        basis = np.linalg.qr(sum_over_rows(rows, basis, _amplify).T)[0].T.copy()
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-
-    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = SparseBatch(batch).dot(shared.value).T
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-            yield pa.record_batch({"node": batch["node"], "vector": list(vectors.astype("f4"))})
-
-    return materialize(rows.mapInArrow(project, "node int, vector array<float>"))
-
-
-def _amplify(rows: SparseBatch, basis: np.ndarray) -> np.ndarray:
-    return rows.combine(rows.dot(basis), basis.shape[1])
-
-
-def _closest(vectors: DataFrame, k: int) -> DataFrame:
-    """Exact nearest neighbours: each task ranks all vectors for its own, a few at a time."""
-    everyone = vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().sort_by("node"))
-
-    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if everyone.value.num_rows < 2:
-            return
-        nodes = everyone.value["node"].to_numpy()
-        matrix = np.stack(everyone.value["vector"].to_numpy())
-        for batch in batches:
-            own = np.searchsorted(nodes, batch["node"].to_numpy())
-            for start in range(0, len(own), _ROWS_PER_PRODUCT):
-                yield _best_matches(own[start : start + _ROWS_PER_PRODUCT], nodes, matrix, k)
-
-    columns = "node int, related_rank int, neighbour int, similarity double"
-    return vectors.select("node").mapInArrow(rank, columns)
-
-
-def _best_matches(
-    rows: np.ndarray, nodes: np.ndarray, vectors: np.ndarray, k: int
-) -> pa.RecordBatch:
-    k = min(k, len(nodes) - 1)
-    cosines = vectors[rows] @ vectors.T
-    cosines[np.arange(len(rows)), rows] = -np.inf
-    best = np.argpartition(cosines, -k)[:, -k:]
-    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
-    return pa.record_batch(
+    pmi = F.log(F.col("weight") / F.col("margin") / context_share)
+    return cells.withColumn("value", pmi * F.log1p("weight")).where(F.col("value") > 0)
+
+
+def _closest(bucket: pa.Table, k: int) -> pa.Table:
+    n, k = len(bucket), min(k, len(bucket) - 1)
+    packed = np.frombuffer(b"".join(bucket["vector"].to_pylist()), np.float16)
+    vectors = _unit(packed.reshape(n, -1).astype(np.float32))
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -np.inf)
+    best = np.argpartition(cosines, n - k - 1)[:, n - k :]
+    return pa.table(
         {
-            "node": nodes[rows].repeat(k),
-            "related_rank": np.tile(np.arange(1, k + 1, dtype="int32"), len(rows)),
-            "neighbour": nodes[best.ravel()],
-            "similarity": np.take_along_axis(cosines, best, 1).clip(-1, 1).ravel().astype(float),
+            "term": bucket["term"].take(np.arange(n).repeat(k)),
+            "other": bucket["term"].take(best.ravel()),
+            "cosine": np.take_along_axis(cosines, best, 1).clip(-1, 1).ravel().astype(float),
         }
     )
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)

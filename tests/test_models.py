@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from lexmill.models.classifier import label_lines
 from lexmill.models.clusters import document_clusters
-from lexmill.models.term_vectors import related_terms
+from lexmill.models.term_vectors import Embedding, related_terms, term_vectors
 from lexmill.queries import corpus, models
+from lexmill.sources.tables import load
 from tests import brute_force
 from tests.support import rows_of, table
 
@@ -131,12 +133,32 @@ def test_synonyms_that_never_meet_are_each_others_closest_terms(spark):
         return f"{context[0]} {rng.choice(['left', 'right'])}{sense} the {context[1]}"
 
     rows = [(line(),) for _ in range(6000)] + [("",), (None,), ("hapax",), *[("alone",)] * 20]
-    related = related_terms(table(spark, "text string", rows), k=1)
+    small_buckets = Embedding(bucket_terms=64)
+    related = related_terms(table(spark, "text string", rows), 1, small_buckets)
     closest = {row.term: row.related_term for row in related.collect()}
     assert all(closest[f"left{sense}"] == f"right{sense}" for sense in range(12))
     assert "hapax" not in closest
 
 
+def test_every_frequent_term_of_a_large_corpus_gets_neighbours(spark):
+    bulk = spark.range(300_000).selectExpr("'one two three four five' AS text")
+    # Each of these occurs exactly ten times in 1.5 million terms, and only beside unique ones.
+    scarce = spark.range(30_000).selectExpr("concat('scarce', id % 3000, ' unique', id) AS text")
+    lists = dict(related_terms(bulk.union(scarce), k=3).groupBy("term").count().collect())
+    frequent = ["one", "two", "three", "four", "five", *(f"scarce{n}" for n in range(3000))]
+    assert lists == dict.fromkeys(frequent, 3)
+
+
+def test_most_nearest_terms_are_found(spark, medium_dir):
+    lines, embedding = load(spark, medium_dir, "corpus_lines"), Embedding(bucket_terms=400)
+    terms, packed, _ = zip(*term_vectors(lines, embedding).collect())
+    vectors = np.stack([np.frombuffer(vector, np.float16) for vector in packed]).astype(float)
+    nearest = (vectors @ vectors.T - 2 * np.eye(len(terms))).argmax(axis=1)
+    found = set(rows_of(related_terms(lines, 2, embedding).select("term", "related_term")))
+    assert len(terms) > 3 * embedding.bucket_terms
+    assert np.mean([(term, terms[n]) in found for term, n in zip(terms, nearest)]) > 0.9
+
+
 def test_related_terms_are_ranked_without_gaps(spark, awkward_dir):
     lists = defaultdict(list)
     for term, *neighbour in rows_of(models.related_terms(spark, awkward_dir)):
