@@ -52,7 +52,9 @@ class NaiveBayes:
             F.count_distinct("term"), F.array(*per_label("n")), F.array(*per_label("n_examples"))
         ).first()
         evidence = F.array(*(F.log1p(n) * _FIXED_POINT for n in per_label("n")))
-        terms = counts.groupBy("term").agg(evidence.cast("array<bigint>").alias("evidence"))
+        terms = counts.groupBy("term").agg(
+            evidence.cast("array<bigint>").alias("evidence"), F.sum("n").alias("n")
+        )
         return cls(
             labels,
             [math.log(n / sum(n_examples)) for n in n_examples],
@@ -78,7 +80,7 @@ class NaiveBayes:
         winner = F.array_position("scores", F.array_max("scores")).cast("int")
         predicted = F.element_at(F.lit(self.labels).cast("array<string>"), winner)
         return (
-            lookup(terms, self.terms, "term", "left")
+            lookup(terms, self.terms, "term", "left", load="n")
             .groupBy(*keys)
             .agg(scores.alias("scores"))
             .select(*keys, predicted.alias("predicted"))

@@ -83,9 +83,9 @@ def _telling_frequencies(records: DataFrame, rules: TermRules) -> DataFrame:
     vocabulary = materialize(
         term_totals(frequencies)
         .where((n_docs >= 2) & (n_docs < everyone))
-        .select("term", F.log(everyone / n_docs).alias("idf"))
+        .select("term", n_docs, F.log(everyone / n_docs).alias("idf"))
     )
-    return lookup(frequencies, vocabulary, "term")
+    return lookup(frequencies, vocabulary, "term", load="n_docs").drop("n_docs")
 
 
 def _cluster(frequencies: DataFrame, kmeans: KMeans) -> DataFrame:

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.plans.sizes import shuffle_width
+
 _CELLS_PER_BLOCK = 1 << 15
 _BLOCK_COLUMNS = "start bigint, cells binary"
 
@@ -61,8 +63,8 @@ def sum_over_rows(
 
     The tasks' sums are added block by block in a shuffle, so just one matrix is collected.
     """
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast(dense)
+    width = shuffle_width(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(dense)
 
     def sum_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shared.value.size)
@@ -72,9 +74,9 @@ def sum_over_rows(
             yield _block(start, total[start : start + _CELLS_PER_BLOCK])
 
     blocks = (
-        rows.coalesce(context.defaultParallelism)
+        rows.coalesce(width)
         .mapInArrow(sum_of_task, _BLOCK_COLUMNS)
-        .repartition(context.defaultParallelism, "start")
+        .repartition(width, "start")
         .mapInArrow(_add_blocks, _BLOCK_COLUMNS)
         .toArrow()
         .sort_by("start")

@@ -89,8 +89,8 @@ def term_associations(
     margins = materialize(
         both_directions(pairs).groupBy("node").agg(F.sum("weight").alias("weight")).where(frequent)
     )
-    rated = lookup(pairs.where(frequent), margins.toDF("a", "margin_a"), "a")
-    rated = lookup(rated, margins.toDF("b", "margin_b"), "b")
+    rated = lookup(pairs.where(frequent), margins.toDF("a", "margin_a"), "a", load="margin_a")
+    rated = lookup(rated, margins.toDF("b", "margin_b"), "b", load="margin_b")
     total = pairs.agg(F.sum("weight")).scalar()
     lift = 2.0 * total * F.col("weight") / F.col("margin_a") / F.col("margin_b")
     return rated.select("a", "b", "weight", lift).toDF("term_a", "term_b", "n", "lift")

@@ -8,6 +8,7 @@ from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
+from lexmill.plans.sizes import shuffle_width
 
 _MAX_EDITS = 2
 _N_SEGMENTS = _MAX_EDITS + 1
@@ -121,7 +122,7 @@ def _one_edit_links(words: DataFrame) -> DataFrame:
     pattern = F.when(F.length(spelled) > _LONG_WORD, F.sha2(spelled, 256)).otherwise(spelled)
     return (
         _without_long_loners(words)
-        .repartition(words.sparkSession.sparkContext.defaultParallelism, "node")
+        .repartition(shuffle_width(words.sparkSession), "node")
         .withColumn("replaces", F.explode(F.lit([0, 1])))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(word) - F.col("replaces"))))
         .select("node", F.min("node").over(Window.partitionBy(pattern)))

@@ -55,7 +55,7 @@ def document_keywords(
     """Each document's `k` best terms by TF-IDF."""
     frequencies = materialize(term_frequencies(records, rules))
     terms = materialize(term_totals(frequencies).select("term", "n_docs"))
-    scored = lookup(frequencies, terms, "term").withColumn(
+    scored = lookup(frequencies, terms, "term", load="n_docs").withColumn(
         "score", F.col("tf") * F.log(document_count(records) / F.col("n_docs"))
     )
     order = [comparable_score(F.col("score")).desc(), "term"]

@@ -1,169 +1,116 @@
 """Weighted PageRank on an undirected graph.
 
-Nodes are hashed into blocks, and the links from one block to another are packed into a tile of
-bounded size. That spreads a hub's links over many tiles, and makes a step one sparse product per
-tile.
+The links are partitioned once, in rows of bounded size, so that a hub's links lie in many tasks.
+Each step joins the scores to them and sums what they pass on, within each task first.
 
 The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and Varga,
 1961) applies. It takes under a third of the steps of plain power iteration.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import batched, islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.plans.graphs import both_directions
-from lexmill.plans.joins import lookup
-from lexmill.plans.scratch import materialize
+from lexmill.plans.joins import skew_join
+from lexmill.plans.scratch import discard, frees_scratch, materialize
 from lexmill.plans.sizes import shuffle_width
 
-_LINK = np.dtype([("slot", "i4"), ("target_slot", "i4"), ("share", "f8")])
-_TILE = ["block", "target_block"]
-_STATE_COLUMNS = "block int, scores array<double>, next_scores array<double>"
-_STEPS_PER_WRITE = 2
+_LINKS_PER_TASK = 1_000_000
+_MIN_TASKS = 4
+_STEPS_PER_WRITE = 4
 # The part of a score that may be lost in adding up a hub's millions of inflows.
 _NOISE = 1e-12
 
 
+@frees_scratch
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
-    tile_size: int = 2_000_000,
+    links_per_row: int = 4096,
     max_steps: int = 800,
 ) -> DataFrame:
     """The `degree` and `score` of each `node` of distinct edges (`a`, `b`, `weight`), none a loop.
 
-    Scores average 1, and the relative error of each is at most `tolerance`. A tile has about
-    `tile_size` links, and a block twice as many nodes, at most.
+    Scores average 1, and the relative error of each is at most `tolerance`.
     """
     arcs = both_directions(materialize(edges))
+    salts = F.ceil(F.col("degree") / links_per_row)
     nodes = materialize(
-        arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    )
-    n_nodes, n_links = nodes.agg(F.count("*"), F.coalesce(F.sum("degree"), F.lit(0))).first()
-    n_blocks = max(n_nodes // (2 * tile_size), math.isqrt(n_links // tile_size)) + 1
-    n_partitions = min(2 * n_blocks**2, shuffle_width(edges.sparkSession))
-    slot = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
-    nodes = materialize(
-        nodes.withColumn("block", F.pmod(F.hash("node"), F.lit(n_blocks))).withColumn("slot", slot)
+        arcs.groupBy("node")
+        .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .withColumns({"id": F.monotonically_increasing_id(), "salts": salts})
     )
+    n_links = nodes.agg(F.sum("degree")).first()[0] or 0
+    width = min(_MIN_TASKS + n_links // _LINKS_PER_TASK, shuffle_width(edges.sparkSession))
 
     # No score is off by a larger fraction than the worst residual is of 1 - damping.
     goal = tolerance * (1 - damping)
-    ones = F.array_repeat(F.lit(1.0), F.count("*").cast("int"))
-    state = nodes.groupBy("block").agg(ones.alias("scores"), ones.alias("next_scores"))
-    tiles = _tiles(arcs, nodes).repartition(n_partitions, *_TILE).persist()
+    ones = {"previous": F.lit(1.0), "score": F.lit(1.0)}
+    state = materialize(nodes.select("id", "salts").withColumns(ones))
+    links = _link_rows(arcs, nodes, width).persist()
     try:
         for weights in batched(islice(_chebyshev_weights(damping), max_steps), _STEPS_PER_WRITE):
+            outdated = state
             for weight in weights:
-                messages = _messages(state, tiles, n_blocks, n_partitions)
-                state = _next_state(messages, damping, weight, goal)
+                state = _step(state, links, width, damping, weight)
             state = materialize(state)
+            discard(outdated)
             if state.where(F.col("residual") > goal).isEmpty():
-                scores = state.select("block", F.posexplode("scores").alias("slot", "score"))
-                return nodes.join(scores, ["block", "slot"]).select("node", "degree", "score")
+                score = F.col("previous").alias("score")
+                return nodes.join(state, "id").select("node", "degree", score)
     finally:
-        tiles.unpersist()
+        links.unpersist()
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _tiles(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Packed `links`: the share of its score that a node passes to each neighbour."""
-
-    def pack(links: pa.Table) -> pa.Table:
-        packed = np.rec.fromarrays([links[name].to_numpy() for name in _LINK.names], _LINK)
-        return links.select(_TILE).slice(0, 1).append_column("links", [[packed.tobytes()]])
+def _link_rows(arcs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Rows (`id`, `salt`, `links`): the share of its score that a node passes to each target.
 
-    targets = nodes.select("node", "block", "slot").toDF("neighbour", "target_block", "target_slot")
+    Each node also links to itself with no share, which carries its own state through a step.
+    """
+    targets = nodes.select("node", "id", "degree").toDF("neighbour", "target", "in_degree")
+    arcs = skew_join(arcs, nodes, "node", load="degree")
+    arcs = skew_join(arcs, targets, "neighbour", load="in_degree").select(
+        "id",
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+        "target",
+        (F.col("weight") / F.col("strength")).alias("share"),
+    )
     return (
-        lookup(lookup(arcs, nodes, "node"), targets, "neighbour")
-        .withColumn("share", F.col("weight") / F.col("strength"))
-        .select(*_TILE, *_LINK.names)
-        .groupBy(*_TILE)
-        .applyInArrow(pack, "block int, target_block int, links binary")
+        materialize(arcs.union(nodes.select("id", F.lit(0), "id", F.lit(0.0))))
+        .repartition(width, "id", "salt")
+        .groupBy("id", "salt")
+        .agg(F.collect_list(F.struct("target", "share")).alias("links"))
     )
 
 
-def _messages(state: DataFrame, tiles: DataFrame, n_blocks: int, n_partitions: int) -> DataFrame:
-    """Send the scores to the tiles, and one `payload` from each tile to its target block.
-
-    The payload is the inflow along the tile's links. A block's own tile sends the links themselves
-    instead, together with the block's state.
-    """
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _single_rows(batches):
-            payload, next_scores = tile["links"][0].as_py() or b"", tile["next_scores"]
-            if tile["block"] != tile["target_block"]:
-                payload = _flow(payload, _vector(next_scores)).tobytes()
-                next_scores = pa.nulls(1, next_scores.type)
-            yield pa.record_batch(
-                [tile["target_block"], tile["scores"], next_scores, pa.array([payload])],
-                ["block", "scores", "next_scores", "payload"],
-            )
-
+def _step(
+    state: DataFrame, links: DataFrame, width: int, damping: float, weight: float
+) -> DataFrame:
+    """The next `score` of each node, and the `residual` of the one that is now `previous`."""
+    is_own, carried = F.col("target") == F.col("id"), ("salts", "previous", "score")
+    own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in carried]
+    pushed, score = 1 - damping + damping * F.col("inflow"), F.col("score")
     return (
-        state.withColumn("target_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumn("scores", F.when(F.col("block") == F.col("target_block"), F.col("scores")))
-        .repartition(n_partitions, *_TILE)
+        state.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .repartition(width, "id", "salt")
         .hint("shuffle_hash")
-        .join(tiles, _TILE, "left")
-        .mapInArrow(send, f"{_STATE_COLUMNS}, payload binary")
-    )
-
-
-def _next_state(messages: DataFrame, damping: float, weight: float, goal: float) -> DataFrame:
-    """Advance each block by one step, and measure the `residual` of the scores that it had."""
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from_others = np.zeros(0)
-        for message in _single_rows(batches):
-            if message["scores"][0].is_valid:
-                own = message
-            else:
-                from_others = _add(from_others, np.frombuffer(message["payload"][0].as_py()))
-        links = own["payload"][0].as_py()
-        previous, scores = _vector(own["scores"]), _vector(own["next_scores"])
-        given = _add(np.full(len(scores), 1 - damping), damping * from_others)
-
-        # A block that no other feeds has nothing to wait for, and goes on until it has settled.
-        settled, changes = scores, []
-        while not changes or (from_others.size == 0 and changes[-1] > goal / 10):
-            pushed = _add(given, damping * _flow(links, settled))
-            changes.append((np.abs(pushed - settled) - _NOISE * np.abs(pushed)).max())
-            settled = pushed
-        accelerated = weight * settled + (1 - weight) * previous
-        yield pa.record_batch(
-            [own["block"], [scores], [accelerated], changes[:1]],
-            ["block", "scores", "next_scores", "residual"],
+        .join(links, ["id", "salt"])
+        .select("id", *carried, F.inline("links"))
+        .groupBy("target")
+        .agg(F.sum(F.col("share") * score).alias("inflow"), *own)
+        .select(
+            F.col("target").alias("id"),
+            "salts",
+            score.alias("previous"),
+            (weight * pushed + (1 - weight) * F.col("previous")).alias("score"),
+            (F.abs(pushed - score) - _NOISE * F.abs(pushed)).alias("residual"),
         )
-
-    return messages.groupBy("block").applyInArrow(advance, f"{_STATE_COLUMNS}, residual double")
-
-
-def _flow(packed: bytes, scores: np.ndarray) -> np.ndarray:
-    """What arrives along the links, by target slot, up to the last slot that they reach."""
-    links = np.frombuffer(packed, _LINK)
-    return np.bincount(links["target_slot"], links["share"] * scores[links["slot"]])
-
-
-def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    length = max(len(a), len(b))
-    return np.pad(a, (0, length - len(a))) + np.pad(b, (0, length - len(b)))
-
-
-def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-
-
-def _vector(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return lists[0].values.to_numpy()
+    )
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

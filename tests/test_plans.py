@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,10 +14,10 @@ from lexmill import storage
 from lexmill.operators.counts import word_count
 from lexmill.plans import scratch
 from lexmill.plans.graphs import connected_components
-from lexmill.plans.joins import join_by_prefix, lookup
+from lexmill.plans.joins import join_by_prefix, lookup, skew_join
 from lexmill.plans.ordered import numbered, running, top_k, with_previous
 from lexmill.plans.page_rank import page_rank
-from lexmill.plans.sizes import few_values, has_more_than
+from lexmill.plans.sizes import few_values
 from lexmill.sources.tables import load
 from tests import brute_force
 from tests.support import rows_of, table
@@ -72,15 +74,57 @@ def test_top_k_is_cut_before_the_shuffle(skewed, capsys):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_in_a_large_table_equals_a_join_and_spreads_hot_keys(scattered, how):
+@pytest.fixture
+def skew_aware(scattered):
+    """A session in which a partition of a few kilobytes counts as oversized."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        scattered.conf.set(key, value)
+    yield scattered
+    for key in settings:
+        scattered.conf.unset(key)
+
+
+def skewed_facts(session):
+    """A third of the rows have the key 0, and another third the key -1."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 3 == 1, -1).when(number > 9, number % 70)
-    facts = scattered.range(3000, numPartitions=5).select(key.alias("key"))
-    sizes = table(scattered, "key bigint, size int", [(n, n) for n in range(60)] + [(5, 0)])
+    return session.range(3000, numPartitions=10).select(key.alias("key"), F.sha1(F.hex(number)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_in_a_large_table_equals_a_join_and_spreads_hot_keys(skew_aware, how, capsys):
+    facts = skewed_facts(skew_aware)
+    sizes = table(skew_aware, "key int, size int", [(n, n) for n in range(60)] + [(5, 0)])
     joined = lookup(facts, sizes, "key", how)
+    assert plan_of(joined, capsys).count("Range") == 1
     assert rows_of(joined) == rows_of(facts.join(sizes, "key", how))
-    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 500
+    tasks = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 500
+
+
+def test_a_skewed_join_is_split_even_before_a_grouping_on_its_key(skew_aware, capsys):
+    facts = skewed_facts(skew_aware).toDF("key", "value")
+    joined = skew_join(facts, facts.groupBy("key").count(), "key")
+    grouped = joined.groupBy("key").agg(F.max("value"), F.max("count"))
+    grouped.collect()
+    assert "skew=true" in plan_of(grouped, capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_known_loads_salt_the_hot_keys(scattered, how, capsys):
+    facts = skewed_facts(scattered)
+    loads = [(0, 1000), (-1, 1000), (5, None), *((n, 14) for n in range(1, 60))]
+    loads = table(scattered, "key bigint, load bigint", loads)
+    joined = lookup(facts, loads, "key", how, load="load")
+    assert plan_of(joined, capsys).count("Range") == 1
+    assert rows_of(joined) == rows_of(facts.join(loads, "key", how))
+    tasks = {n for key, n in joined.select("key", F.spark_partition_id()).collect() if key == 0}
+    assert len(tasks) > 1 or how == "left_anti"
 
 
 @pytest.mark.parametrize(("length", "is_shuffled"), [(10, False), (1000, True)])
@@ -99,7 +143,6 @@ def test_prefix_join_is_literal(spark):
 
 def test_size_checks(spark):
     rows = spark.range(5)
-    assert has_more_than(rows, 4) and not has_more_than(rows, 5)
     assert few_values(rows, "id", at_most=5) == [0, 1, 2, 3, 4]
     with pytest.raises(ValueError, match="at most 4"):
         few_values(rows, "id", at_most=4)
@@ -112,14 +155,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert {frozenset(nodes) for _, nodes in groups} == brute_force.components(edges)
 
 
-def test_page_rank_over_many_tiles(spark):
+def scratch_tables(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("lexmill-*/*"))
+
+
+def test_page_rank_splits_a_hub_and_frees_its_steps(spark):
     rng = random.Random(3)
     weights = {(0, n): rng.randrange(1, 9) for n in range(1, 40)}
     weights |= {(n, n + 1): rng.randrange(1, 9) for n in range(30, 60)} | {(100, 101): 5}
     edges = table(spark, "a int, b int, weight int", [(*edge, w) for edge, w in weights.items()])
-    ranked = page_rank(edges, tolerance=1e-4, tile_size=10)
-    scores = {node: score for node, _, score in ranked.collect()}
-    assert scores == pytest.approx(brute_force.page_rank(weights), rel=1e-4)
+    before = scratch_tables(spark)
+    scores = {node: score for node, _, score in page_rank(edges, links_per_row=5).collect()}
+    assert scores == pytest.approx(brute_force.page_rank(weights), rel=1e-8)
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
@@ -135,6 +183,16 @@ def test_a_short_lived_block_removes_only_what_it_made(spark):
     assert kept.count() == 3
 
 
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    own = scratch.materialize(spark.range(3))
+    foreign = storage.write_table(spark.range(3), str(tmp_path / "table"))
+    scratch.discard(own)
+    with pytest.raises(KeyError):
+        scratch.discard(foreign)
+    assert not any(storage.exists(spark, path) for path in own.inputFiles())
+    assert foreign.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
