@@ -36,12 +36,24 @@ def microseconds(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
+def day_number(ts: Column) -> Column:
+    """The days from 1970-01-01 to the day of `ts`."""
+    return F.unix_date(ts.cast("date"))
+
+
+def bucket_number(ts: Column, width_s: int) -> Column:
+    """The number of the bucket that holds `ts`; buckets are aligned to 1970-01-01."""
+    return quotient(whole_seconds(_first_bucket(width_s), ts), width_s)
+
+
+def bucket_at(number: Column, width_s: int) -> Column:
+    """The start of the bucket with this number."""
+    return _first_bucket(width_s) + number * seconds(width_s)
+
+
 def bucket_start(ts: Column, width_s: int) -> Column:
-    """The start of the bucket that holds `ts`; buckets are aligned to 1970-01-01."""
-    width = timedelta(seconds=width_s)
-    # Counting from the earliest bucket of the calendar makes truncation a floor before 1970 too.
-    origin = instant(EPOCH - (EPOCH - datetime.min) // width * width)
-    return origin + quotient(whole_seconds(origin, ts), width_s) * seconds(width_s)
+    """The start of the bucket that holds `ts`."""
+    return bucket_at(bucket_number(ts, width_s), width_s)
 
 
 def bucket_starts(first: Column, last: Column, width_s: int) -> Column:
@@ -49,3 +61,9 @@ def bucket_starts(first: Column, last: Column, width_s: int) -> Column:
     start = bucket_start(first, width_s)
     steps = F.sequence(F.lit(0), quotient(whole_seconds(start, last), width_s))
     return F.when(first <= last, F.transform(steps, lambda step: start + step * seconds(width_s)))
+
+
+def _first_bucket(width_s: int) -> Column:
+    # Counting from the earliest bucket of the calendar makes truncation a floor before 1970 too.
+    width = timedelta(seconds=width_s)
+    return instant(EPOCH - (EPOCH - datetime.min) // width * width)
