@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.operators.index import posting_lists, postings
-from lexmill.plans.joins import lookup
+from lexmill.operators.index import bounded_lists, postings, whole_lists
+from lexmill.plans.joins import lookup, skew_join
 from lexmill.plans.ordered import numbered
 from lexmill.plans.scratch import materialize
 from lexmill.sources.tables import empty_table
@@ -36,10 +36,14 @@ class SegmentedIndex:
             self._build_wave(records, wave)
 
     def merge(self, output: str) -> DataFrame:
-        """Merge the segments into the new table `output`: `term`, `n_segments` and `doc_ids`."""
+        """Merge the segments into the new table `output`, of `bounded_lists` and `n_segments`.
+
+        Returns each stored `term` with its `n_segments` and all its `doc_ids`.
+        """
         segments = self._read("segments", "shard string, term string, doc_id string")
         spread = segments.groupBy("term").agg(F.count_distinct("shard").alias("n_segments"))
-        return storage.write_table(spread.join(posting_lists(segments), "term"), output)
+        blocks = storage.write_table(skew_join(bounded_lists(segments), spread, "term"), output)
+        return whole_lists(blocks, "n_segments")
 
     def _build_wave(self, records: DataFrame, shards: DataFrame) -> None:
         # A wave is a range of names, which lets the scan skip the files of other waves.

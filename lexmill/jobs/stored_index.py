@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.operators.index import posting_lists
+from lexmill.operators.index import bounded_lists, whole_lists
 from lexmill.operators.term_statistics import term_frequencies
 from lexmill.plans.ordered import top_k
+from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import SCHEMAS
 
 UPSERT, DELETE = "upsert", "delete"
 
 _SCHEMA = "doc_id string, term string, tf bigint, changed_at timestamp_ntz, change_id bigint"
+_VERSION = ("changed_at", "change_id")
 
 
 def is_valid_change() -> Column:
@@ -31,19 +33,21 @@ class StoredIndex:
 
     def __init__(self, spark: SparkSession, folder: str, rules: TermRules = DEFAULT_RULES) -> None:
         self._rules = rules
-        self._table = KeyedTable(spark, storage.join(folder, "postings"), _SCHEMA, ["doc_id"])
+        self._table = KeyedTable(
+            spark, storage.join(folder, "postings"), _SCHEMA, ["doc_id"], _VERSION
+        )
         self._invalid = KeyedTable(
             spark, storage.join(folder, "invalid_changes"), SCHEMAS["doc_changes"], ["change_id"]
         )
 
     def postings(self) -> DataFrame:
         """(`term`, `doc_id`, `tf`, `change_id`); the last is null for a document never changed."""
-        rows = self._table.read(F.col("term").isNotNull())
+        rows = self._table.read().where(F.col("term").isNotNull())
         return rows.select("term", "doc_id", "tf", "change_id")
 
     def lists(self) -> DataFrame:
         """The sorted `doc_ids` of each `term`."""
-        return posting_lists(self.postings())
+        return whole_lists(bounded_lists(materialize(self.postings())))
 
     def invalid_changes(self) -> DataFrame:
         """The changes that were set aside, each once."""
@@ -56,21 +60,16 @@ class StoredIndex:
             self._table.commit(term_frequencies(records, self._rules).withColumns(unversioned))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply each document's latest change, if it is newer than the stored version."""
+        """Store each document's latest change. Nothing stored is read; readers pick the newest."""
         invalid = changes.where(~is_valid_change())
         if not invalid.isEmpty():
             self._invalid.commit(invalid.distinct())
 
-        version = ["changed_at", "change_id"]
-        versions = self._table.read(F.col("term").isNull())
-        stored = versions.select("doc_id", F.struct(*version).alias("stored"))
-        latest_first = [F.desc(column) for column in version]
+        latest_first = [F.desc(column) for column in _VERSION]
         text = F.coalesce(F.when(F.col("change_type") == UPSERT, F.col("text")), F.lit(""))
         self._table.commit(
             top_k(changes.where(is_valid_change()), ["doc_id"], latest_first, 1, "_nth")
-            .join(stored, "doc_id", "left")
-            .where(F.col("stored").isNull() | (F.struct(*version) > F.col("stored")))
             .withColumn("term", F.explode(F.array_append(self._rules.terms(text), None)))
-            .groupBy("doc_id", "term", *version)
+            .groupBy("doc_id", "term", *_VERSION)
             .agg(F.count("term").alias("tf"))
         )

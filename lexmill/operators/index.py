@@ -11,11 +11,13 @@ from lexmill.operators.term_statistics import documents
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import numbered, running
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import has_more_than
 
 SPLIT_ABOVE = 1_000_000
 BLOCK_SIZE = 4096
 
+# A term at the limit is expected this often in the sample, so its count is off by about 3%.
+_SAMPLED_AT_LIMIT = 1000
+
 
 def postings(
     records: DataFrame,
@@ -54,27 +56,39 @@ def bounded_index(
     split_above: int = SPLIT_ABOVE,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """The whole index in rows of bounded size: (`term`, `block_no`, `doc_ids`, `is_split`).
+    """The whole index in the rows of `bounded_lists`. The text is read and tokenized once."""
+    doc_id = F.col(id_col).cast("string").alias("doc_id")
+    tokenized = materialize(records.select(doc_id, rules.distinct_terms(text_col).alias("terms")))
+    pairs = tokenized.select(F.explode("terms").alias("term"), "doc_id")
+    return bounded_lists(pairs, split_above, block_size)
 
-    A term of more than `split_above` records is split into consecutive blocks of `block_size` ids.
-    Every other term has the one block 0, and is spared the sort that splitting needs.
-    """
-    pairs = postings(records, id_col, text_col, rules)
-    if not has_more_than(records, split_above):
-        return _unsplit(pairs)
-    return _split_common(pairs, split_above, block_size)
 
+def bounded_lists(
+    pairs: DataFrame, split_above: int = SPLIT_ABOVE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Stored postings (`term`, `doc_id`) as rows (`term`, `block_no`, `doc_ids`, `is_split`).
 
-def posting_lists(pairs: DataFrame) -> DataFrame:
-    """The inverted index of stored postings (`term`, `doc_id`)."""
-    return whole_lists(_split_common(pairs.select("term", "doc_id"), SPLIT_ABOVE, BLOCK_SIZE))
+    A term of more than about `split_above` postings is split into consecutive blocks of
+    `block_size` ids. Every other term has the one block 0, and is spared the sort that splitting
+    needs. A sample tells the two kinds apart; the lists themselves are always complete.
+    """
+    pairs, share = pairs.select("term", "doc_id"), min(1.0, _SAMPLED_AT_LIMIT / split_above)
+    counts = pairs.sample(share, seed=0).groupBy("term").count()
+    common = materialize(counts.where(F.col("count") > split_above * share).select("term"))
+    whole = _gather(lookup(pairs, common, "term", "left_anti"), "term").withColumns(
+        {"block_no": F.lit(0).cast("long"), "is_split": F.lit(False)}
+    )
+    if common.isEmpty():
+        return whole
+    split = materialize(_cut_into_blocks(lookup(pairs, common, "term", "left_semi"), block_size))
+    return whole.unionByName(split.withColumn("is_split", F.lit(True)))
 
 
-def whole_lists(blocks: DataFrame) -> DataFrame:
-    """Put the blocks of a `bounded_index` end to end."""
+def whole_lists(blocks: DataFrame, *details: str) -> DataFrame:
+    """Put the blocks of `bounded_lists` end to end, keeping columns that describe the term."""
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "doc_ids")))
-    joined = blocks.where("is_split").groupBy("term").agg(F.flatten(in_order["doc_ids"]))
-    return blocks.where(~F.col("is_split")).select("term", "doc_ids").union(joined)
+    joined = blocks.where("is_split").groupBy("term", *details).agg(F.flatten(in_order["doc_ids"]))
+    return blocks.where(~F.col("is_split")).select("term", *details, "doc_ids").union(joined)
 
 
 def posting_blocks(
@@ -151,22 +165,6 @@ def _indexes(array: Column) -> Column:
     return F.transform(array, lambda _, index: index)
 
 
-def _split_common(pairs: DataFrame, split_above: int, block_size: int) -> DataFrame:
-    counts = pairs.groupBy("term").count()
-    common = materialize(counts.where(F.col("count") > split_above).select("term"))
-    if common.isEmpty():
-        return _unsplit(pairs)
-    split = materialize(_cut_into_blocks(lookup(pairs, common, "term", "left_semi"), block_size))
-    return _unsplit(lookup(pairs, common, "term", "left_anti")).unionByName(
-        split.withColumn("is_split", F.lit(True))
-    )
-
-
-def _unsplit(pairs: DataFrame) -> DataFrame:
-    lists = _gather(pairs, "term")
-    return lists.withColumns({"block_no": F.lit(0).cast("long"), "is_split": F.lit(False)})
-
-
 def _cut_into_blocks(pairs: DataFrame, size: int) -> DataFrame:
     in_order = numbered(pairs.distinct(), ["term"], [F.asc_nulls_last("doc_id")], "position")
     # A null id is in no list. It joins block 0, so that a term seen only under it still appears.

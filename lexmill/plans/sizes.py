@@ -33,11 +33,6 @@ def stored_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
-def has_more_than(rows: DataFrame, count: int) -> bool:
-    """Whether there are more than `count` rows; stops reading as soon as that is known."""
-    return not rows.select(F.lit(1)).offset(count).isEmpty()
-
-
 def few_values(rows: DataFrame, column: str, at_most: int = 1000) -> list:
     """The sorted distinct values of a column that steers a job, such as its tiers.
 

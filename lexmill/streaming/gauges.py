@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill import storage
-from lexmill.functions.times import HOUR_S, bucket_start, seconds
+from lexmill.functions.times import HOUR_S, bucket_start, day_number, seconds
 from lexmill.operators.gauges import CONTAINERS, PERIOD_S, finite_samples
 from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
-from lexmill.streaming.job import StreamJob, TimeExtent
+from lexmill.streaming.job import StreamJob, TimeExtent, days_of
 
 
 def live_bucket_maxima(
@@ -29,6 +29,7 @@ def live_bucket_maxima(
         "cluster_id string, metric string, bucket_start timestamp_ntz, peak double, "
         "late_peak double",
         key,
+        part=day_number(F.col("bucket_start")),
     )
     is_late, value = F.col("received_at") > F.col("ts") + seconds(late_after_s), F.col("value")
 
@@ -36,8 +37,8 @@ def live_bucket_maxima(
         side_output = storage.join(folder, "late_samples", f"batch={batch_id}")
         storage.publish_once(samples.sparkSession, side_output, batch.where(is_late).write.parquet)
         batch = batch.withColumn("bucket_start", bucket_start(F.col("ts"), period_s))
-        touched = TimeExtent.of(batch, "bucket_start", "bucket_start").overlaps("bucket_start")
-        stored = maxima.read(touched).select(*key, F.struct("*").alias("old"))
+        touched = maxima.read(days_of(batch, "bucket_start"))
+        stored = touched.select(*key, F.struct("*").alias("old"))
         maxima.commit(
             batch.groupBy(*key)
             .agg(
@@ -67,7 +68,7 @@ def live_busy_periods(samples: DataFrame, folder: str, max_gap_s: int = 600) ->
 
     def merge(batch: DataFrame, _: int) -> None:
         reach = TimeExtent.of(batch, F.col("ts") - gap, F.col("ts") + gap)
-        stored = periods.read(reach.overlaps("first_ts", "last_ts"))
+        stored = periods.read().where(reach.overlaps("first_ts", "last_ts"))
         # A bucket as long as the gap lies in one period. So a cluster brings a number of rows that
         # depends on the calendar, not on how densely it is sampled.
         stretches = (

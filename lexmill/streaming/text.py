@@ -1,7 +1,7 @@
 """Counts, postings and alerts from arriving lines and document changes.
 
-No row is ever too late, so the two counting jobs set no watermark and never drop their state. Run
-them with the RocksDB state store, which keeps it on disk.
+No row is ever too late, so no job sets a watermark. The word count keeps its vocabulary as state;
+run it with the RocksDB state store. The others keep none, and read only the days that a batch has.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from lexmill import storage
 from lexmill.functions.text import DEFAULT_RULES, TermRules
+from lexmill.functions.times import day_number
 from lexmill.jobs.stored_index import UPSERT, StoredIndex
 from lexmill.operators.counts import word_and_line_count
 from lexmill.operators.search import boolean_search
+from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
-from lexmill.streaming.job import StreamJob, TimeExtent
+from lexmill.streaming.job import StreamJob, days_of
 
 
 def live_word_count(lines: DataFrame, folder: str, rules: TermRules = DEFAULT_RULES) -> StreamJob:
     """Each term's occurrences `n` and lines `n_lines`. A batch writes only the terms it changes."""
-    return _upserting(word_and_line_count(lines, rules), folder, ["term"])
+    counts, path = word_and_line_count(lines, rules), storage.join(folder, "counts")
+    table = KeyedTable(lines.sparkSession, path, counts.schema.toDDL(), ["term"])
+    return StreamJob(counts, folder, lambda changed, _: table.commit(changed), table.read)
 
 
 def live_term_windows(
@@ -28,17 +32,44 @@ def live_term_windows(
     slide: str = "6 hours",
     rules: TermRules = DEFAULT_RULES,
 ) -> StreamJob:
-    """For each sliding window and term of newly written text, its `n` and its `n_changes`."""
-    windowed = (
-        changes.where(F.col("change_type") == UPSERT)
-        .dropDuplicates(["change_id"])
-        .select(F.window("changed_at", length, slide)["start"].alias("window_start"), "text")
+    """For each sliding window and term of newly written text, its `n` and its `n_changes`.
+
+    Stored rows note the batch that wrote them, so a batch that comes again adds nothing twice.
+    """
+    key, amounts = ["window_start", "term"], ["n", "n_changes"]
+    seen = KeyedTable(
+        changes.sparkSession,
+        storage.join(folder, "changes"),
+        "change_id bigint, changed_at timestamp_ntz, batch bigint",
+        ["change_id"],
+        part=day_number(F.col("changed_at")),
     )
-    counts = word_and_line_count(windowed, rules, by=["window_start"])
-    return _upserting(
-        counts.withColumnRenamed("n_lines", "n_changes"), folder, ["window_start", "term"]
+    counts = KeyedTable(
+        changes.sparkSession,
+        storage.join(folder, "counts"),
+        "window_start timestamp_ntz, term string, n bigint, n_changes bigint, batch bigint",
+        key,
+        part=day_number(F.col("window_start")),
     )
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        earlier = seen.read(days_of(batch, "changed_at")).where(F.col("batch") < batch_id)
+        new = materialize(batch.dropDuplicates(["change_id"]).join(earlier, "change_id", "anti"))
+        windowed = new.select(F.window("changed_at", length, slide)["start"].alias(key[0]), "text")
+        stored = counts.read(days_of(windowed, key[0])).select(*key, F.struct("*").alias("old"))
+        sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in amounts}
+        counts.commit(
+            word_and_line_count(windowed, rules, by=key[:1])
+            .withColumnRenamed("n_lines", "n_changes")
+            .join(stored, key, "left")
+            .where(~F.col("old.batch").eqNullSafe(batch_id))
+            .withColumns(sums | {"batch": F.lit(batch_id)})
+        )
+        seen.commit(new.withColumn("batch", F.lit(batch_id)))
+
+    upserts = changes.where(F.col("change_type") == UPSERT)
+    return StreamJob(upserts, folder, add, lambda: counts.read().drop("batch"))
+
 
 def live_index(changes: DataFrame, folder: str, rules: TermRules = DEFAULT_RULES) -> StreamJob:
     """The postings of each document's latest version, in the `StoredIndex` at `folder`."""
@@ -55,6 +86,7 @@ def live_search_alerts(
         storage.join(folder, "alerts"),
         "search_id bigint, change_id bigint, doc_id string, changed_at timestamp_ntz",
         ["change_id"],
+        part=day_number(F.col("changed_at")),
     )
 
     def raise_alerts(versions: DataFrame, _: int) -> None:
@@ -64,15 +96,8 @@ def live_search_alerts(
             F.explode(rules.distinct_terms("text")).alias("term"),
         )
         matches = boolean_search(postings, searches, rules).select("search_id", "doc_id.*")
-        extent = TimeExtent.of(versions, "changed_at", "changed_at")
-        raised = alerts.read(extent.overlaps("changed_at"))
+        raised = alerts.read(days_of(versions, "changed_at"))
         alerts.commit(matches.join(raised, "change_id", "left_anti"))
 
     is_version = (F.col("change_type") == UPSERT) & F.col("doc_id").isNotNull()
     return StreamJob(changes.where(is_version), folder, raise_alerts, alerts.read)
-
-
-def _upserting(counts: DataFrame, folder: str, key: list[str]) -> StreamJob:
-    path = storage.join(folder, "counts")
-    table = KeyedTable(counts.sparkSession, path, counts.schema.toDDL(), key)
-    return StreamJob(counts, folder, lambda changed, _: table.commit(changed), table.read)

@@ -1,7 +1,10 @@
 """Streaming jobs give the same result for any arrival order, and across a crash."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from lexmill.queries import streams
 from lexmill.sources.tables import SCHEMAS, load
 from lexmill.streaming import gauges, report, text
 from lexmill.streaming.feeds import read_feed
-from tests.support import assert_same_table, run_sql
+from tests.support import arrow_table, assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -90,3 +93,69 @@ def test_a_running_job_keeps_its_result_current(feed, folder, awkward_dir):
         assert_same_table(job.read().toArrow(), run_sql(awkward_dir, streams.STREAM_WORD_COUNT_SQL))
     finally:
         query.stop()
+
+
+class TestSmallBatchAfterLongHistory:
+    """Stored files that the batch has no business with are made unreadable while it runs."""
+
+    DAYS = range(20)
+
+    @pytest.fixture(autouse=True)
+    def inboxes(self, spark, tmp_path):
+        self.spark, self.root = spark, tmp_path
+
+    def deliver(self, name, rows):
+        inbox = self.root / name
+        inbox.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        return read_feed(self.spark, str(inbox), SCHEMAS[name])
+
+    def catch_up(self, job, readable_days):
+        readable = {f"{name}={day}" for name in ("part", "day") for day in readable_days}
+        files = (path for path in Path(job.folder).rglob("*.parquet") if path.is_file())
+        contents = {path: path.read_bytes() for path in files if path.parent.name not in readable}
+        assert contents
+        for path in contents:
+            path.write_bytes(b"deliberately not Parquet")
+        job.catch_up()
+        for path, content in contents.items():
+            path.write_bytes(content)
+        return job.read()
+
+    def noon(self, day, minutes=0):
+        return datetime(1970, 1, 1, 12) + timedelta(days=day, minutes=minutes)
+
+    def change(self, change_id, day, text):
+        return change_id, f"doc{day}", "upsert", self.noon(day), text
+
+    def test_the_index_reads_nothing(self, folder):
+        history = [self.change(day, day, "old") for day in self.DAYS]
+        job = text.live_index(self.deliver("doc_changes", history), folder)
+        job.catch_up()
+        self.deliver("doc_changes", [self.change(99, 3, "new"), self.change(-1, 4, "stale")])
+        postings = self.catch_up(job, [])
+        assert rows_of(postings.groupBy("term").count()) == [("new", 1), ("old", 19)]
+
+    def test_term_windows_read_the_days_of_their_changes(self, folder):
+        history = [self.change(day, day, "word") for day in self.DAYS]
+        job = text.live_term_windows(self.deliver("doc_changes", history), folder)
+        job.catch_up()
+        self.deliver("doc_changes", [self.change(99, 3, "word word"), history[18]])
+        counts = self.catch_up(job, [2, 3, 18])
+        assert rows_of(counts.groupBy("n", "n_changes").count()) == [(1, 1, 76), (3, 2, 4)]
+
+    def test_the_report_reads_the_days_of_its_samples(self, folder):
+        def poll(day):
+            status = ("COMPLETED", (self.noon(day), None, self.noon(day, 1)))
+            return day, day, "cluster", self.noon(day, 2), "job", status
+
+        def sample(day, value):
+            return "cluster", "ContainerAllocated", self.noon(day), value, self.noon(day)
+
+        polls = self.deliver("run_polls", map(poll, self.DAYS))
+        samples = self.deliver("metric_samples", [sample(day, 1) for day in self.DAYS])
+        job = report.live_resource_report(polls, samples, folder)
+        job.catch_up()
+        self.deliver("metric_samples", [sample(2, 5), sample(19, 5)])
+        revised = self.catch_up(job, [2, 3, 19])
+        assert rows_of(revised.groupBy("vcore_seconds").count()) == [(60, 18), (300, 2)]

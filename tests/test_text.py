@@ -38,6 +38,19 @@ def test_unicode_terms_stay_whole_and_unnormalized(spark):
     assert evaluate(spark, UNICODE_RULES.terms, text) == expected
 
 
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_lowercasing_ignores_the_locale_of_the_jvm(spark, language):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    rows = table(spark, "text string", [("TITLE é Ì",)]).repartition(2)
+    cleaned = rows.select(DEFAULT_RULES.normalize("text"), UNICODE_RULES.tokens("text"))
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        assert cleaned.first() == ("title    ", ["title", "é", "ì"])
+    finally:
+        locales.setDefault(usual)
+
+
 def test_normalizing_blanks_each_code_point_and_is_idempotent(spark):
     clean = evaluate(spark, DEFAULT_RULES.normalize, " A\N{GRINNING FACE}\N{KELVIN SIGN}İ,\t9 ")
     assert clean == " a ki   9 "
@@ -79,6 +92,23 @@ def test_splitting_common_terms_bounds_rows_and_changes_no_list(scattered, awkwa
     assert rows_of(whole_lists(blocks)) == rows_of(inverted_index(records))
 
 
+@pytest.mark.parametrize("split_above", [20, 3000, 1_000_000])
+def test_the_index_reads_its_text_once_whatever_is_split(scattered, split_above):
+    reads = scattered.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    records = scattered.range(5000).selectExpr("id AS doc_id", "'common rare' || id % 500 AS text")
+    blocks = bounded_index(records.mapInArrow(counted, records.schema), split_above=split_above)
+    lists = dict(whole_lists(blocks).collect())
+    assert lists.pop("common") == sorted(map(str, range(5000))) and len(lists) == 500
+    assert blocks.where("is_split").count() == (2 if split_above < 5000 else 0)
+    assert reads.value == 5000
+
+
 def test_splitting_common_terms_changes_no_block(scattered, awkward_dir):
     records = load(scattered, awkward_dir, "doc_records")
     split = posting_blocks(records, 7, split_above=30)
