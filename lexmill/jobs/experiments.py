@@ -7,26 +7,27 @@ there and makes the missing ones.
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill import storage
+from lexmill.functions.paths import below
 from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.jobs.tiers import store_collection_tiers
+from lexmill.jobs.tiers import stack_tiers, store_collection_tiers
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
 from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index, whole_lists
 from lexmill.operators.tiers import shard_tiers
 from lexmill.plans.sizes import few_values
 from lexmill.sources.results import COUNT_SCHEMA, read_counts, write_counts, write_index
-from lexmill.sources.tables import empty_table
-from lexmill.sources.text import read_text
 
 _SHARD_PREFIX = "part-"
 _TIERS_AT_ONCE = 4
+# What the pattern <tier>/*/* reads: visible files in a collection's folder or one folder deeper.
+_COUNTED_FILE = r"\A(?:[^/]+/){2,3}[^_./][^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class TierCounts:
     def read(self) -> DataFrame:
         """All saved counts as (`tier`, `term`, `n`)."""
         parts = {tier: read_counts(self.spark, self.path(tier)) for tier in self.tiers}
-        return _stack(self.spark, COUNT_SCHEMA, parts)
+        return stack_tiers(self.spark, COUNT_SCHEMA, parts)
 
 
 def word_count_experiment(
@@ -69,16 +70,11 @@ def word_count_experiment(
     """Store the raw tiers below `root`, and count each into `output/word_count_<tier>`."""
     spark = lines.sparkSession
     outputs = TierCounts(spark, storage.join(root, "output"), few_values(members, "tier"))
-
-    def count(tier: int) -> DataFrame:
-        folder = storage.join(root, f"{layout.raw_tiers}{tier}")
-        if not storage.exists(spark, folder):
-            return empty_table(spark, COUNT_SCHEMA)
-        return word_count(read_text(spark, "*/*", root=folder), rules=rules)
-
     if missing := outputs.missing():
-        store_collection_tiers(lines, members.where(F.col("tier").isin(missing)), root, layout)
-        outputs.complete(count)
+        unfinished = members.where(F.col("tier").isin(missing))
+        stored = store_collection_tiers(lines, unfinished, root, layout)
+        counted = stored.where(below(F.col("target_path"), layout.raw_tiers).rlike(_COUNTED_FILE))
+        outputs.complete(lambda tier: word_count(counted.where(F.col("tier") == tier), rules=rules))
     return outputs
 
 
@@ -109,7 +105,7 @@ def inverted_index_experiment(
         return whole_lists(blocks)
 
     indexes = for_each_tier(spark, sorted(set(percents)), index)
-    return _stack(spark, "term string, doc_ids array<string>", indexes)
+    return stack_tiers(spark, "term string, doc_ids array<string>", indexes)
 
 
 def for_each_tier(spark: SparkSession, tiers: Sequence[int], work: Callable[[int], object]) -> dict:
@@ -124,8 +120,3 @@ def for_each_tier(spark: SparkSession, tiers: Sequence[int], work: Callable[[int
     if failures:
         raise ExceptionGroup(f"Tiers {list(failures)} failed", list(failures.values()))
     return {tier: done.result() for tier, done in attempts.items()}
-
-
-def _stack(spark: SparkSession, schema: str, parts: dict[int, DataFrame]) -> DataFrame:
-    labelled = (part.select(F.lit(tier), "*") for tier, part in parts.items())
-    return reduce(DataFrame.union, labelled, empty_table(spark, f"tier int, {schema}"))

@@ -1,40 +1,40 @@
 """Store each tier in its own folder below a root.
 
-Every job here can be run again, also after a stop midway: it writes the same files once more and
-touches no others.
+Tiers made from tables of lines are Parquet tables (`target_path`, `line_no` and the line), and
+tiers made from files are copies of these. Every job here can be run again, also after a stop
+midway, and then doubles nothing.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.functions.paths import tier_folder
+from lexmill import storage
+from lexmill.functions.text import line_bytes
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
 from lexmill.operators.listings import tier_copy_manifest
 from lexmill.operators.tiers import collection_tiers, shard_copies
-from lexmill.plans.joins import join_by_prefix
+from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import materialize
-from lexmill.sources.files import copy_files, list_files, measure_files, write_files
+from lexmill.plans.sizes import few_values
+from lexmill.sources.files import copy_files, walk, whole_files
+from lexmill.sources.tables import empty_table
 
 
 def store_collection_tiers(
     lines: DataFrame, members: DataFrame, root: str, layout: StoreLayout = DEFAULT_LAYOUT
-) -> None:
-    """Write the files of (`path`, `line_no`, `text`) into each tier that holds their collection."""
-    write_files(lines, root, collection_tiers(lines.select("path").distinct(), members, layout))
-
-
-def measure_collection_tiers(
-    members: DataFrame, root: str, layout: StoreLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Read the stored raw tiers back, and count the lines and bytes of each file."""
-    prefix = F.concat(tier_folder(layout.raw_tiers, F.col("tier")), "collection", F.lit("/"))
-    files = measure_files(members.sparkSession, root, layout.raw_tiers)
-    return join_by_prefix(files, members.distinct().withColumn("prefix", prefix)).select(
-        "tier", F.col("path").alias("target_path"), "collection", "n_lines", "n_bytes"
-    )
+    """Write lines (`path`, `line_no`, `text`) into each tier that holds their collection.
+
+    A tier has a subfolder per collection, appears only when complete, and is then kept. Returns
+    the stored lines of all tiers.
+    """
+    tiered = collection_tiers(lines.select("path", "line_no", "text"), members, layout).drop("path")
+    folders = _folders(root, layout.raw_tiers, few_values(members, "tier"))
+    return _store(tiered, folders, "collection").fillna("", "collection")
 
 
 def store_shard_tiers(
@@ -45,15 +45,19 @@ def store_shard_tiers(
 ) -> DataFrame:
     """Write the shards of (`path`, `line_no`, `raw_line`), unparsed, into the tiers that take them.
 
-    Returns each stored file with its source, and its lines and bytes as read back.
+    A tier appears only when complete, and is then kept. Returns the stored lines of all tiers,
+    each with its `source_path`.
     """
     copies = shard_copies(lines, percents, layout).withColumnRenamed("path", "source_path")
-    copies = materialize(_last_per_target(copies))
-    unparsed = lines.withColumnRenamed("raw_line", "text")
-    write_files(unparsed, root, copies.withColumnRenamed("source_path", "path"))
-    stored = measure_files(lines.sparkSession, root, layout.csv_tiers)
-    return copies.join(stored, F.col("path") == F.col("target_path")).select(
-        "tier", "target_path", "source_path", "n_lines", "n_bytes"
+    lines = lines.select(F.col("path").alias("source_path"), "line_no", "raw_line")
+    tiered = lookup(lines, materialize(_last_per_target(copies)), "source_path")
+    return _store(tiered, _folders(root, layout.csv_tiers, percents))
+
+
+def file_totals(lines: DataFrame, text_col: str, *details: str) -> DataFrame:
+    """The `n_lines` and `n_bytes` of each `target_path` of stored tiers."""
+    return lines.groupBy("tier", "target_path", *details).agg(
+        F.count("*").alias("n_lines"), F.sum(line_bytes(text_col)).alias("n_bytes")
     )
 
 
@@ -67,13 +71,31 @@ def copy_tiers(
 
     Returns the manifest of the copies made.
     """
-    prefixes = [layout.corpus, layout.shards]
-    listing = materialize(list_files(members.sparkSession, root, prefixes))
-    copies = materialize(_last_per_target(tier_copy_manifest(listing, members, percents, layout)))
-    copy_files(copies, root, prefixes)
+    stored = materialize(walk(members.sparkSession, root, [layout.corpus, layout.shards]))
+    copies = tier_copy_manifest(whole_files(stored), members, percents, layout)
+    copies = materialize(_last_per_target(copies))
+    copy_files(copies, stored, root)
     return copies
 
 
+def stack_tiers(spark: SparkSession, schema: str, parts: dict[int, DataFrame]) -> DataFrame:
+    """The rows of one table of `schema` per tier, each with its `tier`."""
+    labelled = (part.withColumn("tier", F.lit(tier)) for tier, part in parts.items())
+    return reduce(DataFrame.unionByName, labelled, empty_table(spark, f"tier int, {schema}"))
+
+
+def _folders(root: str, prefix: str, tiers: Sequence[int]) -> dict[int, str]:
+    return {tier: storage.join(root, f"{prefix}{tier}") for tier in tiers}
+
+
+def _store(tiered: DataFrame, folders: dict[int, str], *subfolders: str) -> DataFrame:
+    spark, schema = tiered.sparkSession, tiered.drop("tier").schema.toDDL()
+    storage.publish_partitions(tiered, "tier", folders, subfolders)
+    reader = spark.read.schema(schema)
+    parts = {tier: reader.parquet(storage.escape_glob(folder)) for tier, folder in folders.items()}
+    return stack_tiers(spark, schema, parts)
+
+
 def _last_per_target(copies: DataFrame) -> DataFrame:
     """Shards in different folders may share a base name. The last in order takes the place."""
     return top_k(copies, ["target_path"], [F.desc("source_path")], 1, "_nth").drop("_nth")

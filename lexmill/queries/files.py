@@ -12,7 +12,6 @@ from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index
 from lexmill.plans.scratch import scratch_path
 from lexmill.queries import sql
-from lexmill.sources.file_names import unhidden
 from lexmill.sources.files import list_files, write_files
 from lexmill.sources.results import read_result_lines, write_counts, write_index
 from lexmill.sources.tables import load, load_text
@@ -174,16 +173,14 @@ def _lay_out_corpus(spark: SparkSession, data_dir: str) -> str:
 
 def _lay_out_csv(spark: SparkSession, data_dir: str) -> str:
     # Every file of this table holds documents, even if its name looks like bookkeeping.
-    return _lay_out(load(spark, data_dir, "csv_lines").withColumn("path", unhidden(F.col("path"))))
+    return _lay_out(load(spark, data_dir, "csv_lines"), visible=True)
 
 
 def _lay_out_store(spark: SparkSession, data_dir: str) -> str:
-    in_corpus = F.col("path").startswith(DEFAULT_LAYOUT.corpus)
-    corpus = load(spark, data_dir, "corpus_lines").where(in_corpus)
-    return _lay_out(corpus.union(load(spark, data_dir, "csv_lines").where(~in_corpus)))
+    return _lay_out(load(spark, data_dir, "corpus_lines").union(load(spark, data_dir, "csv_lines")))
 
 
-def _lay_out(lines: DataFrame) -> str:
+def _lay_out(lines: DataFrame, visible: bool = False) -> str:
     root = scratch_path(lines.sparkSession, "files")
-    write_files(lines.toDF("path", "line_no", "text"), root)
+    write_files(lines.toDF("path", "line_no", "text"), root, visible)
     return root

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.jobs import experiments
-from lexmill.jobs.tiers import measure_collection_tiers, store_collection_tiers, store_shard_tiers
+from lexmill.jobs.tiers import file_totals, store_collection_tiers, store_shard_tiers
 from lexmill.operators import listings, tier_statistics, tiers
 from lexmill.plans.scratch import materialize, scratch_path
 from lexmill.plans.sizes import few_values
@@ -51,8 +51,8 @@ TIER_MATERIALIZE_SQL = COLLECTION_TIERS_SQL
 def collection_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the stored raw-text tiers, as read back."""
     members, root = load(spark, data_dir, "tier_members"), scratch_path(spark, "tiers")
-    store_collection_tiers(load(spark, data_dir, "corpus_lines"), members, root)
-    return measure_collection_tiers(members, root)
+    stored = store_collection_tiers(load(spark, data_dir, "corpus_lines"), members, root)
+    return file_totals(stored, "text", "collection")
 
 
 COLLECTION_TIERS_JOB_SQL = f"""
@@ -62,7 +62,8 @@ COLLECTION_TIERS_JOB_SQL = f"""
 
 def shard_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the stored CSV tiers, as read back."""
-    return store_shard_tiers(load(spark, data_dir, "csv_lines"), scratch_path(spark, "tiers"))
+    stored = store_shard_tiers(load(spark, data_dir, "csv_lines"), scratch_path(spark, "tiers"))
+    return file_totals(stored, "raw_line", "source_path")
 
 
 SHARD_TIERS_JOB_SQL = f"""

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ ENTRY_SCHEMA = pa.schema(
 )
 
 _UNFINISHED = ".lexmill-unfinished"
-_READ_BYTES = 8 << 20
+_ENTRIES_PER_BATCH = 10_000
 # Hadoop connector schemes and Arrow's names for the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -43,48 +43,35 @@ class FileTree:
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write a file that gets its name only when whole, so a lost task leaves no half of one."""
-        system, path = self._resolve(name)
-        folder = posixpath.dirname(path)
-        draft = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED}")
-        system.create_dir(folder)
-        with system.open_output_stream(draft, compression=None) as stream:
+        """Write a file, which appears only when the block ends without an error."""
+        system = self._system_and_root[0]
+        with self._draft(name) as draft, system.open_output_stream(draft, None) as stream:
             yield stream
-        system.move(draft, path)
 
     def write(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Store each run of rows (`name`, `content`) as one file, and report its name."""
-        for name, runs in groupby(_runs_by_name(batches), itemgetter(0)):
-            yield self._store(name, (content for _, content in runs))
+        """Store the `content` of each run of rows as the file `name`, and report the rest of it."""
+        for _, runs in groupby(_runs_by_name(batches), itemgetter(0)):
+            name, description, content = next(runs)
+            with self.create(name) as stream:
+                stream.write(content)
+                stream.writelines(more for _, _, more in runs)
+            yield description
 
     def copy(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copy the bytes of each `source` to `name`, and report that name."""
+        """Have the store copy each `source` to `name`, and report that name."""
         for batch in batches:
             for row in batch.to_pylist():
-                yield self._store(row["name"], self._read(row["source"]))
-
-    def count_lines(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Append `n_lines`, the number of line feeds in the file `name`."""
-        for batch in batches:
-            names = batch["name"].to_pylist()
-            counts = [sum(chunk.count(b"\n") for chunk in self._read(name)) for name in names]
-            yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
-
-    def expand(
-        self, batches: Iterable[pa.RecordBatch], recursive: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """Replace folders, the entries without a size, by what they hold under their prefix."""
-        for batch in batches:
-            is_folder = batch["size_bytes"].is_null()
-            yield batch.filter(pc.invert(is_folder)).cast(ENTRY_SCHEMA)
-            pending = batch.filter(is_folder).to_pylist()
-            while pending:
-                folder = pending.pop()
-                found = list(self._entries(folder["name"], folder["prefix"]))
-                if recursive:
-                    pending += [entry for entry in found if entry["size_bytes"] is None]
-                    found = [entry for entry in found if entry["size_bytes"] is not None]
-                yield pa.RecordBatch.from_pylist(found, ENTRY_SCHEMA)
+                system, source = self._resolve(row["source"])
+                with self._draft(row["name"]) as draft:
+                    system.copy_file(source, draft)
+            yield batch.select(["name"])
+
+    def expand(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each folder `name` holds under its `prefix`. Subfolders have no size."""
+        folders = (folder for batch in batches for folder in batch.to_pylist())
+        entries = (entry for f in folders for entry in self._entries(f["name"], f["prefix"]))
+        for some in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, ENTRY_SCHEMA)
 
     @cached_property
     def _system_and_root(self) -> tuple[fs.FileSystem, str]:
@@ -112,16 +99,15 @@ class FileTree:
                 size = info.size if info.is_file else None
                 yield {"prefix": prefix, "name": name, "size_bytes": size}
 
-    def _read(self, name: str) -> Iterator[bytes]:
-        with self.open(name) as stream:
-            while chunk := stream.read(_READ_BYTES):
-                yield chunk
-
-    def _store(self, name: str, chunks: Iterable[bytes | pa.Buffer]) -> pa.RecordBatch:
-        with self.create(name) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        return pa.record_batch({"name": [name]})
+    @contextmanager
+    def _draft(self, name: str) -> Iterator[str]:
+        # A file gets its name only when whole, so a lost or repeated task leaves no half of one.
+        system, path = self._resolve(name)
+        folder = posixpath.dirname(path)
+        draft = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED}")
+        system.create_dir(folder)
+        yield draft
+        system.move(draft, path)
 
 
 def file_tree(spark: SparkSession, root: str) -> FileTree:
@@ -129,10 +115,15 @@ def file_tree(spark: SparkSession, root: str) -> FileTree:
     return FileTree(*storage.locate(spark, storage.resolve(spark, root)))
 
 
-def _runs_by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _runs_by_name(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[str, pa.RecordBatch, pa.Buffer]]:
+    """For each run of a `name` within a batch: the name, its other columns, and its content."""
     for batch in batches:
         runs = pc.run_end_encode(batch["name"])
-        offsets = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
-        contents = pa.ListArray.from_arrays(offsets, batch["content"])
+        starts = [0, *runs.run_ends.to_pylist()]
+        contents = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), batch["content"])
         joined = pc.binary_join(contents, pa.scalar("", batch["content"].type))
-        yield from zip(runs.values.to_pylist(), (content.as_buffer() for content in joined))
+        described = batch.drop_columns("content")
+        for name, start, content in zip(runs.values.to_pylist(), starts, joined):
+            yield name, described.slice(start, 1), content.as_buffer()

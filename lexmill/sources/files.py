@@ -1,63 +1,52 @@
-"""Write, list and measure trees of named files. Executors do all work on the files."""
+"""Write, list and copy trees of named files. Executors do all work on the files."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill import storage
-from lexmill.functions.numbers import quotient
 from lexmill.functions.paths import parent_folder
-from lexmill.functions.text import line_bytes
-from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import running
-from lexmill.plans.scratch import materialize
-from lexmill.sources.file_names import (
-    is_piece,
-    name_of_copy,
-    original_path,
-    stored_name,
-    stored_prefix,
-)
+from lexmill.plans.scratch import materialize, short_lived_scratch
+from lexmill.plans.sizes import shuffle_width
 from lexmill.sources.file_tasks import file_tree
+from lexmill.sources.manifest import (
+    MANIFEST,
+    MANIFEST_SCHEMA,
+    add_to_manifest,
+    piece_name,
+    piece_prefix,
+    with_paths,
+)
 
-PIECE_BYTES = 256 << 20
-
-_ENTRY_COLUMNS = "prefix string, name string, size_bytes bigint"
-_SPREAD_LEVELS = 2
-
+# Starting a copy takes about as long as moving this many bytes.
+_BYTES_PER_REQUEST = 1 << 20
 
-def write_files(
-    lines: DataFrame, root: str, copies: DataFrame | None = None, piece_bytes: int = PIECE_BYTES
-) -> None:
-    """Store rows (`path`, `line_no`, `text`) as UTF-8 files below `root`, one per path.
 
-    With `copies`, a file is instead stored under each `target_path` given for its `path`.
+def write_files(lines: DataFrame, root: str, visible: bool = False) -> None:
+    """Lay rows (`path`, `line_no`, `text`) out as UTF-8 text in the new folder `root`.
 
-    A file above `piece_bytes` is written by several tasks, in pieces that the readers of this
-    package take as one file. Writing again replaces files of the same name and touches no others.
+    The lines are sorted into even partitions, and each task writes what it holds of a path as one
+    numbered piece. So every path, small or huge, has the same layout, which the manifest records.
+    With `visible`, paths that look hidden get names that readers do not skip.
     """
-    target = F.col("target_path")
-    files = lines.groupBy("path").agg((F.sum(line_bytes("text")) > piece_bytes).alias("is_large"))
-    if copies is None:
-        files = files.withColumn("target_path", F.col("path"))
-    else:
-        files = files.join(copies.select("path", target), "path")
-    files = materialize(files.withColumn("name", stored_name(target, F.lit(0))))
-    small, large = files.where(~F.col("is_large")), files.where("is_large")
-
-    lines = lines.select("path", "line_no", F.concat("text", F.lit("\n")).alias("content"))
-    fragments = lookup(lines, small.select("path", "name"), "path")
-    names = small.select("name")
-    if not large.isEmpty():
-        cut = _cut_into_pieces(lookup(lines, large, "path", "left_semi"), piece_bytes)
-        name = stored_name(target, F.col("piece")).alias("name")
-        pieces = lookup(cut, large, "path").select(*lines.columns, name)
-        fragments, names = fragments.unionByName(pieces), names.union(pieces.select("name"))
-    if storage.exists(lines.sparkSession, root):
-        _refuse_outdated_pieces(names, root)
-    write_fragments(fragments, root, "line_no")
+    spark = lines.sparkSession
+    storage.require_absent(spark, root)
+    storage.make_folder(spark, root)
+    pieces = (
+        lines.repartitionByRange("path", "line_no")
+        .sortWithinPartitions("path", "line_no")
+        .withColumn("piece", F.spark_partition_id())
+        .select(
+            piece_name(F.col("path"), F.col("piece"), visible).alias("name"),
+            "path",
+            "piece",
+            F.concat("text", F.lit("\n")).alias("content"),
+        )
+    )
+    add_to_manifest(pieces.mapInArrow(file_tree(spark, root).write, MANIFEST_SCHEMA), root)
 
 
 def write_fragments(fragments: DataFrame, root: str, order: str) -> None:
@@ -69,94 +58,71 @@ def write_fragments(fragments: DataFrame, root: str, order: str) -> None:
     in_order.select("name", "content").mapInArrow(write, "name string").count()
 
 
-def copy_files(copies: DataFrame, root: str, prefixes: Sequence[str]) -> None:
-    """Copy each file `source_path` to `target_path`, byte for byte; a target has one source.
+def walk(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
+    """The stored files below `root` whose `path` starts with a `prefix`, once for each such prefix.
 
-    Both are relative to `root`, and every source starts with one of the `prefixes`.
+    Also returns their `name`, `piece` and `size_bytes`. Each level of the tree is listed once, with
+    its folders dealt out anew among the executors.
     """
-    spark = copies.sparkSession
-    stored = _stored_files(spark, root, prefixes).select("path", "name").distinct()
-    tasks = materialize(
-        stored.toDF("source_path", "source")
-        .join(copies, "source_path")
-        .select("source", name_of_copy(F.col("source"), F.col("target_path")).alias("name"))
+    spellings = sorted({*prefixes, *map(piece_prefix, prefixes)})
+    outermost = [p for n, p in enumerate(spellings) if not p.startswith(tuple(spellings[:n]))]
+    folders = (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(outermost).cast("array<string>")).alias("prefix"))
+        .withColumn("name", parent_folder(F.col("prefix")))
     )
-    _refuse_outdated_pieces(tasks.select("name"), root)
-    _spread(tasks).mapInArrow(file_tree(spark, root).copy, "name string").count()
+    expand, size, levels = file_tree(spark, root).expand, F.col("size_bytes"), []
+    while True:
+        entries = folders.mapInArrow(expand, "prefix string, name string, size_bytes bigint")
+        levels.append(materialize(entries))
+        folders = levels[-1].where(size.isNull() & (F.col("name") != f"{MANIFEST}/"))
+        if not (n_folders := folders.count()):
+            break
+        folders = folders.repartition(min(n_folders, shuffle_width(spark)))
+    files = reduce(DataFrame.union, levels).where(size.isNotNull()).drop("prefix")
+    prefix = F.explode(F.lit(sorted(set(prefixes))).cast("array<string>"))
+    found = with_paths(files, root).withColumn("prefix", prefix)
+    return found.where(F.col("path").startswith(F.col("prefix")))
+
+
+def whole_files(stored: DataFrame) -> DataFrame:
+    """The `path`, `prefix` and `size_bytes` of the files that a `walk` found, pieces together."""
+    return stored.groupBy("path", "prefix").agg(F.sum("size_bytes").alias("size_bytes"))
 
 
 def list_files(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
     """The `path`, `prefix` and `size_bytes` of the files below `root` that start with a prefix.
 
     Prefixes are literal and need not end at a slash. Hidden and empty files are listed; folders,
-    checksum files and unfinished writes are not.
+    checksum files, the manifest and unfinished writes are not.
     """
-    return (
-        _stored_files(spark, root, prefixes)
-        .groupBy("path", "prefix")
-        .agg(F.sum("size_bytes").alias("size_bytes"))
-    )
-
-
-def measure_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Read the files under a prefix, hidden ones too: `path`, `n_lines` and `n_bytes`."""
-    return (
-        _spread(_stored_files(spark, root, [prefix]).select("path", "name", "size_bytes"))
-        .mapInArrow(
-            file_tree(spark, root).count_lines,
-            "path string, name string, size_bytes bigint, n_lines bigint",
-        )
-        .groupBy("path")
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("size_bytes").alias("n_bytes"))
-    )
-
+    return whole_files(walk(spark, root, prefixes))
 
-def _cut_into_pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
-    size = F.octet_length("content")
-    ends = running(lines, ["path"], ["line_no"], sums={"end": size})
-    return ends.withColumn("piece", quotient(F.col("end") - size, piece_bytes)).drop("end")
 
+def copy_files(copies: DataFrame, stored: DataFrame, root: str) -> None:
+    """Copy each `source_path` that a `walk` of `root` found to `target_path`, byte for byte.
 
-def _refuse_outdated_pieces(names: DataFrame, root: str) -> None:
-    """Fail before writing if a piece of an earlier, longer version would be left in a file."""
-    planned = materialize(names.distinct().withColumn("path", original_path(F.col("name"))))
-    folders = planned.select(parent_folder(F.col("name")).alias("prefix")).distinct()
-    outdated = (
-        _expand(_spread(_folders_of(folders)), root, recursive=False)
-        .where(is_piece(F.col("name")))
-        .withColumn("path", original_path(F.col("name")))
-        .join(planned, "path", "left_semi")
-        .join(planned, "name", "left_anti")
-        .first()
-    )
-    if outdated:
-        raise FileExistsError(
-            f"{storage.join(root, outdated['name'])} is left from another version of "
-            f"{outdated['path']}; remove its pieces or choose a new root"
-        )
-
-
-def _stored_files(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
-    """Walk the tree, dealing out the folders of the upper levels among the executors."""
-    wanted = F.lit(sorted({stored_prefix(prefix) for prefix in prefixes})).cast("array<string>")
-    entries = _folders_of(spark.range(1, numPartitions=1).select(F.explode(wanted).alias("prefix")))
-    for _ in range(_SPREAD_LEVELS):
-        entries = _spread(_expand(entries, root, recursive=False))
-    return _expand(entries, root, recursive=True).withColumns(
-        {"path": original_path(F.col("name")), "prefix": original_path(F.col("prefix"))}
+    A target has one source. The store itself moves the bytes, which never pass through Python.
+    """
+    spark, target, piece = copies.sparkSession, F.col("target_path"), F.col("piece")
+    sources = stored.drop("prefix").distinct().withColumnRenamed("path", "source_path")
+    jobs = sources.join(copies.select("source_path", target), "source_path").select(
+        F.col("name").alias("source"),
+        F.coalesce(piece_name(target, piece), target).alias("name"),
+        target.alias("path"),
+        piece,
+        "size_bytes",
     )
-
-
-def _folders_of(prefixes: DataFrame) -> DataFrame:
-    no_size = F.lit(None).cast("long")
-    return prefixes.withColumns({"name": parent_folder(F.col("prefix")), "size_bytes": no_size})
-
-
-def _expand(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    expand = partial(file_tree(entries.sparkSession, root).expand, recursive=recursive)
-    return entries.mapInArrow(expand, _ENTRY_COLUMNS)
-
-
-def _spread(entries: DataFrame) -> DataFrame:
-    # Rows are tiny but each stands for much I/O, so the count is fixed rather than adaptive.
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "name")
+    with short_lived_scratch(spark):
+        jobs = materialize(jobs)
+        balanced_by_bytes(jobs).mapInArrow(file_tree(spark, root).copy, "name string").count()
+        if not (pieces := jobs.where(piece.isNotNull())).isEmpty():
+            add_to_manifest(pieces, root)
+
+
+def balanced_by_bytes(files: DataFrame) -> DataFrame:
+    """Partition files (`name`, `size_bytes`) so none exceeds its share by more than one file."""
+    width, cost = shuffle_width(files.sparkSession), F.col("size_bytes") + _BYTES_PER_REQUEST
+    ends = running(files, [], [F.desc("size_bytes"), "name"], sums={"_end": cost})
+    task = F.floor((F.col("_end") - cost) / files.agg(F.sum(cost)).scalar() * width).cast("int")
+    return ends.withColumn("_task", task).repartitionById(width, "_task").drop("_end", "_task")

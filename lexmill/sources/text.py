@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexmill import storage
 from lexmill.functions.evaluation import computed_once
 from lexmill.functions.paths import percent_decoded
-from lexmill.sources.file_names import original_path
+from lexmill.sources.manifest import with_paths
 
 _FILE_URI = "_metadata.file_path"
 _MAX_CSV_FIELDS = 20_480
@@ -19,7 +19,8 @@ def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> Dat
 
     The pattern is a file, a folder or a glob. Matching files are read, and so are the files
     directly in matching folders, except those whose name starts with `_` or a dot. It is an error
-    if nothing matches. With a `root`, both the pattern and `path` are relative to it.
+    if nothing matches. With a `root`, both the pattern and `path` are relative to it, and pieces
+    that its manifest lists have the path that they are part of.
     """
     if root:
         pattern = storage.join(storage.escape_glob(root), pattern)
@@ -30,7 +31,7 @@ def read_text(spark: SparkSession, pattern: str, root: str | None = None) -> Dat
     # it is then tested on every line again, which is only worth it if there is a file to skip.
     if lines.where(~is_wanted).rdd.getNumPartitions() > 0:
         lines = lines.where(is_wanted)
-    return lines.select(_origin(spark, root).alias("path"), F.col("value").alias("text"))
+    return _with_origin(lines, root).select("path", F.col("value").alias("text"))
 
 
 def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
 
     Each line that is not blank is one record, headers too. Its first two fields are kept, untrimmed
     and as strings; an empty or missing one is null. In a quoted field, `\\"` is a quote. With a
-    `root`, both the folder and `path` are relative to it.
+    `root`, both the folder and `path` are relative to it, as in `read_text`.
     """
     if root:
         folder = storage.join(storage.escape_glob(root), folder)
@@ -49,9 +50,9 @@ def read_documents_csv(spark: SparkSession, folder: str, root: str | None = None
         for name in ("doc_id", "text")
     )
     return (
-        _scan(spark, folder)
+        _with_origin(_scan(spark, folder), root)
         .where(line.rlike(r"[^ \t]"))
-        .select(_origin(spark, root).alias("path"), computed_once(record).alias("record"))
+        .select("path", computed_once(record).alias("record"))
         .select("path", *fields)
     )
 
@@ -95,8 +96,11 @@ def _uri_with_folders(fewest: int, most: int) -> str:
     return rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{fewest},{most}}}"
 
 
-def _origin(spark: SparkSession, root: str | None) -> Column:
-    """The path of a row's file: below `root`, or else absolute."""
-    depth = storage.locate(spark, root)[1].rstrip("/").count("/") if root else 0
+def _with_origin(lines: DataFrame, root: str | None) -> DataFrame:
+    """Add the `path` of each scanned line's file: below `root`, or else absolute."""
+    depth = storage.locate(lines.sparkSession, root)[1].rstrip("/").count("/") if root else 0
     leading = _uri_with_folders(depth, depth) + ("/" if root else "")
-    return original_path(percent_decoded(F.regexp_replace(_FILE_URI, leading, "")))
+    name = percent_decoded(F.regexp_replace(_FILE_URI, leading, ""))
+    if root:
+        return with_paths(lines.withColumn("name", name), root)
+    return lines.withColumn("path", name)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +85,29 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object
     if is_complete(spark, folder):
         return
     require_absent(spark, folder)
-    system, target = open_path(spark, folder)
-    parent = system.makeQualified(target).getParent().toString()
-    draft = join(parent, f"_draft-{uuid.uuid4().hex}")
+    draft = _draft_beside(spark, folder)
     write(draft)
-    require_absent(spark, folder)
-    if not system.rename(open_path(spark, draft)[1], target):
-        raise OSError(f"Could not rename {draft} to {folder}")
+    _rename(spark, draft, folder)
+
+
+def publish_partitions(
+    rows: DataFrame, column: str, folders: Mapping[int | str, str], partition_by: Sequence[str] = ()
+) -> None:
+    """`publish_once` for the Parquet table of each value of a column, in one pass over the rows."""
+    spark = rows.sparkSession
+    missing = {value: path for value, path in folders.items() if not is_complete(spark, path)}
+    for folder in missing.values():
+        require_absent(spark, folder)
+    if not missing:
+        return
+    draft = _draft_beside(spark, min(missing.values()))
+    rows.where(rows[column].isin(*missing)).write.partitionBy(column, *partition_by).parquet(draft)
+    system, own_draft = open_path(spark, draft)
+    for value, folder in missing.items():
+        written = join(draft, f"{column}={value}")
+        system.create(open_path(spark, join(written, SUCCESS_MARKER))[1]).close()
+        _rename(spark, written, folder)
+    system.delete(own_draft, True)
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -99,3 +115,15 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     require_absent(rows.sparkSession, folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _draft_beside(spark: SparkSession, folder: str) -> str:
+    system, target = open_path(spark, folder)
+    return join(system.makeQualified(target).getParent().toString(), f"_draft-{uuid.uuid4().hex}")
+
+
+def _rename(spark: SparkSession, draft: str, folder: str) -> None:
+    require_absent(spark, folder)
+    system, target = open_path(spark, folder)
+    if not system.rename(open_path(spark, draft)[1], target):
+        raise OSError(f"Could not rename {draft} to {folder}")

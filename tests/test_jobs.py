@@ -6,6 +6,7 @@ from urllib.parse import unquote_plus
 import pytest
 from pyspark.sql import functions as F
 
+from lexmill import storage
 from lexmill.jobs import experiments
 from lexmill.jobs.incremental_count import IncrementalCount
 from lexmill.jobs.run_history import RunHistory
@@ -35,42 +36,47 @@ RECORDS = [(f"part-{n}", 1, str(n), f"shared own{n}") for n in range(4)]
 
 
 def test_collection_tiers_complete_an_interrupted_copy(spark, tmp_path):
-    root = write_tree(tmp_path, {"input_escala/crudos_25/a/x": "outdated", "input/a/x": "source"})
-    for _ in range(2):
-        lines, members = table(spark, "corpus_lines", LINES), table(spark, "tier_members", MEMBERS)
+    lines, members = table(spark, "corpus_lines", LINES), table(spark, "tier_members", MEMBERS)
+    root = write_tree(tmp_path, {"input/a/x": "source"})
+    with stop_at_call(storage, "_rename", 2):
         store_collection_tiers(lines, members, root)
-        assert read_tree(root) == {
-            "input/a/x": b"source",
-            "input_escala/crudos_25/a/x": b"one two\n",
-            "input_escala/crudos_25/a/_y": b"hidden\n",
-            "input_escala/crudos_100/a/x": b"one two\n",
-            "input_escala/crudos_100/a/_y": b"hidden\n",
-            "input_escala/crudos_100/b/z": b"two three\n",
-        }
+    assert not (tmp_path / "input_escala/crudos_100").exists()
+    for _ in range(2):
+        stored = store_collection_tiers(lines, members, root)
+        assert rows_of(stored.select("tier", "collection", "target_path", "text")) == [
+            (25, "a", "input_escala/crudos_25/a/_y", "hidden"),
+            (25, "a", "input_escala/crudos_25/a/x", "one two"),
+            (100, "a", "input_escala/crudos_100/a/_y", "hidden"),
+            (100, "a", "input_escala/crudos_100/a/x", "one two"),
+            (100, "b", "input_escala/crudos_100/b/z", "two three"),
+        ]
+    assert spark.read.parquet(f"{root}/input_escala/crudos_100/collection=b").count() == 1
+    assert read_tree(tmp_path / "input") == {"a/x": b"source"}
 
 
 def test_shard_tiers_double_nothing_when_run_again(spark, tmp_path):
-    shards = [(f"output/csv_limpios/{name}", 1, name) for name in ("part-1", "part-r/part-1")]
+    odd = "part-1:\uf02e.piece-000001"
+    shards = [(f"output/csv_limpios/{name}", 1, name) for name in (odd, f"part-r/{odd}")]
     for _ in range(2):
-        store_shard_tiers(table(spark, "csv_lines", shards), str(tmp_path))
-        assert read_tree(tmp_path) == {
-            "input_escala/csv_25/part-1": b"part-1\n",
-            "input_escala/csv_75/part-1": b"part-1\n",
-            "input_escala/csv_100/part-1": b"part-r/part-1\n",
-        }
+        stored = store_shard_tiers(table(spark, "csv_lines", shards), str(tmp_path))
+        assert rows_of(stored.select("tier", "target_path", "raw_line")) == [
+            (25, f"input_escala/csv_25/{odd}", odd),
+            (75, f"input_escala/csv_75/{odd}", odd),
+            (100, f"input_escala/csv_100/{odd}", f"part-r/{odd}"),
+        ]
+    assert {path.name for path in tmp_path.glob("*/*")} == {"csv_25", "csv_75", "csv_100"}
 
 
 def test_word_count_experiment_outlives_a_failed_tier_and_resumes(spark, tmp_path, monkeypatch):
     lines, members = table(spark, "corpus_lines", LINES), table(spark, "tier_members", MEMBERS)
-    read_text = experiments.read_text
+    word_count = experiments.word_count
 
-    def fail_for_the_small_tier(spark, pattern, root):
-        scanned = read_text(spark, pattern, root)
-        doomed = F.raise_error("unreadable").cast("string")
-        return scanned.withColumn("text", doomed) if root.endswith("_25") else scanned
+    def fail_for_the_small_tier(stored, rules):
+        text = F.when(F.col("tier") == 25, F.raise_error("unreadable")).otherwise(F.col("text"))
+        return word_count(stored.withColumn("text", text), rules=rules)
 
     with monkeypatch.context() as patch, pytest.raises(ExceptionGroup, match=r"\[25\]"):
-        patch.setattr(experiments, "read_text", fail_for_the_small_tier)
+        patch.setattr(experiments, "word_count", fail_for_the_small_tier)
         experiments.word_count_experiment(lines, members, str(tmp_path))
     assert not (tmp_path / "output/word_count_25").exists()
     finished = read_tree(tmp_path / "output/word_count_100")

@@ -1,6 +1,7 @@
 """Readers and writers, on real files."""
 
 import gzip
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.index import bounded_index
 from lexmill.sources.file_tasks import FileTree
-from lexmill.sources.files import copy_files, list_files, measure_files, write_files
+from lexmill.sources.files import balanced_by_bytes, copy_files, list_files, walk, write_files
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.results import read_counts, write_counts, write_index
 from lexmill.sources.text import read_documents_csv, read_text
@@ -54,36 +55,62 @@ def test_csv_records(spark, tmp_path):
     }
 
 
-def test_files_get_their_exact_names_and_bytes(spark, tmp_path):
-    lines = [("a/_b +%20", 9, "last ñ"), ("a/_b +%20", -3, ""), ("top", 1, " x ")]
-    write_files(table(spark, "corpus_lines", lines), str(tmp_path))
-    assert read_tree(tmp_path) == {"a/_b +%20": "\nlast ñ\n".encode(), "top": b" x \n"}
+ODD_PATHS = ["a/_b +%20", "a/p\uf02eq", "a/p.q", "a/b:c", "a/b%3Ac", "a/log", "a/log.piece-000001"]
 
 
-def test_a_large_file_is_written_in_pieces_and_read_as_one(scattered, tmp_path):
+def test_laid_out_files_keep_their_exact_paths_and_bytes(spark, tmp_path):
+    lines = [(path, n, text) for path in ODD_PATHS for n, text in ((9, " last ñ"), (-3, path))]
+    root = str(tmp_path / "root")
+    write_files(table(spark, "corpus_lines", lines), root, visible=True)
+    assert rows_of(read_text(spark, "*", root)) == sorted((path, text) for path, _, text in lines)
+    sizes = sorted((path, "", len(f"{path}\n last ñ\n".encode())) for path in ODD_PATHS)
+    assert rows_of(list_files(spark, root, [""])) == sizes
+    assert rows_of(list_files(spark, root, ["a/b:"])) == [("a/b:c", "a/b:", 15)]
+    with pytest.raises(FileExistsError):
+        write_files(table(spark, "corpus_lines", lines), root)
+
+
+def test_the_names_of_foreign_files_are_never_decoded(spark, tmp_path):
+    names = ["b\uf03ac", "p\uf02eq", "b%3Ac", "log", "log.piece-000001", "log.piece-00000001"]
+    root = write_tree(tmp_path, {name: name for name in names})
+    assert rows_of(read_text(spark, "*", root)) == sorted(zip(names, names))
+    assert rows_of(list_files(spark, root, [""])) == sorted((x, "", len(x.encode())) for x in names)
+
+
+def test_a_hot_file_is_written_by_several_tasks_and_read_as_one(scattered, tmp_path):
     lines = [("in/big", n * n, f"line {n:04d}") for n in range(100)] + [("in/small", 1, "x")]
-    root = str(tmp_path)
-    for _ in range(2):
-        write_files(table(scattered, "corpus_lines", lines), root, piece_bytes=250)
+    root = str(tmp_path / "root")
+    write_files(table(scattered, "corpus_lines", lines), root)
 
-    pieces = [content for name, content in sorted(read_tree(root).items()) if "big" in name]
-    assert [len(piece) for piece in pieces] == [250] * 4
-    assert b"".join(pieces).decode().splitlines() == [text for _, _, text in lines[:100]]
+    stored = dict(sorted(read_tree(f"{root}/in").items()))
+    assert [name.partition(".piece-")[0] for name in stored] == ["big"] * 5 + ["small"]
+    assert b"".join(stored.values()).decode().splitlines() == [text for _, _, text in lines]
     assert rows_of(read_text(scattered, "in", root)) == [(path, text) for path, _, text in lines]
-    assert rows_of(measure_files(scattered, root, "in/b")) == [("in/big", 100, 1000)]
 
     copies = table(scattered, "source_path string, target_path string", [("in/big", "out/copy")])
-    copy_files(copies, root, ["in/"])
-    assert rows_of(list_files(scattered, root, ["out/"])) == [("out/copy", "out/", 1000)]
+    for _ in range(2):
+        copy_files(copies, walk(scattered, root, ["in/"]), root)
+        assert rows_of(list_files(scattered, root, ["out/"])) == [("out/copy", "out/", 1000)]
+
 
+def test_the_folders_of_a_deep_and_lopsided_tree_are_listed_by_several_tasks(spark, tmp_path):
+    files = {f"in/a/b/c/d/{n}/e/file": "x" * n for n in range(40)} | {"in/top": ""}
+    stored = walk(spark, write_tree(tmp_path, files), ["in/", "in/t"])
+    expected = [(name, "in/", len(content)) for name, content in files.items()]
+    assert rows_of(stored.select("path", "prefix", "size_bytes")) == sorted(
+        [*expected, ("in/top", "in/t", 0)]
+    )
+    listed_by_task = stored.select(F.input_file_name().alias("task")).groupBy("task").count()
+    assert max(n for _, n in listed_by_task.collect()) <= 10
 
-def test_pieces_of_a_longer_version_stop_a_rewrite(spark, tmp_path):
-    lines = table(spark, "corpus_lines", [("big", n, "123456789") for n in range(30)])
-    write_files(lines, str(tmp_path), piece_bytes=100)
-    before = read_tree(tmp_path)
-    with pytest.raises(FileExistsError, match="big.piece-000002"):
-        write_files(lines.where("line_no < 15"), str(tmp_path), piece_bytes=100)
-    assert read_tree(tmp_path) == before
+
+def test_copies_are_dealt_out_by_their_bytes(spark):
+    sizes = [7 << 30] + [100 << 20] * 200 + [0] * 500
+    dealt = balanced_by_bytes(table(spark, "name int, size_bytes bigint", enumerate(sizes)))
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.sum("size_bytes"), F.count("*")).collect()
+    *others, largest = sorted(task[1:] for task in tasks)
+    assert largest == (7 << 30, 1) and sum(n for _, n in others) == 700
+    assert others[-1][0] < sum(sizes) / 7
 
 
 def test_a_lost_task_leaves_no_half_written_file(spark, tmp_path):
@@ -99,7 +126,7 @@ def test_a_lost_task_leaves_no_half_written_file(spark, tmp_path):
 def test_no_file_is_written_outside_the_root(spark, tmp_path):
     with pytest.raises(PythonException, match="does not lie below"):
         write_files(table(spark, "corpus_lines", [("../escape", 1, "x")]), str(tmp_path / "root"))
-    assert read_tree(tmp_path) == {}
+    assert not [name for name in read_tree(tmp_path) if "escape" in name]
 
 
 def test_listing_shows_hidden_and_empty_files_but_no_bookkeeping(spark, tmp_path):
@@ -165,3 +192,19 @@ class TestKeyedTable:
         assert rows_of(stored.read()) == [(f"k{n}", 0) for n in range(5)] + [("last", 4)]
         assert stored.labels() == {f"load-{number}" for number in range(5)}
         assert len({path.split("/")[-2] for path in stored.read().inputFiles()}) == 2
+
+    def test_merging_spares_older_commits_and_keeps_their_rows_removed(self, stored):
+        for number in range(4):
+            stored.commit(self.rows(stored, (f"old{number}", number)))
+        history = set(stored.read().inputFiles())
+        for n in range(4):
+            stored.commit(self.rows(stored, ("new", n)), removed=self.rows(stored, ("old1", 0)))
+        assert history < set(stored.read().inputFiles())
+        assert rows_of(stored.read()) == [("new", 3), ("old0", 0), ("old2", 2), ("old3", 3)]
+
+    def test_the_highest_version_wins_through_every_level_of_merging(self, stored):
+        stored = replace(stored, version=["value"], part=F.length("key"), compact_after=1)
+        for value in (2, 9, 9, 1, 3):
+            stored.commit(self.rows(stored, ("a", value), ("bb", -value)))
+        assert rows_of(stored.read()) == [("a", 9), ("bb", -1)]
+        assert rows_of(stored.read(parts=[2, 5])) == [("bb", -1)]
