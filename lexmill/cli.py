@@ -15,6 +15,7 @@ from lexmill.layout import TIER_COLLECTIONS
 from lexmill.queries.catalog import QUERIES
 from lexmill.session import open_session
 from lexmill.sources.tables import SCHEMAS, load
+from lexmill.trips.loading import load_trips
 from lexmill.trips.report import report_trips
 
 _OUTPUT = "folder to write; it must not exist yet"
@@ -72,6 +73,11 @@ def _trip_report(spark: SparkSession, options: argparse.Namespace) -> None:
     report_trips(spark, options.input, options.output)
 
 
+def _load_trips(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the taxi trips by pickup month, and quarantine the unusable ones."""
+    load_trips(load(spark, options.tables, "taxi_trips"), options.root)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     storage.require_absent(spark, options.output)
@@ -117,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     command("index-experiment", _index_experiment, tables=_TABLES, root=_EXPERIMENT)
     command("resource-report", _resource_report, tables=_TABLES, output=_OUTPUT)
     command("trip-report", _trip_report, input="folder of Parquet trips", output=_OUTPUT)
+    command("load-trips", _load_trips, tables=_TABLES, root="folder of the table and quarantine")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

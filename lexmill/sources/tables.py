@@ -34,6 +34,11 @@ SCHEMAS = {
         "cluster_id string, metric string, ts timestamp_ntz, value double, "
         "received_at timestamp_ntz"
     ),
+    "taxi_trips": (
+        "trip_id bigint, pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_zone int, "
+        "dropoff_zone int, passengers int, distance_km double, payment_type string, "
+        "fare_cents bigint, tip_cents bigint"
+    ),
 }
 
 # A run as one poll saw it, with the nested status flattened.

@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill import storage
-from lexmill.functions.numbers import is_finite
+from lexmill.functions.text import lowercase
 from lexmill.functions.times import whole_seconds
+from lexmill.sources.tables import SCHEMAS
+from lexmill.trips.loading import OK, pickup_month, trip_status
 
-TRIP_SCHEMA = (
-    "pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_zone int, passengers int, "
-    "distance_km double, payment_type string, fare decimal(12,2), tip decimal(12,2)"
-)
 _REPORT_SCHEMA = (
-    "label string, n_trips bigint, n_implausible bigint, n_passengers bigint, revenue double, "
+    "label string, n_trips bigint, n_unusable bigint, n_passengers bigint, revenue double, "
     "mean_km double, mean_minutes double, tip_rate double, breakdown string"
 )
 _DISTANCE_BANDS_KM = (2, 5, 10, 20)
@@ -21,39 +19,39 @@ _DISTANCE_BANDS_KM = (2, 5, 10, 20)
 def trip_summaries(trips: DataFrame) -> DataFrame:
     """Totals and means for each `label` of each `breakdown`, such as "17" of "hour".
 
-    A trip without a positive duration and distance, or with no fare or a negative one, counts in
-    `n_implausible` and in no other figure.
+    Records that share a `trip_id` are one trip. A trip whose status is not ok counts in
+    `n_unusable` and in no other figure. Payment types are trimmed and lowercased.
     """
     distance, pickup = F.col("distance_km"), F.col("pickup_at")
     duration_s = whole_seconds(pickup, F.col("dropoff_at"))
-    plausible = (duration_s > 0) & is_finite(distance) & (distance > 0) & (F.col("fare") >= 0)
     bands = [F.when(distance < km, f"under {km} km") for km in _DISTANCE_BANDS_KM]
     breakdowns = {
         "overall": F.lit("all"),
-        "month": F.substring(pickup.cast("string"), 1, len("YYYY-MM")),
+        "month": pickup_month(),
         "weekday": F.dayname(pickup.cast("date")),
         "hour": F.hour(pickup),
         "pickup_zone": F.col("pickup_zone"),
-        "payment_type": F.col("payment_type"),
+        "payment_type": F.nullif(lowercase(F.trim("payment_type")), F.lit("")),
         "distance": F.coalesce(*bands, F.when(distance.isNotNull(), "longer")),
     }
-    labels = F.map_from_arrays(
-        F.lit(list(breakdowns)), F.array(*(label.cast("string") for label in breakdowns.values()))
-    )
+    known = (F.coalesce(label.cast("string"), F.lit("unknown")) for label in breakdowns.values())
+    labels = F.map_from_arrays(F.lit(list(breakdowns)), F.array(*known))
 
     def sound(value: Column) -> Column:
-        return F.when(F.col("plausible"), value)
+        return F.when(F.col("usable"), value)
 
-    fare, tip = sound(F.col("fare")), sound(F.coalesce("tip", F.lit(0)))
+    cents = (F.coalesce(name, F.lit(0)) for name in ("fare_cents", "tip_cents"))
+    fare, tip = (sound(amount.cast("decimal(19,0)")) for amount in cents)
     return (
-        trips.withColumns({"plausible": plausible, "minutes": duration_s / 60})
+        trips.dropDuplicates(["trip_id"])
+        .withColumns({"usable": trip_status() == OK, "minutes": duration_s / 60})
         .select("*", F.explode(labels).alias("breakdown", "label"))
         .groupBy("breakdown", "label")
         .agg(
-            F.count_if("plausible").alias("n_trips"),
-            (F.count("*") - F.count_if("plausible")).alias("n_implausible"),
+            F.count_if("usable").alias("n_trips"),
+            (F.count("*") - F.count_if("usable")).alias("n_unusable"),
             F.sum(sound(F.col("passengers"))).alias("n_passengers"),
-            F.sum(fare + tip).cast("double").alias("revenue"),
+            (F.sum(fare + tip).cast("double") / 100).alias("revenue"),
             F.avg(sound(distance)).alias("mean_km"),
             F.avg(sound(F.col("minutes"))).alias("mean_minutes"),
             F.try_divide(F.sum(tip).cast("double"), F.sum(fare).cast("double")).alias("tip_rate"),
@@ -66,7 +64,7 @@ def report_trips(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Returns the stored report. Fails, changing nothing, if `output` exists.
     """
-    trips = spark.read.schema(TRIP_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    trips = spark.read.schema(SCHEMAS["taxi_trips"]).parquet(folder, recursiveFileLookup=True)
     summaries = trip_summaries(trips)
     storage.require_absent(spark, output)
     summaries.write.partitionBy("breakdown").parquet(output)

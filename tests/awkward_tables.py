@@ -73,6 +73,7 @@ def awkward_tables(seed=7):
         "job_runs": _job_runs(rng),
         "run_polls": _run_polls(rng),
         "metric_samples": _metric_samples(rng),
+        "taxi_trips": _taxi_trips(rng),
     }
 
 
@@ -197,3 +198,18 @@ def _metric_samples(rng):
     samples = [sample(*map(rng.choice, (CLUSTERS, METRICS)), _instant(rng)) for _ in range(2000)]
     before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500_000)
     return _with_repeats(rng, samples + [sample("c-b", name, before_epoch) for name in METRICS])
+
+
+def _taxi_trips(rng):
+    def trip(trip_id):
+        far_off = [datetime(987, 1, 31, 23, 59), datetime(2025, 4, 1), datetime(9999, 1, 1)]
+        pickup = rng.choice([None, rng.choice(far_off), *[_instant(rng)] * 6])
+        seconds = rng.choice([None, -60, 0, 0.5, 100_000, *[600] * 8])
+        dropoff = None if seconds is None else (pickup or ORIGIN) + timedelta(seconds=seconds)
+        zones_and_passengers = rng.choices([None, 0, 1, 1, 2], k=3)
+        distance = rng.choice([*ODD_VALUES, *[1.5, 2.0, 19.9, 3000.0] * 5])
+        payment = rng.choice([None, "", " Card ", "card", "cash", "crédito"])
+        amounts = rng.choices([None, -500, 0, 1250, 1250, 10**15], k=2)
+        return trip_id, pickup, dropoff, *zones_and_passengers, distance, payment, *amounts
+
+    return _with_repeats(rng, [trip(trip_id) for trip_id in range(300)])

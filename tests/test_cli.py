@@ -1,14 +1,21 @@
 """The commands, from files to files."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from lexmill import storage
 from lexmill.cli import main
-from lexmill.trips.report import TRIP_SCHEMA
-from tests.support import arrow_table, output_lines, read_tree, rows_of, write_tables, write_tree
+from tests.support import (
+    arrow_table,
+    output_lines,
+    read_tree,
+    rows_of,
+    stop_at_call,
+    write_tables,
+    write_tree,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -123,18 +130,35 @@ def test_query(spark, telemetry_dir):
     assert rows_of(stored) == [(0, 599), (1, 60), (2, None), (3, 30), (4, 0)]
 
 
-def test_trip_report(spark, tmp_path):
-    def trip(hour, minutes, km, payment, fare, tip):
+@pytest.fixture
+def trips():
+    def trip(trip_id, hour, minutes, *rest):
         times = (datetime(2024, 1, 1, hour, minute) for minute in (0, minutes))
-        return *times, 7, 2, km, payment, Decimal(fare), tip and Decimal(tip)
+        return trip_id, *times, 7, 8, 2, *rest
 
-    trips = [
-        trip(8, 10, 1.0, "card", 10, 3),
-        trip(8, 30, 7.0, "cash", 20, None),
-        trip(9, 0, 1.0, "cash", 99, None),
+    return [
+        *[trip(1, 8, 10, 1.0, "card", 1000, 300)] * 2,
+        trip(2, 8, 30, 7.0, "cash", 2000, None),
+        trip(3, 9, 0, 1.0, "cash", 9900, None),
     ]
+
+
+def test_load_trips_resumes_and_doubles_nothing(spark, tmp_path, trips):
+    command = ["load-trips", write_tables(tmp_path, {"taxi_trips": trips}), str(tmp_path / "out")]
+    with stop_at_call(storage, "_rename", 2):
+        main(command)
+    assert not (tmp_path / "out/quarantine").exists()
+    for _ in range(2):
+        main(command)
+        month = spark.read.parquet(str(tmp_path / "out/trips/pickup_month=2024-01"))
+        assert rows_of(month) == [(*trip, "ok") for trip in trips[1:3]]
+        quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+        assert rows_of(quarantine) == [(*trips[3], "bad_time", "2024-01")]
+
+
+def test_trip_report(spark, tmp_path, trips):
     (tmp_path / "trips/month-01").mkdir(parents=True)
-    pq.write_table(arrow_table(TRIP_SCHEMA, trips), tmp_path / "trips/month-01/rides.parquet")
+    pq.write_table(arrow_table("taxi_trips", trips), tmp_path / "trips/month-01/rides.parquet")
     main(["trip-report", str(tmp_path / "trips"), str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out/breakdown=hour"))) == [
         ("8", 2, 0, 4, 33.0, 4.0, 20.0, 0.1),
