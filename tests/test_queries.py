@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import AnalysisException
 
+from lexmill import storage
 from lexmill.queries.catalog import QUERIES
 from tests.support import assert_same_table, run_sql
 
@@ -22,13 +23,20 @@ SESSION_FOR = {"small_dir": "spark", "awkward_dir": "scattered", "empty_dir": "s
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The results of the selected tests. Small queries mostly wait, so several run at once."""
+    """The results of the selected tests. Small queries mostly wait, so several run at once.
+
+    The plan of each result is checked, and so is that of every table written on the way to it.
+    """
+
+    def checked(rows):
+        assert not UNSCALABLE_STEPS.search(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
 
     def run(name, session, folder):
-        result = QUERIES[name](session, folder)
-        assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().sparkPlan().toString())
-        return result.toArrow()
+        return checked(QUERIES[name](session, folder)).toArrow()
 
+    write_table, patch = storage.write_table, pytest.MonkeyPatch()
+    patch.setattr(storage, "write_table", lambda rows, folder: write_table(checked(rows), folder))
     selected = [item for item in request.session.items if item.module is request.module]
     pool, pending = ThreadPoolExecutor(6), {}
     for item in selected:
@@ -37,6 +45,7 @@ def results(request):
         pending[name, data] = pool.submit(run, name, session, folder)
     yield pending
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
