@@ -73,13 +73,16 @@ class LogBilinear:
         errors[:, :2] += 1
         pull = np.einsum("bc,bcd->bd", errors, vectors)
 
-        by_dimension = np.zeros(self.weights.shape[::-1], np.float32)
+        rows = np.vstack([candidates.T, contexts.T + len(self.log_priors)]).ravel()
+        shares = np.empty((len(rows) // len(targets), len(targets)))
+        of_outputs, of_contexts = np.split(shares, [candidates.shape[1]])
         context_pull = (self._mixing @ pull.T).reshape(-1, dimensions, len(targets))
-        output_rows, context_rows = candidates.T.ravel(), contexts.T.ravel() + len(self.log_priors)
         errors, predicted = np.ascontiguousarray(errors.T), np.ascontiguousarray(predicted.T)
+        by_dimension = np.empty(self.weights.shape[::-1], np.float32)
         for dimension, sums in enumerate(by_dimension):
-            np.add.at(sums, output_rows, (errors * predicted[dimension]).ravel())
-            np.add.at(sums, context_rows, context_pull[:, dimension].ravel())
+            of_outputs[:] = errors * predicted[dimension]
+            of_contexts[:] = context_pull[:, dimension]
+            sums[:] = np.bincount(rows, shares.ravel(), len(sums))
         by_dimension[:, -len(self._mixing) :] = pull.T @ seen
         return by_dimension.T
 
