@@ -11,7 +11,7 @@ each document finds its slot from its rank in its source.
 
 import heapq
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -155,12 +155,16 @@ def _ranked(docs: DataFrame, plans: DataFrame, plan: str, rank: str, seed: int)
     sliced = docs.join(plans, its_source, "left").withColumn(
         part, F.struct(number, F.floor(draw * slices).alias("slice"))
     )
-    up_to_here = Window.partitionBy(F.col(part)["number"]).orderBy(F.col(part)["slice"])
-    shift = (F.sum("count").over(up_to_here) - F.col("count")).alias(earlier)
+    shifts, passed = [], Counter()
     # One row per slice: no more than the sources and five times the shuffle width together.
-    shifts = F.broadcast(sliced.groupBy(part).count().select(part, shift))
+    for (source, nth), size in sorted(sliced.groupBy(part).count().collect()):
+        shifts.append({"number": source, "slice": nth, "before": passed[source]})
+        passed[source] += size
+    shifts = _small_table(docs, earlier, shifts, number="int64", slice="int64", before="int64")
+    its_slice = [F.col(part)[name] == F.col(earlier)[name] for name in ("number", "slice")]
     within = F.row_number().over(Window.partitionBy(part).orderBy(draw, "doc_id")) - 1
-    return sliced.join(shifts, part).withColumn(rank, F.col(earlier) + within).drop(part, earlier)
+    ranked = sliced.join(shifts, its_slice).withColumn(rank, F.col(earlier)["before"] + within)
+    return ranked.drop(part, earlier)
 
 
 def _small_table(docs: DataFrame, name: str, rows: list[dict], **types: str) -> DataFrame:
