@@ -51,6 +51,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each position, the first later one that differs from it in any of the keys."""
+    starts = run_starts(*keys)
+    return np.append(np.flatnonzero(starts), len(starts))[np.cumsum(starts)]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

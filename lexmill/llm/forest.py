@@ -7,12 +7,12 @@ of a prefix trie. The further a leaf looks along that order, the shorter is the
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
-from lexmill.llm.arrays import from_bytes, mix, offsets_of, owners, to_bytes, to_lists
+from lexmill.llm.arrays import from_bytes, mix, offsets_of, owners, run_ends, to_bytes, to_lists
 from lexmill.llm.tiles import Tiles
 from lexmill.plans.graphs import merge_roots
 
@@ -85,27 +85,38 @@ class Forest:
             "subtrees": to_lists(subtrees.ravel(), rows),
         }
 
+    def near_first(self, tiles: Tiles) -> np.ndarray:
+        """Whether each leaf and the first one of its tile are candidates."""
+        signatures = _signatures(tiles)
+        return self._agree(signatures, signatures[tiles.offsets[owners(tiles.offsets)]])
+
     def walk(self, tiles: Tiles) -> pa.RecordBatch:
         """Edges (`a`, `b`) that span the candidates among leaves (`key`, `signature`) of subtrees.
 
         Two leaves that meet are candidates unless their whole signatures rule the threshold out.
         """
         leaves, tile = np.arange(len(tiles.rows)), owners(tiles.offsets)
-        tree = tiles.rows["group"].to_numpy() % _MAX_TREES
-        signatures = to_bytes(tiles.rows["signature"])[0].reshape(len(leaves), -1)
+        tree, signatures = tiles.rows["group"].to_numpy() % _MAX_TREES, _signatures(tiles)
         labels = signatures.view(">u8")[leaves, tree].astype(np.uint64)
         order = np.lexsort((labels, tile))
         keys, signatures = tiles.rows["key"].to_numpy()[order], signatures[order]
         needed = labels[order] >> (8 * (_DIGITS - self.prefixes[tree])).astype(np.uint64)
+        stops = np.clip(leaves + 1 + self.neighbours, run_ends(tile, needed), run_ends(tile))
+
+        roots, walkers, places, past_relatives = leaves, leaves, leaves + 1, leaves + 1
+        while (going_on := places < stops[walkers]).any():
+            walkers, places = walkers[going_on], places[going_on]
+            close = self._agree(signatures[walkers], signatures[places])
+            if (roots[walkers[close]] != roots[places[close]]).any():
+                roots = merge_roots(roots, walkers[close], places[close])
+                past_relatives = run_ends(roots)
+            places = np.where(roots[walkers] == roots[places], past_relatives[places], places + 1)
+        return pa.record_batch({"a": keys, "b": keys[roots]}).filter(roots != leaves)
+
+    def _agree(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        equal_digits = np.bitwise_count((signatures == others).view(np.uint64)).sum(axis=1)
+        return equal_digits >= self.least_agreement
+
 
-        ends, walking, roots = tiles.offsets[1:][tile], leaves, leaves
-        for distance in count(1):
-            walking = walking[walking + distance < ends[walking]]
-            if distance > self.neighbours:
-                walking = walking[needed[walking] == needed[walking + distance]]
-            if not len(walking):
-                return pa.record_batch({"a": keys, "b": keys[roots]}).filter(roots != leaves)
-            apart = walking[roots[walking] != roots[walking + distance]]
-            equal = (signatures[apart] == signatures[apart + distance]).view(np.uint64)
-            close = apart[np.bitwise_count(equal).sum(axis=1) >= self.least_agreement]
-            roots = merge_roots(roots, close, close + distance)
+def _signatures(tiles: Tiles) -> np.ndarray:
+    return to_bytes(tiles.rows["signature"])[0].reshape(len(tiles.rows), -1)

@@ -6,7 +6,8 @@
    only through a third text.
 
 Only texts with a candidate are shuffled. A large subtree or family is cut into tiles for many
-tasks, but the work on it is quadratic in its different texts, since every link is counted.
+tasks. Its texts that lie close around one pivot need not be compared with each other; only the
+remaining ones take quadratic work, since each of their links is counted.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_starts
@@ -22,13 +23,14 @@ from lexmill.llm.batches import CHUNK_BYTES, unused_name, whole_text, with_compu
 from lexmill.llm.forest import Forest
 from lexmill.llm.links import LINK_SCHEMA, classes, distinct_items, fingerprint, summarize_links
 from lexmill.llm.selections import sieve
-from lexmill.llm.tiles import Tiles, block_count, map_tiles
+from lexmill.llm.tiles import Tiles, block_count, map_tiles, with_cores_as_guests
 from lexmill.llm.words import split_words
 from lexmill.plans.graphs import connected_components
 from lexmill.plans.joins import skew_join
 from lexmill.plans.scratch import discard, frees_scratch, materialize
 
 _MATRIX_CELLS = 1 << 22
+_ROUNDING = 1e-9
 
 
 def jaccard_join(
@@ -101,36 +103,60 @@ def _classes(docs: DataFrame, forest: Forest, width: int, block_rows: int) -> Da
     )
     members, items = materialize(signed.select("id", "fingerprint")), distinct_items(signed)
     discard(signed)
-    families = _families(items, forest, block_rows)
-    suspects, _ = sieve(docs, families, "doc_id")
-    texts = _join_by_content(suspects, families).drop("doc_id").dropDuplicates(["key"])
-    links = map_tiles(texts, partial(_verify, width=width, threshold=forest.threshold), LINK_SCHEMA)
-    return classes(members, items, links)
+    families = _families(items, forest, block_rows).join(items, "key")
+    return classes(members, items, _links(docs, families, forest.threshold, width, block_rows))
 
 
+@frees_scratch
 def _families(items: DataFrame, forest: Forest, block_rows: int) -> DataFrame:
-    """The items that have candidates, each with its family as `group` and that one's `blocks`."""
+    """The `key` of each item that has a candidate, with its family as `group`."""
+
+    def blocks_for(chosen: Column) -> Column:
+        return F.ceil(F.count_if(chosen) / block_rows)
+
     leaves = items.select("key", F.explode("subtrees").alias("group"))
-    shared = (
+    shared = materialize(
         leaves.groupBy("group")
-        .count()
-        .where(F.col("count") > 1)
-        .select("group", F.ceil(F.col("count") / block_rows).alias("blocks"))
+        .agg(F.count("*").alias("size"), F.min("key").alias("pivot"))
+        .where(F.col("size") > 1)
+        .select("group", "pivot", F.ceil(F.col("size") / block_rows).alias("blocks"))
     )
-    signatures = items.select("key", "signature")
-    subtrees = skew_join(leaves, materialize(shared), "group").join(signatures, "key")
-    edges = map_tiles(subtrees, forest.walk, "a bigint, b bigint")
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    related = connected_components(edges).toDF("key", "group").join(items, "key")
-    by_rows = block_count(items.sparkSession, F.count("*"), block_rows)
-    by_bytes = F.least(F.ceil(F.sum("n_bytes") / CHUNK_BYTES), F.count("*"))
-    sizes = related.groupBy("group").agg(F.greatest(by_rows, by_bytes).alias("blocks"))
-    return materialize(
-        skew_join(related, sizes, "group").select(
-            F.col("first_id").alias("doc_id"), "fingerprint", "key", "copies", "group", "blocks"
-        )
+    leaves = skew_join(leaves, shared, "group").join(items.select("key", "signature"), "key")
+    leaves = with_cores_as_guests(materialize(leaves), forest.near_first, blocks_for)
+    edges = (
+        map_tiles(leaves.drop("pivot"), forest.walk, "a bigint, b bigint")
+        .union(leaves.where("is_guest").select("key", "pivot"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
+    return connected_components(edges.distinct()).toDF("key", "group")
+
+
+def _links(
+    docs: DataFrame, families: DataFrame, threshold: float, width: int, block_rows: int
+) -> DataFrame:
+    """The exact links within each family, as rows of `LINK_SCHEMA`."""
+
+    def blocks_for(chosen: Column) -> Column:
+        size, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+        by_bytes = F.least(F.ceil(n_bytes / CHUNK_BYTES), size)
+        return F.greatest(block_count(docs.sparkSession, size, block_rows), by_bytes)
+
+    # The text with the most copies is the likeliest original of the others.
+    pivot = F.max(F.struct("copies", "key"))["key"].alias("pivot")
+    sizes = families.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks"), pivot)
+    wanted = families.withColumnRenamed("first_id", "doc_id").drop("signature", "subtrees")
+    wanted = materialize(skew_join(wanted, sizes, "group"))
+    suspects, _ = sieve(docs, wanted, "doc_id")
+    texts = materialize(_join_by_content(suspects, wanted).drop("doc_id").dropDuplicates(["key"]))
+
+    # Jaccard distance is a metric, so texts within half the limit of the pivot are all linked.
+    near_pivot = partial(_near_first, width=width, threshold=(1 + threshold) / 2 + _ROUNDING)
+    texts = with_cores_as_guests(texts, near_pivot, blocks_for)
+    cores = texts.where("is_guest").select("key", "pivot", "copies")
+    totals = cores.groupBy("pivot").agg(F.sum("copies").alias("total"))
+    implied = skew_join(cores, totals, "pivot").selectExpr("key", "pivot", "total - copies")
+    verify = partial(_verify, width=width, threshold=threshold)
+    return map_tiles(texts, verify, LINK_SCHEMA).union(implied)
 
 
 def _join_by_content(docs: DataFrame, table: DataFrame) -> DataFrame:
@@ -143,19 +169,24 @@ def _join_by_content(docs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: Tiles, width: int, threshold: float) -> pa.RecordBatch:
-    hashes, offsets = shingles(tiles.rows["text"], width)
-    texts = owners(offsets)
+    compare = partial(_similarities, *shingles(tiles.rows["text"], width))
+    return summarize_links(tiles, lambda left, right: compare(left, right) >= threshold)
 
-    def linked(left: slice, right: slice) -> np.ndarray:
-        span = slice(offsets[left.start], offsets[right.stop])
-        sides = (slice(side.start - left.start, side.stop - left.start) for side in (left, right))
-        return _similarities(hashes[span], texts[span] - left.start, *sides) >= threshold
 
-    return summarize_links(tiles, linked)
+def _near_first(tiles: Tiles, width: int, threshold: float) -> np.ndarray:
+    compare = partial(_similarities, *shingles(tiles.rows["text"], width))
+    near = np.ones(len(tiles.rows), bool)
+    for first, others in tiles.sides():
+        near[others] = compare(first, others)[0] >= threshold
+    return near
 
 
-def _similarities(elements: np.ndarray, sets: np.ndarray, left: slice, right: slice) -> np.ndarray:
+def _similarities(hashes: np.ndarray, offsets: np.ndarray, *sides: slice) -> np.ndarray:
     """The Jaccard similarity of two ranges of sets, from products of their incidence matrix."""
+    origin = sides[0].start
+    left, right = (slice(side.start - origin, side.stop - origin) for side in sides)
+    offsets = offsets[origin : sides[1].stop + 1]
+    elements, sets = hashes[offsets[0] : offsets[-1]], owners(offsets)
     order = np.argsort(elements, kind="stable")
     order = order[run_starts(elements[order], sets[order])]
     elements, sets = elements[order], sets[order]

@@ -43,12 +43,11 @@ def summarize_links(tiles: Tiles, linked: Callable[[slice, slice], np.ndarray])
     for left, right in tiles.sides():
         matrix = linked(left, right)
         a, b = np.divmod(np.flatnonzero(matrix), matrix.shape[1])
-        b += right.start - left.start
+        a, b = a + left.start, b + right.start
         a, b = a[a < b], b[a < b]
-        tile = slice(left.start, right.stop)
-        np.add.at(counts[tile], a, copies[tile][b])
-        np.add.at(counts[tile], b, copies[tile][a])
-        roots[tile] = tile.start + merge_roots(roots[tile] - tile.start, a, b)
+        np.add.at(counts, a, copies[b])
+        np.add.at(counts, b, copies[a])
+        roots = merge_roots(roots, a, b)
     return pa.record_batch({"key": keys, "root": keys[roots], "n_links": counts}).filter(counts > 0)
 
 

@@ -7,18 +7,23 @@ may also have guests, which meet its members but not each other. Pairs never bec
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmill.functions.numbers import quotient
 from lexmill.llm.arrays import run_starts
 from lexmill.llm.batches import chunks
+from lexmill.plans.joins import skew_join
+from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import shuffle_width
 
 _TILE = ("group", "low", "high")
+_MAX_SHRINKAGE = 8
+_STRIP_ROWS = 1280
 
 
 @dataclass(frozen=True)
@@ -29,47 +34,87 @@ class Tiles:
     offsets: np.ndarray
 
     def sides(self) -> Iterator[tuple[slice, slice]]:
-        """The rows of the two blocks of each tile, which are equal if a block meets itself."""
+        """Pairs of short ranges of rows to compare. The first is the second, or lies before it."""
         blocks, low, high = (self.rows[name].to_numpy() for name in ("block", "low", "high"))
         for start, stop in pairwise(self.offsets.tolist()):
             if low[start] == high[start]:
-                yield slice(start, stop), slice(start, stop)
-            elif blocks[start] != blocks[stop - 1]:
+                yield from combinations_with_replacement(_strips(start, stop), 2)
+            else:
                 middle = start + int(np.searchsorted(blocks[start:stop], high[start]))
-                yield slice(start, middle), slice(middle, stop)
+                yield from product(_strips(start, middle), _strips(middle, stop))
 
 
 def block_count(spark: SparkSession, size: Column, block_rows: int) -> Column:
     """How many blocks `size` rows need: of `block_rows` each, or smaller if tasks would idle."""
-    to_fill_the_cluster = F.lit(math.isqrt(4 * shuffle_width(spark)))
-    worth_a_task = F.ceil(size * 8 / block_rows)
+    to_fill_the_cluster = F.lit(math.isqrt(2 * shuffle_width(spark)))
+    worth_a_task = F.ceil(size * _MAX_SHRINKAGE / block_rows)
     return F.greatest(F.ceil(size / block_rows), F.least(worth_a_task, to_fill_the_cluster))
 
 
+def with_cores_as_guests(
+    rows: DataFrame,
+    near_pivot: Callable[[Tiles], np.ndarray],
+    blocks_for: Callable[[Column], Column],
+) -> DataFrame:
+    """Prepare stored rows for `map_tiles`, so that a crowd of near copies costs linear work.
+
+    The rows of a group of several `blocks` first meet only the row whose key is their `pivot`.
+    It opens each tile that `near_pivot` is given. The rows near it are known to be near each other,
+    and become guests. `blocks_for` aggregates the rows that meet a condition into their blocks.
+    """
+    is_guest, is_crowded = F.col("is_guest"), F.col("blocks") > 1
+    plain = rows.where(~is_crowded).withColumns({"is_guest": is_crowded, "guest_blocks": F.lit(0)})
+    if rows.where(is_crowded).isEmpty():
+        return plain
+    schema = plain.drop("blocks", "guest_blocks").schema
+
+    def mark(tiles: Tiles) -> pa.RecordBatch:
+        marked = tiles.rows.append_column("is_guest", pa.array(near_pivot(tiles)))
+        block, high = (tiles.rows[name].to_numpy() for name in ("block", "high"))
+        return marked.select(schema.names).filter((block > 0) | (high == 1))
+
+    visiting = {"is_guest": F.col("key") != F.col("pivot"), "guest_blocks": F.col("blocks")}
+    around_pivots = rows.where(is_crowded).withColumns(visiting | {"blocks": F.lit(1)})
+    crowds = materialize(map_tiles(around_pivots, mark, schema.toNullable().toDDL()))
+    sizes = crowds.groupBy("group").agg(
+        blocks_for(~is_guest).alias("blocks"), blocks_for(is_guest).alias("guest_blocks")
+    )
+    return plain.unionByName(skew_join(crowds, sizes, "group"))
+
+
 def map_tiles(
     rows: DataFrame, compare: Callable[[Tiles], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply `compare` to the tiles of rows that have a `key`, a `group` and its `blocks`.
+    """Apply `compare` to the tiles of all groups.
 
-    Groups with guests also need the columns `is_guest` and `guest_blocks`.
+    Each row has a `key`, its `group`, whether it `is_guest`, and the group's numbers of `blocks`
+    and `guest_blocks`. Its other columns reach `compare` unchanged.
     """
-    if "is_guest" not in rows.columns:
-        rows = rows.withColumns({"is_guest": F.lit(False), "guest_blocks": F.lit(0)})
     blocks, guest_blocks, is_guest = map(F.col, ("blocks", "guest_blocks", "is_guest"))
     draw = F.xxhash64("key")
     block = F.when(is_guest, blocks + F.pmod(draw, guest_blocks)).otherwise(F.pmod(draw, blocks))
     partners = F.when(is_guest, blocks).otherwise(blocks + guest_blocks)
+    # Numbering a group's tiles without gaps deals them out evenly, which hashing would not.
+    side = F.least("high", blocks)
+    number = quotient(side * (side + 1), 2) + (F.col("high") - side) * blocks + F.col("low")
+    width = shuffle_width(rows.sparkSession)
     return (
-        rows.withColumn("block", block)
+        rows.where(blocks > 0)
+        .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumn("task", F.pmod(F.hash("group") + number, F.lit(width)).cast("int"))
         .drop("partner", "blocks", "guest_blocks", "is_guest")
-        .repartition(shuffle_width(rows.sparkSession), *_TILE)
+        .repartitionById(width, "task")
         .sortWithinPartitions(*_TILE, "block", "key")
         .mapInArrow(lambda batches: map(compare, _whole_tiles(batches)), schema)
     )
 
 
+def _strips(start: int, stop: int) -> list[slice]:
+    return [slice(at, min(at + _STRIP_ROWS, stop)) for at in range(start, stop, _STRIP_ROWS)]
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tiles]:
     """Recut sorted batches at the borders of tiles."""
     unfinished = []

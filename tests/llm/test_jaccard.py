@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexmill.llm import jaccard
 from lexmill.llm.arrays import mix, offsets_of, run_starts
 from lexmill.llm.forest import Forest
 from lexmill.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -63,6 +64,20 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, corpus):
     assert kept.dtypes == docs.dtypes and {row.fingerprint for row in rows} == {"my fingerprint"}
 
 
+def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
+    dealt, map_tiles = [], jaccard.map_tiles
+
+    def counting(rows, *arguments):
+        dealt.append(rows.where("blocks > 0").count())
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_tiles", counting)
+    template = made_up.prose(random.Random(1), 100)
+    docs = made_up.texts_table(spark, [(n, f"{template} visitor{n}") for n in range(5000)])
+    found = jaccard_join(docs, block_rows=64).groupBy("class_id", "n_links").count()
+    assert found.collect() == [(0, 4999, 5000)] and sum(dealt) < 100
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(made_up.texts_table(spark, [])).collect() == []
 
