@@ -2,7 +2,7 @@
 
 A stem is the first four to eight characters of a lowercased run of letters followed by a space, so
 "scum " is one word and "scum" all words that start so. Its strength in a text is its count, scaled
-down by the root of the length for texts of over a hundred words, which hold more words by chance.
+down by the root of the length for texts of over 300 words, which hold more words by chance.
 """
 
 import math
@@ -25,7 +25,7 @@ from lexmill.plans.scratch import short_lived_scratch
 
 _STEM_LENGTHS = range(4, 9)
 _FULL_STRENGTH = 3
-_PLAIN_LENGTH = 100
+_PLAIN_LENGTH = 300
 _SWEEPS = 30
 _MIN_LIFT = 3
 
@@ -61,7 +61,7 @@ def fit_stem_classifier(
     labels: DataFrame,
     max_documents: int,
     max_stems: int = 1000,
-    penalty: float = 0.7,
+    penalty: float = 0.5,
 ) -> StemClassifier:
     """Train on a random sample of at most `max_documents` whose `label` is a chance from 0 to 1.
 
