@@ -17,6 +17,7 @@ COST_UNIT = 1e-6
 UNREACHABLE = 1 << 62
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_SPARE_HYPOTHESES = 256
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,8 @@ class Lattice:
         """The cost and the pieces of up to `n` cheapest paths, the one in `ids` first.
 
         A* searches backward from the segment's end. The forward score of a node is exactly what
-        the rest of a path will cost, so only prefixes of the n results are ever expanded.
+        the rest of a path will cost, so only endings of the n results are ever expanded, and no
+        hypothesis beyond the n best can matter.
         """
         last = int(self._last[segment])
         found, agenda, ticket = [], [(int(self._forward[last]), last, 0, 0, None)], count(1)
@@ -129,6 +131,8 @@ class Lattice:
                 estimate = cost + self._forward.item(source)
                 longer = (self._piece.item(edge), suffix)
                 heapq.heappush(agenda, (estimate, source, next(ticket), cost, longer))
+            if len(agenda) > _SPARE_HYPOTHESES + n:
+                agenda = heapq.nsmallest(n, agenda)
         return found
 
     def _viterbi(self, end: np.ndarray, depth: np.ndarray) -> np.ndarray:
