@@ -26,6 +26,8 @@ from lexmill.plans.sizes import shuffle_width
 MAX_SOURCES = 10_000
 MAX_PERIOD = 100_000
 
+_MAX_SLICES = 200_000
+
 
 def mix_sources(
     docs: DataFrame,
@@ -130,9 +132,13 @@ def _in_order(sources: list[str | None]) -> list[str | None]:
     return sorted(sources, key=lambda source: (source is None, source))
 
 
+def _slice_count(docs: DataFrame) -> int:
+    return min(4 * shuffle_width(docs.sparkSession), _MAX_SLICES)
+
+
 def _plan(docs: DataFrame, sources: list, turns: list, sizes: list, name: str) -> DataFrame:
     """Each source's number, its turns, and as many slices as keep any one of them small."""
-    slice_rows = max(sum(sizes), 1) / (4 * shuffle_width(docs.sparkSession))
+    slice_rows = max(sum(sizes), 1) / _slice_count(docs)
     rows = [
         {"source": source, "number": number, "turns": n, "slices": math.ceil(size / slice_rows)}
         for number, (source, n, size) in enumerate(zip(sources, turns, sizes))
@@ -149,14 +155,14 @@ def _ranked(docs: DataFrame, plans: DataFrame, plan: str, rank: str, seed: int)
     """
     part, earlier = unused_name(), unused_name()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
-    slices = F.coalesce(F.col(plan)["slices"], F.lit(shuffle_width(docs.sparkSession)))
+    slices = F.coalesce(F.col(plan)["slices"], F.lit(_slice_count(docs)))
     number = F.coalesce(F.col(plan)["number"], F.lit(-1)).alias("number")
     its_source = F.col("source").cast("string").eqNullSafe(F.col(plan)["source"])
     sliced = docs.join(plans, its_source, "left").withColumn(
         part, F.struct(number, F.floor(draw * slices).alias("slice"))
     )
     shifts, passed = [], Counter()
-    # One row per slice: no more than the sources and five times the shuffle width together.
+    # One row per slice: no more than the sources and twice `_MAX_SLICES` together.
     for (source, nth), size in sorted(sliced.groupBy(part).count().collect()):
         shifts.append({"number": source, "slice": nth, "before": passed[source]})
         passed[source] += size
