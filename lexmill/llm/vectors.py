@@ -23,6 +23,8 @@ from lexmill.llm.links import LINK_SCHEMA, classes, distinct_items, fingerprint,
 from lexmill.llm.tiles import Tiles, map_tiles
 from lexmill.plans.scratch import frees_scratch, materialize
 
+_COMPONENTS_PER_BLOCK = 1 << 21
+_MIN_PIVOTS = 8
 _ROUNDING = 1e-6
 _ROWS_PER_PRODUCT = 512
 _SAMPLES_PER_PIVOT = 4
@@ -30,7 +32,7 @@ _SAMPLES_PER_PIVOT = 4
 
 @frees_scratch
 def cosine_join(
-    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 2048, max_pivots: int = 1024
+    vectors: DataFrame, threshold: float = 0.9, block_rows: int = 8192, max_pivots: int = 1024
 ) -> DataFrame:
     """Link all pairs of rows (`vec_id`, `embedding`) whose cosine reaches the threshold.
 
@@ -53,7 +55,8 @@ def cosine_join(
     )
     items = distinct_items(members)
     points = items.where("linkable")
-    pivots = _pivots(points, min(max_pivots, 2 + 4 * points.count() // (3 * block_rows)))
+    pivots = _pivots(points, min(max_pivots, _MIN_PIVOTS + points.count() // block_rows))
+    block_rows = min(block_rows, 1 + _COMPONENTS_PER_BLOCK // pivots.shape[1])
 
     locate = partial(_locate, pivots=pivots, radius=math.sqrt(2 - 2 * threshold))
     located = with_computed(points, vector, locate, "home bigint, cells array<bigint>")

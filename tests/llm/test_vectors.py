@@ -48,6 +48,14 @@ def test_links_equal_those_of_all_pairs(request, rows, session, block_rows):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_a_crowd_of_thousands_is_counted_exactly(spark):
+    points = np.random.default_rng(3).normal([4, 0, 0], 0.9, (12_000, 3))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    expected = [np.count_nonzero(points @ point >= 0.995) - 1 for point in points]
+    found = vectors.cosine_join(table(spark, SCHEMA, enumerate(points.tolist())), 0.995)
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == expected
+
+
 def test_only_vectors_near_a_border_are_replicated():
     points = pa.array([[0.0, 1, 0.1], [0.9, 1, 0], [1, 0.9, 0], [0.9, 0.9, 1]])
     located = vectors._locate(points, np.eye(3), math.sqrt(0.2))
