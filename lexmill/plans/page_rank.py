@@ -44,13 +44,14 @@ def page_rank(
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         .withColumns({"id": F.monotonically_increasing_id(), "salts": salts})
     )
-    n_links = nodes.agg(F.sum("degree")).first()[0] or 0
+    n_links, mean_strength = nodes.agg(F.sum("degree"), F.avg("strength")).fillna(1).first()
     width = min(_MIN_TASKS + n_links // _LINKS_PER_TASK, shuffle_width(edges.sparkSession))
 
     # No score is off by a larger fraction than the worst residual is of 1 - damping.
     goal = tolerance * (1 - damping)
-    ones = {"previous": F.lit(1.0), "score": F.lit(1.0)}
-    state = materialize(nodes.select("id", "salts").withColumns(ones))
+    # An undamped walk visits nodes in proportion to their strength, which is a good first guess.
+    guess = 1 - damping + damping * F.col("strength") / mean_strength
+    state = materialize(nodes.select("id", "salts", guess.alias("previous"), guess.alias("score")))
     links = _link_rows(arcs, nodes, width).persist()
     try:
         for weights in batched(islice(_chebyshev_weights(damping), max_steps), _STEPS_PER_WRITE):
