@@ -14,7 +14,9 @@ import numpy as np
 
 from lexmill.llm.arrays import offsets_of, sigmoid
 
-_SCORING_ROWS = 4096
+_SCORING_ROWS = 2048
+# The exponential of a logit up to this size stays well within a 32-bit float.
+_SAFE_LOGIT = 50
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class LogBilinear:
         for number, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(classes)))):
             for first in range(start, stop, _SCORING_ROWS):
                 rows = by_class[first : min(first + _SCORING_ROWS, stop)]
-                predicted = self._context_vectors(contexts[rows]) @ self._mixing
+                predicted = self._context_vectors(contexts.take(rows, axis=0)) @ self._mixing
                 of_class = self._log_softmax(predicted, n * n, number)
                 found[rows] = of_class + self._log_softmax(predicted, number * n, targets[rows] % n)
         return found
@@ -98,8 +100,8 @@ class LogBilinear:
         self, predicted: np.ndarray, first_row: int, choices: np.ndarray | int
     ) -> np.ndarray:
         options = slice(first_row, first_row + self.fan_out)
-        logits = self.weights[options] @ predicted.T
-        logits += self.log_priors[options, None]
-        logits -= logits.max(axis=0)
-        chosen = logits[choices, np.arange(len(predicted))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        logits, log_priors = self.weights[options] @ predicted.T, self.log_priors[options]
+        if max(logits.max(), -logits.min()) > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
+        chosen = logits[choices, np.arange(len(predicted))] + log_priors[choices]
+        return chosen - np.log(np.exp(log_priors) @ np.exp(logits, out=logits))

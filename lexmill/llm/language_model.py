@@ -235,12 +235,14 @@ def _score(
     tokens = tokenize(texts)
     contexts, targets = symbols.examples(tokens, context)
     by_symbols = network.log_probabilities(contexts, targets) - np.log(masses)[targets]
-    ranks = pc.index_in(tokens.vocabulary, symbols.tokens).fill_null(-1).to_numpy()
-    is_rare = (ranks < 0)[tokens.ids]
+    # The lookup hashes its second argument anew each time, so that is the shorter list.
+    places = pc.index_in(symbols.tokens, tokens.vocabulary).fill_null(-1).to_numpy()
+    counts = np.bincount(places + 1, symbols.counts, len(tokens.vocabulary) + 1)[1:]
+    is_rare = (counts == 0)[tokens.ids]
     rare = tokens.vocabulary.take(tokens.ids[is_rare])
     return {
         "n_tokens": tokens.lengths(),
         "by_symbols": row_sums(by_symbols, tokens.offsets) / np.log(10),
-        "by_counts": tokens.totals(np.log10(np.append(symbols.counts, 0)[ranks] + 1)),
+        "by_counts": tokens.totals(np.log10(counts + 1)),
         "rare": to_lists(rare, offsets_of(row_sums(is_rare, tokens.offsets))),
     }
