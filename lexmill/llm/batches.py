@@ -1,4 +1,8 @@
-"""Running NumPy and Arrow code in tasks, on chunks of a few megabytes."""
+"""Running NumPy and Arrow code in tasks, on chunks of a few megabytes.
+
+Spark's default Arrow batch holds tens of megabytes of text, in several copies on both sides. So
+unless the session has a value for `BATCH_SETTING`, the functions here give it a small one.
+"""
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -10,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_BYTES = 3 << 20
 
+_BATCH_BYTES = 2 << 20
 _PENDING_BYTES = 32 << 20
 
 
@@ -60,7 +66,9 @@ def with_computed(
             for found in map(compute, chunks(batch)):
                 columns = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(rows)
     # The mark keeps the optimizer from copying the call into filters on its result.
     return with_fields(rows, F.arrow_udf(run, result).asNondeterministic()(argument))
 
@@ -95,6 +103,15 @@ def sum_by_key(
                     pending, size = [], 0
         if pending:
             yield from added_up(pending)
+        pending.clear()
+        pa.default_memory_pool().release_unused()
 
+    _prefer_small_batches(rows)
     partial_sums = rows.mapInArrow(run, schema)
     return partial_sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _prefer_small_batches(rows: DataFrame) -> None:
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, _BATCH_BYTES)
