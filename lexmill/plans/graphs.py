@@ -12,6 +12,8 @@ from lexmill.plans.joins import skew_join
 from lexmill.plans.scratch import discard, frees_scratch, materialize
 
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_TASK = 1_000_000
+_MIN_TASKS = 3
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -35,8 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     for step in count():
         hashes = {f"hash_{end}": F.xxhash64(F.lit(step), end) for end in "ab"}
+        # The more edges a task sees, the further it contracts them.
         merge = materialize(
-            edges.withColumns(hashes)
+            edges.coalesce(_MIN_TASKS + edges.count() // _EDGES_PER_TASK)
+            .withColumns(hashes)
             .mapInArrow(_local_roots, "node bigint, root bigint, root_hash bigint")
             .groupBy("node")
             .agg(F.min_by("root", "root_hash").alias("component"))
