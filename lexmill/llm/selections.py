@@ -14,7 +14,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int) -> Da
 
     The sample depends on the ids alone. An id with several texts is sampled with the least one.
     """
-    known = mean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = mean_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     return materialize(
         docs.select("doc_id", whole_text("text").alias("text"))

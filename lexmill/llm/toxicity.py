@@ -19,6 +19,7 @@ from lexmill.llm.label_model import LabelModel, Tally, fit_label_model
 from lexmill.llm.selections import mean_labels
 from lexmill.llm.stems import StemClassifier, fit_stem_classifier
 from lexmill.llm.voters import DEFAULT_VOTERS, Lexicon, Voter, cast_votes
+from lexmill.plans.joins import skew_join
 from lexmill.plans.scratch import materialize, short_lived_scratch
 
 # The distinct rows of votes are collected, and this bounds their number.
@@ -65,7 +66,7 @@ def fit_toxicity_model(
 
     with short_lived_scratch(docs.sparkSession):
         voted = with_computed(docs.select("doc_id", "text"), whole_text("text"), vote, "votes long")
-        voted = materialize(voted.drop("text").join(mean_labels(labels), "doc_id", "left"))
+        voted = materialize(skew_join(voted.drop("text"), mean_labels(labels), "doc_id", "left"))
         masks, tally = _tally(voted, len(voters))
         label_model = fit_label_model(tally, np.array([voter.leaning for voter in voters]))
         posteriors = pa.table({"votes": masks, "posterior": label_model.posterior(tally.votes)})
