@@ -1,44 +1,47 @@
 """Vectors for the frequent terms, such that terms used in like contexts lie close.
 
 A term's vector is a seeded random projection of its positive pointwise mutual information with all
-other terms. Vectors stay in a table. Neighbours are sought among the terms that lie nearby when
-sorted by random-hyperplane signatures (Charikar, 2002), so the work is linear in the vocabulary.
+other terms. Vectors stay in a table. They are dealt into buckets, and each pair of buckets is one
+tile of an exact search: memory is bounded, and the work is quadratic in the vocabulary.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.numbers import exact_product, quotient
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.models.sparse import SparseBatch, sparse_rows
 from lexmill.operators.counts import word_count
 from lexmill.operators.phrases import cooccurrences
 from lexmill.plans.graphs import both_directions
 from lexmill.plans.joins import skew_join
-from lexmill.plans.ordered import numbered, top_k
+from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import frees_scratch, materialize
+from lexmill.plans.sizes import shuffle_width
 
 _CONTEXT_SMOOTHING = 0.75
-_SIGNATURE_BITS = 64
+_MAX_BUCKET_GROWTH = 16
+_TERMS_PER_PRODUCT = 256
+_CANDIDATES = pa.schema({"term": pa.string(), "related_term": pa.string(), "similarity": "double"})
 
 
 @dataclass(frozen=True)
 class Embedding:
     """A term is frequent if it occurs `min_count` times, however large the corpus is.
 
-    Each of the `orderings` by signature is cut into buckets of `bucket_terms` terms or up to twice
-    as many. More or larger ones find more of the true nearest neighbours.
+    A bucket holds about `bucket_terms` terms, or up to 16 times as many once there are tiles for
+    all cores. Larger buckets take more memory and less shuffling; the result is the same.
     """
 
     min_count: int = 10
     reach: int = 4
     dimensions: int = 512
-    orderings: int = 8
     bucket_terms: int = 1024
     seed: int = 0
 
@@ -55,21 +58,22 @@ def related_terms(
 ) -> DataFrame:
     """For every frequent `term` that ever stands near another, `k` such terms by `similarity`.
 
-    They are the closest, by exact cosine, of those that share a bucket with it.
+    They are the closest of all, by exact cosine. Of equally close terms, the lesser comes first.
     """
     vectors = materialize(term_vectors(lines, embedding, rules))
-    n_terms = max(vectors.count(), 1)
-    n_buckets = max(n_terms // max(embedding.bucket_terms, k + 1), 1)
-    signed = vectors.select("term", F.posexplode("signatures").alias("ordering", "signature"))
-    placed = numbered(signed, ["ordering"], ["signature", "term"], "place")
-    bucket = quotient(exact_product(F.col("place") - 1, n_buckets), n_terms).alias("bucket")
+    spark, needed = lines.sparkSession, max(math.ceil(vectors.count() / embedding.bucket_terms), 1)
+    for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1
+    n_buckets = max(min(needed, for_all_cores), math.ceil(needed / _MAX_BUCKET_GROWTH))
+    width = min(n_buckets**2, shuffle_width(spark))
+    tile = {"low": F.least("bucket", "partner"), "high": F.greatest("bucket", "partner")}
+    schema = "term string, related_term string, similarity double"
     candidates = (
-        placed.select("term", "ordering", bucket)
-        .join(vectors.select("term", "vector"), "term")
-        .groupBy("ordering", "bucket")
-        .applyInArrow(lambda rows: _closest(rows, k), "term string, other string, cosine double")
-        .groupBy("term", F.col("other").alias("related_term"))
-        .agg(F.max("cosine").alias("similarity"))
+        vectors.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(n_buckets)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
+        .withColumns(tile)
+        .repartition(width, *tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: _search_tile(rows, k), schema)
     )
     best = top_k(candidates, ["term"], [F.desc("similarity"), "related_term"], k, "related_rank")
     return best.select("term", "related_rank", "related_term", "similarity")
@@ -78,7 +82,7 @@ def related_terms(
 def term_vectors(
     lines: DataFrame, embedding: Embedding = DEFAULT_EMBEDDING, rules: TermRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each frequent `term`'s unit `vector`, packed as 16-bit floats, and its `signatures`."""
+    """Each frequent `term`'s unit `vector`, packed as 16-bit floats."""
     code = F.xxhash64(F.lit(embedding.seed), "context")
     cells = (
         _associations(lines, embedding, rules)
@@ -87,18 +91,13 @@ def term_vectors(
     )
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = (embedding.dimensions, embedding.orderings * _SIGNATURE_BITS)
-        planes = np.random.default_rng(embedding.seed).standard_normal(shape, np.float32)
         for rows in map(SparseBatch, batches):
             vectors = np.zeros((len(rows.batch), embedding.dimensions), np.float32)
             vectors[rows.rows, rows.columns] = rows.values
             packed = [vector.tobytes() for vector in _unit(vectors).astype(np.float16)]
-            signatures = list(np.packbits(vectors @ planes > 0, axis=1).view(np.int64))
-            columns = {"term": rows.batch["term"], "vector": packed, "signatures": signatures}
-            yield pa.record_batch(columns)
+            yield pa.record_batch({"term": rows.batch["term"], "vector": packed})
 
-    schema = "term string, vector binary, signatures array<bigint>"
-    return sparse_rows(cells, "term").mapInArrow(finish, schema)
+    return sparse_rows(cells, "term").mapInArrow(finish, "term string, vector binary")
 
 
 def _associations(lines: DataFrame, embedding: Embedding, rules: TermRules) -> DataFrame:
@@ -118,20 +117,38 @@ def _associations(lines: DataFrame, embedding: Embedding, rules: TermRules) -> D
     return cells.withColumn("value", pmi * F.log1p("weight")).where(F.col("value") > 0)
 
 
-def _closest(bucket: pa.Table, k: int) -> pa.Table:
-    n, k = len(bucket), min(k, len(bucket) - 1)
-    packed = np.frombuffer(b"".join(bucket["vector"].to_pylist()), np.float16)
-    vectors = _unit(packed.reshape(n, -1).astype(np.float32))
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -np.inf)
-    best = np.argpartition(cosines, n - k - 1)[:, n - k :]
-    return pa.table(
-        {
-            "term": bucket["term"].take(np.arange(n).repeat(k)),
-            "other": bucket["term"].take(best.ravel()),
-            "cosine": np.take_along_axis(cosines, best, 1).clip(-1, 1).ravel().astype(float),
-        }
-    )
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """The closest terms in the other bucket, or in their own if the tile has only one."""
+    tile = tile.sort_by("term")
+    low, high = (tile.filter(pc.equal(tile["bucket"], tile[side])) for side in ("low", "high"))
+    sides = [(low, high)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
+    found = [some for terms, others in sides if len(others) for some in _closest(terms, others, k)]
+    return pa.concat_tables([_CANDIDATES.empty_table(), *found])
+
+
+def _closest(terms: pa.Table, others: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Each term's `k` closest `others`, and up to `k` of the first that tie with the last one."""
+    k, (targets, target_norms) = min(k, len(others)), _unpacked(others)
+    own_places = pc.index_in(terms["term"], others["term"]).fill_null(-1).to_numpy()
+    for start in range(0, len(terms), _TERMS_PER_PRODUCT):
+        some = slice(start, start + _TERMS_PER_PRODUCT)
+        (vectors, norms), own = _unpacked(terms[some]), own_places[some]
+        cosines = vectors @ targets.T
+        cosines /= np.outer(norms, target_norms)
+        cosines.clip(-1, 1, out=cosines)
+        cosines[own >= 0, own[own >= 0]] = -np.inf
+        last = np.maximum(np.partition(cosines, -k)[:, [-k]], -1)
+        tied = cosines == last
+        rows, best = np.nonzero((cosines > last) | tied & (tied.cumsum(1, np.int32) <= k))
+        columns = [terms["term"].take(start + rows), others["term"].take(best), cosines[rows, best]]
+        yield pa.table(columns, schema=_CANDIDATES)
+
+
+def _unpacked(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    # Dot products of 16-bit unit vectors are exact in doubles, so ties do not depend on the tiling.
+    packed = np.frombuffer(b"".join(terms["vector"].to_pylist()), np.float16)
+    vectors = packed.reshape(len(terms), -1).astype(float)
+    return vectors, np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -151,7 +151,7 @@ def test_every_frequent_term_of_a_large_corpus_gets_neighbours(spark):
 
 def test_most_nearest_terms_are_found(spark, medium_dir):
     lines, embedding = load(spark, medium_dir, "corpus_lines"), Embedding(bucket_terms=400)
-    terms, packed, _ = zip(*term_vectors(lines, embedding).collect())
+    terms, packed = zip(*term_vectors(lines, embedding).collect())
     vectors = np.stack([np.frombuffer(vector, np.float16) for vector in packed]).astype(float)
     nearest = (vectors @ vectors.T - 2 * np.eye(len(terms))).argmax(axis=1)
     found = set(rows_of(related_terms(lines, 2, embedding).select("term", "related_term")))
@@ -159,6 +159,24 @@ def test_most_nearest_terms_are_found(spark, medium_dir):
     assert np.mean([(term, terms[n]) in found for term, n in zip(terms, nearest)]) > 0.9
 
 
+@pytest.mark.parametrize("bucket_terms", [11, 1024])
+def test_the_ten_closest_terms_are_those_of_brute_force(spark, medium_dir, bucket_terms):
+    # Made-up terms with one and the same context, so that they tie across buckets.
+    twins = spark.range(900).selectExpr("concat('twin', id % 90, ' cradle') AS text")
+    lines = load(spark, medium_dir, "corpus_lines").select("text").union(twins)
+    terms, packed = zip(*sorted(term_vectors(lines).select("term", "vector").collect()))
+    vectors = np.stack([np.frombuffer(vector, np.float16) for vector in packed]).astype(float)
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = (vectors @ vectors.T / np.outer(norms, norms)).clip(-1, 1) - 3 * np.eye(len(terms))
+    expected = {
+        (term, rank, terms[n])
+        for term, closest in zip(terms, np.argsort(-cosines, kind="stable"))
+        for rank, n in enumerate(closest[:10], 1)
+    }
+    related = related_terms(lines, 10, Embedding(bucket_terms=bucket_terms))
+    assert set(rows_of(related.drop("similarity"))) == expected
+
+
 def test_related_terms_are_ranked_without_gaps(spark, awkward_dir):
     lists = defaultdict(list)
     for term, *neighbour in rows_of(models.related_terms(spark, awkward_dir)):
