@@ -5,28 +5,30 @@ ceil((j + 1) / w). Filling each slot with the released block that is due first m
 (Baruah, Cohen, Plaxton and Varvel, 1996). So after any number t of slots, every source is less
 than one block away from its share w * t.
 
-With rational weights the schedule repeats. One period is worked out from the weights alone, and
-each document finds its slot from its rank in its source.
+With rational weights the schedule repeats. Tasks work out one period from the weights alone, a
+range of slots each, and each document finds its slot from its rank in its source.
 """
 
 import heapq
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.numbers import quotient
 from lexmill.llm.batches import unused_name
+from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import shuffle_width
 
 MAX_SOURCES = 10_000
-MAX_PERIOD = 100_000
 
 _MAX_SLICES = 200_000
+_RANGE_SLOTS = 1 << 15
 
 
 def mix_sources(
@@ -44,42 +46,41 @@ def mix_sources(
 
     Null is a source like any other. Documents of a source without a positive weight are not
     selected and have nulls. Rows that share an id each get a position. Weights need not add up to
-    one, and are rounded only if their period would exceed `MAX_PERIOD`.
+    one, and are never rounded. The work is linear in the slots of one period, or in those up to the
+    last document if they are fewer, empty ones included.
     """
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_rows must be positive, and weights finite and not negative")
     sources = _in_order([source for source, weight in weights.items() if weight > 0])
     turns = whole_weights([weights[source] for source in sources])
-    period, schedule = sum(turns), pfair_schedule(turns)
     listed = F.col("source").cast("string").isin(sources) | F.col("source").isNull()
     counted = source_sizes(docs.where(listed))
     sizes = [counted.get(source, 0) for source in sources]
-    if slots is None:
-        first_missing = (divmod(-(-size // block_rows), n) for size, n in zip(sizes, turns))
-        ends = (lap * period + own[turn] for (lap, turn), own in zip(first_missing, schedule))
-        slots = min(ends, default=0)
+    period, blocks = sum(turns), [-(-size // block_rows) for size in sizes]
+    span = min(period, max((-(-own * period // n) for own, n in zip(blocks, turns)), default=0) + 1)
 
     plan, rank, entry = unused_name(), unused_name(), unused_name()
-    ranked = _ranked(docs, _plan(docs, sources, turns, sizes, plan), plan, rank, seed)
-    timetable = [
-        {"number": number, "turn": turn, "slot": slot}
-        for number, own in enumerate(schedule)
-        for turn, slot in enumerate(own)
-    ]
-    timetable = _small_table(docs, entry, timetable, number="int64", turn="int64", slot="int64")
-    block, n = quotient(F.col(rank), block_rows), F.col(plan)["turns"]
-    its_turn = [F.col(entry)["number"] == F.col(plan)["number"], F.col(entry)["turn"] == block % n]
-    slot = quotient(block, n) * period + F.col(entry)["slot"]
+    plans = _plan(docs, sources, turns, sizes, span, plan)
+    timetable = _timetable(docs.sparkSession, turns, span).select(F.struct("*").alias(entry))
+
+    def scheduled(rows: DataFrame, block: Column) -> DataFrame:
+        n = F.col(plan)["turns"]
+        # Rows without a plan match nothing, but their blocks spread them over the join's tasks.
+        turn, start = F.coalesce(block % n, block), quotient(block, n) * span
+        its_turn = [F.col(entry)["number"] == F.col(plan)["number"], F.col(entry)["turn"] == turn]
+        added = {"target_weight": F.col(plan)["share"], "block": F.when(n.isNotNull(), block)}
+        times = {name: start + F.col(entry)[name] for name in ("release", "deadline", "slot")}
+        return rows.join(timetable, its_turn, "left").withColumns(added | times)
+
+    if slots is None:
+        first_missing = quotient(F.col(plan)["size"] + block_rows - 1, block_rows)
+        slots = scheduled(plans, first_missing).agg(F.min("slot")).first()[0] or 0
+    mixed = scheduled(_ranked(docs, plans, plan, rank, seed), quotient(F.col(rank), block_rows))
     added = {
-        "target_weight": F.try_divide(n, F.lit(period)),
-        "block": F.when(n.isNotNull(), block),
-        "release": quotient(block * period, n),
-        "deadline": quotient((block + 1) * period + n - 1, n),
-        "slot": slot,
-        "position": slot * block_rows + F.col(rank) % block_rows,
-        "selected": F.coalesce(slot < slots, F.lit(False)),
+        "position": F.col("slot") * block_rows + F.col(rank) % block_rows,
+        "selected": F.coalesce(F.col("slot") < slots, F.lit(False)),
     }
-    return ranked.join(timetable, its_turn, "left").withColumns(added).drop(plan, rank, entry)
+    return mixed.withColumns(added).drop(plan, rank, entry)
 
 
 def tempered_quotas(
@@ -104,28 +105,122 @@ def source_sizes(docs: DataFrame) -> dict[str | None, int]:
 
 def whole_weights(weights: Sequence[float]) -> list[int]:
     """Positive weights as each source's number of slots in one period."""
-    total = sum(map(Fraction, weights))
-    shares = [(Fraction(weight) / total).limit_denominator(MAX_PERIOD) for weight in weights]
+    ratios = [_as_fraction(weight) for weight in weights]
+    total = sum(ratios)
+    shares = [ratio / total for ratio in ratios]
     period = math.lcm(*(share.denominator for share in shares))
-    if sum(shares) != 1 or not all(shares):
-        period = MAX_PERIOD
-    return [max(1, round(share * min(period, MAX_PERIOD))) for share in shares]
+    return [int(share * period) for share in shares]
+
 
+def pfair_schedule(
+    turns: Sequence[int], slots: range | None = None, served: Sequence[int] | None = None
+) -> list[list[int]]:
+    """The slots of each source within one period. Equal deadlines go to the earlier source.
 
-def pfair_schedule(turns: Sequence[int]) -> list[list[int]]:
-    """The slots of each source within one period. Equal deadlines go to the earlier source."""
+    For only some `slots`, `served` says how many blocks each source has had before them.
+    """
     period, schedule, ready = sum(turns), [[] for _ in turns], []
-    releases = defaultdict(list, {0: list(range(len(turns)))})
-    for slot in range(period):
+    slots, served = range(period) if slots is None else slots, list(served or [0] * len(turns))
+    releases = defaultdict(list)
+    for source, n in enumerate(turns):
+        releases[max(served[source] * period // n, slots.start)].append(source)
+    for slot in slots:
         for source in releases.pop(slot, ()):
-            deadline = -(-(len(schedule[source]) + 1) * period // turns[source])
+            deadline = -(-(served[source] + 1) * period // turns[source])
             heapq.heappush(ready, (deadline, source))
         _, source = heapq.heappop(ready)
         schedule[source].append(slot)
-        releases[max(len(schedule[source]) * period // turns[source], slot + 1)].append(source)
+        served[source] += 1
+        releases[max(served[source] * period // turns[source], slot + 1)].append(source)
     return schedule
 
 
+def _as_fraction(weight: float) -> Fraction:
+    """A float stands for a simple fraction that gives the very same float, as 0.1 does for 1/10."""
+    exact, limit = Fraction(weight), 1
+    if not isinstance(weight, float):
+        return exact
+    while float(simple := exact.limit_denominator(limit)) != weight:
+        limit *= 10
+    return simple
+
+
+def _timetable(spark: SparkSession, turns: list[int], span: int) -> DataFrame:
+    """For each `slot` before `span`: its source's `number` and `turn`, `release` and `deadline`.
+
+    The backlog at a slot counts the blocks that were released before it and still wait. A first
+    pass finds its low points, from which each range can tell the state in which it starts.
+    """
+    period, n_ranges = sum(turns), -(-span // _RANGE_SLOTS)
+    starts = range(0, span, _RANGE_SLOTS)
+    columns = ["number", "turn", "release", "deadline", "slot"]
+
+    def slots_of(part: int) -> range:
+        return range(starts[part], min(starts[part] + starts.step, span))
+
+    def find_lows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch["id"].to_pylist()):
+            backlog, at = _low_points(turns, slots_of(part - 1)) if part else ([0], [0])
+            yield pa.record_batch({"part": [part] * len(at), "backlog": backlog, "at": at})
+
+    def fill(lows: pa.Table) -> pa.Table:
+        slots = slots_of(lows["part"][0].as_py())
+        served = _served(turns, slots.start, lows["backlog"].to_numpy(), lows["at"].to_numpy())
+        rows = [
+            (number, turn, turn * period // n, -(-(turn + 1) * period // n), slot)
+            for number, (n, own) in enumerate(zip(turns, pfair_schedule(turns, slots, served)))
+            for turn, slot in enumerate(own, served[number])
+        ]
+        return pa.table([pa.array(column, pa.int64()) for column in zip(*rows)], columns)
+
+    width = max(min(n_ranges, shuffle_width(spark)), 1)
+    superseded = F.lead("part", 1, n_ranges).over(Window.partitionBy("backlog").orderBy("part"))
+    return materialize(
+        spark.range(n_ranges, numPartitions=width)
+        .mapInArrow(find_lows, "part bigint, backlog bigint, at bigint")
+        .withColumn("last", superseded - 1)
+        .select(F.explode(F.sequence("part", "last")).alias("part"), "backlog", "at")
+        .repartition(width, "part")
+        .groupBy("part")
+        .applyInArrow(fill, ", ".join(f"{name} bigint" for name in columns))
+    )
+
+
+def _low_points(turns: Sequence[int], slots: range) -> tuple[np.ndarray, np.ndarray]:
+    """Each backlog after one of the `slots` that is below all later ones, and the slot it is at."""
+    period, released, before = sum(turns), np.zeros(len(slots), np.int64), 0
+    for n in turns:
+        first, end = (-(-slot * n // period) for slot in (slots.start, slots.stop))
+        released[[turn * period // n - slots.start for turn in range(first, end)]] += 1
+        before += first
+    backlog = before - slots.start + np.cumsum(released - 1)
+    lows, from_end = np.unique(np.minimum.accumulate(backlog[::-1]), return_index=True)
+    return lows, slots.stop - from_end
+
+
+def _served(turns: Sequence[int], slot: int, backlog: np.ndarray, at: np.ndarray) -> list[int]:
+    """How many blocks each source has had before `slot`, given the backlog's low points so far.
+
+    All blocks that are due have been served, and a source has at most one more released. Those of
+    them that are due last only get slots that no other block wants. That makes as many slots as
+    they ever outnumbered the backlog by.
+    """
+    period = sum(turns)
+    served = [slot * n // period for n in turns]
+    undecided = [
+        (-(-(turn + 1) * period // n), source, turn * period // n)
+        for source, (n, turn) in enumerate(zip(turns, served))
+        if slot * n % period
+    ]
+    excess, taken = -backlog, 0
+    for _, source, release in sorted(undecided, reverse=True):
+        excess += at > release
+        if excess.max() > taken:
+            served[source] += 1
+            taken += 1
+    return served
+
+
 def _in_order(sources: list[str | None]) -> list[str | None]:
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"Expected at most {MAX_SOURCES} sources")
@@ -136,15 +231,24 @@ def _slice_count(docs: DataFrame) -> int:
     return min(4 * shuffle_width(docs.sparkSession), _MAX_SLICES)
 
 
-def _plan(docs: DataFrame, sources: list, turns: list, sizes: list, name: str) -> DataFrame:
-    """Each source's number, its turns, and as many slices as keep any one of them small."""
-    slice_rows = max(sum(sizes), 1) / _slice_count(docs)
+def _plan(
+    docs: DataFrame, sources: list, turns: list, sizes: list, span: int, name: str
+) -> DataFrame:
+    """Each source's number, share, size, turns within `span`, and slices that are each small."""
+    period, slice_rows = sum(turns), max(sum(sizes), 1) / _slice_count(docs)
     rows = [
-        {"source": source, "number": number, "turns": n, "slices": math.ceil(size / slice_rows)}
+        {
+            "source": source,
+            "number": number,
+            "share": n / period,
+            "size": size,
+            "turns": -(-span * n // period),
+            "slices": math.ceil(size / slice_rows),
+        }
         for number, (source, n, size) in enumerate(zip(sources, turns, sizes))
     ]
-    counters = dict.fromkeys(("number", "turns", "slices"), "int64")
-    return _small_table(docs, name, rows, source="string", **counters)
+    counters = dict.fromkeys(("number", "size", "turns", "slices"), "int64")
+    return _small_table(docs, name, rows, source="string", share="double", **counters)
 
 
 def _ranked(docs: DataFrame, plans: DataFrame, plan: str, rank: str, seed: int) -> DataFrame:

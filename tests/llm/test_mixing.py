@@ -39,11 +39,45 @@ def test_no_source_is_ever_a_block_off(turns):
     assert_fair([*by_slot.values()] * 2, dict(enumerate(turns)))
 
 
-def test_weights_are_exact_unless_their_period_is_too_long():
+def test_weights_are_exact_however_long_their_period():
     assert mixing.whole_weights([0.1, 0.2, 0.7]) == [1, 2, 7]
     assert mixing.whole_weights([1 / 3, 2 / 3]) == [1, 2]
-    rounded = mixing.whole_weights([10**12 + 7, 3 * 10**12, 1])
-    assert rounded == [mixing.MAX_PERIOD // 4, 3 * mixing.MAX_PERIOD // 4, 1]
+    assert mixing.whole_weights([10**12 + 7, 3 * 10**12, 1]) == [10**12 + 7, 3 * 10**12, 1]
+
+
+def test_every_source_of_a_long_mixture_gets_its_exact_quota(spark):
+    quotas = {"0": 100_003, "1": 90_001, "2": 60_006, "3": 1}
+    docs = spark.range(440_000).selectExpr("id AS doc_id", "string(id % 4) AS source")
+    mixed = mixing.mix_sources(docs, quotas, sum(quotas.values()), block_rows=1)
+    chosen = mixed.where("selected").select("slot", "source").toArrow().sort_by("slot").to_pydict()
+    assert Counter(chosen["source"]) == quotas
+    assert chosen["slot"] == list(range(sum(quotas.values())))
+    assert_fair(chosen["source"], quotas)
+
+
+@pytest.mark.parametrize("turns", [[311, 1, 2, 97, 3, 40, 40, 5], [1] * 30 + [7, 200]])
+def test_ranges_of_slots_add_up_to_the_serial_schedule(scattered, monkeypatch, turns):
+    monkeypatch.setattr(mixing, "_RANGE_SLOTS", 7)
+    weights, period = {f"s{number:02}": n for number, n in enumerate(turns)}, sum(turns)
+    docs = table(scattered, SCHEMA, list(enumerate([*Counter(weights).elements()] * 2)))
+    expected = [
+        (source, block, block * period // n, -(-(block + 1) * period // n), slot, True)
+        for (source, n), own in zip(weights.items(), mixing.pfair_schedule(turns))
+        for block, slot in enumerate(own + [period + slot for slot in own])
+    ]
+    mixed = mixing.mix_sources(docs, weights, block_rows=1)
+    assert rows_of(mixed.drop("doc_id", "target_weight", "position")) == expected
+
+
+def test_weights_of_a_vast_period_are_followed_exactly(docs):
+    weights = {source: size**0.5 for source, size in SIZES.items()}
+    mixed = mixing.mix_sources(docs, weights).collect()
+    assert len({row.position for row in mixed}) == len(mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+    by_slot = dict(sorted({(row.slot, row.source) for row in mixed if row.selected}))
+    assert list(by_slot) == list(range(len(by_slot)))
+    assert len(by_slot) not in {row.slot for row in mixed}
+    assert_fair(by_slot.values(), {source: Fraction(w) for source, w in weights.items()})
 
 
 def test_the_mixture_is_fair_until_a_source_runs_out(docs):
