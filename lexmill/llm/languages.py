@@ -23,6 +23,9 @@ from lexmill.plans.scratch import materialize, short_lived_scratch
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
+_SLOTS_PER_NGRAM = 8
+_MAX_FILTER_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class FilterShape:
@@ -86,47 +89,67 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    docs: DataFrame,
-    shape: FilterShape = FilterShape(),
-    min_rate: float = 5e-6,
-    min_relative_rate: float = 0.25,
+    docs: DataFrame, shape: FilterShape | None = None, *, min_relative_rate: float = 0.25
 ) -> LanguageFilters:
     """Learn from the `text` of all documents that have a `lang`.
 
-    A language has an n-gram that makes up `min_rate` of its n-grams, which bounds what is
-    collected. The rate must also be `min_relative_rate` of the highest in any language, so that
-    foreign passages and wrong labels stay out. More than `MAX_LANGUAGES` raise ValueError.
+    A language has an n-gram, however rare, if its rate there is `min_relative_rate` of the highest
+    in any language, so that foreign passages and wrong labels stay out. More than `MAX_LANGUAGES`
+    raise ValueError.
+
+    Without a `shape`, the filters grow with the n-grams, up to 32 MiB together. Beyond that they
+    still take in every n-gram, and their `false_positive_rates` rise.
     """
+    orders = (shape or FilterShape()).orders
     labelled = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text")).dropna()
-    emit, schema = partial(_ngram_counts, orders=shape.orders), "lang string, gram bigint, n bigint"
+    emit, schema = partial(_ngram_counts, orders=orders), "lang string, gram bigint, n bigint"
     with short_lived_scratch(docs.sparkSession):
         counts = materialize(sum_by_key(labelled, emit, schema, ["lang", "gram"]))
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         largest = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
         if len(largest) > MAX_LANGUAGES:
             raise ValueError(f"Expected at most {MAX_LANGUAGES} different values of lang")
-        members = (
-            counts.join(F.broadcast(totals), "lang")
+        languages = tuple(row["lang"] for row in largest)
+        number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+        members = materialize(
+            counts.join(F.broadcast(totals.withColumn("number", number)), "lang")
             .withColumn("rate", F.col("n") / F.col("total"))
-            .where(F.col("rate") >= min_rate)
             .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= min_relative_rate * F.col("highest"))
-            .select("lang", "gram")
-            .toArrow()
+            .select("number", "gram")
         )
+        n_rows = -(-len(languages) // 8)
+        shape = shape or _roomy_shape(members, n_rows)
+        masks = _masks(members, shape, n_rows)
 
-    languages = tuple(row["lang"] for row in largest)
-    masks = np.zeros((-(-len(languages) // 8), 1 << shape.slot_bits), np.uint8)
-    filled = np.zeros(len(languages))
-    for number, language in enumerate(languages):
-        row, bit = divmod(number, 8)
-        grams = members["gram"].filter(pc.equal(members["lang"], language)).to_numpy()
-        for slots in shape.slots(grams):
-            masks[row, slots] |= 1 << bit
-        filled[number] = np.mean(masks[row] >> bit & 1)
+    filled = np.array([np.mean(masks[n // 8] >> n % 8 & 1) for n in range(len(languages))])
     return LanguageFilters(languages, shape, masks, filled**shape.probes)
 
 
+def _roomy_shape(members: DataFrame, n_rows: int) -> FilterShape:
+    most = members.groupBy("number").count().agg(F.max("count")).first()[0] or 1
+    wanted = (_SLOTS_PER_NGRAM * most - 1).bit_length()
+    allowed = (_MAX_FILTER_BYTES // max(n_rows, 1)).bit_length() - 1
+    return FilterShape(slot_bits=max(FilterShape.slot_bits, min(wanted, allowed)))
+
+
+def _masks(members: DataFrame, shape: FilterShape, n_rows: int) -> np.ndarray:
+    """Set the bits in Spark, eight slots to a word, so that only the filters are collected."""
+    n_slots, number = 1 << shape.slot_bits, F.col("number")
+    probes = [F.shiftright("gram", probe * shape.slot_bits) for probe in range(shape.probes)]
+    cell = F.shiftright(number, 3) * n_slots + F.col("probe").bitwiseAND(n_slots - 1)
+    place = (cell % 8 * 8 + number % 8).cast("int")
+    words = (
+        members.withColumn("probe", F.explode(F.array(*probes)))
+        .groupBy(F.shiftright(cell, 3).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+        .toArrow()
+    )
+    packed = np.zeros(-(-n_rows * n_slots // 8), "<i8")
+    packed[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return packed.view(np.uint8)[: n_rows * n_slots].reshape(n_rows, n_slots)
+
+
 def _ngram_counts(batch: pa.RecordBatch, orders: tuple[int, ...]) -> Iterator[pa.Table]:
     for language in batch["lang"].unique():
         for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):

@@ -51,6 +51,22 @@ def test_false_positives_are_corrected_for_in_more_than_eight_languages(spark):
     assert shares == pytest.approx(exact, abs=0.08)
 
 
+def test_a_large_language_keeps_its_rarest_ngrams(spark):
+    # Made-up text: one word occurs once among more than a million n-grams.
+    rows = [("aa", "banana " * 1000)] * 80 + [("aa", "quixotry"), ("bb", "mellow")]
+    filters = fit_language_filters(table(spark, SCHEMA, rows))
+    assert filters.coverage(pa.array(["quixotry"]))[:, 0] == pytest.approx([1, 0])
+
+
+def test_the_filters_grow_with_the_ngrams(spark):
+    # Made-up words of random letters, with enough n-grams to crowd the smallest filters.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(30_000)]
+    filters = fit_language_filters(table(spark, SCHEMA, [("aa", " ".join(words))]))
+    assert filters.coverage(pa.array(words)).min() == pytest.approx(1)
+    assert filters.false_positive_rates.max() < 0.05
+
+
 def test_without_training_texts_every_language_is_undetermined(spark):
     empty = table(spark, SCHEMA, [])
     filters = fit_language_filters(empty)
