@@ -1,15 +1,36 @@
 """Words in company: recurring phrases, associated terms and central terms."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexmill.functions.text import DEFAULT_RULES, TermRules, sliding
+from lexmill.functions.text import DEFAULT_RULES, TermRules, line_bytes, sliding
+from lexmill.plans import packing
 from lexmill.plans.graphs import both_directions
 from lexmill.plans.joins import lookup
 from lexmill.plans.ordered import with_previous
 from lexmill.plans.page_rank import page_rank
 from lexmill.plans.scratch import materialize
 
+_TOKENS_PER_STRETCH = 1 << 19
+_TEXT_BYTES_PER_TASK = 32 << 20
+_BUCKETS_PER_TASK = 4
+_MIN_BUCKETS = 128
+
+# The phrases of a block each occur `n` times: in the file `path`, or in `n_files` unnamed ones.
+_BLOCK_KEY = {"bucket": pa.int32(), "path": pa.string(), "n": pa.int64(), "n_files": pa.int64()}
+_BLOCKS = pa.schema({**_BLOCK_KEY, "phrases": pa.binary()})
+_WORDS = pa.list_(pa.string())
+_ENDS = pa.schema({"path": pa.string(), "head": _WORDS, "tail": _WORDS})
+_BLOCKS_AND_ENDS = pa.unify_schemas([_BLOCKS, _ENDS])
+
 
 def phrase_counts(
     lines: DataFrame, min_count: int = 2, rules: TermRules = DEFAULT_RULES
@@ -17,49 +38,120 @@ def phrase_counts(
     """Count the runs of two or three tokens that begin and end with a term.
 
     The lines of a `path`, in `line_no` order, are one text, so a phrase may cross line ends.
-    Phrases within a line are counted where the line lies. For the others only the outer two tokens
-    of each line are put in order.
+    Tasks count bounded stretches of the ordered lines, and send the counts in compressed blocks to
+    the phrases' buckets. Phrases that cross a cut between stretches follow from the outer tokens.
     """
-    inside = lines.select("path", rules.tokens("text").alias("tokens")).select(
-        "path", sliding("tokens", "first", "second", "third"), F.lit(True).alias("pair_is_new")
-    )
-    first, second, third = map(F.col, ("first", "second", "third"))
-    phrases = F.array(
-        F.when(F.col("pair_is_new") & rules.keeps(second), F.concat_ws(" ", first, second)),
-        F.when(rules.keeps(third), F.concat_ws(" ", first, second, third)),
+    text_bytes = lines.agg(F.sum(line_bytes("text"))).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(text_bytes / _TEXT_BYTES_PER_TASK), cores)
+    n_buckets, size = max(_BUCKETS_PER_TASK * n_tasks, _MIN_BUCKETS), _TOKENS_PER_STRETCH
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in packing.stretches(batches, "tokens", size):
+            found = [_pack_phrases(_count_phrases(stretch), n_buckets), _outer_tokens(stretch)]
+            yield from pa.concat_tables(found, promote_options="default").to_batches()
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _pack_phrases(pa.table(batch), n_buckets).to_batches()
+
+    counted = materialize(
+        lines.repartitionByRange(n_tasks, "path", "line_no")
+        .sortWithinPartitions("path", "line_no")
+        .select(F.col("path").cast("string"), rules.tokens("text").alias("tokens"))
+        .withColumn("is_term", F.transform("tokens", lambda token: rules.keeps(token)))
+        .mapInArrow(count, from_arrow_schema(_BLOCKS_AND_ENDS))
+        .withColumn("place", F.monotonically_increasing_id())
     )
+    ends = counted.select(*_ENDS.names, "place").where(F.size("head") > 0)
+    crossing = _across_cuts(ends, rules).mapInArrow(pack, from_arrow_schema(_BLOCKS))
+    schema = "phrase string, n bigint, n_files bigint"
     return (
-        inside.unionByName(_across_line_ends(lines, rules))
-        .where(rules.keeps(first))
-        .select("path", F.explode(phrases).alias("phrase"))
-        .where(F.col("phrase").isNotNull())
-        .groupBy("phrase")
-        .agg(F.count("*").alias("n"), F.count_distinct("path").alias("n_files"))
-        .where(F.col("n") >= min_count)
+        counted.where(F.col("bucket").isNotNull())
+        .select(_BLOCKS.names)
+        .unionByName(crossing)
+        .repartition(n_tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda blocks: _add_phrases(blocks, min_count), schema)
         .select("phrase", F.size(F.split("phrase", " ")).alias("n_words"), "n", "n_files")
     )
 
 
-def _across_line_ends(lines: DataFrame, rules: TermRules) -> DataFrame:
-    """The triples that start before a line and reach into it; some lack their third token."""
-    tokens = F.col("tokens")
-    outer_tokens = materialize(
-        lines.select("path", "line_no", rules.tokens("text").alias("tokens")).select(
-            "path",
-            "line_no",
-            F.slice(tokens, 1, 2).alias("head"),
-            F.slice(tokens, F.greatest(F.size(tokens) - 1, F.lit(1)), 2).alias("tail"),
-        )
-    ).where(F.size("head") > 0)
+def _count_phrases(lines: pa.RecordBatch) -> pa.Table:
+    """The phrases within ordered lines, in at most three rows each.
+
+    Only the first and the last file may go on in other stretches, so only these are named.
+    """
+    tokens, paths = lines["tokens"].flatten(), lines["path"].dictionary_encode("encode")
+    is_term = lines["is_term"].flatten().to_numpy(zero_copy_only=False)
+    file = paths.indices.take(lines["tokens"].value_parent_indices()).to_numpy()
+    found = []
+    for last in (1, 2):
+        starts = np.flatnonzero(is_term[:-last] & is_term[last:] & (file[:-last] == file[last:]))
+        words = [tokens.take(starts + offset) for offset in range(last + 1)]
+        phrases = pc.binary_join_element_wise(*words, " ")
+        found.append(pa.table({"phrase": phrases, "file": file[starts]}))
+    by_file = _grouped(pa.concat_tables(found), ["phrase", "file"], n=([], "count_all"))
+    file = by_file["file"].to_numpy()
+    is_whole = (file > 0) & (file < len(paths.dictionary) - 1)
+    marked = by_file.append_column("named", pa.array(file, mask=is_whole))
+    marked = marked.append_column("whole", pa.array(is_whole.astype(np.int64)))
+    counts = _grouped(marked, ["phrase", "named"], n=("n", "sum"), n_files=("whole", "sum"))
+    return counts.append_column("path", paths.dictionary.take(counts["named"]))
+
+
+def _outer_tokens(lines: pa.RecordBatch) -> pa.Table:
+    """The first two and the last two tokens that ordered lines hold of their outer files."""
+    paths, ends = lines["path"].dictionary_encode("encode"), []
+    for file in sorted({0, len(paths.dictionary) - 1}):
+        tokens = lines["tokens"].filter(pc.equal(paths.indices, file)).flatten()
+        head, tail = tokens[:2].to_pylist(), tokens[-2:].to_pylist()
+        ends.append({"path": paths.dictionary[file].as_py(), "head": head, "tail": tail})
+    return pa.Table.from_pylist(ends, _ENDS)
+
+
+def _across_cuts(ends: DataFrame, rules: TermRules) -> DataFrame:
+    """One row for each phrase that starts before a stretch and ends in it."""
     before = [F.try_element_at(F.flatten("tails"), F.lit(index)) for index in (-2, -1)]
     after = [F.get("head", index) for index in (0, 1)]
-    triples = F.array(
-        F.struct(before[0], before[1], after[0], F.lit(False)),
-        F.struct(before[1], after[0], after[1], F.lit(True)),
+    runs = [(before[1], after[0]), (*before, after[0]), (before[1], *after)]
+    phrases = [
+        F.when(rules.keeps(run[0]) & rules.keeps(run[-1]), F.concat_ws(" ", *run)) for run in runs
+    ]
+    return (
+        with_previous(ends, ["path"], ["place"], "tail", 2, "tails")
+        .select("path", F.explode(F.array_compact(F.array(*phrases))).alias("phrase"))
+        .withColumns({"n": F.lit(1), "n_files": F.lit(0)})
     )
-    return with_previous(outer_tokens, ["path"], ["line_no"], "tail", 2, "tails").select(
-        "path", F.inline(triples).alias("first", "second", "third", "pair_is_new")
+
+
+def _pack_phrases(counts: pa.Table, n_buckets: int) -> pa.Table:
+    hashes = pd.util.hash_array(counts["phrase"].to_numpy(), categorize=False)
+    dealt = counts.append_column("bucket", pa.array(hashes % n_buckets))
+    blocks = _grouped(dealt, list(_BLOCK_KEY), words=("phrase", "list"))
+    packed = blocks.append_column("phrases", packing.pack_words(blocks["words"]))
+    return packed.select(_BLOCKS.names).cast(_BLOCKS)
+
+
+def _add_phrases(blocks: pa.Table, min_count: int) -> pa.Table:
+    lists = packing.unpack_words(blocks["phrases"])
+    file = blocks["path"].combine_chunks().dictionary_encode().indices
+    counts = blocks.select(["n", "n_files"]).append_column("file", file)
+    totals = _grouped(
+        counts.take(lists.value_parent_indices()).append_column("phrase", lists.flatten()),
+        ["phrase"],
+        n=("n", "sum"),
+        unnamed=("n_files", "sum"),
+        named=("file", "count_distinct"),
     )
+    kept = totals.filter(pc.greater_equal(totals["n"], min_count))
+    n_files = pc.add(kept["named"], kept["unnamed"])
+    return pa.table({"phrase": kept["phrase"], "n": kept["n"], "n_files": n_files})
+
+
+def _grouped(rows: pa.Table, keys: list[str], **aggregates: tuple) -> pa.Table:
+    groups = rows.group_by(keys, use_threads=False).aggregate(list(aggregates.values()))
+    return groups.rename_columns([*keys, *aggregates])
 
 
 def neighbouring_terms(rows: DataFrame, reach: int, rules: TermRules = DEFAULT_RULES) -> DataFrame:

@@ -146,7 +146,7 @@ STOP_WORD_CANDIDATES_SQL = f"""
 
 def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring two- and three-word phrases of the corpus, across line wraps too."""
-    return phrases.phrase_counts(load_text(spark, data_dir, "corpus_lines"))
+    return phrases.phrase_counts(load(spark, data_dir, "corpus_lines"))
 
 
 PHRASE_COUNTS_SQL = f"""

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results."""
 
 import math
+import random
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lexmill import storage
+from lexmill.plans.sizes import stored_bytes
 from lexmill.sources.tables import SCHEMAS
 
 
@@ -89,6 +93,49 @@ def stop_at_call(owner, method, nth):
         yield
 
 
+def executed_steps(rows):
+    """Compute the rows, and list the steps of the plan that ran."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    steps = [execution.executedPlan()]
+    for step in steps:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps.extend(map(step.children().apply, range(step.children().size())))
+    return steps
+
+
+def moved_bytes(operator, *arguments):
+    """What an operator shuffles and stores on the way to its result."""
+    sizes, write_table = [], storage.write_table
+
+    def note_shuffles(rows):
+        exchanges = [step for step in executed_steps(rows) if step.nodeName() == "Exchange"]
+        sizes.extend(step.metrics().apply("shuffleBytesWritten").value() for step in exchanges)
+
+    def write_and_note(rows, folder):
+        note_shuffles(rows)
+        stored = write_table(rows, folder)
+        sizes.append(stored_bytes(stored))
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "write_table", write_and_note)
+        note_shuffles(operator(*arguments))
+    return sum(sizes)
+
+
+def made_up_lines(n_lines, n_words, vocabulary):
+    """Rows of `corpus_lines`, with invented words in random order."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(vocabulary)]
+    texts = (" ".join(rng.choices(words, k=n_words)) for _ in range(n_lines))
+    return [(f"input/books/volume-{n // 500}.txt", n, text) for n, text in enumerate(texts)]
+
+
 def _columns(arrow):
     return from_arrow_schema(arrow.schema, prefer_timestamp_ntz=True).simpleString()
 

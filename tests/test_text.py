@@ -7,8 +7,9 @@ from lexmill.functions.text import DEFAULT_RULES, UNICODE_RULES, TermRules
 from lexmill.operators.counts import word_count
 from lexmill.operators.index import bounded_index, inverted_index, posting_blocks, whole_lists
 from lexmill.operators.phrases import phrase_counts
+from lexmill.queries.corpus import PHRASE_COUNTS_SQL
 from lexmill.sources.tables import load
-from tests.support import rows_of, table
+from tests.support import assert_same_table, made_up_lines, moved_bytes, rows_of, run_sql, table
 
 
 def evaluate(spark, expression, text):
@@ -138,3 +139,27 @@ def test_rewrapping_a_file_changes_no_phrase(scattered):
         ("red fox", 2, 2, 1),
         ("red hen", 2, 2, 1),
     ]
+
+
+def test_counting_phrases_moves_a_small_multiple_of_the_text(spark):
+    rows = made_up_lines(20_000, 10, vocabulary=5000)
+    moved = moved_bytes(phrase_counts, table(spark, "corpus_lines", rows))
+    assert moved < 8 * sum(len(text) for *_, text in rows)
+
+
+def test_cutting_files_into_stretches_changes_no_phrase(spark, awkward_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    monkeypatch.setattr("lexmill.operators.phrases._TOKENS_PER_STRETCH", 2)
+    found = phrase_counts(load(session, awkward_dir, "corpus_lines"))
+    assert_same_table(found.toArrow(), run_sql(awkward_dir, PHRASE_COUNTS_SQL))
+
+
+def test_a_phrase_counts_each_file_once_be_it_short_or_long(spark):
+    short = [(f"file{n}", 1, "red fox, red fox") for n in range(200)]
+    long = [("file5x", n, ["red", None, "fox"][n % 3]) for n in range(900)]
+    found = phrase_counts(table(spark, "corpus_lines", [*short, *long, (None, 1, "red fox")]))
+    assert rows_of(found.where("n_words = 2")) == [
+        ("fox red", 2, 499, 201),
+        ("red fox", 2, 701, 201),
+    ]
