@@ -8,34 +8,30 @@ tile of an exact search: memory is bounded, and the work is quadratic in the voc
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import DEFAULT_RULES, TermRules
-from lexmill.models.sparse import SparseBatch, sparse_rows
-from lexmill.operators.counts import word_count
-from lexmill.operators.phrases import cooccurrences
-from lexmill.plans.graphs import both_directions
-from lexmill.plans.joins import skew_join
+from lexmill.functions.text import DEFAULT_RULES, TermRules, sliding
+from lexmill.operators import meetings
 from lexmill.plans.ordered import top_k
 from lexmill.plans.scratch import frees_scratch, materialize
-from lexmill.plans.sizes import shuffle_width
 
 _CONTEXT_SMOOTHING = 0.75
-_MAX_BUCKET_GROWTH = 16
-_TERMS_PER_PRODUCT = 256
-_CANDIDATES = pa.schema({"term": pa.string(), "related_term": pa.string(), "similarity": "double"})
+_MAX_BUCKET_GROWTH = 64
+_TERMS_PER_PRODUCT = 1024
+_PIECES = pa.schema({"term": pa.string(), "first_column": pa.int32(), "cells": pa.binary()})
 
 
 @dataclass(frozen=True)
 class Embedding:
     """A term is frequent if it occurs `min_count` times, however large the corpus is.
 
-    A bucket holds about `bucket_terms` terms, or up to 16 times as many once there are tiles for
+    A bucket holds about `bucket_terms` terms, or up to 64 times as many once there are tiles for
     all cores. Larger buckets take more memory and less shuffling; the result is the same.
     """
 
@@ -64,15 +60,11 @@ def related_terms(
     spark, needed = lines.sparkSession, max(math.ceil(vectors.count() / embedding.bucket_terms), 1)
     for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism) + 1
     n_buckets = max(min(needed, for_all_cores), math.ceil(needed / _MAX_BUCKET_GROWTH))
-    width = min(n_buckets**2, shuffle_width(spark))
-    tile = {"low": F.least("bucket", "partner"), "high": F.greatest("bucket", "partner")}
+    bucket = F.pmod(F.xxhash64("term"), F.lit(n_buckets))
     schema = "term string, related_term string, similarity double"
     candidates = (
-        vectors.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(n_buckets)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
-        .withColumns(tile)
-        .repartition(width, *tile)
-        .groupBy(*tile)
+        meetings.to_all_tiles(vectors.withColumn("bucket", bucket), n_buckets)
+        .groupBy(*meetings.TILE)
         .applyInArrow(lambda rows: _search_tile(rows, k), schema)
     )
     best = top_k(candidates, ["term"], [F.desc("similarity"), "related_term"], k, "related_rank")
@@ -82,66 +74,144 @@ def related_terms(
 def term_vectors(
     lines: DataFrame, embedding: Embedding = DEFAULT_EMBEDDING, rules: TermRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each frequent `term`'s unit `vector`, packed as 16-bit floats."""
-    code = F.xxhash64(F.lit(embedding.seed), "context")
-    cells = (
-        _associations(lines, embedding, rules)
-        .groupBy("term", F.pmod(code, F.lit(embedding.dimensions)).cast("int").alias("column"))
-        .agg(F.sum(F.signum(code) * F.col("value")).cast("float").alias("value"))
+    """Each frequent `term`'s unit `vector`, packed as 16-bit floats.
+
+    Contexts that share a column share a bucket. So the tile that totals their meetings with a term
+    also finishes that cell of the vector, and no pair is shuffled a second time.
+    """
+
+    def code(term: Column | str) -> Column:
+        return F.xxhash64(F.lit(embedding.seed), term)
+
+    def column(term: Column | str) -> Column:
+        return F.pmod(code(term), F.lit(embedding.dimensions)).cast("int")
+
+    texts = materialize(lines.select(rules.terms("text").alias("terms")))
+    n_buckets = min(meetings.buckets_for(texts, embedding.reach), embedding.dimensions)
+    margins = materialize(_margins(texts, embedding))
+    smoothed_total = margins.agg(F.sum(F.col("margin") ** _CONTEXT_SMOOTHING)).first()[0]
+    vocabulary = margins.withColumns(
+        {
+            "sign": F.signum(code("term")).cast("byte"),
+            "column": column("term"),
+            "bucket": column("term") % n_buckets,
+        }
     )
+    width = math.ceil(embedding.dimensions / n_buckets)
+
+    def project(blocks: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(blocks):
+            return _PIECES.empty_table()
+        return _project(meetings.add_blocks(blocks), known, smoothed_total, n_buckets, width)
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(SparseBatch, batches):
-            vectors = np.zeros((len(rows.batch), embedding.dimensions), np.float32)
-            vectors[rows.rows, rows.columns] = rows.values
+        for batch in batches:
+            rows, pieces = batch["pieces"].value_parent_indices(), batch["pieces"].flatten()
+            cells = np.frombuffer(b"".join(pieces.field("cells").to_pylist()), np.float32)
+            vectors = np.zeros((len(batch), width, n_buckets), np.float32)
+            first_columns = pieces.field("first_column").to_numpy()
+            vectors[rows.to_numpy(), :, first_columns] = cells.reshape(-1, width)
+            vectors = vectors.reshape(len(batch), -1)[:, : embedding.dimensions]
             packed = [vector.tobytes() for vector in _unit(vectors).astype(np.float16)]
-            yield pa.record_batch({"term": rows.batch["term"], "vector": packed})
+            yield pa.record_batch({"term": batch["term"], "vector": packed})
+
+    return (
+        meetings.meeting_blocks(texts, embedding.reach, column, n_buckets)
+        .groupBy("tile")
+        .cogroup(meetings.to_all_tiles(vocabulary, n_buckets).groupBy("tile"))
+        .applyInArrow(project, "term string, first_column int, cells binary")
+        .repartition("term")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("first_column", "cells")).alias("pieces"))
+        .mapInArrow(finish, "term string, vector binary")
+    )
 
-    return sparse_rows(cells, "term").mapInArrow(finish, "term string, vector binary")
 
+def _margins(texts: DataFrame, embedding: Embedding) -> DataFrame:
+    """Each `term` that meets another, its `margin` of meetings, and whether it `is_frequent`."""
+    followers = [f"next_{distance}" for distance in range(1, embedding.reach + 1)]
+    met = {name: F.when(F.col(name) != F.col("term"), 1).otherwise(0) for name in followers}
+    shares = [F.col("term"), F.lit(1), sum(met.values())]
+    for name in followers:
+        shares += [F.col(name), F.lit(0), met[name]]
+    return (
+        texts.select(sliding("terms", "term", *followers))
+        .select(F.stack(F.lit(len(followers) + 1), *shares).alias("term", "n", "margin"))
+        .groupBy("term")
+        .agg(F.sum("margin"), F.sum("n") >= embedding.min_count)
+        .toDF("term", "margin", "is_frequent")
+        .where(F.col("margin") > 0)
+    )
 
-def _associations(lines: DataFrame, embedding: Embedding, rules: TermRules) -> DataFrame:
-    """The positive PMI of each frequent `term` with each `context`, weighted by their meetings."""
-    pairs = both_directions(materialize(cooccurrences(lines, embedding.reach, rules)))
-    pairs = pairs.withColumnsRenamed({"node": "term", "neighbour": "context"})
-    margins = materialize(pairs.groupBy("term").agg(F.sum("weight").alias("margin"), F.count("*")))
-    frequent = word_count(lines, rules=rules).where(F.col("n") >= embedding.min_count)
-    terms = materialize(margins.toDF("term", "margin", "degree").join(frequent, "term", "semi"))
-    contexts = margins.toDF("context", "context_margin", "context_degree")
-    cells = skew_join(pairs, terms, "term", load="degree")
-    cells = skew_join(cells, contexts, "context", load="context_degree")
 
-    smoothed_total = margins.agg(F.sum(F.col("margin") ** _CONTEXT_SMOOTHING)).scalar()
-    context_share = F.col("context_margin") ** _CONTEXT_SMOOTHING / smoothed_total
-    pmi = F.log(F.col("weight") / F.col("margin") / context_share)
-    return cells.withColumn("value", pmi * F.log1p("weight")).where(F.col("value") > 0)
+def _project(
+    pairs: meetings.Meetings, known: pa.Table, smoothed_total: float, n_buckets: int, width: int
+) -> pa.Table:
+    """A tile's piece of each frequent term's vector: one in `n_buckets` of its columns.
+
+    A context adds its positive PMI with the term, weighted by their meetings.
+    """
+    known = known.take(pc.index_in(pairs.terms, known["term"]))
+    margin, is_frequent, sign, column = (
+        known[name].to_numpy() for name in ("margin", "is_frequent", "sign", "column")
+    )
+    context_share = margin**_CONTEXT_SMOOTHING / smoothed_total
+    frequent, row = known.filter(is_frequent), is_frequent.cumsum() - 1
+    cells, has_cells = np.zeros(len(frequent) * width), np.zeros(len(frequent), bool)
+    for term, context in ((pairs.a, pairs.b), (pairs.b, pairs.a)):
+        pmi = np.log(pairs.weight / margin[term] / context_share[context])
+        counts = is_frequent[term] & (pmi > 0)
+        rows, context = row[term[counts]], context[counts]
+        values = sign[context] * pmi[counts] * np.log1p(pairs.weight[counts])
+        np.add.at(cells, rows * width + column[context] // n_buckets, values)
+        has_cells[rows] = True
+    other_bucket = pc.subtract(pc.add(frequent["low"], frequent["high"]), frequent["bucket"])
+    packed = [piece.tobytes() for piece in cells.astype(np.float32).reshape(-1, width)]
+    return pa.table([frequent["term"], other_bucket, packed], schema=_PIECES).filter(has_cells)
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    """The closest terms in the other bucket, or in their own if the tile has only one."""
-    tile = tile.sort_by("term")
-    low, high = (tile.filter(pc.equal(tile["bucket"], tile[side])) for side in ("low", "high"))
-    sides = [(low, high)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
-    found = [some for terms, others in sides if len(others) for some in _closest(terms, others, k)]
-    return pa.concat_tables([_CANDIDATES.empty_table(), *found])
-
-
-def _closest(terms: pa.Table, others: pa.Table, k: int) -> Iterator[pa.Table]:
-    """Each term's `k` closest `others`, and up to `k` of the first that tie with the last one."""
-    k, (targets, target_norms) = min(k, len(others)), _unpacked(others)
-    own_places = pc.index_in(terms["term"], others["term"]).fill_null(-1).to_numpy()
-    for start in range(0, len(terms), _TERMS_PER_PRODUCT):
-        some = slice(start, start + _TERMS_PER_PRODUCT)
-        (vectors, norms), own = _unpacked(terms[some]), own_places[some]
+    """The closest terms in the other bucket, or in their own if the tile has only one.
+
+    Vectors stay packed, but for the two runs of terms that are being compared.
+    """
+    tile = tile.sort_by([("bucket", "ascending"), ("term", "ascending")])
+    n_low = pc.sum(pc.equal(tile["bucket"], tile["low"])).as_py()
+    low, high = _runs(0, n_low), _runs(n_low, len(tile))
+    one_bucket = tile["low"][0] == tile["high"][0]
+    best, places = np.full((len(tile), k), -np.inf), np.zeros((len(tile), k), int)
+    for some, others in combinations_with_replacement(low, 2) if one_bucket else product(low, high):
+        (vectors, norms), (targets, target_norms) = _unpacked(tile[some]), _unpacked(tile[others])
         cosines = vectors @ targets.T
         cosines /= np.outer(norms, target_norms)
         cosines.clip(-1, 1, out=cosines)
-        cosines[own >= 0, own[own >= 0]] = -np.inf
-        last = np.maximum(np.partition(cosines, -k)[:, [-k]], -1)
-        tied = cosines == last
-        rows, best = np.nonzero((cosines > last) | tied & (tied.cumsum(1, np.int32) <= k))
-        columns = [terms["term"].take(start + rows), others["term"].take(best), cosines[rows, best]]
-        yield pa.table(columns, schema=_CANDIDATES)
+        if some == others:
+            np.fill_diagonal(cosines, -np.inf)
+        else:
+            _keep_closest(best[others], places[others], cosines.T, some.start)
+        _keep_closest(best[some], places[some], cosines, others.start)
+    found, terms = np.isfinite(best), tile["term"]
+    columns = [terms.take(found.nonzero()[0]), terms.take(places[found]), best[found]]
+    return pa.table(columns, ["term", "related_term", "similarity"])
+
+
+def _runs(start: int, stop: int) -> list[slice]:
+    return [slice(*ends) for ends in pairwise([*range(start, stop, _TERMS_PER_PRODUCT), stop])]
+
+
+def _keep_closest(best: np.ndarray, places: np.ndarray, cosines: np.ndarray, start: int) -> None:
+    """Merge the terms from `start` on into each row's `best`. In a tie the earlier term wins."""
+    n_rows, k = best.shape
+    closer = cosines > best.min(axis=1, keepdims=True, initial=np.inf)
+    if np.count_nonzero(closer) > 2 * best.size:
+        closer &= cosines >= np.partition(cosines, -k)[:, [-k]]
+    rows, columns = closer.nonzero()
+    values = np.concatenate([best.ravel(), cosines[rows, columns]])
+    columns = np.concatenate([places.ravel(), start + columns])
+    rows = np.concatenate([np.arange(n_rows).repeat(k), rows])
+    order = np.lexsort((-values, rows))
+    kept = order[rows[order].searchsorted(np.arange(n_rows))[:, None] + np.arange(k)]
+    best[:], places[:] = values[kept], columns[kept]
 
 
 def _unpacked(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexmill.functions.text import DEFAULT_RULES, TermRules, line_bytes, sliding
+from lexmill.functions.text import DEFAULT_RULES, TermRules, line_bytes
+from lexmill.operators import meetings
 from lexmill.plans import packing
 from lexmill.plans.graphs import both_directions
 from lexmill.plans.joins import lookup
@@ -154,22 +155,16 @@ def _grouped(rows: pa.Table, keys: list[str], **aggregates: tuple) -> pa.Table:
     return groups.rename_columns([*keys, *aggregates])
 
 
-def neighbouring_terms(rows: DataFrame, reach: int, rules: TermRules = DEFAULT_RULES) -> DataFrame:
-    """One row (`a` < `b`) for every two terms that stand at most `reach` terms apart in a text."""
-    followers = [f"next_{distance}" for distance in range(1, reach + 1)]
-    return (
-        rows.select(rules.terms("text").alias("terms"))
-        .select(sliding("terms", "term", *followers))
-        .select("term", F.explode(F.array(*followers)).alias("other"))
-        .where(F.col("term") != F.col("other"))
-        .select(F.least("term", "other").alias("a"), F.greatest("term", "other").alias("b"))
-    )
+def cooccurrences(rows: DataFrame, reach: int, rules: TermRules = DEFAULT_RULES) -> DataFrame:
+    """The terms `a` < `b` that stand at most `reach` terms apart in a text, `weight` times."""
 
+    def total(blocks: pa.Table) -> pa.Table:
+        terms, a, b, weight = meetings.add_blocks(blocks)
+        return pa.table({"a": terms.take(a), "b": terms.take(b), "weight": weight})
 
-def cooccurrences(rows: DataFrame, reach: int, rules: TermRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct pairs of `neighbouring_terms`, with the number of their meetings as `weight`."""
-    pairs = neighbouring_terms(rows, reach, rules)
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
+    texts = materialize(rows.select(rules.terms("text").alias("terms")))
+    blocks = meetings.meeting_blocks(texts, reach, F.xxhash64, meetings.buckets_for(texts, reach))
+    return blocks.groupBy(*meetings.TILE).applyInArrow(total, "a string, b string, weight bigint")
 
 
 def term_associations(

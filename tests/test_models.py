@@ -7,14 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexmill.models.classifier import label_lines
 from lexmill.models.clusters import document_clusters
 from lexmill.models.term_vectors import Embedding, related_terms, term_vectors
+from lexmill.operators.phrases import cooccurrences
 from lexmill.queries import corpus, models
 from lexmill.sources.tables import load
 from tests import brute_force
-from tests.support import rows_of, table
+from tests.support import made_up_lines, moved_bytes, rows_of, table
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -186,3 +188,62 @@ def test_related_terms_are_ranked_without_gaps(spark, awkward_dir):
         ranks, others, similarities = zip(*neighbours)
         assert list(ranks) == list(range(1, min(11, len(lists)))) and term not in others
         assert list(similarities) == sorted(similarities, reverse=True)
+
+
+def count_meetings(texts, reach):
+    lists = [text.split() for text in texts if text]
+    near = [zip(words, words[gap:]) for words in lists for gap in range(1, reach + 1)]
+    return Counter((min(a, b), max(a, b)) for pairs in near for a, b in pairs if a != b)
+
+
+@pytest.mark.parametrize(
+    "operator", [related_terms, lambda lines: cooccurrences(lines, 4)], ids=["related", "pairs"]
+)
+def test_counting_meetings_moves_a_small_multiple_of_the_text(spark, operator):
+    rows = made_up_lines(10_000, 30, vocabulary=1000)
+    moved = moved_bytes(operator, table(spark, "corpus_lines", rows))
+    assert moved < 10 * sum(len(text) for *_, text in rows)
+
+
+def test_meetings_add_up_over_stretches_and_tiles(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("lexmill.operators.meetings._TERMS_PER_STRETCH", 100)
+    monkeypatch.setattr("lexmill.operators.meetings._MEETINGS_PER_TILE", 300)
+    texts = [text for *_, text in made_up_lines(300, 9, vocabulary=40)] + [None, "", "one one"]
+    lines = table(session, "text string", [(text,) for text in texts])
+    found = {(a, b): weight for a, b, weight in rows_of(cooccurrences(lines, 3))}
+    assert found == count_meetings(texts, 3)
+
+
+@pytest.mark.parametrize("dimensions", [2, 64])
+def test_a_vector_is_the_hashed_positive_pmi_of_its_term(spark, dimensions):
+    texts = [text for *_, text in made_up_lines(200, 6, vocabulary=120)]
+    weights, margins = count_meetings(texts, 4), Counter()
+    weights.update({(b, a): weight for (a, b), weight in weights.items()})
+    for (term, _), weight in weights.items():
+        margins[term] += weight
+    terms = table(spark, "term string", [(term,) for term in margins])
+    codes = dict(terms.select("term", F.xxhash64(F.lit(0), "term")).collect())
+    counts, total = Counter(" ".join(texts).split()), sum(n**0.75 for n in margins.values())
+    expected = defaultdict(lambda: np.zeros(dimensions))
+    for (term, context), weight in weights.items():
+        pmi = math.log(weight / margins[term] * total / margins[context] ** 0.75)
+        if counts[term] >= 10 and pmi > 0:
+            value = math.copysign(pmi * math.log1p(weight), codes[context])
+            expected[term][codes[context] % dimensions] += value
+
+    lines = table(spark, "text string", [(text,) for text in texts])
+    found = dict(term_vectors(lines, Embedding(dimensions=dimensions)).collect())
+    assert found.keys() == expected.keys() < margins.keys()
+    for term, vector in expected.items():
+        unit = vector / np.linalg.norm(vector)
+        assert np.frombuffer(found[term], np.float16) == pytest.approx(unit, abs=1e-3)
+
+
+def test_ties_go_to_the_lesser_terms_in_buckets_of_several_products(spark):
+    # Made-up terms with one and the same context, so that all of them tie.
+    twins = spark.range(10_000, 22_000).selectExpr("concat('twin', id, ' cradle') AS text")
+    related = related_terms(twins, 2, Embedding(min_count=1, bucket_terms=4000))
+    lists = related.where("term > 'twin10001'").groupBy("related_rank", "related_term").count()
+    assert rows_of(lists) == [(1, "twin10000", 11_998), (2, "twin10001", 11_998)]
