@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.counts import word_count
-from lexmill.plans.joins import lookup
+from lexmill.plans.joins import lookup, never_broadcast
 from lexmill.plans.scratch import materialize
 from lexmill.plans.sizes import few_values
 from lexmill.sources.keyed_table import KeyedTable
@@ -60,7 +60,7 @@ class IncrementalCount:
 
     def _merge(self, counts: DataFrame, load: str) -> None:
         stored = self.read().select("term", F.struct("*").alias("old"))
-        merged = counts.join(stored, "term", "left").withColumns(
+        merged = counts.join(never_broadcast(stored), "term", "left").withColumns(
             {
                 "n": F.col("n") + F.coalesce("old.n", F.lit(0)),
                 "n_files": F.col("n_files") + F.coalesce("old.n_files", F.lit(0)),

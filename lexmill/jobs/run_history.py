@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexmill import storage
 from lexmill.functions.runs import FINAL_STATES
 from lexmill.operators.runs import flatten_polls
+from lexmill.plans.joins import never_broadcast
 from lexmill.plans.ordered import top_k
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import POLLED_RUN_SCHEMA, SCHEMAS
@@ -47,7 +48,7 @@ class RunHistory:
         sightings = flatten_polls(polls.where(is_usable))
         self._table.commit(
             top_k(sightings, ["run_id"], [_authority().desc()], 1, "_nth")
-            .join(stored, "run_id", "left")
+            .join(never_broadcast(stored), "run_id", "left")
             .where(F.col("stored").isNull() | (_authority() > F.col("stored")))
         )
 

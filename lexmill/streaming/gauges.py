@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexmill import storage
 from lexmill.functions.times import HOUR_S, bucket_start, day_number, seconds
 from lexmill.operators.gauges import CONTAINERS, PERIOD_S, finite_samples
+from lexmill.plans.joins import never_broadcast
 from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.streaming.job import StreamJob, TimeExtent, days_of
@@ -45,7 +46,7 @@ def live_bucket_maxima(
                 F.max(F.when(~is_late, value)).alias("peak"),
                 F.max(F.when(is_late, value)).alias("late_peak"),
             )
-            .join(stored, key, "left")
+            .join(never_broadcast(stored), key, "left")
             .withColumns({name: F.greatest(name, f"old.{name}") for name in ("peak", "late_peak")})
         )
 

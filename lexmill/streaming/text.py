@@ -13,6 +13,7 @@ from lexmill.functions.times import day_number
 from lexmill.jobs.stored_index import UPSERT, StoredIndex
 from lexmill.operators.counts import word_and_line_count
 from lexmill.operators.search import boolean_search
+from lexmill.plans.joins import never_broadcast
 from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.streaming.job import StreamJob, days_of
@@ -54,14 +55,15 @@ def live_term_windows(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read(days_of(batch, "changed_at")).where(F.col("batch") < batch_id)
-        new = materialize(batch.dropDuplicates(["change_id"]).join(earlier, "change_id", "anti"))
+        arrived = batch.dropDuplicates(["change_id"])
+        new = materialize(arrived.join(never_broadcast(earlier), "change_id", "anti"))
         windowed = new.select(F.window("changed_at", length, slide)["start"].alias(key[0]), "text")
         stored = counts.read(days_of(windowed, key[0])).select(*key, F.struct("*").alias("old"))
         sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in amounts}
         counts.commit(
             word_and_line_count(windowed, rules, by=key[:1])
             .withColumnRenamed("n_lines", "n_changes")
-            .join(stored, key, "left")
+            .join(never_broadcast(stored), key, "left")
             .where(~F.col("old.batch").eqNullSafe(batch_id))
             .withColumns(sums | {"batch": F.lit(batch_id)})
         )
@@ -97,7 +99,7 @@ def live_search_alerts(
         )
         matches = boolean_search(postings, searches, rules).select("search_id", "doc_id.*")
         raised = alerts.read(days_of(versions, "changed_at"))
-        alerts.commit(matches.join(raised, "change_id", "left_anti"))
+        alerts.commit(matches.join(never_broadcast(raised), "change_id", "left_anti"))
 
     is_version = (F.col("change_type") == UPSERT) & F.col("doc_id").isNotNull()
     return StreamJob(changes.where(is_version), folder, raise_alerts, alerts.read)

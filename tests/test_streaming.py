@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lexmill.queries import streams
+from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import SCHEMAS, load
 from lexmill.streaming import gauges, report, text
 from lexmill.streaming.feeds import read_feed
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql
+from tests.support import arrow_table, assert_same_table, executed_steps, rows_of, run_sql
 
 
 @pytest.fixture
@@ -85,6 +86,24 @@ def test_a_late_sample_is_set_aside_once(spark, feed, folder, awkward_dir):
     assert_same_table(set_aside.toArrow(), run_sql(awkward_dir, late))
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(gauges.live_bucket_maxima, "metric_samples"), (text.live_term_windows, "doc_changes")],
+    ids=["maxima", "term windows"],
+)
+def test_stored_rows_are_never_broadcast(feed, folder, monkeypatch, job, name):
+    steps, commit = [], KeyedTable.commit
+
+    def note_and_commit(table, rows):
+        steps.extend(step.nodeName() for step in executed_steps(rows))
+        commit(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "commit", note_and_commit)
+    result = job(feed(name), folder).catch_up()
+    steps.extend(step.nodeName() for step in executed_steps(result))
+    assert "SortMergeJoin" in steps and "BroadcastExchange" not in steps
+
+
 def test_a_running_job_keeps_its_result_current(feed, folder, awkward_dir):
     job = text.live_word_count(feed("corpus_lines"), folder)
     query = job.start("0 seconds")
