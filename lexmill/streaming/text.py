stream_term_windows: expand windows after the shuffle

Symptom: The job shuffled 192 MB for 5 MB of changes, because every row of window and term crossed the network four to five times.
Evidence: On 40,000 changes, counting by window shuffled 34 MB, laying the counts out by day 35 MB, and picking the newest version of each stored row 104 MB.
Fix: Count each change once, shuffle by ranges of day and term, and expand, merge and write the windows in that task; days held by a single commit are read without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 661 s, shuffle 2.55 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1392 -> 1216 s, shuffle 7.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.34 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 678 -> 692 s, shuffle 2.42 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -17,6 +17,7 @@ from lexmill.plans.joins import never_broadcast
 from lexmill.plans.scratch import materialize
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.streaming.job import StreamJob, days_of
+from lexmill.streaming.windows import SlidingWindows
 
 
 def live_word_count(lines: DataFrame, folder: str, rules: TermRules = DEFAULT_RULES) -> StreamJob:
@@ -37,7 +38,7 @@ def live_term_windows(
 
     Stored rows note the batch that wrote them, so a batch that comes again adds nothing twice.
     """
-    key, amounts = ["window_start", "term"], ["n", "n_changes"]
+    windows = SlidingWindows.of(changes.sparkSession, length, slide)
     seen = KeyedTable(
         changes.sparkSession,
         storage.join(folder, "changes"),
@@ -49,24 +50,20 @@ def live_term_windows(
         changes.sparkSession,
         storage.join(folder, "counts"),
         "window_start timestamp_ntz, term string, n bigint, n_changes bigint, batch bigint",
-        key,
+        ["window_start", "term"],
         part=day_number(F.col("window_start")),
+        disjoint_parts=True,
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         earlier = seen.read(days_of(batch, "changed_at")).where(F.col("batch") < batch_id)
         arrived = batch.dropDuplicates(["change_id"])
         new = materialize(arrived.join(never_broadcast(earlier), "change_id", "anti"))
-        windowed = new.select(F.window("changed_at", length, slide)["start"].alias(key[0]), "text")
-        stored = counts.read(days_of(windowed, key[0])).select(*key, F.struct("*").alias("old"))
-        sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in amounts}
-        counts.commit(
-            word_and_line_count(windowed, rules, by=key[:1])
-            .withColumnRenamed("n_lines", "n_changes")
-            .join(never_broadcast(stored), key, "left")
-            .where(~F.col("old.batch").eqNullSafe(batch_id))
-            .withColumns(sums | {"batch": F.lit(batch_id)})
-        )
+        windowed = new.select(F.window("changed_at", length, slide)["start"].alias("window_start"))
+        stored = counts.history(days_of(windowed, "window_start"))
+        span = windows.holding(F.col("changed_at"))
+        added = word_and_line_count(new.withColumns(span), rules, by=list(span))
+        counts.commit(_updated_windows(stored, added, windows, batch_id))
         seen.commit(new.withColumn("batch", F.lit(batch_id)))
 
     upserts = changes.where(F.col("change_type") == UPSERT)
@@ -103,3 +100,34 @@ def live_search_alerts(
 
     is_version = (F.col("change_type") == UPSERT) & F.col("doc_id").isNotNull()
     return StreamJob(changes.where(is_version), folder, raise_alerts, alerts.read)
+
+
+def _updated_windows(
+    stored: DataFrame, added: DataFrame, windows: SlidingWindows, batch_id: int
+) -> DataFrame:
+    """The rows that change when counts are `added` to the windows from their `first` to `last`.
+
+    One shuffle serves the sum, the merge and the write by day. It goes by ranges of day and term,
+    so a busy day is spread over many tasks. Only after it is a count repeated for each window.
+    """
+    amounts, is_added = ["n", "n_changes"], F.col("batch").isNull()
+    first_day, last_day = (day_number(windows.start(F.col(end))) for end in ("first", "last"))
+    own = windows.latest(F.col("window_start"))
+    stored = stored.withColumns({"first": own, "last": own}).drop("window_start")
+    sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in amounts}
+    return (
+        added.withColumnRenamed("n_lines", "n_changes")
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("part", F.explode(F.sequence(first_day, last_day)))
+        .repartitionByRange("part", "term")
+        .withColumn("window", F.explode(F.sequence("first", "last")))
+        .where(day_number(windows.start(F.col("window"))) == F.col("part"))
+        .groupBy("part", "window", "term")
+        .agg(
+            *(F.sum(F.when(is_added, F.col(name))).alias(name) for name in amounts),
+            F.max(F.when(~is_added, F.struct("batch", *amounts))).alias("old"),
+        )
+        .where(F.col("n").isNotNull() & ~F.col("old.batch").eqNullSafe(batch_id))
+        .withColumns(sums | {"batch": F.lit(batch_id)})
+        .withColumn("window_start", windows.start(F.col("window")))
+    )

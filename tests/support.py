@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +108,25 @@ def executed_steps(rows):
     return steps
 
 
+@contextmanager
+def steps_of_writes():
+    """Collect the `executed_steps` of every Parquet table that is written within the block."""
+    steps, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, folder):
+        steps.extend(executed_steps(writer._df))
+        parquet(writer, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield steps
+
+
+def readings(steps, kind, metric):
+    """What each executed step of one kind reports for a metric."""
+    return [step.metrics().apply(metric).value() for step in steps if step.nodeName() == kind]
+
+
 def moved_bytes(operator, *arguments):
     """What an operator shuffles and stores on the way to its result."""
     sizes, write_table = [], storage.write_table

@@ -208,3 +208,14 @@ class TestKeyedTable:
             stored.commit(self.rows(stored, ("a", value), ("bb", -value)))
         assert rows_of(stored.read()) == [("a", 9), ("bb", -1)]
         assert rows_of(stored.read(parts=[2, 5])) == [("bb", -1)]
+
+    def test_disjoint_parts_read_the_same_before_and_after_merging(self, stored):
+        stored = replace(stored, part=F.length("key"), disjoint_parts=True, compact_after=2)
+        stored.commit(self.rows(stored, ("a", 1), ("bb", 2), ("cc", 3), ("dd", 4)))
+        arranged = self.rows(stored, ("bb", 5), ("eee", 6)).withColumn("part", F.length("key"))
+        stored.commit(arranged, removed=self.rows(stored, ("cc", 0), ("ffff", 0)))
+        assert rows_of(stored.history([2])) == [("bb", 2), ("bb", 5), ("cc", 3), ("dd", 4)]
+        for _ in range(2):
+            assert rows_of(stored.read()) == [("a", 1), ("bb", 5), ("dd", 4), ("eee", 6)]
+            assert rows_of(stored.read(parts=[2, 3, 9])) == [("bb", 5), ("dd", 4), ("eee", 6)]
+            stored.commit(arranged)

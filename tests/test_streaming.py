@@ -9,12 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lexmill.operators.counts import word_and_line_count
 from lexmill.queries import streams
 from lexmill.sources.keyed_table import KeyedTable
 from lexmill.sources.tables import SCHEMAS, load
 from lexmill.streaming import gauges, report, text
 from lexmill.streaming.feeds import read_feed
-from tests.support import arrow_table, assert_same_table, executed_steps, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    executed_steps,
+    made_up_lines,
+    readings,
+    rows_of,
+    run_sql,
+    steps_of_writes,
+    table,
+)
 
 
 @pytest.fixture
@@ -104,6 +115,39 @@ def test_stored_rows_are_never_broadcast(feed, folder, monkeypatch, job, name):
     assert "SortMergeJoin" in steps and "BroadcastExchange" not in steps
 
 
+def test_term_windows_shuffle_fewer_rows_than_they_store(spark, folder):
+    changes = [
+        (n, "doc", "upsert", datetime(2025, 1, 1) + timedelta(hours=6 * n), words)
+        for _, n, words in made_up_lines(40, n_words=50, vocabulary=50_000)
+    ]
+    batches = [table(spark, "doc_changes", rows) for rows in (changes[:16], changes[24:])]
+    job = text.live_term_windows(batches[0], folder)
+    with steps_of_writes() as steps:
+        for batch_id, batch in enumerate(batches):
+            job.store(batch, batch_id)
+    assert sum(readings(steps, "Exchange", "shuffleRecordsWritten")) < job.read().count()
+    assert readings(executed_steps(job.read()), "Exchange", "shuffleRecordsWritten") == []
+
+
+@pytest.mark.parametrize(
+    ("length", "slide"), [("24 hours", "6 hours"), ("3 days", "7 hours"), ("1 week", "1 week")]
+)
+def test_term_windows_are_those_of_spark_on_odd_rows(scattered, folder, length, slide):
+    # Made up for the test: edges of windows, the skipped hour of New York, nulls and repeats.
+    times = [datetime(2025, 3, 9), datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 18)]
+    times += [ts - timedelta(microseconds=1) for ts in times] + [None]
+    rows = [(n, None, "upsert", ts, f"word word own{n}") for n, ts in enumerate(times)]
+    rows += [(20, "a", "upsert", times[0], None), (21, "a", "upsert", times[0], "")]
+    rows += [(None, "a", "upsert", times[0], "word nameless")] * 2
+    changes = table(scattered, "doc_changes", rows)
+    job = text.live_term_windows(changes, folder, length, slide)
+    for batch_id, batch in [(0, rows[:1]), (1, rows[:2]), (1, rows[:2]), (2, rows), (3, [])]:
+        job.store(table(scattered, "doc_changes", batch), batch_id)
+    start = F.window("changed_at", length, slide)["start"]
+    expected = word_and_line_count(changes.distinct().withColumn("start", start), by=["start"])
+    assert rows_of(job.read()) == rows_of(expected)
+
+
 def test_a_running_job_keeps_its_result_current(feed, folder, awkward_dir):
     job = text.live_word_count(feed("corpus_lines"), folder)
     query = job.start("0 seconds")
