word_count_incremental: count whole files in tasks of bounded size

Symptom: Task memory grew with the input until the count spilled: 185 MB on 1.4 million lines, and 503 MB with 509 MB spilled on 7 million.
Evidence: Each tokenizing task kept an entry for every file and term it saw, 6,260,408 entries in six tasks on 1.4 million lines.
Fix: Where tasks are large, deal the files out to tasks of about 50,000 lines, cut large files into pieces, and sum whole files up before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 997 -> 645 s, shuffle 3.61 -> 3.34 GB, spill 1.15 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 48 -> 4 s, peak JVM execution memory of a task 705 -> 303 MB; at 6 GB of input CPU 2430 -> 1778 s, shuffle 8.56 -> 11.57 GB, spill 3.32 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 1179 -> 508 MB; with hot keys, at 1 GB of input CPU 996 -> 694 s, shuffle 3.61 -> 3.34 GB, spill 1.15 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 705 -> 303 MB.

@@ -1,5 +1,7 @@
 """A stored word count that takes in new files load by load, and never recounts old ones."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,19 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.operators.counts import word_count
 from lexmill.plans.joins import lookup, never_broadcast
 from lexmill.plans.scratch import materialize
-from lexmill.plans.sizes import few_values
+from lexmill.plans.sizes import few_values, shuffle_width
 from lexmill.sources.keyed_table import KeyedTable
 
 UNLISTED = "unlisted"
+LINES_PER_TASK = 50_000
 
 _SCHEMA = "term string, n bigint, n_files bigint, first_load string, last_load string"
 _MAX_LOADS = 12_000
+# Counting dealt lines takes three hash tables instead of one, so it only saves memory where a task
+# would otherwise have over three times the lines.
+_MOVE_ABOVE = 3
+# Pieces are dealt out by a hash, so it takes several to a task to load the tasks evenly.
+_PIECES_PER_TASK = 4
 
 
 def with_monthly_load(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -43,21 +51,46 @@ class IncrementalCount:
         """The loads that the counts include."""
         return self._table.labels()
 
-    def apply(self, lines: DataFrame) -> None:
+    def apply(self, lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> None:
         """Merge in, in ascending order, each `load` of the lines that has not been applied.
 
-        All lines of a `path` must be in one load.
+        All lines of a `path` must be in one load. Large inputs are dealt out to tasks of about
+        `lines_per_task` lines; lower that if lines are whole documents.
         """
         new_lines = lines.where(~F.col("load").isin(self.applied_loads()))
+        task = F.spark_partition_id().alias("task")
+        sizes = materialize(new_lines.groupBy("load", "path", task).count())
         counts = materialize(
-            word_count(new_lines, rules=self._rules, by=["load", "path"])
+            self._subtotals(new_lines, sizes, lines_per_task)
             .groupBy("load", "term")
-            .agg(F.sum("n").alias("n"), F.count("*").alias("n_files"))
+            .agg(F.sum("n").alias("n"), F.sum("n_files").alias("n_files"))
             .sortWithinPartitions("load")
         )
-        for load in few_values(new_lines, "load", _MAX_LOADS):
+        for load in few_values(sizes, "load", _MAX_LOADS):
             self._merge(counts.where(F.col("load") == load), load)
 
+    def _subtotals(self, lines: DataFrame, sizes: DataFrame, lines_per_task: int) -> DataFrame:
+        """Rows whose `n` and `n_files` add up to those of their `load` and `term`."""
+        per_task = sizes.groupBy("task").agg(F.sum("count").alias("count"))
+        total, fullest = per_task.agg(F.sum("count"), F.max("count")).first()
+        if not total or fullest <= _MOVE_ABOVE * lines_per_task:
+            by_file = word_count(lines, rules=self._rules, by=["load", "path"])
+            return by_file.withColumn("n_files", F.lit(1))
+
+        tasks = max(shuffle_width(lines.sparkSession), math.ceil(total / lines_per_task))
+        pieces = _cut_large_files(lines, sizes, math.ceil(total / tasks / _PIECES_PER_TASK))
+        dealt = pieces.repartition(tasks, "path", "piece")
+        # Whole files are summed up in their task. A cut file keeps its path through the shuffle,
+        # so that it counts once however many of its pieces hold a term.
+        cut_file = F.when(F.col("piece").isNotNull(), F.col("path")).alias("cut_file")
+        n_files = F.when(F.col("cut_file").isNull(), F.col("n_holders")).otherwise(1)
+        return (
+            word_count(dealt, rules=self._rules, by=["load", "path", "piece"])
+            .groupBy("load", "term", cut_file)
+            .agg(F.sum("n").alias("n"), F.count("*").alias("n_holders"))
+            .withColumn("n_files", n_files)
+        )
+
     def _merge(self, counts: DataFrame, load: str) -> None:
         stored = self.read().select("term", F.struct("*").alias("old"))
         merged = counts.join(never_broadcast(stored), "term", "left").withColumns(
@@ -69,3 +102,12 @@ class IncrementalCount:
             }
         )
         self._table.commit(merged, label=load)
+
+
+def _cut_large_files(lines: DataFrame, sizes: DataFrame, piece_lines: int) -> DataFrame:
+    """Give the lines of each file of more than `piece_lines` a `piece`; for others it is null."""
+    n_pieces = F.ceil(F.sum("count") / piece_lines).alias("_n_pieces")
+    large = sizes.groupBy("load", "path").agg(n_pieces).where(F.col("_n_pieces") > 1)
+    # The input partition is hashed too, so that copies of a common line do not meet in one piece.
+    piece = F.pmod(F.xxhash64("text", F.spark_partition_id()), F.col("_n_pieces")).alias("piece")
+    return lookup(lines, large, ["load", "path"], "left").select("load", "path", piece, "text")

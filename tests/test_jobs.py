@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmill import storage
-from lexmill.jobs import experiments
+from lexmill.jobs import experiments, incremental_count
 from lexmill.jobs.incremental_count import IncrementalCount
 from lexmill.jobs.run_history import RunHistory
 from lexmill.jobs.segments import SegmentedIndex
@@ -23,8 +23,10 @@ from tests.support import (
     assert_same_table,
     output_lines,
     read_tree,
+    readings,
     rows_of,
     run_sql,
+    steps_of_writes,
     stop_at_call,
     table,
     write_tree,
@@ -118,6 +120,48 @@ def test_incremental_count_resumes_and_counts_each_load_once(spark, tmp_path):
     assert counts.applied_loads() == {"2025-01", "2025-02", "2025-03", "unlisted"}
 
 
+def test_incremental_count_shuffles_no_row_per_small_file_and_term(spark, tmp_path):
+    words = "one two three four five six seven eight"
+    lines = spark.range(320_000, numPartitions=2).selectExpr(
+        "'file' || id AS path", f"'{words}' AS text", "'2025-01' AS load"
+    )
+    counts = IncrementalCount(spark, str(tmp_path))
+    with steps_of_writes() as steps:
+        counts.apply(lines)
+    n_pairs = counts.read().agg(F.sum("n_files")).first()[0]
+    assert max(readings(steps, "Exchange", "shuffleRecordsWritten")) < n_pairs / 4
+
+
+@pytest.mark.parametrize("n_lines", [2000, 8000])
+def test_counting_tasks_stay_small_beside_a_large_file(spark, tmp_path, monkeypatch, n_lines):
+    sizes, word_count = [], incremental_count.word_count
+
+    def note_and_count(lines, **options):
+        sizes.extend(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect())
+        return word_count(lines, **options)
+
+    monkeypatch.setattr(incremental_count, "word_count", note_and_count)
+    lines = spark.range(n_lines, numPartitions=1).selectExpr(
+        "if(id % 2 = 0, 'large', 'small' || id) AS path", "'word own' || id AS text", "'a' AS load"
+    )
+    counts = IncrementalCount(spark, str(tmp_path))
+    counts.apply(lines, lines_per_task=250)
+    assert sum(sizes) == n_lines and max(sizes) < 3 * 250
+    assert ("word", n_lines, n_lines // 2 + 1, "a", "a") in rows_of(counts.read())
+
+
+@pytest.mark.parametrize("lines_per_task", [10, 1000], ids=["dealt out", "in place"])
+def test_incremental_count_of_null_empty_and_repeated_lines(scattered, tmp_path, lines_per_task):
+    rows = [("large", f"word {n}", "a") for n in range(100)] * 2
+    rows += [("large", None, "a"), ("small", "word rare", "a"), ("no load", "word lost", None)]
+    rows += [(None, "word", "b"), (None, "word rare", "b"), ("", "rare", "b"), ("blank", "", "c")]
+    counts = IncrementalCount(scattered, str(tmp_path))
+    lines = table(scattered, "path string, text string, load string", rows)
+    counts.apply(lines.coalesce(1), lines_per_task)
+    assert rows_of(counts.read()) == [("rare", 3, 3, "a", "b"), ("word", 203, 3, "a", "b")]
+    assert counts.applied_loads() == {"a", "b", "c"}
+
+
 def test_a_resumed_build_does_not_redo_finished_segments(spark, tmp_path):
     records = table(spark, "doc_records", RECORDS)
     segments = SegmentedIndex(spark, str(tmp_path / "segments"))
