@@ -4,6 +4,7 @@ A tier's output appears only when complete. Running an experiment again keeps th
 there and makes the missing ones.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from lexmill.functions.text import DEFAULT_RULES, TermRules
 from lexmill.jobs.tiers import stack_tiers, store_collection_tiers
 from lexmill.layout import DEFAULT_LAYOUT, TIER_PERCENTS, StoreLayout
 from lexmill.operators.counts import word_count
-from lexmill.operators.index import bounded_index, whole_lists
+from lexmill.operators.index import BLOCK_SCHEMA, bounded_index, whole_lists
 from lexmill.operators.tiers import shard_tiers
 from lexmill.plans.sizes import few_values
 from lexmill.sources.results import COUNT_SCHEMA, read_counts, write_counts, write_index
@@ -91,20 +92,23 @@ def inverted_index_experiment(
     """
     spark = records.sparkSession
     tiered = shard_tiers(records.where(F.col("shard").startswith(_SHARD_PREFIX)), "shard", percents)
+    folders = {tier: storage.join(root, f"records_{tier}") for tier in sorted(set(percents))}
+    _store_together(tiered, folders)
 
-    def stored(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        folder = storage.join(root, name)
+    def stored(folder: str, schema: str, make: Callable[[], DataFrame]) -> DataFrame:
         storage.publish_once(spark, folder, lambda draft: make().write.parquet(draft))
-        return spark.read.parquet(storage.escape_glob(folder))
+        return spark.read.schema(schema).parquet(storage.escape_glob(folder))
 
     def index(tier: int) -> DataFrame:
-        own = stored(f"records_{tier}", lambda: tiered.where(F.col("tier") == tier).drop("tier"))
-        blocks = stored(f"index_{tier}", lambda: bounded_index(own, rules=rules))
+        rows = tiered.where(F.col("tier") == tier).drop("tier")
+        own = stored(folders[tier], rows.schema.toDDL(), lambda: rows)
+        table = storage.join(root, f"index_{tier}")
+        blocks = stored(table, BLOCK_SCHEMA, lambda: bounded_index(own, rules=rules))
         output = storage.join(root, "output", f"index_{tier}")
         storage.publish_once(spark, output, partial(write_index, blocks))
         return whole_lists(blocks)
 
-    indexes = for_each_tier(spark, sorted(set(percents)), index)
+    indexes = for_each_tier(spark, list(folders), index)
     return stack_tiers(spark, "term string, doc_ids array<string>", indexes)
 
 
@@ -120,3 +124,19 @@ def for_each_tier(spark: SparkSession, tiers: Sequence[int], work: Callable[[int
     if failures:
         raise ExceptionGroup(f"Tiers {list(failures)} failed", list(failures.values()))
     return {tier: done.result() for tier, done in attempts.items()}
+
+
+def _store_together(tiered: DataFrame, folders: dict[int, str]) -> None:
+    """Store all tiers that have no folder yet in one pass over the rows.
+
+    A failure stops no tier. Those still missing are then stored one by one, and fail one by one.
+    """
+    spark = tiered.sparkSession
+    absent = {tier: path for tier, path in folders.items() if not storage.exists(spark, path)}
+    if len(absent) < 2:
+        return
+    rows = storage.with_open_writers(tiered, len(absent))
+    try:
+        storage.publish_partitions(rows, "tier", absent)
+    except Exception:
+        logging.getLogger(__name__).exception("Could not store tiers %s together", list(absent))

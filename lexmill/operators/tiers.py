@@ -40,11 +40,10 @@ def choose_shards(
     rows: DataFrame, shard_col: str = "shard", percents: Sequence[int] = TIER_PERCENTS
 ) -> DataFrame:
     """The shards of each `tier`: that percentage of them by name, rounded down, one at least."""
-    shards = rows.select(shard_col).distinct()
-    quota = quotient(shards.agg(F.count("*")).scalar() * F.col("tier"), 100)
+    shards = numbered(rows.select(shard_col).distinct(), [], [shard_col], "position")
+    quota = quotient(shards.agg(F.max("position")).scalar() * F.col("tier"), 100)
     return (
-        numbered(shards, [], [shard_col], "position")
-        .withColumn("tier", _each_tier(percents))
+        shards.withColumn("tier", _each_tier(percents))
         .where(F.col("position") <= F.greatest(quota, F.lit(1)))
         .select("tier", shard_col)
     )

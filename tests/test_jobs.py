@@ -104,6 +104,53 @@ def test_index_experiment_spares_a_foreign_folder_and_keeps_finished_tiers(spark
     assert "shared\t[0, 1]" in output_lines(tmp_path / "output/index_50")
 
 
+def test_index_experiment_reads_its_input_once_for_names_and_once_for_all_tiers(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    records, settings = table(spark, "doc_records", RECORDS), spark.conf.getAll
+    experiments.inverted_index_experiment(records.mapInArrow(counted, records.schema), tmp_path)
+    assert reads.value == 2 * len(RECORDS)
+    for tier, size in [(25, 1), (75, 3), (100, 4)]:
+        assert rows_of(spark.read.parquet(f"{tmp_path}/records_{tier}")) == RECORDS[:size]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("fault", ["foreign folder", "failed rename"])
+def test_a_tier_that_cannot_be_stored_stops_no_other(spark, tmp_path, monkeypatch, fault):
+    rename = storage._rename
+
+    def refuse_the_small_tier(session, draft, folder):
+        if folder.endswith("records_25"):
+            raise OSError("no permission")
+        rename(session, draft, folder)
+
+    if fault == "foreign folder":
+        write_tree(tmp_path, {"records_25/notes": "not ours"})
+    else:
+        monkeypatch.setattr(storage, "_rename", refuse_the_small_tier)
+    with pytest.raises(ExceptionGroup, match=r"\[25\]"):
+        experiments.inverted_index_experiment(table(spark, "doc_records", RECORDS), str(tmp_path))
+    assert "shared\t[0, 1, 2]" in output_lines(tmp_path / "output/index_75")
+    assert "shared\t[0, 1, 2, 3]" in output_lines(tmp_path / "output/index_100")
+
+
+def test_index_experiment_on_null_empty_and_repeated_records(spark, tmp_path):
+    rows = [("part-0", 1, None, "stray word"), ("part-0", 2, "a", None), ("part-0", 3, "b", "")]
+    rows += [("part-1", 1, "x, y", "word"), ("part-1", 2, "", "word"), (None, 1, "c", "word")] * 2
+    records = table(spark, "doc_records", rows)
+    assert rows_of(experiments.inverted_index_experiment(records, str(tmp_path), [50, 100])) == [
+        (50, "stray", []),
+        (50, "word", []),
+        (100, "stray", []),
+        (100, "word", ["", "x, y"]),
+    ]
+
+
 def test_incremental_count_resumes_and_counts_each_load_once(spark, tmp_path):
     rows = [("a", "one two", "2025-01"), ("b", "two two", "2025-02"), ("c", "two", "unlisted")]
     lines = table(spark, "path string, text string, load string", [*rows, ("d", "", "2025-03")])

@@ -9,7 +9,16 @@ from lexmill.operators.index import bounded_index, inverted_index, posting_block
 from lexmill.operators.phrases import phrase_counts
 from lexmill.queries.corpus import PHRASE_COUNTS_SQL
 from lexmill.sources.tables import load
-from tests.support import assert_same_table, made_up_lines, moved_bytes, rows_of, run_sql, table
+from tests.support import (
+    assert_same_table,
+    made_up_lines,
+    moved_bytes,
+    readings,
+    rows_of,
+    run_sql,
+    steps_of_writes,
+    table,
+)
 
 
 def evaluate(spark, expression, text):
@@ -110,6 +119,14 @@ def test_the_index_reads_its_text_once_whatever_is_split(scattered, split_above)
     assert reads.value == 5000
 
 
+def test_common_terms_are_found_from_the_sampled_records_alone(spark):
+    records = spark.range(20_000).selectExpr("id AS doc_id", "'common' AS text")
+    with steps_of_writes() as steps:
+        blocks = bounded_index(records)
+    assert 0 < sum(readings(steps, "Scan parquet ", "numOutputRows")) < 200
+    assert rows_of(whole_lists(blocks)) == [("common", sorted(map(str, range(20_000))))]
+
+
 def test_splitting_common_terms_changes_no_block(scattered, awkward_dir):
     records = load(scattered, awkward_dir, "doc_records")
     split = posting_blocks(records, 7, split_above=30)
